@@ -1,0 +1,26 @@
+"""Fitting the same thing several times over in one pass.
+
+Cross-validation fits every scaler and model once per fold. Instead of looping over folds, rows carry a
+``fit`` number from 0: a training row names the fit that learns from it, a row to score names the fit that
+judges it, and fitted parameters hold one entry per fit.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcelcast.functions.numbers import double_sql
+
+FIT = "fit"
+
+
+def with_fit(rows: DataFrame) -> DataFrame:
+    """Assign rows that name no fit to fit 0."""
+    return rows if FIT in rows.columns else rows.withColumn(FIT, F.lit(0))
+
+
+def per_fit_sql(values: Sequence[float]) -> str:
+    """SQL for the one of ``values`` that belongs to a row's fit; a plain constant if there is one fit."""
+    literals = ", ".join(map(double_sql, values))
+    return f"({literals})" if len(values) == 1 else f"array({literals})[{FIT}]"

@@ -1,0 +1,278 @@
+"""An exact k-nearest-neighbour join that never pairs every query with every point.
+
+1. Of points with equal vectors only the ``k`` smallest ids can ever be returned, so the rest are set aside.
+2. A k-d tree cuts space into cells of similar size. A sample places the cuts; it cannot change the result.
+3. Every query searches the cell that it falls in, which bounds the distance to its k-th neighbour.
+4. A query also visits each other cell that lies within this bound, and its finds are merged.
+
+No task gets more than a bounded number of rows: a crowded cell's points are dealt into shards, and its
+queries into batches.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from parcelcast.functions.fits import FIT, with_fit
+from parcelcast.functions.vectors import to_lists, to_matrix
+from parcelcast.operators.space_tree import SpaceTree
+from parcelcast.runtime import materialize, ship_library, side_by_side, small_table
+
+TASK_ROWS = 200_000
+MAX_CELLS = 2**15
+
+# Squared distances that agree to this many decimals are a tie, which the smaller id wins.
+TIE_DECIMALS = 6
+
+_NEIGHBOURS = "array<struct<nearness: double, id: bigint, distance: double, label: int>>"
+_CELL = [FIT, "cell"]
+_MIN_CELL_POINTS = 1000
+_SAMPLE_PER_CELL = 64
+_LEAF_POINTS = 256
+_QUERIES_AT_ONCE = 512
+
+
+def nearest_neighbours(
+    queries: DataFrame,
+    points: DataFrame,
+    k: int,
+    keep: Sequence[str],
+    stretch: float = 1.0,
+    task_rows: int = TASK_ROWS,
+) -> DataFrame:
+    """For each query, its ``keep`` columns and the ``k`` nearest points of its fit as ``neighbours``.
+
+    Both sides have a finite ``vector``; points also have an ``id`` and a ``label``. The ``keep`` columns must
+    tell any two queries apart. ``neighbours`` lists ``id``, Euclidean ``distance`` and ``label``, nearest
+    first. A query whose fit has no points gives no row.
+
+    A ``stretch`` above 1 skips cells that could improve the result only a little: the last neighbour is
+    then at most that many times as far as the true k-th nearest point.
+    """
+    spark = points.sparkSession
+    ship_library(spark)
+    queries = with_fit(queries).select(FIT, F.struct(*keep).alias("query"), "vector")
+    points = materialize(_without_surplus_copies(with_fit(points), k))
+    trees = spark.sparkContext.broadcast(_cut_into_cells(points, k, task_rows))
+    index, queries = side_by_side(
+        spark,
+        lambda: _CellIndex.build(points, trees, k, stretch, task_rows),
+        lambda: materialize(_with_cell(queries, trees)),
+    )
+    at_home = materialize(index.search(index.home_visits(queries)))
+    elsewhere = index.search(materialize(index.further_visits(at_home)))
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
+    found = at_home.unionByName(elsewhere).groupBy("query").agg(merged.alias("neighbours"))
+    return found.select("query.*", "neighbours")
+
+
+def nearest_others(queries: DataFrame, points: DataFrame, k: int, keep: Sequence[str], own_id: str) -> DataFrame:
+    """As :func:`nearest_neighbours` for queries that are points: the kept ``own_id`` is never listed."""
+    found = nearest_neighbours(queries, points, k + 1, keep)
+    others = F.filter("neighbours", lambda neighbour: neighbour["id"] != F.col(own_id))
+    return found.withColumn("neighbours", F.slice(others, 1, k))
+
+
+def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
+    # Spark applies this rank limit before the shuffle too, so a very common vector never floods a task.
+    copy_no = F.row_number().over(Window.partitionBy(FIT, F.xxhash64("vector"), "vector").orderBy("id"))
+    typed = points.select(FIT, F.col("id").cast("long"), F.col("label").cast("int"), "vector")
+    return typed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k).drop("copy_no")
+
+
+def _cut_into_cells(points: DataFrame, k: int, task_rows: int) -> dict[int, SpaceTree]:
+    """One tree per fit, from a sample whose size depends only on the bounded number of cells."""
+    sizes = points.groupBy(FIT).agg(F.count("*").alias("size"), F.first("vector").alias("vector")).collect()
+    total = sum(row.size for row in sizes)
+    two_per_core = total / (2 * points.sparkSession.sparkContext.defaultParallelism)
+    cell_points = max(min(max(two_per_core, _MIN_CELL_POINTS), task_rows / 2), total / MAX_CELLS)
+    per_cell = max(_SAMPLE_PER_CELL, 2 * k)
+    sample = points.select(FIT, "vector").sample(min(1.0, per_cell / cell_points), seed=0).toArrow()
+    trees = {}
+    for fit, _, any_vector in sizes:
+        vectors = sample["vector"].filter(sample[FIT].to_numpy() == fit)
+        drawn = to_matrix(vectors) if len(vectors) else np.array([any_vector])
+        trees[fit] = SpaceTree.grow(drawn, leaf_size=per_cell * 3 // 2, least=k)
+    return trees
+
+
+def _with_cell(rows: DataFrame, trees: Broadcast) -> DataFrame:
+    @F.arrow_udf("int")
+    def cell_of(fits: pa.Array, vectors: pa.Array) -> pa.Array:
+        cells, matrix = np.empty(len(fits), np.int32), to_matrix(vectors)
+        for fit, members in _by_fit(fits):
+            cells[members] = trees.value[fit].leaf_of(matrix[members])
+        return pa.array(cells)
+
+    searchable = rows.where(F.col(FIT).isin(list(trees.value)))
+    return searchable.withColumn("cell", cell_of(FIT, "vector"))
+
+
+@dataclass(frozen=True)
+class _CellIndex:
+    """Points by cell and shard. A visit is a query's row with the ``cell``, ``shard`` and ``reach`` to search."""
+
+    points: DataFrame
+    trees: Broadcast
+    shards_per_cell: DataFrame
+    k: int
+    stretch: float
+    task_rows: int
+
+    @classmethod
+    def build(cls, points: DataFrame, trees: Broadcast, k: int, stretch: float, task_rows: int) -> "_CellIndex":
+        spark = points.sparkSession
+        points = materialize(_with_cell(points, trees))
+        axes = range(max((tree.low.shape[1] for tree in trees.value.values()), default=1))
+        corners = [F.expr(f"array({', '.join(f'{end}(vector[{axis}])' for axis in axes)})") for end in ("min", "max")]
+        boxes, shards = {fit: {} for fit in trees.value}, []
+        for fit, cell, size, low, high in points.groupBy(*_CELL).agg(F.count("*"), *corners).collect():
+            boxes[fit][cell] = (low, high)
+            shards.append((fit, cell, ceil(size / task_rows)))
+        measured = spark.sparkContext.broadcast({fit: trees.value[fit].around(boxes[fit]) for fit in boxes})
+        shards_per_cell = F.broadcast(small_table(spark, shards, f"{FIT} int, cell int, shards int"))
+        sharded = points.join(shards_per_cell, _CELL).withColumn("shard", _deal("shards", "id")).drop("shards")
+        return cls(sharded, measured, shards_per_cell, k, stretch, task_rows)
+
+    def home_visits(self, queries: DataFrame) -> DataFrame:
+        """Send each query to one shard of its own cell."""
+        sized = queries.join(self.shards_per_cell, _CELL)
+        return sized.withColumns({"shard": _deal("shards", "query"), "reach": F.lit(np.inf)}).drop("shards")
+
+    def further_visits(self, at_home: DataFrame) -> DataFrame:
+        """Send each query to all other shards that may hold a nearer point than those found at home."""
+        trees, stretch = self.trees, self.stretch
+
+        @F.arrow_udf("array<int>")
+        def cells_in_reach(fits: pa.Array, vectors: pa.Array, reach: pa.Array) -> pa.Array:
+            matrix, limits = to_matrix(vectors), _with_ties(reach.to_numpy()) / stretch**2
+            owners, cells = [np.empty(0, int)], [np.empty(0, np.int32)]
+            for fit, members in _by_fit(fits):
+                for cell, rows in trees.value[fit].in_reach(matrix[members], limits[members]):
+                    owners.append(members[rows])
+                    cells.append(np.full(len(rows), cell, np.int32))
+            owners, cells = np.concatenate(owners), np.concatenate(cells)
+            by_owner = np.argsort(owners)
+            return to_lists(cells[by_owner], owners[by_owner], len(fits))
+
+        reach = F.coalesce(F.get("neighbours.nearness", self.k - 1), F.lit(np.inf))
+        place = F.struct("cell", "shard")
+        return (
+            at_home.select(FIT, "query", "vector", reach.alias("reach"), place.alias("home"))
+            .withColumn("cell", F.explode(cells_in_reach(FIT, "vector", "reach")))
+            .join(self.shards_per_cell, _CELL)
+            .withColumn("shard", _each_of("shards"))
+            .where(place != F.col("home"))
+            .drop("home", "shards")
+        )
+
+    def search(self, visits: DataFrame) -> DataFrame:
+        """Add to each visit the ``neighbours`` that its shard holds within its reach."""
+        k, stretch, shard = self.k, self.stretch, [*_CELL, "shard"]
+        demand = visits.groupBy(*shard).agg(F.ceil(F.count("*") / self.task_rows).alias("batches"))
+        one_per_cell = demand.groupBy(*_CELL).agg(F.max("batches")).collect()
+        batches = F.broadcast(small_table(visits.sparkSession, one_per_cell, f"{FIT} int, cell int, batches int"))
+        asking = visits.join(batches, _CELL).withColumn("batch", _deal("batches", "query"))
+        offered = self.points.join(batches, _CELL).withColumn("batch", _each_of("batches"))
+        carried = [*shard, "query", "vector"]
+
+        def search_shard(asked: pa.Table, held: pa.Table) -> pa.Table:
+            return asked.select(carried).append_column("neighbours", _neighbour_lists(asked, held, k, stretch))
+
+        schema = StructType([*visits.select(carried).schema, *StructType.fromDDL(f"neighbours {_NEIGHBOURS}")])
+        task = [*shard, "batch"]
+        # Renaming gives each side columns of its own, even where both derive from the same rows.
+        left, right = (side.toDF(*side.columns).groupBy(*task) for side in (asking, offered))
+        return left.cogroup(right).applyInArrow(search_shard, schema)
+
+
+def _deal(hands: str, key: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit(hands), key), F.col(hands)).cast("int")
+
+
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _by_fit(fits: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    numbers = fits.to_numpy()
+    for fit in np.unique(numbers):
+        yield int(fit), np.flatnonzero(numbers == fit)
+
+
+def _with_ties(squared_distances: np.ndarray) -> np.ndarray:
+    """Widen squared distances so that they cover everything that ties with them after rounding."""
+    return squared_distances * (1 + 1e-12) + 2 * 10.0**-TIE_DECIMALS
+
+
+def _neighbour_lists(asked: pa.Table, held: pa.Table, k: int, stretch: float) -> pa.ListArray:
+    owners = found = np.empty(0, int)
+    squared = np.empty(0)
+    if asked.num_rows and held.num_rows:
+        queries, points = to_matrix(asked["vector"]), to_matrix(held["vector"])
+        owners, found = _Shortlist(queries, asked["reach"].to_numpy(), k, stretch).search(points)
+        squared = sum((mine[owners] - theirs[found]) ** 2 for mine, theirs in zip(queries.T, points.T, strict=True))
+    nearness, ids = squared.round(TIE_DECIMALS), held["id"].to_numpy()[found]
+    order = np.lexsort((ids, nearness, owners))
+    best = order[np.arange(len(order)) - np.searchsorted(owners[order], owners[order]) < k]
+    fields = {"nearness": nearness, "id": ids, "distance": np.sqrt(squared), "label": held["label"].to_numpy()[found]}
+    entries = pa.StructArray.from_arrays([values[best] for values in fields.values()], list(fields))
+    return to_lists(entries, owners[best], asked.num_rows)
+
+
+class _Shortlist:
+    """The points of one task that can be among the ``k`` nearest of each of its queries.
+
+    Distances come from matrix products, which are fast but inexact. Every comparison allows for their
+    error, so that the exact distances of the shortlist decide the result.
+    """
+
+    def __init__(self, queries: np.ndarray, reach: np.ndarray, k: int, stretch: float) -> None:
+        self._queries, self._k, self._stretch = queries, k, stretch
+        self._best = np.repeat(reach[:, None], k, axis=1)
+        self._limit = _with_ties(reach)
+        self._visit_limit = self._limit / stretch**2
+        self._pairs: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def search(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the query and of the point in each shortlisted pair."""
+        tree = SpaceTree.grow(points, _LEAF_POINTS, self._k)
+        held, home = dict(tree.members(points)), tree.leaf_of(self._queries)
+        for leaf, asking in tree.members(self._queries):
+            self._compare(asking, held[leaf], points)
+        for leaf, asking in tree.in_reach(self._queries, self._visit_limit):
+            self._compare(asking[home[asking] != leaf], held[leaf], points)
+        owners, found, at_least = map(np.concatenate, zip(*self._pairs, strict=True))
+        still_close = at_least <= self._limit[owners]
+        return owners[still_close], found[still_close]
+
+    def _compare(self, asking: np.ndarray, held: np.ndarray, points: np.ndarray) -> None:
+        origin = points[held[0]]
+        offered = points[held] - origin
+        offered_squares = np.einsum("ij,ij->i", offered, offered)
+        for start in range(0, len(asking), _QUERIES_AT_ONCE):
+            rows = asking[start : start + _QUERIES_AT_ONCE]
+            asked = self._queries[rows] - origin
+            asked_squares = np.einsum("ij,ij->i", asked, asked)
+            error = 1e-13 * (asked_squares + offered_squares.max())
+            at_least = asked @ (-2 * offered.T)
+            at_least += offered_squares
+            at_least += (asked_squares - error)[:, None]
+            gaining = at_least.min(axis=1) <= self._limit[rows]
+            self._admit(rows[gaining], held, at_least[gaining], error[gaining])
+
+    def _admit(self, rows: np.ndarray, held: np.ndarray, at_least: np.ndarray, error: np.ndarray) -> None:
+        at_most = np.hstack([self._best[rows], at_least + 2 * error[:, None]])
+        at_most.partition(self._k - 1, axis=1)
+        self._best[rows] = at_most[:, : self._k]
+        self._limit[rows] = _with_ties(at_most[:, self._k - 1])
+        self._visit_limit[rows] = self._limit[rows] / self._stretch**2
+        query, point = np.nonzero(at_least <= self._limit[rows, None])
+        self._pairs.append((rows[query], held[point], at_least[query, point]))

@@ -1,0 +1,103 @@
+"""A k-d tree over NumPy arrays. It cuts space into cells for Spark tasks, and a task's points into leaves."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
+
+import numpy as np
+
+
+class _Cut(NamedTuple):
+    axis: int
+    at: float
+    below: int
+    above: int
+
+
+@dataclass(frozen=True)
+class SpaceTree:
+    """Nodes are numbered from the root, 0. Those without a cut are leaves.
+
+    ``low`` and ``high`` are the corners of the box around each node's points.
+    """
+
+    cuts: dict[int, _Cut]
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def grow(cls, points: np.ndarray, leaf_size: int, least: int) -> Self:
+        """Halve ``points`` along their widest axes down to ``leaf_size``, leaving ``least`` in every leaf."""
+        cuts, boxes = {}, {}
+        pending = [(0, points)]
+        while pending:
+            node, members = pending.pop()
+            plane = _halving_plane(members, least) if len(members) > leaf_size else None
+            if plane is None:
+                boxes[node] = (members.min(axis=0), members.max(axis=0))
+                continue
+            cut = cuts[node] = _Cut(*plane, 2 * len(cuts) + 1, 2 * len(cuts) + 2)
+            is_below = members[:, cut.axis] < cut.at
+            pending += [(cut.below, members[is_below]), (cut.above, members[~is_below])]
+        corners = np.empty((2 * len(cuts) + 1, points.shape[1]))
+        return cls(cuts, corners, corners).around(boxes)
+
+    def around(self, boxes: dict[int, tuple[np.ndarray, np.ndarray]]) -> Self:
+        """The same cuts, with boxes that enclose the given lowest and highest corner of each leaf."""
+        low, high = np.full_like(self.low, np.inf), np.full_like(self.high, -np.inf)
+        for leaf, corners in boxes.items():
+            low[leaf], high[leaf] = corners
+        for node, cut in sorted(self.cuts.items(), reverse=True):
+            low[node] = np.minimum(low[cut.below], low[cut.above])
+            high[node] = np.maximum(high[cut.below], high[cut.above])
+        return replace(self, low=low, high=high)
+
+    def members(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf that some of ``points`` fall in, with the positions of those points."""
+        pending = [(0, np.arange(len(points)))]
+        while pending:
+            node, rows = pending.pop()
+            if not len(rows):
+                continue
+            if (cut := self.cuts.get(node)) is None:
+                yield node, rows
+            else:
+                is_below = points[rows, cut.axis] < cut.at
+                pending += [(cut.below, rows[is_below]), (cut.above, rows[~is_below])]
+
+    def leaf_of(self, points: np.ndarray) -> np.ndarray:
+        """The leaf that each point falls in."""
+        leaves = np.empty(len(points), np.int32)
+        for leaf, rows in self.members(points):
+            leaves[rows] = leaf
+        return leaves
+
+    def in_reach(self, centres: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the positions of the ``centres`` whose squared ``reach`` gets to its box.
+
+        ``reach`` is read afresh at every node, so the caller may shrink it while iterating.
+        """
+        pending = [(0, np.arange(len(centres)))]
+        while pending:
+            node, rows = pending.pop()
+            gaps = centres[rows]
+            gaps -= np.minimum(np.maximum(gaps, self.low[node]), self.high[node])
+            rows = rows[np.einsum("ij,ij->i", gaps, gaps) <= reach[rows]]
+            if not len(rows):
+                continue
+            if (cut := self.cuts.get(node)) is None:
+                yield node, rows
+            else:
+                pending += [(cut.below, rows), (cut.above, rows)]
+
+
+def _halving_plane(points: np.ndarray, least: int) -> tuple[int, float] | None:
+    """The most even cut between two distinct values, on the widest axis that has one."""
+    size = len(points)
+    for axis in np.argsort(-points.var(axis=0)):
+        values = np.sort(points[:, axis])
+        steps = 1 + np.flatnonzero(values[1:] > values[:-1])
+        steps = steps[(steps >= least) & (steps <= size - least)]
+        if len(steps):
+            return int(axis), float(values[steps[np.abs(steps - size / 2).argmin()]])
+    return None
