@@ -5,12 +5,16 @@ Cross-validation fits every scaler and model once per fold. Instead of looping o
 judges it, and fitted parameters hold one entry per fit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.functions.numbers import double_sql
+from parcelcast.functions.vectors import to_matrix
+from parcelcast.runtime import ship_library, small_table
 
 FIT = "fit"
 
@@ -20,7 +24,33 @@ def with_fit(rows: DataFrame) -> DataFrame:
     return rows if FIT in rows.columns else rows.withColumn(FIT, F.lit(0))
 
 
-def per_fit_sql(values: Sequence[float]) -> str:
-    """SQL for the one of ``values`` that belongs to a row's fit; a plain constant if there is one fit."""
-    literals = ", ".join(map(double_sql, values))
-    return f"({literals})" if len(values) == 1 else f"array({literals})[{FIT}]"
+def with_parameters(rows: DataFrame, **matrices: np.ndarray) -> DataFrame:
+    """Add the columns ``NAME_0``, ``NAME_1`` and so on from each matrix's row for the fit.
+
+    The parameters of a single fit become constants. Those of several are broadcast, one row per fit.
+    """
+    names = [f"{name}_{place}" for name, matrix in matrices.items() for place in range(matrix.shape[1])]
+    values = np.hstack(list(matrices.values())).tolist()
+    if len(values) == 1:
+        constants = (f"{double_sql(value)} AS {name}" for name, value in zip(names, values[0], strict=True))
+        return rows.selectExpr("*", *constants)
+    schema = ", ".join([f"{FIT} int", *(f"{name} double" for name in names)])
+    one_per_fit = small_table(rows.sparkSession, [(fit, *row) for fit, row in enumerate(values)], schema)
+    return rows.join(F.broadcast(one_per_fit), FIT)
+
+
+def with_computed(
+    rows: DataFrame, name: str, vector: Column, compute: Callable[[int, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Add the double that ``compute`` derives from a fit number and a matrix of vectors, batch by batch."""
+    ship_library(rows.sparkSession)
+    shared = rows.sparkSession.sparkContext.broadcast(compute)
+
+    @F.arrow_udf("double")
+    def by_fit(fits: pa.Array, vectors: pa.Array) -> pa.Array:
+        numbers, matrix, results = fits.to_numpy(), to_matrix(vectors), np.empty(len(fits))
+        for fit in np.unique(numbers):
+            results[numbers == fit] = shared.value(int(fit), matrix[numbers == fit])
+        return pa.array(results)
+
+    return rows.withColumn(name, by_fit(FIT if FIT in rows.columns else F.lit(0), vector))

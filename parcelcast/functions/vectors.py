@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 
 def as_vector(columns: Sequence[str]) -> Column:
-    """The ``columns`` as one array of doubles, named ``vector``."""
-    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})").alias("vector")
+    """The ``columns`` as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})")
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -2,19 +2,17 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast.functions.fits import FIT, with_fit
 from parcelcast.functions.outcomes import likelier_class
-from parcelcast.functions.vectors import as_vector, to_matrix
+from parcelcast.functions.vectors import as_vector
 from parcelcast.models.blocks import Blocks
-from parcelcast.runtime import ship_library
 from parcelcast.schema import FEATURES
 
 
@@ -54,11 +52,16 @@ class TrainingSet:
                 self._label_counts = counts
             return self._label_counts
 
+    def prior_log_odds(self) -> np.ndarray:
+        """The log odds of label 1 in each fit."""
+        delayed, on_time = self.label_counts().T
+        return np.log(on_time / delayed)
+
     def blocks(self) -> Blocks:
         """The rows as cached NumPy blocks."""
         with self._lock:
             if self._blocks is None:
-                vectors = self.rows.select(FIT, "id", as_vector(self.features), "label")
+                vectors = self.rows.select(FIT, "id", as_vector(self.features).alias("vector"), "label")
                 self._blocks = Blocks.pack(vectors, int(self.label_counts().sum()), self.fits)
             return self._blocks
 
@@ -98,20 +101,3 @@ def with_prediction(rows: DataFrame, keep: Sequence[str], probability: Column) -
     """The ``keep`` columns with the ``probability`` of label 1 and the likelier class as ``prediction``."""
     scored = rows.select(*keep, probability.alias("probability"))
     return scored.withColumn("prediction", likelier_class(F.col("probability")))
-
-
-def with_computed(
-    rows: DataFrame, name: str, features: Sequence[str], compute: Callable[[int, np.ndarray], np.ndarray]
-) -> DataFrame:
-    """Add a column that ``compute`` derives from a fit number and a matrix of features, batch by batch."""
-    ship_library(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(compute)
-
-    @F.arrow_udf("double")
-    def apply_model(fits: pa.Array, vectors: pa.Array) -> pa.Array:
-        numbers, matrix, results = fits.to_numpy(), to_matrix(vectors), np.empty(len(fits))
-        for fit in np.unique(numbers):
-            results[numbers == fit] = shared.value(int(fit), matrix[numbers == fit])
-        return pa.array(results)
-
-    return with_fit(rows).withColumn(name, apply_model(FIT, as_vector(features)))

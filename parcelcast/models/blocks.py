@@ -5,8 +5,10 @@ parameters, and planning each as a query would take longer than running it. Cach
 back to a reliable checkpoint, so those of a lost executor are simply computed again.
 """
 
+import gc
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator
+from functools import cache, partial, reduce
 from math import ceil, log
 from typing import Any, NamedTuple
 
@@ -22,7 +24,7 @@ from parcelcast.runtime import shared_folder, ship_library
 
 BLOCK_ROWS = 2**14
 MIN_TASK_ROWS = 4_000
-MAX_TASK_ROWS = 1_000_000
+MAX_TASK_ROWS = 500_000
 
 _MERGE_FAN_IN = 32
 
@@ -39,7 +41,7 @@ class RowBlock(NamedTuple):
 
 
 class Blocks:
-    """A cached, distributed collection of blocks."""
+    """A cached, distributed collection of blocks. Each partition is one list of them, sorted by fit."""
 
     def __init__(self, rdd: RDD) -> None:
         self._rdd = rdd.persist(StorageLevel.MEMORY_AND_DISK)
@@ -58,32 +60,31 @@ class Blocks:
         tasks = max(1, ceil(row_count / MAX_TASK_ROWS), min(cores, ceil(row_count / MIN_TASK_ROWS)))
         place_in_fit = F.pmod(F.hash("id"), F.lit(2**30)) / 2**30
         spread = rows.repartitionById(tasks, F.floor((F.col(FIT) + place_in_fit) * tasks / fits).cast("int"))
-        keyed = spread.sortWithinPartitions(FIT, "id").withColumn("key", F.xxhash64("id"))
-        return cls(keyed.mapInArrow(_pack_batches, "block binary").rdd.map(lambda row: pickle.loads(row.block)))
+        packed = spread.withColumn("key", F.xxhash64("id")).mapInArrow(_pack_batches, "block binary").rdd
+        return cls(packed.mapPartitions(lambda task_rows: [[pickle.loads(row.block) for row in task_rows]]))
 
     def map(self, convert: Callable[[Any], Any], checkpoint: bool = False) -> "Blocks":
         """Converted blocks, cached by their first pass; ``checkpoint`` also stores them and cuts lineage."""
-        converted = Blocks(self._rdd.map(convert))
+        converted = Blocks(self._rdd.map(lambda held: [convert(block) for block in held]))
         if checkpoint:
             converted._rdd.checkpoint()
         return converted
 
     def total(self, summarise: Callable[[Any], Sums]) -> dict[Hashable, np.ndarray]:
         """Add up, by key, the small arrays that ``summarise`` makes of each block."""
-        partial = self._rdd.mapPartitions(
-            lambda blocks: [_add_by_key({}, (entry for block in blocks for entry in summarise(block)))]
-        )
-        depth = max(1, ceil(log(self._rdd.getNumPartitions(), _MERGE_FAN_IN)))
-        return partial.treeReduce(lambda sums, more: _add_by_key(sums, more.items()), depth)
+        per_task, tasks = self._rdd.map(partial(_task_total, summarise)), self._rdd.getNumPartitions()
+        if tasks <= _MERGE_FAN_IN:
+            return reduce(_merge, per_task.collect())
+        return per_task.treeReduce(_merge, depth=ceil(log(tasks, _MERGE_FAN_IN)))
 
     def conclude(
-        self, summarise: Callable[[Iterator[Any]], Sums], decide: Callable[[Hashable, np.ndarray], Any]
+        self, summarise: Callable[[list[Any]], Sums], decide: Callable[[Hashable, np.ndarray], Any]
     ) -> dict[Hashable, Any]:
         """Shuffle and add the large arrays that ``summarise`` makes of each partition, by key.
 
         ``decide`` runs on each total where it was added up, and only its results are collected.
         """
-        totals = self._rdd.mapPartitions(summarise).reduceByKey(_add, self._rdd.context.defaultParallelism)
+        totals = self._rdd.flatMap(summarise).reduceByKey(_add, self._rdd.context.defaultParallelism)
         return totals.map(lambda entry: (entry[0], decide(*entry))).collectAsMap()
 
     def share(self, parameters: Any) -> Broadcast:
@@ -107,16 +108,25 @@ def _add(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return narrowed(np.add(first, second, dtype=np.int64))
 
 
-def _add_by_key(sums: dict[Hashable, np.ndarray], more: Sums) -> dict[Hashable, np.ndarray]:
-    for key, values in more:
-        sums[key] = _add(sums[key], values) if key in sums else values
-    return sums
+def _merge(sums: dict[Hashable, np.ndarray], more: dict[Hashable, np.ndarray]) -> dict[Hashable, np.ndarray]:
+    return sums | {key: _add(sums[key], values) if key in sums else values for key, values in more.items()}
+
+
+def _task_total(summarise: Callable[[Any], Sums], held: list[Any]) -> dict[Hashable, np.ndarray]:
+    _exempt_modules_from_collection()
+    return reduce(_merge, (dict(summarise(block)) for block in held), {})
+
+
+@cache
+def _exempt_modules_from_collection() -> None:
+    # A worker collects garbage after every task, and walking the imported modules outlasts a short pass.
+    gc.freeze()
 
 
 def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not (held := list(batches)):
         return
-    task_rows = pa.Table.from_batches(held)
+    task_rows = pa.Table.from_batches(held).sort_by([(FIT, "ascending"), ("id", "ascending")])
     fits, starts, sizes = np.unique(task_rows[FIT].to_numpy(), return_index=True, return_counts=True)
     for fit, start, size in zip(fits.tolist(), starts, sizes, strict=True):
         for offset in range(0, size, BLOCK_ROWS):

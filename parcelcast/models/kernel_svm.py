@@ -6,33 +6,33 @@ problem. The corner of the hinge loss is rounded over a band that narrows in sta
 method solve it (Chapelle, 2007).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelcast.functions.fits import FIT, per_fit_sql
+from parcelcast.functions.fits import FIT, with_computed, with_parameters
 from parcelcast.functions.numbers import sigmoid
 from parcelcast.functions.vectors import as_vector
-from parcelcast.models.base import Learner, Model, TrainingSet, with_computed
-from parcelcast.models.blocks import Blocks, RowBlock
-from parcelcast.models.linear import Loss, loss_sums, penalised, unpack_sums
+from parcelcast.models.base import Learner, Model, TrainingSet
+from parcelcast.models.blocks import RowBlock
+from parcelcast.models.linear import loss_sums, penalised, unpack_sums
 from parcelcast.operators.calibration import fit_sigmoids
 from parcelcast.operators.newton import Objective, Points, minimise
 from parcelcast.schema import SEED
 from parcelcast.sources.fitted import storable
 
-_HINGE_BANDS = (2.0, 0.7, 0.25, 0.1)
-_STAGE_TOLERANCE = 1e-3
+# The half-width of the rounded corner in each stage, and how closely that stage is solved.
+_STAGES = ((2.0, 1e-2), (0.7, 1e-2), (0.25, 1e-3), (0.1, 3e-4))
+_ROWS_AT_ONCE = 1024
+_SPARE_LOTS = 8
 _SMALLEST_EIGENVALUE = 1e-6
 _FLATTEST_SLOPE = 1e-6
 
-# Stands for "no fold is left out" in the key of a machine, which is its fit and the fold that it leaves out.
-_ALL_ROWS = -1
-
 
 def radial_kernel(rows: np.ndarray, landmarks: np.ndarray, gamma: float, row_by_row: bool = False) -> np.ndarray:
     """``exp(-gamma * squared distance)`` of each row to each landmark.
@@ -40,7 +40,8 @@ def radial_kernel(rows: np.ndarray, landmarks: np.ndarray, gamma: float, row_by_
     ``row_by_row`` avoids the blocked matrix product, whose last bits depend on a row's place in the batch.
     """
     rows, landmarks = rows - landmarks[0], landmarks - landmarks[0]
-    exponent = np.einsum("ix,jx->ij", rows, 2 * gamma * landmarks, optimize=not row_by_row)
+    doubled = 2 * gamma * landmarks
+    exponent = np.einsum("ix,jx->ij", rows, doubled) if row_by_row else rows @ doubled.T
     exponent -= gamma * (rows**2).sum(axis=1, keepdims=True)
     exponent -= gamma * (landmarks**2).sum(axis=1)
     return np.exp(exponent, out=exponent)
@@ -62,22 +63,25 @@ class KernelModel(Model):
     gammas: np.ndarray
     landmarks: np.ndarray
     weights: np.ndarray
-    sigmoids: np.ndarray
+    lines: np.ndarray
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Also gives the ``margin``, whose sign decides the prediction."""
-        margin = F.col("margin")
-        slope, intercept = (F.expr(per_fit_sql(values)) for values in self.sigmoids.T)
-        return with_computed(rows, "margin", self.features, self._margins).select(
+        judged = with_computed(rows, "margin", as_vector(self.features), self.margins)
+        return with_parameters(judged, line=self.lines).select(
             *keep,
-            margin,
-            sigmoid(slope * margin + intercept).alias("probability"),
-            (margin > 0).cast("int").alias("prediction"),
+            "margin",
+            sigmoid(F.expr("line_0 * margin + line_1")).alias("probability"),
+            F.expr("int(margin > 0) AS prediction"),
         )
 
-    def _margins(self, fit: int, rows: np.ndarray) -> np.ndarray:
-        kernel = radial_kernel(rows, self.landmarks[fit], self.gammas[fit], row_by_row=True)
-        return (kernel * self.weights[fit, :-1]).sum(axis=1) + self.weights[fit, -1]
+    def margins(self, fit: int, rows: np.ndarray) -> np.ndarray:
+        """The decision value of each row of a feature matrix."""
+        margins = np.full(len(rows), self.weights[fit, -1])
+        for some in _slices(len(rows)):
+            kernel = radial_kernel(rows[some], self.landmarks[fit], self.gammas[fit], row_by_row=True)
+            margins[some] += np.einsum("ij,j->i", kernel, self.weights[fit, :-1])
+        return margins
 
 
 @storable
@@ -95,88 +99,81 @@ class KernelSvm(Learner):
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> KernelModel:
-        fits, folds = range(training.fits), range(self.calibration_folds)
-        problem = _KernelProblem(training.blocks(), _gammas(training), self._draw_landmarks(training), self)
-        weights = problem.solve([(fit, fold) for fit in fits for fold in (_ALL_ROWS, *folds)])
-
-        def model_of(machines: list[tuple[int, int]]) -> KernelModel:
-            owners = [fit for fit, _ in machines]
-            plain_sigmoids = np.tile([1.0, 0.0], (len(machines), 1))
-            stacked = np.array([weights[machine] for machine in machines])
-            return KernelModel(training.features, problem.gammas[owners], problem.landmarks[owners], stacked, plain_sigmoids)
-
-        model = model_of([(fit, _ALL_ROWS) for fit in fits])
-        if not folds:
-            return model
-        fold_models = model_of([(fit, fold) for fit in fits for fold in folds])
-        return replace(model, sigmoids=self._calibrate(training, fold_models))
-
-    def _draw_landmarks(self, training: TrainingSet) -> np.ndarray:
-        draw_no = F.row_number().over(Window.partitionBy(FIT).orderBy(F.xxhash64(F.lit(self.seed), "id")))
-        drawn = training.rows.select(FIT, draw_no.alias("draw_no"), as_vector(training.features))
-        chosen = sorted(drawn.where(F.col("draw_no") <= self.landmarks).collect())
-        # A fit with fewer rows than landmarks repeats them, which spans the same functions.
-        shape = (self.landmarks, len(training.features))
-        return np.array([np.resize([row.vector for row in chosen if row[FIT] == fit], shape) for fit in range(training.fits)])
-
-    def _calibrate(self, training: TrainingSet, fold_models: KernelModel) -> np.ndarray:
+        problem = _KernelProblem(self, training)
+        solved = problem.solve(problem.flat_starts(), _STAGES)
+        if not self.calibration_folds:
+            return problem.model(solved)
+        folds = range(self.calibration_folds)
+        nearby = {machine._replace(left_out=fold): point for machine, point in solved.items() for fold in folds}
+        fold_machines = problem.model(problem.solve(nearby, _STAGES[-1:]))
+        return replace(problem.model(solved), lines=self._calibration_lines(training, fold_machines))
+
+    def _calibration_lines(self, training: TrainingSet, fold_machines: KernelModel) -> np.ndarray:
+        """Per fit, the slope and intercept. Where margins say nothing, the line is all but flat at the prior."""
         fold = F.pmod(F.xxhash64("id"), F.lit(self.calibration_folds)).cast("int")
         held_out = training.rows.withColumns({"owner": F.col(FIT), FIT: F.col(FIT) * self.calibration_folds + fold})
-        margins = fold_models.score(held_out, ["owner", "id", "label"])
-        counts = training.label_counts() + 1
-        sigmoids = np.column_stack([np.full(training.fits, _FLATTEST_SLOPE), np.log(counts[:, 1] / counts[:, 0])])
-        for line in fit_sigmoids(margins, "owner").where(F.col("slope") > _FLATTEST_SLOPE).collect():
-            sigmoids[line.owner] = line.slope, line.intercept
-        return sigmoids
+        fitted = fit_sigmoids(fold_machines.score(held_out, ["owner", "id", "label"]), "owner")
+        lines = np.column_stack([np.full(training.fits, _FLATTEST_SLOPE), training.prior_log_odds()])
+        for line in fitted.where(F.col("slope") > _FLATTEST_SLOPE).collect():
+            lines[line.owner] = line.slope, line.intercept
+        return lines
+
+
+class _Machine(NamedTuple):
+    """One machine to train: on all rows of a fit, or on those outside one calibration fold."""
+
+    fit: int
+    left_out: int = -1
 
 
 class _KernelProblem:
-    """The training problem in coordinates where the kernel's norm is the plain length of the weights."""
-
-    def __init__(self, blocks: Blocks, gammas: np.ndarray, landmarks: np.ndarray, settings: KernelSvm) -> None:
-        self.gammas, self.landmarks = gammas, landmarks
-        self._blocks, self._settings = blocks, settings
-        self._bases = [_whitening(radial_kernel(rows, rows, gamma)) for rows, gamma in zip(landmarks, gammas, strict=True)]
-
-    def solve(self, machines: list[tuple[int, int]]) -> dict[tuple[int, int], np.ndarray]:
-        """The landmark weights and intercept of each machine."""
-        points = {(fit, fold): np.zeros(self._bases[fit].shape[1]) for fit, fold in machines}
-        for band in _HINGE_BANDS:
-            points = minimise(partial(self._evaluate, partial(rounded_hinge_loss, band)), points, _STAGE_TOLERANCE)
-        return self._as_weights(points)
-
-    def _as_weights(self, points: Points) -> dict[tuple[int, int], np.ndarray]:
-        return {(fit, fold): self._bases[fit] @ point for (fit, fold), point in points.items()}
-
-    def _evaluate(self, loss: Loss, trials: Points) -> dict[tuple[int, int], Objective]:
-        weights, gammas, landmarks = self._as_weights(trials), self.gammas, self.landmarks
-        folds = max(self._settings.calibration_folds, 1)
-
-        def summarise(block: RowBlock) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
-            kernel = radial_kernel(block.features, landmarks[block.fit], gammas[block.fit])
-            for (fit, fold), trial in weights.items():
-                if fit == block.fit:
-                    used = slice(None) if fold == _ALL_ROWS else block.keys.view(np.int64) % folds != fold
-                    yield (fit, fold), loss_sums(kernel[used], block.labels[used], trial, loss)
+    """The training problem in whitened coordinates, where the kernel's norm is the length of the weights."""
+
+    def __init__(self, settings: KernelSvm, training: TrainingSet) -> None:
+        self._settings, self._features, self._blocks = settings, training.features, training.blocks()
+        self._gammas, self._landmarks = _gammas(training), _draw_landmarks(training, settings)
+        self._bases = list(map(_whitening, self._landmarks, self._gammas))
+
+    def flat_starts(self) -> Points:
+        return {_Machine(fit): np.zeros(basis.shape[1]) for fit, basis in enumerate(self._bases)}
+
+    def solve(self, points: Points, stages: Iterable[tuple[float, float]]) -> Points:
+        for band, tolerance in stages:
+            points = minimise(partial(self._evaluate, band), points, tolerance)
+        return points
+
+    def model(self, points: Points) -> KernelModel:
+        """An uncalibrated model whose fits are the machines, in their order."""
+        fits, weights = [machine.fit for machine in points], np.array(list(self._weights(points).values()))
+        plain_lines = np.tile([1.0, 0.0], (len(fits), 1))
+        return KernelModel(self._features, self._gammas[fits], self._landmarks[fits], weights, plain_lines)
+
+    def _weights(self, points: Points) -> dict[_Machine, np.ndarray]:
+        return {machine: self._bases[machine.fit] @ point for machine, point in points.items()}
+
+    def _evaluate(self, band: float, trials: Points) -> dict[_Machine, Objective]:
+        weights, gammas, landmarks = self._weights(trials), self._gammas, self._landmarks
+        loss, folds = partial(rounded_hinge_loss, band), max(self._settings.calibration_folds, 1)
+
+        def summarise(block: RowBlock) -> Iterable[tuple[_Machine, np.ndarray]]:
+            sums = {machine: 0 for machine in weights if machine.fit == block.fit}
+            for some in _slices(len(block.labels) if sums else 0):
+                kernel = radial_kernel(block.features[some], landmarks[block.fit], gammas[block.fit])
+                fold = block.keys[some].view(np.int64) % folds
+                for machine in sums:
+                    used = fold != machine.left_out
+                    sums[machine] += loss_sums(kernel, block.labels[some], weights[machine], loss, used)
+            return sums.items()
 
         objectives = {}
-        for (fit, fold), sums in self._blocks.total(summarise).items():
-            basis = self._bases[fit]
+        for machine, sums in self._blocks.total(summarise).items():
+            basis = self._bases[machine.fit]
             value, gradient, hessian = unpack_sums(sums, len(basis))
             whitened = Objective(value, basis.T @ gradient, basis.T @ hessian @ basis)
-            objectives[fit, fold] = penalised(whitened, trials[fit, fold], self._settings.c, intercept_too=False)
+            objectives[machine] = penalised(whitened, trials[machine], self._settings.c, intercept_too=False)
         return objectives
 
 
-def _whitening(landmark_kernel: np.ndarray) -> np.ndarray:
-    """The matrix that maps whitened weights and intercept to landmark weights and intercept."""
-    eigenvalues, eigenvectors = np.linalg.eigh(landmark_kernel)
-    kept = eigenvalues > _SMALLEST_EIGENVALUE
-    basis = np.pad(eigenvectors[:, kept] / np.sqrt(eigenvalues[kept]), (0, 1))
-    basis[-1, -1] = 1
-    return basis
-
-
 def _gammas(training: TrainingSet) -> np.ndarray:
     def moments(block: RowBlock) -> Iterator[tuple[int, np.ndarray]]:
         yield block.fit, np.array([block.features.size, block.features.sum(), (block.features**2).sum()])
@@ -185,3 +182,30 @@ def _gammas(training: TrainingSet) -> np.ndarray:
     cells, sums, squares = np.array([totals[fit] for fit in range(training.fits)]).T
     variances = squares / cells - (sums / cells) ** 2
     return 1 / np.where(variances > 0, len(training.features) * variances, 1.0)
+
+
+def _draw_landmarks(training: TrainingSet, settings: KernelSvm) -> np.ndarray:
+    """The rows of each fit with the lowest lots. A fit with too few repeats them, which spans the same functions."""
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "id"), 11) / 2**53
+    # Only a few times as many rows as are needed have a lot low enough to be worth ranking.
+    low_enough = _SPARE_LOTS * settings.landmarks / int(training.label_counts().sum(axis=1).min())
+    lots = training.rows.select(FIT, lot.alias("lot"), as_vector(training.features)).where(F.col("lot") < low_enough)
+    ranked = lots.withColumn("place", F.row_number().over(Window.partitionBy(FIT).orderBy("lot")))
+    drawn = [[] for _ in range(training.fits)]
+    for fit, _, vector, _ in sorted(ranked.where(F.col("place") <= settings.landmarks).collect()):
+        drawn[fit].append(vector)
+    return np.array([np.resize(vectors, (settings.landmarks, len(training.features))) for vectors in drawn])
+
+
+def _whitening(landmarks: np.ndarray, gamma: float) -> np.ndarray:
+    """The matrix that maps whitened weights and intercept to landmark weights and intercept."""
+    eigenvalues, eigenvectors = np.linalg.eigh(radial_kernel(landmarks, landmarks, gamma))
+    kept = eigenvalues > _SMALLEST_EIGENVALUE
+    basis = np.pad(eigenvectors[:, kept] / np.sqrt(eigenvalues[kept]), (0, 1))
+    basis[-1, -1] = 1
+    return basis
+
+
+def _slices(rows: int) -> Iterator[slice]:
+    """Pieces whose kernel values stay in the processor's cache."""
+    return (slice(start, start + _ROWS_AT_ONCE) for start in range(0, rows, _ROWS_AT_ONCE))

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelcast.functions.fits import per_fit_sql
+from parcelcast.functions.fits import with_parameters
 from parcelcast.functions.numbers import sigmoid
 from parcelcast.models.base import Learner, Model, TrainingSet, with_prediction
 from parcelcast.models.blocks import Blocks, RowBlock
@@ -35,10 +35,12 @@ def squared_hinge_loss(agreement: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return shortfall**2, -2 * shortfall, 2.0 * (shortfall > 0)
 
 
-def loss_sums(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, loss: Loss) -> np.ndarray:
-    """The summed loss, gradient and Hessian of some rows as one flat array. The intercept comes last."""
+def loss_sums(
+    inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, loss: Loss, used: np.ndarray | bool = True
+) -> np.ndarray:
+    """The summed loss, gradient and Hessian of the ``used`` rows as one flat array. The intercept comes last."""
     signs = 2.0 * labels - 1
-    values, slopes, curvatures = loss(signs * (inputs @ weights[:-1] + weights[-1]))
+    values, slopes, curvatures = (used * part for part in loss(signs * (inputs @ weights[:-1] + weights[-1])))
     pulls = signs * slopes
     curved = np.flatnonzero(curvatures)
     root = np.sqrt(curvatures[curved])[:, None]
@@ -73,8 +75,8 @@ class LinearModel(Model):
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         inputs = [*(f"`{name}`" for name in self.features), "1"]
-        terms = [f"{per_fit_sql(weight)} * {name}" for name, weight in zip(inputs, self.weights.T, strict=True)]
-        return with_prediction(rows, keep, sigmoid(F.expr(" + ".join(terms))))
+        score = F.expr(" + ".join(f"weight_{place} * {value}" for place, value in enumerate(inputs)))
+        return with_prediction(with_parameters(rows, weight=self.weights), keep, sigmoid(score))
 
     def importances(self) -> dict[str, float]:
         return dict(zip(self.features, self.weights[0, :-1].tolist(), strict=True))

@@ -7,9 +7,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelcast.functions.fits import FIT, per_fit_sql
+from parcelcast.functions.fits import FIT, with_parameters
 from parcelcast.functions.numbers import sigmoid
 from parcelcast.models.base import Learner, Model, TrainingSet, require_both_labels, with_prediction
+from parcelcast.operators.moments import column_moments
 from parcelcast.sources.fitted import storable
 
 
@@ -28,15 +29,21 @@ class NaiveBayesModel(Model):
         # Variances are 0 only if all features are constant, and then any common value leaves the priors.
         variances = np.where(self.variances > 0, self.variances, 1.0)
         log_weights = np.log(self.priors) - np.log(variances).sum(axis=2) / 2
-        terms = [per_fit_sql(log_weights[:, 1] - log_weights[:, 0])]
-        for place, name in enumerate(self.features):
-            delayed, on_time = (
-                f"pow(`{name}` - {per_fit_sql(self.means[:, label, place])}, 2)"
-                f" / {per_fit_sql(2 * variances[:, label, place])}"
-                for label in (0, 1)
-            )
-            terms.append(f"({delayed} - {on_time})")
-        return with_prediction(rows, keep, sigmoid(F.expr(" + ".join(terms))))
+        fitted = with_parameters(
+            rows,
+            log_weight=log_weights,
+            delayed_mean=self.means[:, 0],
+            on_time_mean=self.means[:, 1],
+            delayed_factor=0.5 / variances[:, 0],
+            on_time_factor=0.5 / variances[:, 1],
+        )
+
+        def misfit(label: str, place: int, name: str) -> str:
+            gap = f"(`{name}` - {label}_mean_{place})"
+            return f"{gap} * {gap} * {label}_factor_{place}"
+
+        terms = [f"({misfit('delayed', *each)} - {misfit('on_time', *each)})" for each in enumerate(self.features)]
+        return with_prediction(fitted, keep, sigmoid(F.expr(" + ".join(["log_weight_1 - log_weight_0", *terms]))))
 
 
 @storable
@@ -47,17 +54,8 @@ class GaussianNaiveBayes(Learner):
     smoothing: float = 1e-9
 
     def fit(self, training: TrainingSet) -> NaiveBayesModel:
-        def each_feature(aggregate: str) -> str:
-            return f"array({', '.join(f'{aggregate}(`{name}`)' for name in training.features)})"
-
-        summary = training.rows.groupBy(FIT, "label").agg(
-            F.count("*"), F.expr(each_feature("avg")), F.expr(each_feature("var_pop"))
-        )
-        counts = np.zeros((training.fits, 2))
-        means, variances = np.zeros((2, training.fits, 2, len(training.features)))
-        for fit, label, *statistics in summary.collect():
-            counts[fit, label], means[fit, label], variances[fit, label] = statistics
-
+        cells, means, variances = column_moments(training.rows, training.features, {FIT: training.fits, "label": 2})
+        counts = cells[..., 0]
         priors = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
         overall_means = np.einsum("fl,flx->fx", priors, means)
         overall_variances = np.einsum("fl,flx->fx", priors, variances + (means - overall_means[:, None]) ** 2)

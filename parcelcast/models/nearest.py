@@ -1,20 +1,19 @@
 """The nearest-neighbour classifier. Its model is the training table itself, which stays distributed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.functions.fits import FIT
-from parcelcast.functions.outcomes import likelier_class
 from parcelcast.functions.vectors import as_vector
 from parcelcast.models.base import Learner, Model, TrainingSet
 from parcelcast.operators.neighbours import nearest_neighbours
 from parcelcast.sources.fitted import storable
 
 # An even weighted vote must not be tipped by the rounding error of its sums.
-_VOTE_DECIMALS = 9
+_CLEAR_MAJORITY = 0.5 + 5e-10
 
 
 @storable
@@ -31,7 +30,7 @@ class NearestNeighbours(Learner):
     stretch: float = 1.0
 
     def fit(self, training: TrainingSet) -> "NeighbourModel":
-        points = training.rows.select(FIT, "id", "label", as_vector(training.features))
+        points = training.rows.select(FIT, "id", "label", as_vector(training.features).alias("vector"))
         return NeighbourModel(training.features, self, points)
 
 
@@ -48,26 +47,26 @@ class NeighbourModel(Model):
         """Also gives ``neighbour_ids``, the ``radius`` to the last of them and the ``exact_matches``."""
         queries = rows.withColumn("vector", as_vector(self.features))
         found = nearest_neighbours(queries, self.points, self.settings.k, keep, self.settings.stretch)
-        exact_matches = F.size(F.filter("neighbours", lambda neighbour: neighbour["distance"] == 0))
-        on_time = _sum_over_neighbours(lambda neighbour: self._weight(neighbour) * neighbour["label"])
+        on_time = _total(F.zip_with("weights", "labels", lambda weight, label: weight * label))
         return (
-            found.withColumn("exact_matches", exact_matches)
+            found.withColumn("exact_matches", F.size("distances") - F.size(F.array_remove("distances", 0.0)))
+            .withColumn("weights", F.transform("distances", self._weight))
+            .withColumn("probability", on_time / _total(F.col("weights")))
             .select(
                 *keep,
-                F.col("neighbours.id").alias("neighbour_ids"),
-                F.element_at("neighbours.distance", -1).alias("radius"),
+                "neighbour_ids",
+                F.element_at("distances", -1).alias("radius"),
                 "exact_matches",
-                (on_time / _sum_over_neighbours(self._weight)).alias("probability"),
+                "probability",
+                (F.col("probability") >= _CLEAR_MAJORITY).cast("int").alias("prediction"),
             )
-            .withColumn("prediction", likelier_class(F.round("probability", _VOTE_DECIMALS)))
         )
 
-    def _weight(self, neighbour: Column) -> Column:
+    def _weight(self, distance: Column) -> Column:
         if not self.settings.by_distance:
             return F.lit(1.0)
-        distance = neighbour["distance"]
         return F.when(F.col("exact_matches") > 0, (distance == 0).cast("double")).otherwise(1 / distance)
 
 
-def _sum_over_neighbours(amount: Callable[[Column], Column]) -> Column:
-    return F.aggregate("neighbours", F.lit(0.0), lambda total, neighbour: total + amount(neighbour))
+def _total(amounts: Column) -> Column:
+    return F.aggregate(amounts, F.lit(0.0), lambda total, amount: total + amount)

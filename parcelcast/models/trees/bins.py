@@ -1,6 +1,7 @@
 """Reducing each feature to at most 255 ordered bins, so that a node's rows sum up to a small histogram."""
 
 from collections.abc import Iterator
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +10,7 @@ from parcelcast.models.base import TrainingSet
 from parcelcast.models.blocks import RowBlock
 
 MAX_BINS = 255
+ENSEMBLE_BINS = 32
 
 # Candidate edges are the numbers with this many significant bits, between 2**-_OCTAVES and 2**_OCTAVES.
 _EDGE_BITS = 10
@@ -25,8 +27,7 @@ class BinnedBlock(NamedTuple):
 
     def draws(self, seed: int, tree_no: int) -> np.ndarray:
         """A random 16-bit number per row, which depends only on the row's id, the seed and the tree."""
-        multiplier = np.random.SeedSequence([seed, tree_no]).generate_state(1, np.uint64) | np.uint64(1)
-        return ((self.keys * multiplier) >> np.uint64(48)).astype(np.intp)
+        return (self.keys * _odd_multiplier(seed, tree_no) >> 48).view(np.int64)
 
 
 def learn_edges(training: TrainingSet, max_bins: int) -> np.ndarray:
@@ -57,13 +58,19 @@ def to_bins(edges: np.ndarray, block: RowBlock) -> BinnedBlock:
     return BinnedBlock(block.fit, block.keys, bins, block.labels)
 
 
+@lru_cache(maxsize=1024)
+def _odd_multiplier(seed: int, tree_no: int) -> np.uint64:
+    return np.random.SeedSequence([seed, tree_no]).generate_state(1, np.uint64)[0] | 1
+
+
+@cache
 def _grid() -> np.ndarray:
     steps = 2 ** (_EDGE_BITS - 1)
     positive = np.outer(2.0 ** np.arange(-_OCTAVES, _OCTAVES), 1 + np.arange(steps) / steps).ravel()
     return np.concatenate([[-np.inf], -positive[::-1], [0.0], positive])
 
 
-def _count_on_grid(blocks: Iterator[RowBlock]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+def _count_on_grid(blocks: list[RowBlock]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
     grid = _grid()
     for block in blocks:
         for feature, column in enumerate(block.features.T):

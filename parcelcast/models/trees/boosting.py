@@ -21,7 +21,7 @@ import numpy as np
 
 from parcelcast.models.base import Learner, TrainingSet
 from parcelcast.models.blocks import Blocks, RowBlock
-from parcelcast.models.trees.bins import bin_counts, learn_edges, to_bins
+from parcelcast.models.trees.bins import ENSEMBLE_BINS, bin_counts, learn_edges, to_bins
 from parcelcast.models.trees.ensemble import NO_SPLIT, BinnedTrees, TreeEnsemble
 from parcelcast.models.trees.gradients import (
     LEAF_UNITS,
@@ -36,8 +36,6 @@ from parcelcast.models.trees.gradients import (
 from parcelcast.schema import SEED
 from parcelcast.sources.fitted import storable
 
-BINS = 64
-
 _PASSES_PER_CACHE = 8
 _CACHES_PER_CHECKPOINT = 8
 _LEAST_GAIN = 1e-6
@@ -80,19 +78,18 @@ def boost_together(all_settings: Sequence[Boosting], training: TrainingSet) -> l
     """One ensemble for each of the settings, in no more passes than the slowest needs alone."""
     if not all_settings:
         return []
-    edges, counts = learn_edges(training, BINS), training.label_counts()
-    log_odds = np.log(counts[:, 1] / counts[:, 0])
+    edges, log_odds = learn_edges(training, ENSEMBLE_BINS), training.prior_log_odds()
     boosters = [[_Booster(settings, widths) for widths in bin_counts(edges)] for settings in all_settings]
     _run_passes(
         training.blocks().map(partial(_start_block, edges, log_odds, len(all_settings))),
         {(number, fit): booster for number, of_fits in enumerate(boosters) for fit, booster in enumerate(of_fits)},
     )
-    return [
-        TreeEnsemble.from_bins(
-            training.features, edges, [each.trees for each in of_fits], [each.feature_gains() for each in of_fits], log_odds
-        )
-        for of_fits in boosters
-    ]
+
+    def ensemble(of_fits: list[_Booster]) -> TreeEnsemble:
+        trees, gains = [each.trees for each in of_fits], [each.feature_gains() for each in of_fits]
+        return TreeEnsemble.from_bins(training.features, edges, trees, gains, log_odds)
+
+    return [ensemble(of_fits) for of_fits in boosters]
 
 
 def _start_block(edges: np.ndarray, log_odds: np.ndarray, copies: int, block: RowBlock) -> ScoredBlock:

@@ -13,31 +13,50 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelcast.functions.fits import with_computed
 from parcelcast.functions.numbers import sigmoid
-from parcelcast.models.base import Model, with_computed, with_prediction
+from parcelcast.functions.vectors import as_vector
+from parcelcast.models.base import Model, with_prediction
 from parcelcast.models.trees.bins import MAX_BINS
 from parcelcast.sources.fitted import storable
 
 NO_SPLIT = MAX_BINS
 
+_LEVELS_TESTED_AT_ONCE = 5
+
 
 def descend(columns: np.ndarray, tested: np.ndarray, thresholds: np.ndarray, levels: int) -> np.ndarray:
     """Each row's position, from 0, among the nodes ``levels`` below the root.
 
     ``columns`` holds the rows' values or bins, feature by feature.
     """
+    top = min(levels, _LEVELS_TESTED_AT_ONCE // columns.itemsize)
+    nodes = _descend_at_once(columns, tested, thresholds, top).astype(np.intp)
+    if top == levels:
+        return nodes
     size = columns.shape[1]
     cells, rows, starts = columns.ravel(), np.arange(size), tested.astype(np.intp) * size
-    nodes = np.ones(size, np.intp)
-    for _ in range(levels):
-        # Indices are always in range; "wrap" only selects NumPy's faster, unbuffered gather.
+    nodes += 2**top
+    for _ in range(top, levels):
+        # Indices are always in range; "wrap" only selects NumPy's faster gather.
         places = starts.take(nodes, mode="wrap")
         places += rows
         second = cells.take(places, mode="wrap") >= thresholds.take(nodes, mode="wrap")
         nodes += nodes
         nodes += second
-    nodes -= 2**levels
-    return nodes
+    return nodes - 2**levels
+
+
+def _descend_at_once(columns: np.ndarray, tested: np.ndarray, thresholds: np.ndarray, levels: int) -> np.ndarray:
+    """Test every row at every node and combine the outcomes upward. On bytes this beats following each row."""
+    if levels == 0:
+        return np.zeros(columns.shape[1], np.uint8)
+    second = (columns[tested[: 2**levels]] >= thresholds[: 2**levels, None]).view(np.uint8)
+    positions = second[2 ** (levels - 1) :]
+    for level in reversed(range(levels - 1)):
+        via_first, via_second = positions[0::2], positions[1::2] + 2 ** (levels - 1 - level)
+        positions = via_first + second[2**level : 2 ** (level + 1)] * (via_second - via_first)
+    return positions[0]
 
 
 class BinnedTrees(NamedTuple):
@@ -90,7 +109,8 @@ class TreeEnsemble(Model):
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         total = F.col("leaf_total")
         probability = sigmoid(total) if self.boosted else total / self.leaves.shape[1]
-        return with_prediction(with_computed(rows, "leaf_total", self.features, self.totals), keep, probability)
+        summed = with_computed(rows, "leaf_total", as_vector(self.features), self.totals)
+        return with_prediction(summed, keep, probability)
 
     def totals(self, fit: int, rows: np.ndarray) -> np.ndarray:
         """The total of each row of a feature matrix."""

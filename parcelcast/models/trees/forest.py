@@ -17,7 +17,7 @@ from pyspark import Broadcast
 
 from parcelcast.models.base import Learner, TrainingSet
 from parcelcast.models.blocks import narrowed
-from parcelcast.models.trees.bins import MAX_BINS, BinnedBlock, learn_edges, to_bins
+from parcelcast.models.trees.bins import ENSEMBLE_BINS, MAX_BINS, BinnedBlock, learn_edges, to_bins
 from parcelcast.models.trees.ensemble import BinnedTrees, TreeEnsemble, descend
 from parcelcast.schema import SEED
 from parcelcast.sources.fitted import storable
@@ -41,7 +41,7 @@ class RandomForest(Learner):
     min_split_rows: int
     min_leaf_rows: int
     randomised: bool = True
-    max_bins: int = 64
+    max_bins: int = ENSEMBLE_BINS
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> TreeEnsemble:
@@ -142,7 +142,7 @@ def _poisson_weights() -> np.ndarray:
     return np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
 
-def _count_labels(shared: Broadcast, blocks: Iterator[BinnedBlock]) -> Iterator[tuple[TreeKey, np.ndarray]]:
+def _count_labels(shared: Broadcast, blocks: list[BinnedBlock]) -> Iterator[tuple[TreeKey, np.ndarray]]:
     level = shared.value
     for fit, of_fit in groupby(blocks, lambda block: block.fit):
         held = list(of_fit)

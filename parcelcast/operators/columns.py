@@ -1,8 +1,8 @@
-"""Choosing, aligning and stacking columns."""
+"""Choosing and stacking columns."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -17,11 +17,6 @@ def columns_containing(rows: DataFrame, *fragments: str) -> list[str]:
     return [name for name in rows.columns if any(fragment in name for fragment in fragments)]
 
 
-def aligned(expected: Sequence[str], available: Sequence[str]) -> list[Column]:
-    """The ``expected`` columns as doubles in their order, with 0 for each that is not ``available``."""
-    return [F.col(name).cast("double") if name in available else F.lit(0.0) for name in expected]
-
-
 def stack(rows: DataFrame, columns: Sequence[str], value_name: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-null cell of ``columns``: the ``keep`` columns, ``column_name`` and the value.
 

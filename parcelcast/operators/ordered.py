@@ -44,7 +44,7 @@ class OrderedGroups:
             previous: F.coalesce(F.lag(value).over(within), previous),
             following: F.coalesce(F.lead(value).over(within), following),
         }
-        return replace(self, rows=self.rows.join(borders, [_RANGE, *self.group]).withColumns(adjacent))
+        return replace(self, rows=self._with_summary(borders).withColumns(adjacent))
 
     def running_totals(self, **amounts: Column) -> DataFrame:
         """Add each amount's sum up to and including the row as ``NAME``, and over the group as ``all_NAME``."""
@@ -59,7 +59,7 @@ class OrderedGroups:
         )
         up_to_row = self._within_range().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         totals = {name: F.col(name) + F.sum(amount).over(up_to_row) for name, amount in amounts.items()}
-        return self.rows.join(offsets, [_RANGE, *self.group]).withColumns(totals).drop(_RANGE)
+        return self._with_summary(offsets).withColumns(totals).drop(_RANGE)
 
     def positions(self, name: str) -> DataFrame:
         """Add each row's position in its group, from 0."""
@@ -69,6 +69,10 @@ class OrderedGroups:
     def _by_range(self, *aggregates: Column) -> DataFrame:
         return self.rows.groupBy(_RANGE, *self.group).agg(*aggregates)
 
+    def _with_summary(self, per_range: DataFrame) -> DataFrame:
+        # The join uses the partitioning that the window needs anyway, and holds for any number of groups.
+        return self.rows.join(per_range.hint("shuffle_hash"), [_RANGE, *self.group])
+
     def _within_range(self) -> WindowSpec:
         return Window.partitionBy(_RANGE, *self.group).orderBy(*self.order)
 

@@ -6,9 +6,9 @@ from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from parcelcast.functions.fits import FIT, per_fit_sql, with_fit
+from parcelcast.functions.fits import FIT, with_fit, with_parameters
+from parcelcast.operators.moments import column_moments
 from parcelcast.sources.fitted import storable
 
 
@@ -24,20 +24,13 @@ class Standardizer:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], fits: int = 1) -> Self:
         """Learn from the non-null values of the ``columns``, separately for each fit."""
-        # Merging partial moments can leave a constant column a deviation of a few rounding errors.
-        moments = [
-            F.expr(f"array(avg(`{name}`), if(min(`{name}`) < max(`{name}`), stddev_pop(`{name}`), 0))")
-            for name in columns
-        ]
-        learnt = np.zeros((fits, len(columns), 2))
-        for fit, *values in with_fit(rows).groupBy(FIT).agg(*moments).collect():
-            learnt[fit] = np.nan_to_num(np.array(values, float))
-        return cls(tuple(columns), learnt[..., 0], learnt[..., 1])
+        moments = column_moments(with_fit(rows), columns, {FIT: fits})
+        return cls(tuple(columns), moments.means, np.sqrt(moments.variances))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace the columns by z-scores. Null stays null, and a column learnt as constant becomes 0."""
-        scores = {}
-        for name, means, deviations in zip(self.columns, self.means.T, self.deviations.T, strict=True):
-            mean, deviation = per_fit_sql(means), per_fit_sql(deviations)
-            scores[name] = F.expr(f"if({deviation} > 0, (`{name}` - {mean}) / {deviation}, nvl2(`{name}`, 0D, null))")
-        return rows.withColumns(scores)
+        factors = np.divide(1, self.deviations, out=np.zeros_like(self.deviations), where=self.deviations > 0)
+        scores = {name: f"(`{name}` - mean_{place}) * factor_{place}" for place, name in enumerate(self.columns)}
+        return with_parameters(rows, mean=self.means, factor=factors).selectExpr(
+            *(f"{scores.get(name, f'`{name}`')} AS `{name}`" for name in rows.columns)
+        )

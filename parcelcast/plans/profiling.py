@@ -8,6 +8,7 @@ from parcelcast.operators import distributions, profile
 from parcelcast.operators.columns import columns_containing, columns_of_type
 from parcelcast.operators.correlation import correlation_matrix
 from parcelcast.operators.quantiles import estimated_quartiles
+from parcelcast.operators.scaling import Standardizer
 from parcelcast.plans.history import History
 from parcelcast.runtime import materialize
 from parcelcast.schema import CATEGORIES, MEASURES, SEGMENTS
@@ -23,6 +24,11 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shipments").orderBy("id").limit(PREVIEW_ROWS)
 
 
+def preview_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the five training rows with the smallest ids, to check the encoding and derived features by eye."""
+    return History.load(spark, data_dir).features.orderBy("id").limit(PREVIEW_ROWS)
+
+
 def select_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the shipment id and the text columns, which are the ones that need encoding."""
     shipments = read_table(spark, data_dir, "shipments")
@@ -102,6 +108,12 @@ def class_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.class_density_curves(labelled, PAIRED_MEASURES)
 
 
+def scaled_measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the measures as z-scores, to confirm the scaling and to compare their spreads and tails."""
+    shipments = materialize(distinct_shipments(spark, data_dir, *MEASURES))
+    return profile.describe_numbers(Standardizer.fit(shipments, MEASURES).transform(shipments), MEASURES)
+
+
 def derived_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise three derived features after their gaps are filled."""
     return profile.describe_numbers(History.load(spark, data_dir).features, SUMMARISED_RATIOS)

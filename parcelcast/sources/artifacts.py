@@ -1,14 +1,15 @@
 """The tables of a model that was trained elsewhere: its encoders, scaler, input list and trees.
 
-They are parameters rather than data. They are loaded once and compiled into the scoring query, which then
-needs no join and no shuffle.
+They are parameters rather than data. They are loaded once and sent along with the scoring query, which
+then needs no join and no shuffle.
 """
 
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
-from typing import Self
+from typing import NamedTuple, Self
 
+import numpy as np
 from pyspark.sql import Row, SparkSession
 
 from parcelcast.runtime import side_by_side
@@ -22,7 +23,6 @@ LEAF = "leaf"
 
 Encoders = dict[str, dict[str, int]]
 Scaler = dict[str, tuple[float, float]]
-Tree = dict[int, Row]
 
 
 def load_encoders(spark: SparkSession, folder: str) -> Encoders:
@@ -45,12 +45,36 @@ def load_inputs(spark: SparkSession, folder: str) -> list[str]:
     return [row.feature for row in sorted(rows, key=lambda row: row.input_no)]
 
 
-def load_trees(spark: SparkSession, folder: str) -> list[Tree]:
-    """Each tree's nodes by their number."""
-    trees = defaultdict(dict)
-    for row in _load(spark, folder, "saved_model_nodes"):
-        trees[row.tree_no][row.node_no] = row
-    return [trees[number] for number in sorted(trees)]
+class Trees(NamedTuple):
+    """The nodes of all trees as parallel arrays. A leaf has itself as both children."""
+
+    roots: np.ndarray
+    depth: int
+    tested: list[str]
+    thresholds: np.ndarray
+    children: np.ndarray
+    leaf_values: np.ndarray
+
+
+def load_trees(spark: SparkSession, folder: str) -> Trees:
+    """Link up the nodes of the model's trees."""
+    nodes = sorted(_load(spark, folder, "saved_model_nodes"), key=lambda node: (node.tree_no, node.node_no))
+    places = {(node.tree_no, node.node_no): place for place, node in enumerate(nodes)}
+
+    def children_of(node: Row) -> list[int]:
+        numbers = (node.node_no,) * 2 if node.feature == LEAF else (node.yes_node, node.no_node)
+        return [places[node.tree_no, number] for number in numbers]
+
+    children = np.array([children_of(node) for node in nodes])
+    is_leaf = np.array([node.feature == LEAF for node in nodes])
+    level = roots = np.flatnonzero([node.node_no == 0 for node in nodes])
+    depth = 0
+    while not is_leaf[level].all():
+        level, depth = np.unique(children[level]), depth + 1
+        if depth > len(nodes):
+            raise ArtifactError("a path through the saved trees never reaches a leaf")
+    thresholds, leaf_values = np.array([(node.split_at, node.leaf_value) for node in nodes]).T
+    return Trees(roots, depth, [node.feature for node in nodes], thresholds, children, leaf_values)
 
 
 @dataclass(frozen=True)
@@ -60,7 +84,7 @@ class SavedModel:
     encoders: Encoders
     scaler: Scaler
     inputs: list[str]
-    trees: list[Tree]
+    trees: Trees
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:

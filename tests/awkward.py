@@ -84,7 +84,8 @@ def _attributes(lots: random.Random) -> dict:
     if lots.random() < 1 / 3:
         return dict(FORM_DEFAULTS)
     attributes = {name: lots.choice(choices) for name, choices in FORM_CHOICES.items()}
-    attributes |= {name: lots.choice([*ends, *(lots.randint(*ends) for _ in range(6))]) for name, ends in FORM_RANGES.items()}
+    for name, ends in FORM_RANGES.items():
+        attributes[name] = lots.choice(ends) if lots.random() < 0.25 else lots.randint(*ends)
     for name in ATTRIBUTES:
         if lots.random() < 0.06:
             attributes[name] = lots.choice(ODD_TEXTS if name in FORM_CHOICES else ODD_NUMBERS)
