@@ -5,34 +5,35 @@ WITH minority AS (
 ),
 pairs AS (
     SELECT
-        asked.id,
-        known.id AS neighbour_id,
-        pow(asked.care_calls - known.care_calls, 2)
-            + pow(asked.rating - known.rating, 2)
-            + pow(asked.cost - known.cost, 2)
-            + pow(asked.prior_purchases - known.prior_purchases, 2)
-            + pow(asked.discount - known.discount, 2)
-            + pow(asked.weight_g - known.weight_g, 2)
-            + pow(asked.importance_code - known.importance_code, 2)
-            + pow(asked.gender_code - known.gender_code, 2)
-            + pow(asked.block_b - known.block_b, 2)
-            + pow(asked.block_c - known.block_c, 2)
-            + pow(asked.block_d - known.block_d, 2)
-            + pow(asked.block_f - known.block_f, 2)
-            + pow(asked.mode_road - known.mode_road, 2)
-            + pow(asked.mode_ship - known.mode_ship, 2)
-            + pow(asked.cost_to_weight - known.cost_to_weight, 2)
-            + pow(asked.cost_x_weight - known.cost_x_weight, 2)
-            + pow(asked.discount_ratio - known.discount_ratio, 2)
-            + pow(asked.calls_to_purchases - known.calls_to_purchases, 2)
-            + pow(asked.cost_weight_discount - known.cost_weight_discount, 2) AS squared
-    FROM minority AS asked
-    JOIN minority AS known ON asked.id <> known.id
+        a.id,
+        b.id AS neighbour_id,
+        (a.care_calls - b.care_calls) * (a.care_calls - b.care_calls)
+            + (a.rating - b.rating) * (a.rating - b.rating)
+            + (a.cost - b.cost) * (a.cost - b.cost)
+            + (a.prior_purchases - b.prior_purchases) * (a.prior_purchases - b.prior_purchases)
+            + (a.discount - b.discount) * (a.discount - b.discount)
+            + (a.weight_g - b.weight_g) * (a.weight_g - b.weight_g)
+            + (a.importance_code - b.importance_code) * (a.importance_code - b.importance_code)
+            + (a.gender_code - b.gender_code) * (a.gender_code - b.gender_code)
+            + (a.block_b - b.block_b) * (a.block_b - b.block_b)
+            + (a.block_c - b.block_c) * (a.block_c - b.block_c)
+            + (a.block_d - b.block_d) * (a.block_d - b.block_d)
+            + (a.block_f - b.block_f) * (a.block_f - b.block_f)
+            + (a.mode_road - b.mode_road) * (a.mode_road - b.mode_road)
+            + (a.mode_ship - b.mode_ship) * (a.mode_ship - b.mode_ship)
+            + (a.cost_to_weight - b.cost_to_weight) * (a.cost_to_weight - b.cost_to_weight)
+            + (a.cost_x_weight - b.cost_x_weight) * (a.cost_x_weight - b.cost_x_weight)
+            + (a.discount_ratio - b.discount_ratio) * (a.discount_ratio - b.discount_ratio)
+            + (a.calls_to_purchases - b.calls_to_purchases) * (a.calls_to_purchases - b.calls_to_purchases)
+            + (a.cost_weight_discount - b.cost_weight_discount) * (a.cost_weight_discount - b.cost_weight_discount)
+            AS squared
+    FROM minority AS a
+    JOIN minority AS b ON a.id <> b.id
+),
+nearest AS (
+    SELECT id, min({'nearness': round(squared, 6), 'id': neighbour_id, 'distance': sqrt(squared)}, 5) AS found
+    FROM pairs
+    GROUP BY id
 )
-SELECT
-    id,
-    (row_number() OVER (PARTITION BY id ORDER BY round(squared, 6), neighbour_id))::INT AS place,
-    neighbour_id,
-    sqrt(squared) AS distance
-FROM pairs
-QUALIFY place <= 5
+SELECT id, place::INT AS place, neighbour.id AS neighbour_id, neighbour.distance
+FROM (SELECT id, generate_subscripts(found, 1) AS place, unnest(found) AS neighbour FROM nearest)
