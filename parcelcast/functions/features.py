@@ -1,4 +1,7 @@
-"""Indicators and the features derived from the measures."""
+"""Indicators and the features derived from the measures.
+
+Measures enter as doubles, so that sums and products of huge ones cannot overflow.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,30 +11,22 @@ from parcelcast.schema import INDICATORS
 
 def indicators() -> dict[str, Column]:
     """The 0/1 indicators of warehouse block and transport mode. Null and unlisted values set none."""
-    return {
-        name: F.col(category).eqNullSafe(value).cast("int") for name, (category, value) in INDICATORS.items()
-    }
+    return {name: F.expr(f"int({category} <=> '{value}')") for name, (category, value) in INDICATORS.items()}
 
 
-def measure_ratios(smoothing: float = 0.0) -> dict[str, Column]:
+def measure_ratios(smoothing: int = 0) -> dict[str, Column]:
     """The four features that combine two measures; null on a null operand or a zero divisor.
 
     ``smoothing`` is added to the weight and to the cost where they divide.
     """
-    cost, weight = _measure("cost"), _measure("weight_g")
     return {
-        "cost_to_weight": F.try_divide(cost, weight + smoothing),
-        "cost_x_weight": cost * weight,
-        "discount_ratio": F.try_divide(_measure("discount"), cost + smoothing),
-        "calls_to_purchases": F.try_divide(_measure("care_calls"), _measure("prior_purchases") + 1),
+        "cost_to_weight": F.expr(f"try_divide(cost, double(weight_g) + {smoothing})"),
+        "cost_x_weight": F.expr("double(cost) * weight_g"),
+        "discount_ratio": F.expr(f"try_divide(discount, double(cost) + {smoothing})"),
+        "calls_to_purchases": F.expr("try_divide(care_calls, double(prior_purchases) + 1)"),
     }
 
 
 def cost_weight_discount() -> Column:
     """The interaction of the ``cost_to_weight`` column with the discount."""
-    return F.col("cost_to_weight") * (_measure("discount") + 1)
-
-
-def _measure(name: str) -> Column:
-    # As doubles, sums and products of huge measures cannot overflow.
-    return F.col(name).cast("double")
+    return F.expr("cost_to_weight * (double(discount) + 1)")

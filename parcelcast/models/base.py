@@ -9,10 +9,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelcast.functions.fits import FIT, with_fit
 from parcelcast.functions.outcomes import likelier_class
 from parcelcast.functions.vectors import as_vector
 from parcelcast.models.blocks import Blocks
+from parcelcast.operators.fits import FIT, with_fit
 from parcelcast.schema import FEATURES
 
 

@@ -18,8 +18,8 @@ from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelcast.functions.fits import FIT
 from parcelcast.functions.vectors import to_matrix
+from parcelcast.operators.fits import FIT
 from parcelcast.runtime import shared_folder, ship_library
 
 BLOCK_ROWS = 2**14

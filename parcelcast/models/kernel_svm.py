@@ -15,13 +15,13 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelcast.functions.fits import FIT, with_computed, with_parameters
 from parcelcast.functions.numbers import sigmoid
 from parcelcast.functions.vectors import as_vector
 from parcelcast.models.base import Learner, Model, TrainingSet
 from parcelcast.models.blocks import RowBlock
 from parcelcast.models.linear import loss_sums, penalised, unpack_sums
 from parcelcast.operators.calibration import fit_sigmoids
+from parcelcast.operators.fits import FIT, with_computed, with_parameters
 from parcelcast.operators.newton import Objective, Points, minimise
 from parcelcast.schema import SEED
 from parcelcast.sources.fitted import storable

@@ -11,10 +11,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelcast.functions.fits import with_parameters
 from parcelcast.functions.numbers import sigmoid
 from parcelcast.models.base import Learner, Model, TrainingSet, with_prediction
 from parcelcast.models.blocks import Blocks, RowBlock
+from parcelcast.operators.fits import with_parameters
 from parcelcast.operators.newton import Objective, Points, minimise
 from parcelcast.sources.fitted import storable
 

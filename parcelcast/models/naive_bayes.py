@@ -7,9 +7,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelcast.functions.fits import FIT, with_parameters
 from parcelcast.functions.numbers import sigmoid
 from parcelcast.models.base import Learner, Model, TrainingSet, require_both_labels, with_prediction
+from parcelcast.operators.fits import FIT, with_parameters
 from parcelcast.operators.moments import column_moments
 from parcelcast.sources.fitted import storable
 

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelcast.functions.fits import FIT
 from parcelcast.functions.vectors import as_vector
 from parcelcast.models.base import Learner, Model, TrainingSet
+from parcelcast.operators.fits import FIT
 from parcelcast.operators.neighbours import nearest_neighbours
 from parcelcast.sources.fitted import storable
 

@@ -9,9 +9,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelcast.functions.fits import FIT, with_fit
 from parcelcast.functions.vectors import as_vector
 from parcelcast.models.base import Learner, Model, TrainingSet, with_prediction
+from parcelcast.operators.fits import FIT, with_fit
 
 
 @dataclass(frozen=True)

@@ -47,8 +47,8 @@ def learn_edges(training: TrainingSet, max_bins: int) -> np.ndarray:
 
 
 def bin_counts(edges: np.ndarray) -> np.ndarray:
-    """The number of bins in use, per fit and feature."""
-    return (edges < np.inf).sum(axis=-1)
+    """Per feature, the most bins that any fit uses."""
+    return (edges < np.inf).sum(axis=2).max(axis=0)
 
 
 def to_bins(edges: np.ndarray, block: RowBlock) -> BinnedBlock:

@@ -22,12 +22,13 @@ import numpy as np
 from parcelcast.models.base import Learner, TrainingSet
 from parcelcast.models.blocks import Blocks, RowBlock
 from parcelcast.models.trees.bins import ENSEMBLE_BINS, bin_counts, learn_edges, to_bins
+from parcelcast.models.trees.bundles import Bundles
 from parcelcast.models.trees.ensemble import NO_SPLIT, BinnedTrees, TreeEnsemble
 from parcelcast.models.trees.gradients import (
     LEAF_UNITS,
     SPLIT_UNITS,
     Agenda,
-    BoosterKey,
+    AnswerKey,
     Question,
     ScoredBlock,
     answer_questions,
@@ -79,139 +80,128 @@ def boost_together(all_settings: Sequence[Boosting], training: TrainingSet) -> l
     if not all_settings:
         return []
     edges, log_odds = learn_edges(training, ENSEMBLE_BINS), training.prior_log_odds()
-    boosters = [[_Booster(settings, widths) for widths in bin_counts(edges)] for settings in all_settings]
-    _run_passes(
-        training.blocks().map(partial(_start_block, edges, log_odds, len(all_settings))),
-        {(number, fit): booster for number, of_fits in enumerate(boosters) for fit, booster in enumerate(of_fits)},
-    )
+    bundles = Bundles.of(bin_counts(edges))
+    boosters = [_Booster(settings, bundles, training.fits) for settings in all_settings]
 
-    def ensemble(of_fits: list[_Booster]) -> TreeEnsemble:
-        trees, gains = [each.trees for each in of_fits], [each.feature_gains() for each in of_fits]
-        return TreeEnsemble.from_bins(training.features, edges, trees, gains, log_odds)
+    def start(block: RowBlock) -> ScoredBlock:
+        rows, prior = to_bins(edges, block), np.full(len(block.labels), log_odds[block.fit])
+        return ScoredBlock(rows, bundles.encode(rows.bins), [prior] * len(all_settings))
 
-    return [ensemble(of_fits) for of_fits in boosters]
+    _run_passes(training.blocks().map(start), bundles, boosters)
+    return [
+        TreeEnsemble.from_bins(training.features, edges, booster.trees, booster.feature_gains(), log_odds)
+        for booster in boosters
+    ]
 
 
-def _start_block(edges: np.ndarray, log_odds: np.ndarray, copies: int, block: RowBlock) -> ScoredBlock:
-    return ScoredBlock(to_bins(edges, block), [np.full(len(block.labels), log_odds[block.fit])] * copies)
-
-
-def _run_passes(blocks: Blocks, boosters: Mapping[BoosterKey, "_Booster"]) -> None:
+def _run_passes(blocks: Blocks, bundles: Bundles, boosters: Sequence["_Booster"]) -> None:
     """Pass over the blocks until all boosters are done, caching the rows' log odds anew every few passes."""
     caches, passes = [blocks], 0
     try:
-        while not all(booster.is_done() for booster in boosters.values()):
-            for booster in boosters.values():
-                booster.start_tree_if_due()
-            answers = caches[-1].total(partial(answer_questions, _agendas(boosters)))
-            for key, booster in boosters.items():
-                booster.learn({question.tree_no: answers[key, question.tree_no] for question in booster.questions()})
+        while any(booster.questions for booster in boosters):
+            answers = caches[-1].total(partial(answer_questions, bundles, [each.agenda() for each in boosters]))
+            for booster_no, booster in enumerate(boosters):
+                booster.learn(answers, booster_no)
             passes += 1
             if len(caches) > 1:
                 caches.pop(0).release()
             if passes % _PASSES_PER_CACHE == 0:
                 cut_lineage = passes % (_PASSES_PER_CACHE * _CACHES_PER_CHECKPOINT) == 0
-                caches.append(caches[-1].map(partial(catch_up, _agendas(boosters)), cut_lineage))
-                for booster in boosters.values():
+                caches.append(caches[-1].map(partial(catch_up, [each.agenda() for each in boosters]), cut_lineage))
+                for booster in boosters:
                     booster.mark_cached()
     finally:
         for cache in caches:
             cache.release()
 
 
-def _agendas(boosters: Mapping[BoosterKey, "_Booster"]) -> dict[BoosterKey, Agenda]:
-    return {key: booster.agenda() for key, booster in boosters.items()}
-
-
 class _Booster:
-    """The trees of one fit under one of the settings, and the decisions that grow them."""
+    """The trees of all fits under one of the settings, and the decisions that grow them."""
 
-    def __init__(self, settings: Boosting, widths: np.ndarray) -> None:
-        self.trees = BinnedTrees.unsplit(settings.trees, settings.max_depth)
-        self._settings, self._widths = settings, widths
+    def __init__(self, settings: Boosting, bundles: Bundles, fits: int) -> None:
+        self.trees = BinnedTrees.unsplit(fits, settings.trees, settings.max_depth)
+        self.questions: list[Question] = []
+        self._settings, self._bundles = settings, bundles
         self._gains = np.zeros_like(self.trees.leaves)
-        self._growing: dict[int, Question] = {}
         self._cached = self._finished = 0
-
-    def is_done(self) -> bool:
-        return self._finished == self._settings.trees
-
-    def mark_cached(self) -> None:
-        self._cached = self._finished
-
-    def feature_gains(self) -> np.ndarray:
-        return np.bincount(self.trees.tested.ravel(), self._gains.ravel(), len(self._widths))
-
-    def start_tree_if_due(self) -> None:
-        settings, tree_no = self._settings, self._finished + len(self._growing)
-        if tree_no < settings.trees and (settings.overlap or not self._growing):
-            shuffled = np.random.default_rng([settings.seed, tree_no]).permutation(len(self._widths))
-            features = np.sort(shuffled[: max(1, round(settings.feature_share * len(shuffled)))])
-            self._growing[tree_no] = Question(tree_no, 0, np.zeros(1, int), features)
-
-    def questions(self) -> list[Question]:
-        """A tree whose splits are complete asks for its leaf sums only when all earlier trees are finished."""
-        return [each for each in self._growing.values() if len(each.open_nodes) or each.tree_no == self._finished]
+        self._start_tree_if_due()
 
     def agenda(self) -> Agenda:
-        recent = slice(self._cached, self._finished + len(self._growing))
+        recent = slice(self._cached, self._finished + len(self.questions))
         return Agenda(
-            trees=BinnedTrees(*(part[recent] for part in self.trees)),
+            trees=BinnedTrees(*(part[:, recent].copy() for part in self.trees)),
             first_tree_no=self._cached,
             finished=self._finished - self._cached,
-            questions=self.questions(),
-            bin_counts=self._widths,
+            questions=self.questions,
             row_share=self._settings.row_share,
             count_rows=self._settings.min_leaf_rows > 0,
             seed=self._settings.seed,
         )
 
-    def learn(self, answers: Mapping[int, np.ndarray]) -> None:
-        for tree_no, sums in answers.items():
-            if len(self._growing[tree_no].open_nodes):
-                self._growing[tree_no] = self._split_level(self._growing[tree_no], sums)
+    def learn(self, answers: Mapping[AnswerKey, np.ndarray], booster_no: int) -> None:
+        """Deepen the growing trees, give the oldest its leaves if it is due, and start the next."""
+        asked, self.questions = self.questions, []
+        for question in asked:
+            by_fit = [answers[booster_no, fit, question.tree_no] for fit in range(len(self._gains))]
+            if question.depth < self._settings.max_depth:
+                self._split_level(question, np.concatenate(by_fit, axis=1))
+                self.questions.append(question._replace(depth=question.depth + 1))
             else:
-                gradient, curvature = sums / LEAF_UNITS
+                gradient, curvature = np.stack(by_fit, axis=1) / LEAF_UNITS
                 step = self._after_l1(gradient) / self._with_l2(curvature)
-                self.trees.leaves[tree_no] = -self._settings.learning_rate * step
-                del self._growing[tree_no]
+                self.trees.leaves[:, question.tree_no] = -self._settings.learning_rate * step
                 self._finished += 1
+        self._start_tree_if_due()
 
-    def _split_level(self, question: Question, histogram: np.ndarray) -> Question:
-        """Record the splits of a tree's open nodes, and return its next question."""
-        settings, tree_no = self._settings, question.tree_no
-        widths = self._widths[question.features]
-        owners = np.repeat(np.arange(len(widths)), widths)
-        gains = self._split_gains(histogram, owners, widths[0])
-        best, nodes = gains.argmax(axis=1), 2**question.depth + question.open_nodes
-        self.trees.tested[tree_no, nodes] = question.features[owners[best]]
-        self.trees.cuts[tree_no, nodes] = best - (np.cumsum(widths) - widths)[owners[best]] + 1
-        self._gains[tree_no, nodes] = gains.max(axis=1)
-
-        kept = self._gains[tree_no] > _LEAST_GAIN
-        if settings.growth == "leafwise":
-            kept = _best_first(self._gains[tree_no], settings.max_leaves - 1)
-        self.trees.cuts[tree_no, ~kept], self._gains[tree_no, ~kept] = NO_SPLIT, 0.0
-        parents = question.open_nodes[kept[nodes] & (question.depth + 1 < settings.max_depth)]
-        return question._replace(depth=question.depth + 1, open_nodes=(2 * parents[:, None] + [0, 1]).ravel())
-
-    def _split_gains(self, histogram: np.ndarray, owners: np.ndarray, first_width: int) -> np.ndarray:
-        """Per open node, the gain of a split after each bin. Symmetric trees get one row: the nodes' mean."""
-        # Every feature's bins add up to the node's total, so one running sum serves all features.
-        running = histogram.cumsum(axis=2, dtype=np.int64)
-        whole = running[..., first_width - 1 : first_width]
-        below = running - owners * whole
+    def mark_cached(self) -> None:
+        self._cached = self._finished
+
+    def feature_gains(self) -> np.ndarray:
+        by_fit = zip(self.trees.tested, self._gains, strict=True)
+        features = len(self._bundles.bin_counts)
+        return np.array([np.bincount(tested.ravel(), gains.ravel(), features) for tested, gains in by_fit])
+
+    def _start_tree_if_due(self) -> None:
+        settings, tree_no = self._settings, self._finished + len(self.questions)
+        if tree_no < settings.trees and (settings.overlap or not self.questions):
+            shuffled = np.random.default_rng([settings.seed, tree_no]).permutation(len(self._bundles.bin_counts))
+            features = shuffled[: max(1, round(settings.feature_share * len(shuffled)))]
+            self.questions.append(Question(tree_no, 0, self._bundles.candidates(features)))
+
+    def _split_level(self, question: Question, sums_below: np.ndarray) -> None:
+        """Give each open node of a tree its best split, then undo the splits that the tree does not keep."""
+        tree_no, depth, candidates = question
+        fits, positions = np.nonzero(self.trees.open_nodes(tree_no, depth))
+        options = self._split_gains(sums_below, fits)
+        best, nodes = options.argmax(axis=1), (fits, tree_no, 2**depth + positions)
+        self.trees.tested[nodes] = self._bundles.tested[candidates][best]
+        self.trees.cuts[nodes] = self._bundles.cuts[candidates][best]
+        self._gains[nodes] = options.max(axis=1)
+
+        gains = self._gains[:, tree_no]
+        kept = gains > _LEAST_GAIN
+        if self._settings.growth == "leafwise":
+            for fit in np.flatnonzero(kept.sum(axis=1) >= self._settings.max_leaves):
+                kept[fit] = _best_first(gains[fit].tolist(), self._settings.max_leaves - 1)
+        self.trees.cuts[:, tree_no][~kept], gains[~kept] = NO_SPLIT, 0.0
+
+    def _split_gains(self, sums_below: np.ndarray, fits: np.ndarray) -> np.ndarray:
+        """The gain by open node and candidate. In a symmetric tree, all nodes of a fit get their mean."""
+        settings, below = self._settings, sums_below / SPLIT_UNITS
+        whole = below[..., -1:]
         above = whole - below
         gains = self._merit(below) + self._merit(above) - self._merit(whole)
-        if self._settings.growth == "symmetric":
-            return gains.mean(axis=0, keepdims=True)
-        allowed = np.minimum(below[1], above[1]) >= self._settings.min_leaf_weight * SPLIT_UNITS
-        if self._settings.min_leaf_rows:
-            allowed &= np.minimum(below[2], above[2]) >= self._settings.min_leaf_rows
+        if settings.growth == "symmetric":
+            for fit in np.unique(fits):
+                gains[fits == fit] = gains[fits == fit].mean(axis=0)
+            return gains
+        allowed = np.minimum(below[1], above[1]) >= settings.min_leaf_weight
+        if settings.min_leaf_rows:
+            allowed &= np.minimum(below[2], above[2]) >= settings.min_leaf_rows / SPLIT_UNITS
         return gains * allowed
 
     def _merit(self, sums: np.ndarray) -> np.ndarray:
-        return self._after_l1(sums[0] / SPLIT_UNITS) ** 2 / self._with_l2(sums[1] / SPLIT_UNITS)
+        return self._after_l1(sums[0]) ** 2 / self._with_l2(sums[1])
 
     def _after_l1(self, gradient: np.ndarray) -> np.ndarray:
         l1 = self._settings.l1
@@ -221,15 +211,13 @@ class _Booster:
         return curvature + max(self._settings.l2, 1 / SPLIT_UNITS)
 
 
-def _best_first(gains: np.ndarray, splits: int) -> np.ndarray:
-    """Which nodes get split if the leaf with the largest gain always goes next.
+def _best_first(gains: list[float], splits: int) -> np.ndarray:
+    """Which of more than ``splits`` splitting nodes stay if the leaf with the largest gain always goes next.
 
     Deeper levels can only displace nodes from this choice, so a node that is passed over never returns.
     """
     chosen, leaves = np.zeros(len(gains), bool), [(-gains[1], 1)]
     for _ in range(splits):
-        if not leaves or -leaves[0][0] <= _LEAST_GAIN:
-            break
         _, node = heapq.heappop(leaves)
         chosen[node] = True
         for child in range(2 * node, min(2 * node + 2, len(gains))):

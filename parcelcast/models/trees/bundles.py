@@ -1,0 +1,67 @@
+"""Packing features with few bins into shared codes, so that one count over the rows serves several of them."""
+
+from math import prod
+from typing import NamedTuple, Self
+
+import numpy as np
+
+from parcelcast.models.trees.bins import ENSEMBLE_BINS
+from parcelcast.models.trees.ensemble import NO_SPLIT
+
+
+class Bundles(NamedTuple):
+    """The ``members`` of each bundle, which has one code per combination of their bins, and its possible splits.
+
+    ``tested`` and ``cuts`` describe the splits by bundle and slot, and ``is_below`` says by bundle, code and slot
+    which rows go to the first child. Spare slots cut nowhere, and every bundle's last slot is spare.
+    """
+
+    members: list[list[int]]
+    bin_counts: np.ndarray
+    tested: np.ndarray
+    cuts: np.ndarray
+    is_below: np.ndarray
+
+    @classmethod
+    def of(cls, bin_counts: np.ndarray) -> Self:
+        """Bundle features that have these numbers of bins, the narrowest first."""
+        members = [[]]
+        for feature in np.argsort(bin_counts, kind="stable").tolist():
+            if prod(bin_counts[[*members[-1], feature]]) > ENSEMBLE_BINS:
+                members.append([])
+            members[-1].append(feature)
+
+        tested = np.zeros((len(members), ENSEMBLE_BINS), np.int16)
+        cuts, is_below = np.full(tested.shape, NO_SPLIT, np.uint8), np.ones((*tested.shape, ENSEMBLE_BINS), bool)
+        for bundle, features in enumerate(members):
+            bins = dict(zip(features, np.indices(bin_counts[features]).reshape(len(features), -1), strict=True))
+            splits = [(feature, cut) for feature in features for cut in range(1, bin_counts[feature])]
+            for slot, (feature, cut) in enumerate(splits):
+                tested[bundle, slot], cuts[bundle, slot] = feature, cut
+                is_below[bundle, : len(bins[feature]), slot] = bins[feature] < cut
+        return cls(members, bin_counts, tested, cuts, is_below)
+
+    def encode(self, bins: np.ndarray) -> np.ndarray:
+        """The rows' codes, bundle by bundle."""
+        codes = [np.ravel_multi_index(bins[features], self.bin_counts[features]) for features in self.members]
+        return np.array(codes, np.uint8)
+
+    def candidates(self, features: np.ndarray) -> np.ndarray:
+        """A mask of the slots that split on the ``features``, and of the very last, which gives a node's total."""
+        chosen = np.isin(self.tested, features) & (self.cuts != NO_SPLIT)
+        chosen[-1, -1] = True
+        return chosen
+
+    def sums_below(
+        self, codes: np.ndarray, nodes: np.ndarray, node_count: int, candidates: np.ndarray, weights: np.ndarray | None
+    ) -> np.ndarray:
+        """By node and candidate, the whole-number ``weights`` of the rows below the split, or else their count.
+
+        ``nodes`` numbers each row's node from 1; rows with 0 do not count.
+        """
+        first_cells, cells = nodes * ENSEMBLE_BINS, (node_count + 1) * ENSEMBLE_BINS
+        histograms = np.zeros((len(codes), cells))
+        for bundle in np.flatnonzero(candidates.any(axis=1)):
+            histograms[bundle] = np.bincount(first_cells + codes[bundle], weights, cells)
+        below = histograms.reshape(len(codes), -1, ENSEMBLE_BINS)[:, 1:] @ self.is_below
+        return below.swapaxes(0, 1)[:, candidates].astype(np.int64)

@@ -13,11 +13,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelcast.functions.fits import with_computed
 from parcelcast.functions.numbers import sigmoid
 from parcelcast.functions.vectors import as_vector
 from parcelcast.models.base import Model, with_prediction
-from parcelcast.models.trees.bins import MAX_BINS
+from parcelcast.models.trees.bins import MAX_BINS, BinnedBlock
+from parcelcast.operators.fits import with_computed
 from parcelcast.sources.fitted import storable
 
 NO_SPLIT = MAX_BINS
@@ -60,19 +60,37 @@ def _descend_at_once(columns: np.ndarray, tested: np.ndarray, thresholds: np.nda
 
 
 class BinnedTrees(NamedTuple):
-    """Trees in training: per tree and node the ``tested`` feature and first bin of the second child, and
-    per tree and lowest node the leaf value."""
+    """Trees in training, as arrays by fit, tree and node.
+
+    A node has the feature that is ``tested`` and the first bin of its second child; each position at the
+    lowest level has a leaf value.
+    """
 
     tested: np.ndarray
     cuts: np.ndarray
     leaves: np.ndarray
 
     @classmethod
-    def unsplit(cls, trees: int, depth: int) -> Self:
+    def unsplit(cls, fits: int, trees: int, depth: int) -> Self:
         """Trees that consist of their roots."""
-        shape = (trees, 2**depth)
+        shape = (fits, trees, 2**depth)
         return cls(np.zeros(shape, np.int16), np.full(shape, NO_SPLIT, np.uint8), np.zeros(shape))
 
+    @property
+    def depth(self) -> int:
+        """The number of levels that can hold splits."""
+        return self.cuts.shape[2].bit_length() - 1
+
+    def positions(self, rows: BinnedBlock, tree: int, depth: int) -> np.ndarray:
+        """Where a block's rows stand at ``depth`` of one tree of their fit."""
+        return descend(rows.bins, self.tested[rows.fit, tree], self.cuts[rows.fit, tree], depth)
+
+    def open_nodes(self, tree: int, depth: int) -> np.ndarray:
+        """By fit and position at ``depth``: whether a split above has made that node."""
+        if depth == 0:
+            return np.ones((len(self.cuts), 1), bool)
+        return (self.cuts[:, tree, 2 ** (depth - 1) : 2**depth] != NO_SPLIT).repeat(2, axis=1)
+
 
 @storable
 @dataclass(frozen=True)
@@ -96,15 +114,14 @@ class TreeEnsemble(Model):
         cls,
         features: tuple[str, ...],
         edges: np.ndarray,
-        trees: Sequence[BinnedTrees],
-        gains: Sequence[np.ndarray],
+        trees: BinnedTrees,
+        gains: np.ndarray,
         log_odds: np.ndarray | None = None,
     ) -> Self:
         """Turn each fit's bin cuts back into feature values. Boosted trees come with starting ``log_odds``."""
-        tested, cuts, leaves = map(np.array, zip(*trees, strict=True))
-        thresholds = edges[np.arange(len(trees))[:, None, None], tested, cuts]
-        offsets = np.zeros(len(trees)) if log_odds is None else log_odds
-        return cls(features, log_odds is not None, offsets, tested, thresholds, leaves, np.array(gains))
+        thresholds = edges[np.arange(len(edges))[:, None, None], trees.tested, trees.cuts]
+        offsets = np.zeros(len(edges)) if log_odds is None else log_odds
+        return cls(features, log_odds is not None, offsets, trees.tested, thresholds, trees.leaves, gains)
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         total = F.col("leaf_total")

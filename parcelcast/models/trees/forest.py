@@ -79,8 +79,8 @@ class _Level(NamedTuple):
     settings: RandomForest
     features: int
     depth: int
-    tested: list[np.ndarray]
-    cuts: list[np.ndarray]
+    tested: np.ndarray
+    cuts: np.ndarray
     open_nodes: dict[TreeKey, np.ndarray]
 
     def candidates(self, tree: TreeKey) -> np.ndarray:
@@ -107,9 +107,8 @@ class _Growth:
     """The trees of all fits while they grow."""
 
     def __init__(self, settings: RandomForest, label_counts: np.ndarray, features: int) -> None:
-        self.trees = [BinnedTrees.unsplit(settings.trees, settings.max_depth) for _ in label_counts]
-        for trees, counts in zip(self.trees, label_counts, strict=True):
-            trees.leaves[:] = counts[1] / counts.sum()
+        self.trees = BinnedTrees.unsplit(len(label_counts), settings.trees, settings.max_depth)
+        self.trees.leaves[:] = (label_counts[:, 1] / label_counts.sum(axis=1))[:, None, None]
         self.gains = np.zeros((len(label_counts), features))
         self._settings, self._depth = settings, 0
         self._open = {tree: np.zeros(1, int) for tree in np.ndindex(len(label_counts), settings.trees)}
@@ -117,19 +116,19 @@ class _Growth:
     def next_level(self) -> _Level | None:
         if self._depth == self._settings.max_depth or not self._open:
             return None
-        above = np.s_[:, : 2**self._depth]
-        tested, cuts = [trees.tested[above] for trees in self.trees], [trees.cuts[above] for trees in self.trees]
+        tested, cuts = self.trees.tested[..., : 2**self._depth], self.trees.cuts[..., : 2**self._depth]
         return _Level(self._settings, self.gains.shape[1], self._depth, tested, cuts, self._open)
 
     def apply(self, level: _Level, chosen: dict[TreeKey, _Splits]) -> None:
         enough_rows = max(self._settings.min_split_rows, 2 * self._settings.min_leaf_rows)
         self._depth, self._open = level.depth + 1, {}
         for (fit, number), splits in sorted(chosen.items()):
-            trees, nodes = self.trees[fit], 2**level.depth + splits.positions
-            trees.tested[number, nodes], trees.cuts[number, nodes] = splits.tested, splits.cuts
+            tested, cuts, leaves = (part[fit, number] for part in self.trees)
+            nodes = 2**level.depth + splits.positions
+            tested[nodes], cuts[nodes] = splits.tested, splits.cuts
             np.add.at(self.gains[fit], splits.tested, splits.gains)
             children = 2 * splits.positions[:, None] + [0, 1]
-            trees.leaves[number].reshape(2**self._depth, -1)[children] = (splits.ones / splits.rows)[..., None]
+            leaves.reshape(2**self._depth, -1)[children] = (splits.ones / splits.rows)[..., None]
             divisible = (splits.rows >= enough_rows) & (splits.ones > 0) & (splits.ones < splits.rows)
             if divisible.any():
                 self._open[fit, number] = children[divisible]
@@ -153,10 +152,10 @@ def _count_labels(shared: Broadcast, blocks: list[BinnedBlock]) -> Iterator[tupl
 
 def _label_histogram(level: _Level, tree: TreeKey, candidates: np.ndarray, block: BinnedBlock) -> np.ndarray:
     """A block's rows by candidate, label, bin and open node."""
-    (fit, number), (nodes, tries), settings = tree, candidates.shape, level.settings
+    (_, number), (nodes, tries), settings = tree, candidates.shape, level.settings
     slots = np.full(2**level.depth, -1)
     slots[level.open_nodes[tree]] = np.arange(nodes)
-    slots = slots[descend(block.bins, level.tested[fit][number], level.cuts[fit][number], level.depth)]
+    slots = slots[descend(block.bins, level.tested[tree], level.cuts[tree], level.depth)]
     weights = _poisson_weights()[block.draws(settings.seed, number)] if settings.randomised else np.ones(len(slots))
     rows = np.flatnonzero((slots >= 0) & (weights > 0))
     slots, weights = slots[rows], weights[rows].astype(float)

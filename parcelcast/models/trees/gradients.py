@@ -4,117 +4,100 @@ Derivatives are rounded to whole units before they are summed. Integer sums are
 model is the same however the rows are partitioned and whichever tasks are retried.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from parcelcast.models.blocks import narrowed
+from parcelcast.models.blocks import BLOCK_ROWS, narrowed
 from parcelcast.models.trees.bins import BinnedBlock
-from parcelcast.models.trees.ensemble import BinnedTrees, descend
+from parcelcast.models.trees.bundles import Bundles
+from parcelcast.models.trees.ensemble import BinnedTrees
 
 # Units per 1.0: coarse ones for choosing splits, and fine ones for leaf values.
 SPLIT_UNITS = 2**12
 LEAF_UNITS = 2**22
 
-# A block's coarse curvatures sum to less than 2**25 and its gradients to less than 2**27, so both fit in the
-# 53 bits of one double and a single weighted count yields the two sums.
-_CURVATURE_BITS = 25
-
-# A booster is named by the position of its settings and by its fit.
-BoosterKey = tuple[int, int]
+# A row's curvature is at most 1/4, so a block's coarse sum fits in these bits. Its gradient sum fits in the rest
+# of a double's 53, and one weighted count yields both.
+_CURVATURE_BITS = (BLOCK_ROWS * SPLIT_UNITS // 4).bit_length()
 
 
 class ScoredBlock(NamedTuple):
-    """Binned ``rows`` with their cached log odds under each of the settings."""
+    """Binned ``rows`` with their bundle ``codes`` and their cached log odds under each booster."""
 
     rows: BinnedBlock
+    codes: np.ndarray
     log_odds: list[np.ndarray]
 
 
 class Question(NamedTuple):
-    """What one growing tree needs from a pass.
+    """What a tree that has grown to ``depth`` needs from a pass.
 
-    That is a histogram of its ``features`` for the ``open_nodes`` at ``depth`` or, if no node is open, the
-    sums in its leaves.
+    That is, for each open node, the sums below each of the ``candidates`` among the bundles' splits. At full
+    depth it is the sums in the leaves.
     """
 
     tree_no: int
     depth: int
-    open_nodes: np.ndarray
-    features: np.ndarray
+    candidates: np.ndarray
 
 
 class Agenda(NamedTuple):
     """One booster's part of a pass.
 
     ``trees`` starts with tree ``first_tree_no``. Its first ``finished`` trees are still missing from the
-    cached log odds, and the rest are growing.
+    cached log odds, and the rest ask the ``questions``.
     """
 
     trees: BinnedTrees
     first_tree_no: int
     finished: int
     questions: list[Question]
-    bin_counts: np.ndarray
     row_share: float
     count_rows: bool
     seed: int
 
-    def positions(self, rows: BinnedBlock, tree_no: int, depth: int | None = None) -> np.ndarray:
-        """Where the rows stand at ``depth`` of a tree, by default at its leaves."""
-        tested, cuts, _ = (part[tree_no - self.first_tree_no] for part in self.trees)
-        return descend(rows.bins, tested, cuts, len(cuts).bit_length() - 1 if depth is None else depth)
+
+class AnswerKey(NamedTuple):
+    """Whose question some sums answer."""
+
+    booster_no: int
+    fit: int
+    tree_no: int
 
 
-def catch_up(agendas: Mapping[BoosterKey, Agenda], block: ScoredBlock) -> ScoredBlock:
+def catch_up(agendas: Sequence[Agenda], block: ScoredBlock) -> ScoredBlock:
     """Add the finished trees to a block's log odds."""
     current = [log_odds.copy() for log_odds in block.log_odds]
-    for settings_no, log_odds in enumerate(current):
-        agenda = agendas[settings_no, block.rows.fit]
-        for place, leaves in enumerate(agenda.trees.leaves[: agenda.finished]):
-            log_odds += leaves.take(agenda.positions(block.rows, agenda.first_tree_no + place), mode="wrap")
-    return ScoredBlock(block.rows, current)
+    for agenda, log_odds in zip(agendas, current, strict=True):
+        for place in range(agenda.finished):
+            leaves = agenda.trees.positions(block.rows, place, agenda.trees.depth)
+            log_odds += agenda.trees.leaves[block.rows.fit, place].take(leaves, mode="wrap")
+    return block._replace(log_odds=current)
 
 
 def answer_questions(
-    agendas: Mapping[BoosterKey, Agenda], block: ScoredBlock
-) -> Iterator[tuple[tuple[BoosterKey, int], np.ndarray]]:
-    """A block's share of the answer to each question, keyed by booster and tree number."""
+    bundles: Bundles, agendas: Sequence[Agenda], block: ScoredBlock
+) -> Iterator[tuple[AnswerKey, np.ndarray]]:
+    """A block's share of the answer to each question."""
     rows = block.rows
-    for settings_no, log_odds in enumerate(catch_up(agendas, block).log_odds):
-        booster = (settings_no, rows.fit)
-        agenda = agendas[booster]
+    for booster_no, (agenda, log_odds) in enumerate(zip(agendas, catch_up(agendas, block).log_odds, strict=True)):
         chance = 0.5 + 0.5 * np.tanh(log_odds / 2)
         derivatives = np.array([chance - rows.labels, chance * (1 - chance)])
         gradient, curvature = np.rint(derivatives * SPLIT_UNITS)
         packed = gradient * 2**_CURVATURE_BITS + curvature
-        for question in agenda.questions:
-            used = agenda.row_share == 1 or rows.draws(agenda.seed, question.tree_no) < agenda.row_share * 2**16
-            if len(question.open_nodes):
-                sums = _histogram(agenda, question, rows, used, packed)
+        for tree_no, depth, candidates in agenda.questions:
+            place = tree_no - agenda.first_tree_no
+            positions = agenda.trees.positions(rows, place, depth)
+            used = agenda.row_share == 1 or rows.draws(agenda.seed, tree_no) < int(agenda.row_share * 2**16)
+            if depth == agenda.trees.depth:
+                sums = [np.bincount(positions, np.rint(part * LEAF_UNITS) * used, 2**depth) for part in derivatives]
             else:
-                leaves, size = agenda.positions(rows, question.tree_no), agenda.trees.leaves.shape[1]
-                sums = np.array([np.bincount(leaves, np.rint(part * LEAF_UNITS) * used, size) for part in derivatives])
-            yield (booster, question.tree_no), narrowed(sums)
-
-
-def _histogram(
-    agenda: Agenda, question: Question, rows: BinnedBlock, used: np.ndarray | bool, packed: np.ndarray
-) -> np.ndarray:
-    """Gradient, curvature and perhaps row count, by open node and by the features' bins laid end to end."""
-    nodes, stride = len(question.open_nodes), int(agenda.bin_counts.max())
-    # Slot 0 takes the rows that do not count: those in closed nodes and those that the tree leaves out.
-    slots = np.zeros(2**question.depth, np.intp)
-    slots[question.open_nodes] = stride * np.arange(1, nodes + 1)
-    first_cells = slots.take(agenda.positions(rows, question.tree_no, question.depth), mode="wrap") * used
-
-    weightings = (packed, None) if agenda.count_rows else (packed,)
-    columns = [[] for _ in weightings]
-    for feature in question.features:
-        cells = first_cells + rows.bins[feature]
-        for weights, parts in zip(weightings, columns, strict=True):
-            sums = np.bincount(cells, weights, (nodes + 1) * stride)
-            parts.append(sums.reshape(-1, stride)[1:, : agenda.bin_counts[feature]])
-    both, *counts = (np.hstack(parts).astype(np.int64) for parts in columns)
-    return np.array([both >> _CURVATURE_BITS, both & (2**_CURVATURE_BITS - 1), *counts])
+                is_open = agenda.trees.open_nodes(place, depth)[rows.fit]
+                nodes = (is_open * is_open.cumsum()).take(positions, mode="wrap") * used
+                both = bundles.sums_below(block.codes, nodes, is_open.sum(), candidates, packed)
+                sums = [both >> _CURVATURE_BITS, both & (2**_CURVATURE_BITS - 1)]
+                if agenda.count_rows:
+                    sums.append(bundles.sums_below(block.codes, nodes, is_open.sum(), candidates, None))
+            yield AnswerKey(booster_no, rows.fit, tree_no), narrowed(np.array(sums))

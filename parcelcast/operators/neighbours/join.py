@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from parcelcast.functions.fits import FIT, with_computed, with_fit
 from parcelcast.functions.vectors import to_matrix
+from parcelcast.operators.fits import FIT, with_computed, with_fit
 from parcelcast.operators.neighbours.local_search import FOUND_SCHEMA, cells_in_reach, search_shard
 from parcelcast.operators.neighbours.space_tree import SpaceTree
 from parcelcast.runtime import materialize, small_table

@@ -92,9 +92,13 @@ class SpaceTree:
 
 
 def _halving_plane(points: np.ndarray, least: int) -> tuple[int, float] | None:
-    """The most even cut between two distinct values, on the widest axis that has one."""
+    """The most even cut between two distinct values, on the widest axis that has one.
+
+    Width is the mean absolute deviation. Among standardised axes it favours indicators, whose empty middle
+    keeps queries from reaching across the cut.
+    """
     size = len(points)
-    for axis in np.argsort(-points.var(axis=0)):
+    for axis in np.argsort(-np.abs(points - points.mean(axis=0)).sum(axis=0)):
         values = np.sort(points[:, axis])
         steps = 1 + np.flatnonzero(values[1:] > values[:-1])
         steps = steps[(steps >= least) & (steps <= size - least)]

@@ -7,7 +7,7 @@ from typing import Self
 import numpy as np
 from pyspark.sql import DataFrame
 
-from parcelcast.functions.fits import FIT, with_fit, with_parameters
+from parcelcast.operators.fits import FIT, with_fit, with_parameters
 from parcelcast.operators.moments import column_moments
 from parcelcast.sources.fitted import storable
 

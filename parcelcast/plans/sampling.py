@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelcast.functions.fits import FIT
 from parcelcast.operators import splitting
+from parcelcast.operators.fits import FIT
 from parcelcast.operators.oversampling import Imbalance, class_counts
 from parcelcast.plans.history import History
 from parcelcast.runtime import materialize, output_folder
