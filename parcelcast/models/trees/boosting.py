@@ -18,6 +18,7 @@ from functools import partial
 from typing import Literal
 
 import numpy as np
+from pyspark import Broadcast
 
 from parcelcast.models.base import Learner, TrainingSet
 from parcelcast.models.blocks import Blocks, RowBlock
@@ -37,7 +38,7 @@ from parcelcast.models.trees.gradients import (
 from parcelcast.schema import SEED
 from parcelcast.sources.fitted import storable
 
-_PASSES_PER_CACHE = 8
+_PASSES_PER_CACHE = 12
 _CACHES_PER_CHECKPOINT = 8
 _LEAST_GAIN = 1e-6
 
@@ -107,7 +108,8 @@ def _run_passes(blocks: Blocks, bundles: Bundles, boosters: Sequence["_Booster"]
                 caches.pop(0).release()
             if passes % _PASSES_PER_CACHE == 0:
                 cut_lineage = passes % (_PASSES_PER_CACHE * _CACHES_PER_CHECKPOINT) == 0
-                caches.append(caches[-1].map(partial(catch_up, [each.agenda() for each in boosters]), cut_lineage))
+                agendas = blocks.share([each.agenda() for each in boosters])
+                caches.append(caches[-1].map(partial(_with_shared_trees, agendas), cut_lineage))
                 for booster in boosters:
                     booster.mark_cached()
     finally:
@@ -115,6 +117,11 @@ def _run_passes(blocks: Blocks, bundles: Bundles, boosters: Sequence["_Booster"]
             cache.release()
 
 
+def _with_shared_trees(agendas: Broadcast, block: ScoredBlock) -> ScoredBlock:
+    # Broadcast trees stay out of the lineage, which every later task would otherwise carry.
+    return catch_up(agendas.value, block)
+
+
 class _Booster:
     """The trees of all fits under one of the settings, and the decisions that grow them."""
 

@@ -15,6 +15,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -101,11 +102,15 @@ class _CellIndex:
             vectors = to_matrix(asked["vector"])
             found, reach = search_shard(vectors, np.full(len(vectors), np.inf), held, k, stretch)
             further = cells_in_reach(trees.value[fit], vectors, reach, stretch, cell if shards == 1 else None)
-            visit = {name: asked[name] for name in (FIT, "query", "vector", "cell")}
-            return pa.table({**visit, **found, "reach": reach, "further_cells": further})
-
-        added = StructType.fromDDL(f"{FOUND_SCHEMA}, reach double, further_cells array<int>")
-        return self._meet(visits, F.array(_home_shard()), search, StructType([*visits.schema, *added]))
+            result = {name: asked[name] for name in (FIT, "query", "cell", "vector")} | found
+            # Most queries are settled now, and need not carry what only a further search and merge would read.
+            is_unsettled = pc.greater(further.value_lengths(), 0)
+            result |= {name: pc.if_else(is_unsettled, result[name], None) for name in ("vector", "nearness")}
+            return pa.table({**result, "reach": reach, "further_cells": further})
+
+        added = f"cell int, vector array<double>, {FOUND_SCHEMA}, reach double, further_cells array<int>"
+        schema = StructType([visits.schema[FIT], visits.schema["query"], *StructType.fromDDL(added)])
+        return self._meet(visits, F.array(_home_shard()), search, schema)
 
     def search_further_cells(self, at_home: DataFrame) -> DataFrame:
         """Search each shard of those cells that a query has not seen, for points within its reach."""

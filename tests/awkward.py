@@ -80,7 +80,7 @@ def saved_artifacts() -> dict[str, list[dict]]:
     }
 
 
-def _attributes(lots: random.Random) -> dict:
+def random_attributes(lots: random.Random) -> dict:
     if lots.random() < 1 / 3:
         return dict(FORM_DEFAULTS)
     attributes = {name: lots.choice(choices) for name, choices in FORM_CHOICES.items()}
@@ -96,7 +96,7 @@ def _moment(lots: random.Random) -> datetime | None:
     return lots.choice([None, *(datetime(2025, 3, 1) + timedelta(hours=8 * step) for step in range(12))])
 
 
-def _with_repeats(lots: random.Random, rows: list[dict]) -> list[dict]:
+def with_repeats(lots: random.Random, rows: list[dict]) -> list[dict]:
     repeated = rows + lots.choices(rows, k=len(rows) // 10) + rows[:1] * (len(rows) // 2)
     return lots.sample(repeated, len(repeated))
 
@@ -104,7 +104,7 @@ def _with_repeats(lots: random.Random, rows: list[dict]) -> list[dict]:
 def _shipments(lots: random.Random) -> list[dict]:
     ids = [0, -5, 10**12, *range(1, 300)]
     labels = [0, 0, 0, 0, 1, 1, 1, 1, 1, 1, 1, None, 7]
-    return _with_repeats(lots, [{"id": id, **_attributes(lots), "label": lots.choice(labels)} for id in ids])
+    return with_repeats(lots, [{"id": id, **random_attributes(lots), "label": lots.choice(labels)} for id in ids])
 
 
 def _export_lines(lots: random.Random, shipments: list[dict]) -> list[dict]:
@@ -113,7 +113,7 @@ def _export_lines(lots: random.Random, shipments: list[dict]) -> list[dict]:
 
     lines = []
     for file_name in ("b.csv", "a.csv", "é.csv"):
-        corrections = [{"id": lots.choice([1, 1, 2, 400, 401]), **_attributes(lots), "label": 1} for _ in range(20)]
+        corrections = [{"id": id, **random_attributes(lots), "label": 1} for id in [1, 1, 2, 400, 401] * 4]
         records = [",".join(field(row[name]) for name in SHIPMENT_COLUMNS) for row in shipments[:40] + corrections]
         for line_no, text in enumerate([HEADER, *records, *ODD_LINES], start=1):
             lines.append({"file_name": file_name, "line_no": line_no, "line_text": text})
@@ -126,12 +126,12 @@ def _requests(lots: random.Random, shipments: list[dict]) -> list[dict]:
             "request_id": request_id,
             "submitted_at": _moment(lots),
             "shipment_id": lots.choice([0, None, 10**15, *(lots.choice(shipments)["id"] for _ in range(5))]),
-            **_attributes(lots),
+            **random_attributes(lots),
         }
         for request_id in range(250)
     ]
     requests[-1] |= {"cost": 2**63 - 1, "weight_g": 2**63 - 1, "prior_purchases": 2**63 - 1}
-    return _with_repeats(lots, requests)
+    return with_repeats(lots, requests)
 
 
 def _scores(lots: random.Random, shipments: list[dict]) -> list[dict]:
@@ -155,4 +155,4 @@ def _scores(lots: random.Random, shipments: list[dict]) -> list[dict]:
                 "scored_at": _moment(lots),
             }
         )
-    return _with_repeats(lots, scores)
+    return with_repeats(lots, scores)

@@ -19,7 +19,7 @@ from parcelcast.schema import FEATURES as SHIPMENT_FEATURES
 from parcelcast.sources.fitted import load_fitted, save_fitted
 from parcelcast.sql_definitions import sql_definition
 from tests.support import add_rows, area_under_curve, assert_same_rows, request, run_sql, shipment
-from tests.toy_data import FEATURES, fit_on, scores_of, toy_rows, with_few_trees
+from tests.toy_data import FEATURES, exact_kernel_svm, fit_on, scores_of, toy_rows, with_few_trees
 
 ROWS, UNSEEN = toy_rows(1500), toy_rows(3000, seed=1)
 CATALOGUE = with_few_trees(BASE) | {name: Scaled(CALIBRATED[name]) for name in ("naive_bayes", "knn", "svm")}
@@ -137,15 +137,9 @@ def test_the_kernel_machine_comes_close_to_the_exact_optimum(spark):
     norm = weights @ radial_kernel(model.landmarks[0], model.landmarks[0], gamma) @ weights
     reached = norm / 2 + c * np.maximum(1 - signs * scores_of(spark, model, rows).margin, 0).sum()
 
-    # Any feasible point of the dual problem bounds the optimum from below. Improve it by pairs of rows.
-    kernel, duals = np.exp(-gamma * ((values[:, None] - values) ** 2).sum(axis=2)), np.zeros(len(rows))
-    lowest, highest = np.minimum(signs * c, 0), np.maximum(signs * c, 0)
-    for _ in range(3000):
-        slopes = signs - kernel @ duals
-        up = np.where(duals < highest, slopes, -np.inf).argmax()
-        down = np.where(duals > lowest, slopes, np.inf).argmin()
-        step = (slopes[up] - slopes[down]) / max(2 - 2 * kernel[up, down], 1e-9)
-        duals[[up, down]] += np.array([1, -1]) * min(step, highest[up] - duals[up], duals[down] - lowest[down])
+    # Any feasible point of the dual problem bounds the optimum from below.
+    kernel = np.exp(-gamma * ((values[:, None] - values) ** 2).sum(axis=2))
+    duals = exact_kernel_svm(kernel, signs, c)
     bound = signs @ duals - duals @ kernel @ duals / 2
     assert bound <= reached <= 1.01 * bound
 

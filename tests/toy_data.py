@@ -1,4 +1,4 @@
-"""A small classification problem with a known rule, and light settings of the nine families."""
+"""A small classification problem with a known rule, and helpers for testing learners on it."""
 
 from dataclasses import replace
 
@@ -31,5 +31,19 @@ def scores_of(spark: SparkSession, model: Model, rows: pd.DataFrame) -> pd.DataF
     return model.score(spark.createDataFrame(rows), ["id"]).toPandas().sort_values("id", ignore_index=True)
 
 
+def exact_kernel_svm(kernel: np.ndarray, signs: np.ndarray, c: float) -> np.ndarray:
+    """Each row's weight in the exact machine: the dual problem, improved one pair of rows at a time."""
+    duals, slopes = np.zeros(len(signs)), signs.astype(float)
+    lowest, highest = np.minimum(signs * c, 0), np.maximum(signs * c, 0)
+    for _ in range(20 * len(signs)):
+        up = np.where(duals < highest, slopes, -np.inf).argmax()
+        down = np.where(duals > lowest, slopes, np.inf).argmin()
+        ideal = (slopes[up] - slopes[down]) / max(2 - 2 * kernel[up, down], 1e-9)
+        step = min(ideal, highest[up] - duals[up], duals[down] - lowest[down])
+        duals[[up, down]] += step, -step
+        slopes -= step * (kernel[up] - kernel[down])
+    return duals
+
+
 def with_few_trees(catalogue: Catalogue) -> dict[str, Learner]:
     return {name: replace(each, trees=12) if hasattr(each, "trees") else each for name, each in catalogue.items()}
