@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from functools import cache, lru_cache
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -25,6 +25,11 @@ class BinnedBlock(NamedTuple):
     bins: np.ndarray
     labels: np.ndarray
 
+    @classmethod
+    def of(cls, edges: np.ndarray, block: RowBlock) -> Self:
+        """Replace a block's values by their bin numbers."""
+        return cls(block.fit, block.keys, to_bins(edges[block.fit], block.features), block.labels)
+
     def draws(self, seed: int, tree_no: int) -> np.ndarray:
         """A random 16-bit number per row, which depends only on the row's id, the seed and the tree."""
         return (self.keys * _odd_multiplier(seed, tree_no) >> 48).view(np.int64)
@@ -51,11 +56,10 @@ def bin_counts(edges: np.ndarray) -> np.ndarray:
     return (edges < np.inf).sum(axis=2).max(axis=0)
 
 
-def to_bins(edges: np.ndarray, block: RowBlock) -> BinnedBlock:
-    """Replace a block's values by their bin numbers."""
-    columns = zip(edges[block.fit], block.features.T, strict=True)
-    bins = np.array([np.searchsorted(lows, values, "right") - 1 for lows, values in columns], np.uint8)
-    return BinnedBlock(block.fit, block.keys, bins, block.labels)
+def to_bins(edges_of_fit: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The bin numbers of a feature matrix, feature by feature."""
+    columns = zip(edges_of_fit, rows.T, strict=True)
+    return np.array([np.searchsorted(lows, values, "right") - 1 for lows, values in columns], np.uint8)
 
 
 @lru_cache(maxsize=1024)

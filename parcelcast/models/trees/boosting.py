@@ -22,9 +22,9 @@ from pyspark import Broadcast
 
 from parcelcast.models.base import Learner, TrainingSet
 from parcelcast.models.blocks import Blocks, RowBlock
-from parcelcast.models.trees.bins import ENSEMBLE_BINS, bin_counts, learn_edges, to_bins
+from parcelcast.models.trees.bins import ENSEMBLE_BINS, BinnedBlock, bin_counts, learn_edges
 from parcelcast.models.trees.bundles import Bundles
-from parcelcast.models.trees.ensemble import NO_SPLIT, BinnedTrees, TreeEnsemble
+from parcelcast.models.trees.ensemble import NO_SPLIT, TreeEnsemble, Trees
 from parcelcast.models.trees.gradients import (
     LEAF_UNITS,
     SPLIT_UNITS,
@@ -85,14 +85,11 @@ def boost_together(all_settings: Sequence[Boosting], training: TrainingSet) -> l
     boosters = [_Booster(settings, bundles, training.fits) for settings in all_settings]
 
     def start(block: RowBlock) -> ScoredBlock:
-        rows, prior = to_bins(edges, block), np.full(len(block.labels), log_odds[block.fit])
+        rows, prior = BinnedBlock.of(edges, block), np.full(len(block.labels), log_odds[block.fit])
         return ScoredBlock(rows, bundles.encode(rows.bins), [prior] * len(all_settings))
 
     _run_passes(training.blocks().map(start), bundles, boosters)
-    return [
-        TreeEnsemble.from_bins(training.features, edges, booster.trees, booster.feature_gains(), log_odds)
-        for booster in boosters
-    ]
+    return [TreeEnsemble(training.features, edges, each.trees, each.feature_gains(), log_odds) for each in boosters]
 
 
 def _run_passes(blocks: Blocks, bundles: Bundles, boosters: Sequence["_Booster"]) -> None:
@@ -126,7 +123,7 @@ class _Booster:
     """The trees of all fits under one of the settings, and the decisions that grow them."""
 
     def __init__(self, settings: Boosting, bundles: Bundles, fits: int) -> None:
-        self.trees = BinnedTrees.unsplit(fits, settings.trees, settings.max_depth)
+        self.trees = Trees.unsplit(fits, settings.trees, settings.max_depth)
         self.questions: list[Question] = []
         self._settings, self._bundles = settings, bundles
         self._gains = np.zeros_like(self.trees.leaves)
@@ -134,9 +131,8 @@ class _Booster:
         self._start_tree_if_due()
 
     def agenda(self) -> Agenda:
-        recent = slice(self._cached, self._finished + len(self.questions))
         return Agenda(
-            trees=BinnedTrees(*(part[:, recent].copy() for part in self.trees)),
+            trees=self.trees.between(self._cached, self._finished + len(self.questions)),
             first_tree_no=self._cached,
             finished=self._finished - self._cached,
             questions=self.questions,

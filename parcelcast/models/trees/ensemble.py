@@ -1,13 +1,13 @@
 """Fitted trees and how rows find their leaves.
 
 A tree of depth ``d`` is stored as arrays of ``2**d`` entries. Node 1 is the root, and the children of node
-``n`` are ``2n`` and ``2n + 1``. A row goes to the second child if its value reaches the node's threshold. A
-node that does not split has a threshold that nothing reaches, so every row ends at depth ``d``.
+``n`` are ``2n`` and ``2n + 1``. A row goes to the second child if its bin reaches the node's cut. A node that
+does not split has a cut that no bin reaches, so every row ends at depth ``d``.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from parcelcast.functions.numbers import sigmoid
 from parcelcast.functions.vectors import as_vector
 from parcelcast.models.base import Model, with_prediction
-from parcelcast.models.trees.bins import MAX_BINS, BinnedBlock
+from parcelcast.models.trees.bins import MAX_BINS, to_bins
 from parcelcast.operators.fits import with_computed
 from parcelcast.sources.fitted import storable
 
@@ -25,46 +25,10 @@ NO_SPLIT = MAX_BINS
 _LEVELS_TESTED_AT_ONCE = 5
 
 
-def descend(columns: np.ndarray, tested: np.ndarray, thresholds: np.ndarray, levels: int) -> np.ndarray:
-    """Each row's position, from 0, among the nodes ``levels`` below the root.
-
-    ``columns`` holds the rows' values or bins, feature by feature.
-    """
-    top = min(levels, _LEVELS_TESTED_AT_ONCE // columns.itemsize)
-    nodes = _descend_at_once(columns, tested, thresholds, top).astype(np.intp)
-    if top == levels:
-        return nodes
-    size = columns.shape[1]
-    cells, rows, starts = columns.ravel(), np.arange(size), tested.astype(np.intp) * size
-    nodes += 2**top
-    for _ in range(top, levels):
-        # Indices are always in range; "wrap" only selects NumPy's faster gather.
-        places = starts.take(nodes, mode="wrap")
-        places += rows
-        second = cells.take(places, mode="wrap") >= thresholds.take(nodes, mode="wrap")
-        nodes += nodes
-        nodes += second
-    return nodes - 2**levels
-
-
-def _descend_at_once(columns: np.ndarray, tested: np.ndarray, thresholds: np.ndarray, levels: int) -> np.ndarray:
-    """Test every row at every node and combine the outcomes upward. On bytes this beats following each row."""
-    if levels == 0:
-        return np.zeros(columns.shape[1], np.uint8)
-    second = (columns[tested[: 2**levels]] >= thresholds[: 2**levels, None]).view(np.uint8)
-    positions = second[2 ** (levels - 1) :]
-    for level in reversed(range(levels - 1)):
-        via_first, via_second = positions[0::2], positions[1::2] + 2 ** (levels - 1 - level)
-        positions = via_first + second[2**level : 2 ** (level + 1)] * (via_second - via_first)
-    return positions[0]
-
-
-class BinnedTrees(NamedTuple):
-    """Trees in training, as arrays by fit, tree and node.
-
-    A node has the feature that is ``tested`` and the first bin of its second child; each position at the
-    lowest level has a leaf value.
-    """
+@storable
+@dataclass(frozen=True)
+class Trees:
+    """Arrays by fit and tree: the feature ``tested`` and the cut at each node, and a value per lowest position."""
 
     tested: np.ndarray
     cuts: np.ndarray
@@ -76,14 +40,23 @@ class BinnedTrees(NamedTuple):
         shape = (fits, trees, 2**depth)
         return cls(np.zeros(shape, np.int16), np.full(shape, NO_SPLIT, np.uint8), np.zeros(shape))
 
+    @property
+    def count(self) -> int:
+        """The number of trees per fit."""
+        return self.cuts.shape[1]
+
     @property
     def depth(self) -> int:
         """The number of levels that can hold splits."""
         return self.cuts.shape[2].bit_length() - 1
 
-    def positions(self, rows: BinnedBlock, tree: int, depth: int) -> np.ndarray:
-        """Where a block's rows stand at ``depth`` of one tree of their fit."""
-        return descend(rows.bins, self.tested[rows.fit, tree], self.cuts[rows.fit, tree], depth)
+    def between(self, first: int, stop: int) -> "Trees":
+        """A copy of some consecutive trees of every fit."""
+        return Trees(*(part[:, first:stop].copy() for part in (self.tested, self.cuts, self.leaves)))
+
+    def splits_above(self, depth: int) -> "Trees":
+        """Only the splits of the top levels, which is all that it takes to send rows to ``depth``."""
+        return Trees(self.tested[..., : 2**depth], self.cuts[..., : 2**depth], self.leaves[..., :0])
 
     def open_nodes(self, tree: int, depth: int) -> np.ndarray:
         """By fit and position at ``depth``: whether a split above has made that node."""
@@ -91,52 +64,73 @@ class BinnedTrees(NamedTuple):
             return np.ones((len(self.cuts), 1), bool)
         return (self.cuts[:, tree, 2 ** (depth - 1) : 2**depth] != NO_SPLIT).repeat(2, axis=1)
 
+    def positions(self, fit: int, tree: int, bins: np.ndarray, depth: int) -> np.ndarray:
+        """Each row's position, from 0, among a tree's nodes at ``depth``."""
+        tested, cuts, top = self.tested[fit, tree], self.cuts[fit, tree], min(depth, _LEVELS_TESTED_AT_ONCE)
+        positions = _descend_at_once(tested, cuts, bins, top).astype(np.intp)
+        for level in range(top, depth):
+            nodes = slice(2**level, 2 ** (level + 1))
+            second = pick_bins(bins, gather(tested[nodes], positions)) >= gather(cuts[nodes], positions)
+            positions += positions
+            positions += second
+        return positions
+
+    def add_leaves(self, fit: int, bins: np.ndarray, totals: np.ndarray, count: int) -> np.ndarray:
+        """The rows' ``totals`` plus their leaf values in the first ``count`` trees."""
+        totals = totals.copy()
+        for tree in range(count):
+            totals += gather(self.leaves[fit, tree], self.positions(fit, tree, bins, self.depth))
+        return totals
+
 
 @storable
 @dataclass(frozen=True)
 class TreeEnsemble(Model):
-    """Trees by fit and tree number, with the total split ``gains`` by fit and feature.
+    """The ``trees`` of each fit, with its bin ``edges`` and its total split ``gains`` per feature.
 
-    A row's total is its fit's ``offsets`` entry plus its leaf in every tree. It is the log odds of label 1
-    if the ensemble is ``boosted``, and otherwise the probability times the number of trees.
+    The leaves of boosted trees add to each fit's ``prior_log_odds``. Without those, leaves are averaged.
     """
 
     features: tuple[str, ...]
-    boosted: bool
-    offsets: np.ndarray
-    tested: np.ndarray
-    thresholds: np.ndarray
-    leaves: np.ndarray
+    edges: np.ndarray
+    trees: Trees
     gains: np.ndarray
-
-    @classmethod
-    def from_bins(
-        cls,
-        features: tuple[str, ...],
-        edges: np.ndarray,
-        trees: BinnedTrees,
-        gains: np.ndarray,
-        log_odds: np.ndarray | None = None,
-    ) -> Self:
-        """Turn each fit's bin cuts back into feature values. Boosted trees come with starting ``log_odds``."""
-        thresholds = edges[np.arange(len(edges))[:, None, None], trees.tested, trees.cuts]
-        offsets = np.zeros(len(edges)) if log_odds is None else log_odds
-        return cls(features, log_odds is not None, offsets, trees.tested, thresholds, trees.leaves, gains)
+    prior_log_odds: np.ndarray | None = None
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        total = F.col("leaf_total")
-        probability = sigmoid(total) if self.boosted else total / self.leaves.shape[1]
-        summed = with_computed(rows, "leaf_total", as_vector(self.features), self.totals)
+        summed, total = with_computed(rows, "total", as_vector(self.features), self.totals), F.col("total")
+        probability = total / self.trees.count if self.prior_log_odds is None else sigmoid(total)
         return with_prediction(summed, keep, probability)
 
     def totals(self, fit: int, rows: np.ndarray) -> np.ndarray:
-        """The total of each row of a feature matrix."""
-        columns, depth = np.ascontiguousarray(rows.T), self.leaves.shape[2].bit_length() - 1
-        totals = np.full(len(rows), self.offsets[fit])
-        for tested, thresholds, leaves in zip(self.tested[fit], self.thresholds[fit], self.leaves[fit], strict=True):
-            totals += leaves[descend(columns, tested, thresholds, depth)]
-        return totals
+        """For each row of a feature matrix, the sum of its leaves and of any prior."""
+        start = np.full(len(rows), 0.0 if self.prior_log_odds is None else self.prior_log_odds[fit])
+        return self.trees.add_leaves(fit, to_bins(self.edges[fit], rows), start, self.trees.count)
 
     def importances(self) -> dict[str, float]:
         shares = self.gains[0] / (self.gains[0].sum() or 1.0)
         return dict(zip(self.features, shares.tolist(), strict=True))
+
+
+def gather(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """``values[indices]`` for indices known to be in range, by the faster of NumPy's code paths."""
+    return values.take(indices, mode="wrap")
+
+
+def pick_bins(bins: np.ndarray, features: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+    """One bin for each of the ``rows``, by default all: that of the row's entry in ``features``."""
+    cells = np.multiply(features, bins.shape[1], dtype=np.intp)
+    cells += np.arange(bins.shape[1]) if rows is None else rows
+    return gather(bins.ravel(), cells)
+
+
+def _descend_at_once(tested: np.ndarray, cuts: np.ndarray, bins: np.ndarray, levels: int) -> np.ndarray:
+    """Test every row at every node and combine the outcomes upward. Near the root this beats following rows."""
+    if levels == 0:
+        return np.zeros(bins.shape[1], np.uint8)
+    second = (bins[tested[: 2**levels]] >= cuts[: 2**levels, None]).view(np.uint8)
+    positions = second[2 ** (levels - 1) :]
+    for level in reversed(range(levels - 1)):
+        via_first, via_second = positions[0::2], positions[1::2] + 2 ** (levels - 1 - level)
+        positions = via_first + second[2**level : 2 ** (level + 1)] * (via_second - via_first)
+    return positions[0]

@@ -17,8 +17,8 @@ from pyspark import Broadcast
 
 from parcelcast.models.base import Learner, TrainingSet
 from parcelcast.models.blocks import narrowed
-from parcelcast.models.trees.bins import ENSEMBLE_BINS, MAX_BINS, BinnedBlock, learn_edges, to_bins
-from parcelcast.models.trees.ensemble import BinnedTrees, TreeEnsemble, descend
+from parcelcast.models.trees.bins import ENSEMBLE_BINS, MAX_BINS, BinnedBlock, learn_edges
+from parcelcast.models.trees.ensemble import TreeEnsemble, Trees, gather, pick_bins
 from parcelcast.schema import SEED
 from parcelcast.sources.fitted import storable
 
@@ -46,7 +46,7 @@ class RandomForest(Learner):
 
     def fit(self, training: TrainingSet) -> TreeEnsemble:
         edges = learn_edges(training, self.max_bins)
-        blocks = training.blocks().map(partial(to_bins, edges))
+        blocks = training.blocks().map(partial(BinnedBlock.of, edges))
         growth = _Growth(self, training.label_counts(), len(training.features))
         try:
             while (level := growth.next_level()) is not None:
@@ -55,7 +55,7 @@ class RandomForest(Learner):
                 shared.unpersist()
         finally:
             blocks.release()
-        return TreeEnsemble.from_bins(training.features, edges, growth.trees, growth.gains)
+        return TreeEnsemble(training.features, edges, growth.trees, growth.gains)
 
 
 @storable
@@ -79,8 +79,7 @@ class _Level(NamedTuple):
     settings: RandomForest
     features: int
     depth: int
-    tested: np.ndarray
-    cuts: np.ndarray
+    trees: Trees
     open_nodes: dict[TreeKey, np.ndarray]
 
     def candidates(self, tree: TreeKey) -> np.ndarray:
@@ -107,7 +106,7 @@ class _Growth:
     """The trees of all fits while they grow."""
 
     def __init__(self, settings: RandomForest, label_counts: np.ndarray, features: int) -> None:
-        self.trees = BinnedTrees.unsplit(len(label_counts), settings.trees, settings.max_depth)
+        self.trees = Trees.unsplit(len(label_counts), settings.trees, settings.max_depth)
         self.trees.leaves[:] = (label_counts[:, 1] / label_counts.sum(axis=1))[:, None, None]
         self.gains = np.zeros((len(label_counts), features))
         self._settings, self._depth = settings, 0
@@ -116,16 +115,15 @@ class _Growth:
     def next_level(self) -> _Level | None:
         if self._depth == self._settings.max_depth or not self._open:
             return None
-        tested, cuts = self.trees.tested[..., : 2**self._depth], self.trees.cuts[..., : 2**self._depth]
-        return _Level(self._settings, self.gains.shape[1], self._depth, tested, cuts, self._open)
+        so_far = self.trees.splits_above(self._depth)
+        return _Level(self._settings, self.gains.shape[1], self._depth, so_far, self._open)
 
     def apply(self, level: _Level, chosen: dict[TreeKey, _Splits]) -> None:
         enough_rows = max(self._settings.min_split_rows, 2 * self._settings.min_leaf_rows)
         self._depth, self._open = level.depth + 1, {}
         for (fit, number), splits in sorted(chosen.items()):
-            tested, cuts, leaves = (part[fit, number] for part in self.trees)
-            nodes = 2**level.depth + splits.positions
-            tested[nodes], cuts[nodes] = splits.tested, splits.cuts
+            nodes, leaves = (fit, number, 2**level.depth + splits.positions), self.trees.leaves[fit, number]
+            self.trees.tested[nodes], self.trees.cuts[nodes] = splits.tested, splits.cuts
             np.add.at(self.gains[fit], splits.tested, splits.gains)
             children = 2 * splits.positions[:, None] + [0, 1]
             leaves.reshape(2**self._depth, -1)[children] = (splits.ones / splits.rows)[..., None]
@@ -151,28 +149,29 @@ def _count_labels(shared: Broadcast, blocks: list[BinnedBlock]) -> Iterator[tupl
 
 
 def _label_histogram(level: _Level, tree: TreeKey, candidates: np.ndarray, block: BinnedBlock) -> np.ndarray:
-    """A block's rows by candidate, label, bin and open node."""
-    (_, number), (nodes, tries), settings = tree, candidates.shape, level.settings
+    """A block's rows by candidate, open node, label and bin."""
+    (nodes, tries), settings = candidates.shape, level.settings
     slots = np.full(2**level.depth, -1)
     slots[level.open_nodes[tree]] = np.arange(nodes)
-    slots = slots[descend(block.bins, level.tested[tree], level.cuts[tree], level.depth)]
-    weights = _poisson_weights()[block.draws(settings.seed, number)] if settings.randomised else np.ones(len(slots))
+    slots = gather(slots, level.trees.positions(*tree, block.bins, level.depth))
+    weights = np.ones(len(slots))
+    if settings.randomised:
+        weights = gather(_poisson_weights(), block.draws(settings.seed, tree[1]))
     rows = np.flatnonzero((slots >= 0) & (weights > 0))
-    slots, weights = slots[rows], weights[rows].astype(float)
+    slots, weights = gather(slots, rows), gather(weights, rows).astype(float)
 
-    cells = 2 * settings.max_bins * nodes
-    first_cells = block.labels[rows].astype(np.intp) * settings.max_bins * nodes + slots
-    counts = np.empty((tries, cells))
+    first_cells = (2 * slots + gather(block.labels, rows)) * settings.max_bins
+    counts = np.empty((tries, nodes * 2 * settings.max_bins))
     for place, features in enumerate(candidates.T):
-        bins = block.bins.ravel().take((features * len(block.labels))[slots] + rows, mode="wrap")
-        counts[place] = np.bincount(first_cells + bins * np.intp(nodes), weights, cells)
-    return counts.reshape(tries, 2, settings.max_bins, nodes)
+        cells = first_cells + pick_bins(block.bins, gather(features, slots), rows)
+        counts[place] = np.bincount(cells, weights, counts.shape[1])
+    return counts.reshape(tries, nodes, 2, settings.max_bins)
 
 
 def _best_splits(shared: Broadcast, tree: TreeKey, counts: np.ndarray) -> _Splits:
     level = shared.value
-    *_, bins, nodes = counts.shape
-    zeros_below, ones_below = (counts[:, label].cumsum(axis=1, dtype=float).reshape(-1, nodes) for label in (0, 1))
+    _, nodes, _, bins = counts.shape
+    zeros_below, ones_below = counts.transpose(2, 0, 3, 1).astype(float, "C").cumsum(axis=2).reshape(2, -1, nodes)
     rows_below = zeros_below + ones_below
     rows, ones = rows_below[-1], ones_below[-1]
     rows_above = rows - rows_below

@@ -5,6 +5,7 @@ model is the same however the rows are partitioned and whichever tasks are retri
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,7 @@ import numpy as np
 from parcelcast.models.blocks import BLOCK_ROWS, narrowed
 from parcelcast.models.trees.bins import BinnedBlock
 from parcelcast.models.trees.bundles import Bundles
-from parcelcast.models.trees.ensemble import BinnedTrees
+from parcelcast.models.trees.ensemble import Trees, gather
 
 # Units per 1.0: coarse ones for choosing splits, and fine ones for leaf values.
 SPLIT_UNITS = 2**12
@@ -50,7 +51,7 @@ class Agenda(NamedTuple):
     cached log odds, and the rest ask the ``questions``.
     """
 
-    trees: BinnedTrees
+    trees: Trees
     first_tree_no: int
     finished: int
     questions: list[Question]
@@ -58,6 +59,11 @@ class Agenda(NamedTuple):
     count_rows: bool
     seed: int
 
+    def locate(self, question: Question, rows: BinnedBlock) -> tuple[np.ndarray, np.ndarray | bool]:
+        """The rows' positions in the asking tree, and which of the rows that tree uses."""
+        positions = self.trees.positions(rows.fit, question.tree_no - self.first_tree_no, rows.bins, question.depth)
+        return positions, self.row_share == 1 or rows.draws(self.seed, question.tree_no) < int(self.row_share * 2**16)
+
 
 class AnswerKey(NamedTuple):
     """Whose question some sums answer."""
@@ -69,11 +75,10 @@ class AnswerKey(NamedTuple):
 
 def catch_up(agendas: Sequence[Agenda], block: ScoredBlock) -> ScoredBlock:
     """Add the finished trees to a block's log odds."""
-    current = [log_odds.copy() for log_odds in block.log_odds]
-    for agenda, log_odds in zip(agendas, current, strict=True):
-        for place in range(agenda.finished):
-            leaves = agenda.trees.positions(block.rows, place, agenda.trees.depth)
-            log_odds += agenda.trees.leaves[block.rows.fit, place].take(leaves, mode="wrap")
+    current = [
+        agenda.trees.add_leaves(block.rows.fit, block.rows.bins, log_odds, agenda.finished)
+        for agenda, log_odds in zip(agendas, block.log_odds, strict=True)
+    ]
     return block._replace(log_odds=current)
 
 
@@ -87,17 +92,28 @@ def answer_questions(
         derivatives = np.array([chance - rows.labels, chance * (1 - chance)])
         gradient, curvature = np.rint(derivatives * SPLIT_UNITS)
         packed = gradient * 2**_CURVATURE_BITS + curvature
-        for tree_no, depth, candidates in agenda.questions:
-            place = tree_no - agenda.first_tree_no
-            positions = agenda.trees.positions(rows, place, depth)
-            used = agenda.row_share == 1 or rows.draws(agenda.seed, tree_no) < int(agenda.row_share * 2**16)
-            if depth == agenda.trees.depth:
-                sums = [np.bincount(positions, np.rint(part * LEAF_UNITS) * used, 2**depth) for part in derivatives]
+        for question in agenda.questions:
+            if question.depth == agenda.trees.depth:
+                sums = _leaf_sums(agenda, question, rows, derivatives)
             else:
-                is_open = agenda.trees.open_nodes(place, depth)[rows.fit]
-                nodes = (is_open * is_open.cumsum()).take(positions, mode="wrap") * used
-                both = bundles.sums_below(block.codes, nodes, is_open.sum(), candidates, packed)
-                sums = [both >> _CURVATURE_BITS, both & (2**_CURVATURE_BITS - 1)]
-                if agenda.count_rows:
-                    sums.append(bundles.sums_below(block.codes, nodes, is_open.sum(), candidates, None))
-            yield AnswerKey(booster_no, rows.fit, tree_no), narrowed(np.array(sums))
+                sums = _split_sums(agenda, question, block, bundles, packed)
+            yield AnswerKey(booster_no, rows.fit, question.tree_no), narrowed(np.array(sums))
+
+
+def _leaf_sums(agenda: Agenda, question: Question, rows: BinnedBlock, derivatives: np.ndarray) -> list[np.ndarray]:
+    """Gradient and curvature by leaf."""
+    leaves, used = agenda.locate(question, rows)
+    return [np.bincount(leaves, np.rint(part * LEAF_UNITS) * used, 2**question.depth) for part in derivatives]
+
+
+def _split_sums(
+    agenda: Agenda, question: Question, block: ScoredBlock, bundles: Bundles, packed: np.ndarray
+) -> list[np.ndarray]:
+    """Gradient, curvature and perhaps row count, by open node and candidate."""
+    positions, used = agenda.locate(question, block.rows)
+    is_open = agenda.trees.open_nodes(question.tree_no - agenda.first_tree_no, question.depth)[block.rows.fit]
+    nodes = gather(is_open * is_open.cumsum(), positions) * used
+    sums_below = partial(bundles.sums_below, block.codes, nodes, is_open.sum(), question.candidates)
+    both = sums_below(packed)
+    sums = [both >> _CURVATURE_BITS, both & (2**_CURVATURE_BITS - 1)]
+    return [*sums, sums_below(None)] if agenda.count_rows else sums

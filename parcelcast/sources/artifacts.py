@@ -45,7 +45,7 @@ def load_inputs(spark: SparkSession, folder: str) -> list[str]:
     return [row.feature for row in sorted(rows, key=lambda row: row.input_no)]
 
 
-class Trees(NamedTuple):
+class SavedTrees(NamedTuple):
     """The nodes of all trees as parallel arrays. A leaf has itself as both children."""
 
     roots: np.ndarray
@@ -56,7 +56,7 @@ class Trees(NamedTuple):
     leaf_values: np.ndarray
 
 
-def load_trees(spark: SparkSession, folder: str) -> Trees:
+def load_trees(spark: SparkSession, folder: str) -> SavedTrees:
     """Link up the nodes of the model's trees."""
     nodes = sorted(_load(spark, folder, "saved_model_nodes"), key=lambda node: (node.tree_no, node.node_no))
     places = {(node.tree_no, node.node_no): place for place, node in enumerate(nodes)}
@@ -74,7 +74,7 @@ def load_trees(spark: SparkSession, folder: str) -> Trees:
         if depth > len(nodes):
             raise ArtifactError("a path through the saved trees never reaches a leaf")
     thresholds, leaf_values = np.array([(node.split_at, node.leaf_value) for node in nodes]).T
-    return Trees(roots, depth, [node.feature for node in nodes], thresholds, children, leaf_values)
+    return SavedTrees(roots, depth, [node.feature for node in nodes], thresholds, children, leaf_values)
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ class SavedModel:
     encoders: Encoders
     scaler: Scaler
     inputs: list[str]
-    trees: Trees
+    trees: SavedTrees
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:

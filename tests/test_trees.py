@@ -1,14 +1,14 @@
 """Distributed tree growth gives the trees that plain recursive growth on one machine gives."""
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 import numpy as np
 import pytest
 
 from parcelcast.models import blocks
 from parcelcast.models.trees import boosting
+from parcelcast.models.trees.bins import to_bins
 from parcelcast.models.trees.boosting import Boosting
-from parcelcast.models.trees.ensemble import descend
 from parcelcast.models.trees.forest import DecisionTree, RandomForest
 from tests.support import area_under_curve
 from tests.toy_data import FEATURES, fit_on, toy_rows
@@ -73,9 +73,9 @@ def test_the_decision_tree_is_the_greedy_gini_tree(spark, many_tasks):
     leaves = grow_best_first(
         merit=lambda leaf: -2 * leaf.sum() * LABELS[leaf].var(),
         is_allowed=lambda a, b: min(a.sum(), b.sum()) >= 25 and a.sum() + b.sum() >= 120,
-        max_depth=4,
+        max_depth=7,
     )
-    model = fit_on(spark, DecisionTree(max_depth=4, min_split_rows=120, min_leaf_rows=25), ROWS)
+    model = fit_on(spark, DecisionTree(max_depth=7, min_split_rows=120, min_leaf_rows=25), ROWS)
     np.testing.assert_allclose(model.totals(0, VALUES), sum(LABELS[leaf].mean() * leaf for leaf in leaves))
 
 
@@ -98,9 +98,9 @@ def test_boosting_without_overlap_is_the_textbook_algorithm(spark, many_tasks, s
 
 def test_overlapping_trees_get_leaf_values_from_up_to_date_gradients(spark):
     model = fit_on(spark, Boosting("depthwise", trees=20, max_depth=3, l2=1.0), ROWS)
-    log_odds = np.full(len(ROWS), model.offsets[0])
-    for tested, thresholds, values in zip(model.tested[0], model.thresholds[0], model.leaves[0], strict=True):
-        leaves, chance = descend(VALUES.T, tested, thresholds, 3), 1 / (1 + np.exp(-log_odds))
+    log_odds, bins = np.full(len(ROWS), model.prior_log_odds[0]), to_bins(model.edges[0], VALUES)
+    for tree, values in enumerate(model.trees.leaves[0]):
+        leaves, chance = model.trees.positions(0, tree, bins, 3), 1 / (1 + np.exp(-log_odds))
         newton_step = np.bincount(leaves, LABELS - chance, 8) / (np.bincount(leaves, chance * (1 - chance), 8) + 1)
         np.testing.assert_allclose(values, 0.05 * newton_step, atol=1e-6)
         log_odds += values[leaves]
@@ -123,7 +123,7 @@ def test_overlap_costs_no_held_out_accuracy(spark):
 )
 def test_partitioning_and_lost_caches_do_not_change_the_model(spark, monkeypatch, learner):
     undisturbed = fit_on(spark, learner, ROWS)
-    assert len({tree.tobytes() for tree in undisturbed.thresholds[0]}) > 2
+    assert len({tree.tobytes() for tree in undisturbed.trees.cuts[0]}) > 2
 
     cache = blocks.Blocks.__init__
     monkeypatch.setattr(blocks.Blocks, "__init__", lambda self, rdd: cache(self, rdd) or self.release())
@@ -132,7 +132,7 @@ def test_partitioning_and_lost_caches_do_not_change_the_model(spark, monkeypatch
     monkeypatch.setattr(boosting, "_PASSES_PER_CACHE", 3)
     monkeypatch.setattr(boosting, "_CACHES_PER_CHECKPOINT", 2)
     recomputed = fit_on(spark, learner, ROWS[::-1])
-    assert (recomputed.thresholds == undisturbed.thresholds).all() and (recomputed.leaves == undisturbed.leaves).all()
+    np.testing.assert_equal(asdict(recomputed), asdict(undisturbed))
 
 
 def test_training_frees_its_caches(spark):
