@@ -61,7 +61,10 @@ class Blocks:
         place_in_fit = F.pmod(F.hash("id"), F.lit(2**30)) / 2**30
         spread = rows.repartitionById(tasks, F.floor((F.col(FIT) + place_in_fit) * tasks / fits).cast("int"))
         packed = spread.withColumn("key", F.xxhash64("id")).mapInArrow(_pack_batches, "block binary").rdd
-        return cls(packed.mapPartitions(lambda task_rows: [[pickle.loads(row.block) for row in task_rows]]))
+        blocks = cls(packed.mapPartitions(lambda task_rows: [[pickle.loads(row.block) for row in task_rows]]))
+        # Fill the cache now, or learners that start together would each pack the rows for themselves.
+        blocks._rdd.count()
+        return blocks
 
     def map(self, convert: Callable[[Any], Any], checkpoint: bool = False) -> "Blocks":
         """Converted blocks, cached by their first pass; ``checkpoint`` also stores them and cuts lineage."""

@@ -76,10 +76,10 @@ def fold_accuracy_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_logged_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compare the models on five metrics, write ``comparison.csv`` and mark the one with the highest AUC."""
+    """Compare the models on five metrics, write ``logged_models.csv`` and mark the one with the highest AUC."""
     ranking = roc.ranking_by_auc(_predictions(spark, data_dir)).drop(*metrics.CELLS)
     comparison = materialize(ranking.selectExpr("*", "place = 1 AS best"))
-    write_leaderboard_csv(comparison, f"{output_folder(spark, output_dir)}/comparison.csv")
+    write_leaderboard_csv(comparison, f"{output_folder(spark, output_dir)}/logged_models.csv")
     return comparison
 
 

@@ -6,20 +6,20 @@ first_draw AS (
         * EXCLUDE (total, wanted, whole),
         whole + (row_number() OVER by_remainder <= wanted - sum(whole) OVER ())::INT AS test
     FROM (
-        SELECT *, sum("all") OVER () AS total, (total + 4) // 5 AS wanted, wanted * "all" // total AS whole
+        SELECT *, sum("all") OVER () AS total, (total + 4) // 5 AS wanted, wanted * "all" // nullif(total, 0) AS whole
         FROM sizes
     )
-    WINDOW by_remainder AS (ORDER BY wanted * "all" % total DESC, label)
+    WINDOW by_remainder AS (ORDER BY wanted * "all" % nullif(total, 0) DESC, label)
 ),
 second_draw AS (
     SELECT
         * EXCLUDE (total, wanted, whole),
         whole + (row_number() OVER by_remainder <= wanted - sum(whole) OVER ())::INT AS validation
     FROM (
-        SELECT *, sum(rest) OVER () AS total, (total + 4) // 5 AS wanted, wanted * rest // total AS whole
+        SELECT *, sum(rest) OVER () AS total, (total + 4) // 5 AS wanted, wanted * rest // nullif(total, 0) AS whole
         FROM (SELECT *, "all" - test AS rest FROM first_draw)
     )
-    WINDOW by_remainder AS (ORDER BY wanted * rest % total DESC, label)
+    WINDOW by_remainder AS (ORDER BY wanted * rest % nullif(total, 0) DESC, label)
 ),
 subsets AS (
     SELECT *, rest AS train_full, rest - validation AS train, sign(rest) * max(rest) OVER () AS balanced

@@ -30,7 +30,6 @@ def session_builder(app_name: str = "parcelcast") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.compress", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 

@@ -69,7 +69,7 @@ def test_margins_that_separate_the_labels_give_a_finite_line(spark):
 def test_the_comparison_is_one_rounded_file_that_a_rerun_replaces(spark, small_dir, awkward_dir, tmp_path):
     evaluation.best_logged_model(spark, small_dir, str(tmp_path))
     returned = evaluation.best_logged_model(spark, awkward_dir, str(tmp_path)).orderBy("place").toPandas()
-    pd.testing.assert_frame_equal(pd.read_csv(tmp_path / "comparison.csv"), returned.round(4), check_dtype=False)
+    pd.testing.assert_frame_equal(pd.read_csv(tmp_path / "logged_models.csv"), returned.round(4), check_dtype=False)
 
 
 def test_metrics_push_their_filter_and_columns_into_the_scan(spark, small_dir):

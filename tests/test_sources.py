@@ -31,7 +31,8 @@ def test_ingest_stores_records_quarantine_and_report_and_can_be_rerun(spark, tmp
     for _ in range(2):
         returned = ingestion.ingest_shipment_files(spark, str(tmp_path), f"{tmp_path}/out")
         assert sorted(read_published(spark, f"{tmp_path}/out/shipments").select("cost").collect()) == [(282,), (283,)]
-    assert read_published(spark, f"{tmp_path}/out/quarantine").collect() == [("export.csv", 6, "number", records[3])]
+    quarantined = read_published(spark, f"{tmp_path}/out/quarantined_lines")
+    assert quarantined.collect() == [("export.csv", 6, "number", records[3])]
     report = read_published(spark, f"{tmp_path}/out/ingest_report").first()
     assert report.asDict() == {"refused_lines": 1, "accepted_lines": 3, "dropped_repeats": 1, "stored_records": 2}
     numbered = with_record_numbers(returned).select("id", "shipment_id", "cost")

@@ -11,6 +11,7 @@ from parcelcast.models.bundle import ModelBundle
 from parcelcast.operators.splitting import part_of, with_ordered_folds, with_train_test_split
 from parcelcast.plans import study
 from parcelcast.plans.history import History
+from parcelcast.plans.scoring import score_with_trained_model
 from parcelcast.schema import FEATURES
 from parcelcast.sources.publish import is_published, published_versions, read_published
 from parcelcast.sql_definitions import sql_definition
@@ -64,10 +65,13 @@ def test_the_study_resumes_after_a_failure_and_delivers_everything(spark, small_
     assert bundle.model.features == FEATURES
     labelled = run_sql(sql_definition("ingest_shipment_files"), small_dir).to_pandas().label.count()
     assert set(comparison.train_rows + comparison.validation_rows) == {labelled * 4 // 5}
-    for output in ("export", "quarantine", "profile/columns", "reports/roc_curve", "reports/consensus_features"):
+    for output in ("export", "quarantined_lines", "profile/columns", "reports/roc_curve", "reports/consensus_features"):
         assert is_published(spark, f"{tmp_path}/{output}")
     assert read_published(spark, f"{tmp_path}/reports/classification_report").count() == 45
 
+    assert not score_with_trained_model(spark, small_dir, str(tmp_path)).where("status = 'scored'").isEmpty()
+    assert "line_text" in read_published(spark, f"{tmp_path}/quarantined_lines").columns
+
 
 def test_the_command_line_runs_a_job_and_stores_its_result(spark, small_dir, tmp_path, capsys):
     cli.main(["duplicate_row_count", small_dir, "--output-dir", str(tmp_path)])
