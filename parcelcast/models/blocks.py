@@ -9,7 +9,7 @@ import gc
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from functools import cache, partial, reduce
-from math import ceil, log
+from math import ceil
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -75,10 +75,9 @@ class Blocks:
 
     def total(self, summarise: Callable[[Any], Sums]) -> dict[Hashable, np.ndarray]:
         """Add up, by key, the small arrays that ``summarise`` makes of each block."""
-        per_task, tasks = self._rdd.map(partial(_task_total, summarise)), self._rdd.getNumPartitions()
-        if tasks <= _MERGE_FAN_IN:
-            return reduce(_merge, per_task.collect())
-        return per_task.treeReduce(_merge, depth=ceil(log(tasks, _MERGE_FAN_IN)))
+        if self._rdd.getNumPartitions() <= _MERGE_FAN_IN:
+            return reduce(_merge, self._rdd.map(partial(_task_total, summarise)).collect())
+        return self._add_up(lambda held: _task_total(summarise, held).items()).collectAsMap()
 
     def conclude(
         self, summarise: Callable[[list[Any]], Sums], decide: Callable[[Hashable, np.ndarray], Any]
@@ -87,8 +86,7 @@ class Blocks:
 
         ``decide`` runs on each total where it was added up, and only its results are collected.
         """
-        totals = self._rdd.flatMap(summarise).reduceByKey(_add, self._rdd.context.defaultParallelism)
-        return totals.map(lambda entry: (entry[0], decide(*entry))).collectAsMap()
+        return self._add_up(summarise).map(lambda entry: (entry[0], decide(*entry))).collectAsMap()
 
     def share(self, parameters: Any) -> Broadcast:
         """Send model parameters to each executor once."""
@@ -98,6 +96,24 @@ class Blocks:
         """Free the cache."""
         self._rdd.unpersist()
 
+    def _add_up(self, summarise: Callable[[list[Any]], Sums]) -> RDD:
+        """Each key's total, added in stages so that no task gets more than ``_MERGE_FAN_IN`` arrays of a key."""
+
+        def from_source(source: int, partition: Iterable[list[Any]]) -> Iterator[tuple[tuple, np.ndarray]]:
+            return (((key, source), sums) for held in partition for key, sums in summarise(held))
+
+        def to_next_stage(entry: tuple[tuple, np.ndarray]) -> tuple[tuple, np.ndarray]:
+            (key, source), sums = entry
+            return (key, source // fan_in), sums
+
+        staged, fan_in = self._rdd.mapPartitionsWithIndex(from_source), _MERGE_FAN_IN
+        sources, cores = self._rdd.getNumPartitions(), self._rdd.context.defaultParallelism
+        while True:
+            sources = ceil(sources / fan_in)
+            staged = staged.map(to_next_stage).reduceByKey(_add, max(cores, sources))
+            if sources == 1:
+                return staged.map(lambda entry: (entry[0][0], entry[1]))
+
 
 def narrowed(integers: np.ndarray) -> np.ndarray:
     """The same integers in the smallest type that holds them, to save network traffic."""

@@ -67,8 +67,8 @@ class KernelModel(Model):
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Also gives the ``margin``, whose sign decides the prediction."""
-        judged = with_computed(rows, "margin", as_vector(self.features), self.margins)
-        return with_parameters(judged, line=self.lines).select(
+        scored = with_computed(rows, "margin", as_vector(self.features), self.margins)
+        return with_parameters(scored, line=self.lines).select(
             *keep,
             "margin",
             sigmoid(F.expr("line_0 * margin + line_1")).alias("probability"),

@@ -101,6 +101,7 @@ def _run_passes(blocks: Blocks, bundles: Bundles, boosters: Sequence["_Booster"]
             for booster_no, booster in enumerate(boosters):
                 booster.learn(answers, booster_no)
             passes += 1
+            # A new cache is filled from the old one during its first pass, so only now can the old one go.
             if len(caches) > 1:
                 caches.pop(0).release()
             if passes % _PASSES_PER_CACHE == 0:

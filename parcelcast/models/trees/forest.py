@@ -2,7 +2,9 @@
 
 All trees of all fits grow together, one level per pass. Tasks count labels per node, feature and bin. The
 counts are shuffled by tree, and the task that receives a tree's counts picks its splits, so only the splits
-are collected. Ten folds of a 200-tree forest of depth 10 thus take ten passes.
+are collected. Ten folds of a 200-tree forest of depth 10 thus take ten passes, over a cache that the other
+learners share. Spark ML's trees would prepare and pass over the rows anew for every fold, and they have no
+setting for the rows that a node needs to split.
 """
 
 from collections.abc import Iterator
@@ -126,6 +128,7 @@ class _Growth:
             self.trees.tested[nodes], self.trees.cuts[nodes] = splits.tested, splits.cuts
             np.add.at(self.gains[fit], splits.tested, splits.gains)
             children = 2 * splits.positions[:, None] + [0, 1]
+            # A child passes its share on to all positions beneath it, until a deeper split refines it.
             leaves.reshape(2**self._depth, -1)[children] = (splits.ones / splits.rows)[..., None]
             divisible = (splits.rows >= enough_rows) & (splits.ones > 0) & (splits.ones < splits.rows)
             if divisible.any():
@@ -171,21 +174,24 @@ def _label_histogram(level: _Level, tree: TreeKey, candidates: np.ndarray, block
 def _best_splits(shared: Broadcast, tree: TreeKey, counts: np.ndarray) -> _Splits:
     level = shared.value
     _, nodes, _, bins = counts.shape
+    # From here on, a matrix has a column per node and a row per way to split: after each bin of each candidate.
     zeros_below, ones_below = counts.transpose(2, 0, 3, 1).astype(float, "C").cumsum(axis=2).reshape(2, -1, nodes)
     rows_below = zeros_below + ones_below
     rows, ones = rows_below[-1], ones_below[-1]
     rows_above = rows - rows_below
-    allowed = np.minimum(rows_below, rows_above) >= level.settings.min_leaf_rows
-    # The fall in row-weighted Gini impurity equals twice the labels' sum of squares between the two sides.
-    gains = allowed * (2 * rows) * (ones_below - rows_below * (ones / np.maximum(rows, 1))) ** 2
-    gains /= np.maximum(rows_below * rows_above, 1)
+
+    # The fall in row-weighted Gini impurity follows from how many more label-1 rows lie below than is their share.
+    surplus = ones_below - rows_below * (ones / np.maximum(rows, 1))
+    gains = 2 * rows * surplus**2 / np.maximum(rows_below * rows_above, 1)
+    gains *= np.minimum(rows_below, rows_above) >= level.settings.min_leaf_rows
 
     splitting = np.flatnonzero((gains.max(axis=0) > _LEAST_GAIN) & (rows >= level.settings.min_split_rows))
     best = (gains.argmax(axis=0)[splitting], splitting)
+    candidate, last_bin_below = np.divmod(best[0], bins)
     return _Splits(
         positions=level.open_nodes[tree][splitting],
-        tested=level.candidates(tree)[splitting, best[0] // bins],
-        cuts=best[0] % bins + 1,
+        tested=level.candidates(tree)[splitting, candidate],
+        cuts=last_bin_below + 1,
         gains=gains[best],
         rows=np.column_stack([rows_below[best], rows_above[best]]),
         ones=np.column_stack([ones_below[best], ones[splitting] - ones_below[best]]),

@@ -112,7 +112,8 @@ def _split_sums(
     """Gradient, curvature and perhaps row count, by open node and candidate."""
     positions, used = agenda.locate(question, block.rows)
     is_open = agenda.trees.open_nodes(question.tree_no - agenda.first_tree_no, question.depth)[block.rows.fit]
-    nodes = gather(is_open * is_open.cumsum(), positions) * used
+    numbered_from_one = is_open * is_open.cumsum()
+    nodes = gather(numbered_from_one, positions) * used
     sums_below = partial(bundles.sums_below, block.codes, nodes, is_open.sum(), question.candidates)
     both = sums_below(packed)
     sums = [both >> _CURVATURE_BITS, both & (2**_CURVATURE_BITS - 1)]

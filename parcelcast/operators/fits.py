@@ -2,7 +2,7 @@
 
 Cross-validation fits every scaler and model once per fold. Instead of looping over folds, rows carry a
 ``fit`` number from 0: a training row names the fit that learns from it, a row to score names the fit that
-judges it, and fitted parameters hold one entry per fit.
+scores it, and fitted parameters hold one entry per fit.
 """
 
 from collections.abc import Callable

@@ -1,4 +1,4 @@
-"""Judging the models whose scores were logged in ``model_scores``.
+"""Evaluating the models whose scores were logged in ``model_scores``.
 
 Unless a job says otherwise, it uses the rows that have an outcome and a probability from 0 to 1, counts
 repeated rows each time, and predicts an on-time arrival where the probability exceeds one half.
@@ -61,7 +61,7 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every model separately by transport mode, product importance and warehouse block."""
-    scores = _predictions(spark, data_dir).select("shipment_id", "model", "label", "probability")
+    scores = _predictions(spark, data_dir).select("shipment_id", "model", "label", "probability", "prediction")
     shipments = distinct_shipments(spark, data_dir, *SEGMENTS).withColumnRenamed("id", "shipment_id")
     segmented = stack(lookup(scores, shipments, ["shipment_id"]), SEGMENTS, "category", scores.columns)
     segment = ["model", "column_name", "category"]

@@ -41,7 +41,7 @@ def test_estimated_areas_are_within_the_tolerance(spark, request, tables):
         assert tuple(estimate) == pytest.approx(tuple(truth), abs=evaluation.AUC_TOLERANCE)
 
 
-def test_probabilities_that_crowd_into_one_bin_are_still_judged_rightly(spark):
+def test_probabilities_that_crowd_into_one_bin_are_still_ordered_rightly(spark):
     crowded = scores_of(spark, [(int(place >= 50), 0.5 + place * 1e-12) for place in range(100)])
     assert roc.estimated_area_under_roc(crowded, ["model"], 0.002).collect() == [("m", 50, 50, 1.0)]
 

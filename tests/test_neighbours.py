@@ -13,7 +13,7 @@ from parcelcast.sql_definitions import sql_definition
 from tests.support import physical_plan, run_sql
 
 SHAPES = {
-    "round": lambda lots, size: lots.normal(size=(size, 6)),
+    "one cloud": lambda lots, size: lots.normal(size=(size, 6)),
     "lattice of ties": lambda lots, size: lots.integers(0, 4, (size, 6)).astype(float),
     "one huge axis": lambda lots, size: lots.integers(0, 9, (size, 6)) * [1e9, 1, 1, 1, 0.01, 1e-4],
     "a third alike": lambda lots, size: lots.normal(size=(size, 6)) * (lots.random((size, 1)) > 1 / 3),

@@ -27,7 +27,7 @@ class Eavesdropper(Learner):
         return catalogue.BASE["naive_bayes"].fit(training)
 
 
-def test_each_fit_is_balanced_without_the_rows_that_judge_it(spark, small_dir):
+def test_each_fit_is_balanced_without_its_held_out_rows(spark, small_dir):
     rows, listener = with_train_test_split(History.load(spark, small_dir).features), Eavesdropper()
     train, test = part_of(rows, "train"), part_of(rows, "test")
     ranking, _ = selection.rebalanced_ranking({"listener": listener}, train, test)
