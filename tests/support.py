@@ -30,11 +30,11 @@ FORM_DEFAULTS = {
 }
 
 
-def local_session() -> SparkSession:
+def local_session(cores: int = 4) -> SparkSession:
     """A small session that keeps shuffled rows apart, so that even tiny inputs span several partitions."""
     spark = (
         session_builder("parcelcast tests")
-        .master("local[4]")
+        .master(f"local[{cores}]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "4")
