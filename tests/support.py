@@ -30,14 +30,15 @@ FORM_DEFAULTS = {
 }
 
 
-def local_session(cores: int = 4) -> SparkSession:
+def local_session(partitions: int = 4) -> SparkSession:
     """A small session that keeps shuffled rows apart, so that even tiny inputs span several partitions."""
     spark = (
         session_builder("parcelcast tests")
-        .master(f"local[{cores}]")
+        .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.default.parallelism", partitions)
+        .config("spark.sql.shuffle.partitions", partitions)
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
         .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.ui.showConsoleProgress", "false")

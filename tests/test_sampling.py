@@ -8,6 +8,7 @@ import pytest
 
 from parcelcast.operators.splitting import held_out_quota
 from parcelcast.plans import sampling
+from parcelcast.runtime import side_by_side
 from parcelcast.schema import FEATURES
 from parcelcast.sources.publish import current_version, read_published
 from parcelcast.sql_definitions import sql_definition
@@ -58,7 +59,7 @@ def test_shuffled_folds_are_even_and_unrelated_to_id_and_split(spark, medium_dir
 
 @pytest.mark.parametrize("job", [sampling.validation_split, sampling.shuffled_folds, sampling.smote_oversample])
 def test_draws_ignore_the_order_and_repetition_of_rows(spark, small_dir, reordered_dir, job):
-    assert_same_rows(job(spark, reordered_dir), job(spark, small_dir))
+    assert_same_rows(*side_by_side(spark, lambda: job(spark, reordered_dir), lambda: job(spark, small_dir)))
 
 
 def test_fewer_rows_than_folds(spark, tmp_path):
