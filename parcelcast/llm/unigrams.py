@@ -93,7 +93,7 @@ class Unigrams:
         tallied = docs.select("doc_id", batches.text_function(docs.sparkSession, tally, fields, _LOOKUP_BYTES).alias("t"))
         rows = materialize(tallied.select("doc_id", "t.*", F.monotonically_increasing_id().alias("row")))
 
-        rare = rows.where(F.col("rare") != "").select("row", F.explode(F.split("rare", " ")).alias("token"))
+        rare = rows.select("row", F.explode(F.split("rare", " ")).alias("token"))
         known = rare.join(self.counts, "token").groupBy("row")
         rest = known.agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
         whole = rows.drop("rare").join(rest, "row", "left").fillna(0, ["rare_known", "rare_logs"])
@@ -126,5 +126,5 @@ def _look_up(tokens: Tokens, common: pa.Table) -> dict[str, pa.Array]:
         "n_tokens": pa.array(tokens.counts),
         "n_known": pa.array(tokens.counts - rare_counts),
         "log_counts": pa.array(tokens.sum_by_text(np.log10(counts + 1)[tokens.codes])),
-        "rare": pc.binary_join(rare, pa.scalar(" ", tokens.distinct.type)),
+        "rare": pc.if_else(rare_counts > 0, pc.binary_join(rare, pa.scalar(" ", tokens.distinct.type)), None),
     }
