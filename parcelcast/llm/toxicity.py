@@ -23,6 +23,7 @@ _PUNCTUATION_TO_SPACE = np.array([b if b > 127 or chr(b).isalnum() else ord(" ")
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN\pS]"
 # The chi-squared value with one degree of freedom that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+_SKETCH_TERMS = 12
 _BATCH_ROWS = 256
 
 
@@ -96,20 +97,23 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class ToxicityTrainer:
-    """Fits on a hash sample of at most ``max_examples`` labelled rows.
+    """Fits on a hash sample of at most ``max_examples`` labelled rows, in which near copies count once.
 
-    Spark tests every term of the sample against the label. The model gets at most ``max_terms`` terms that
-    pass, and the ``common_terms`` commonest ones, which may matter only in pairs. The weaker a term's
-    evidence, the more its weight and its vector of ``factors`` numbers are penalised.
+    Spark tests whether each term of the sample is commoner in toxic texts. The model gets at most ``max_terms``
+    terms that pass, and the ``common_terms`` commonest ones, which may matter only in pairs. Other terms that
+    lean towards clean texts are left out, or pasting in some harmless boilerplate would hide an insult. The
+    weaker a term's evidence, the more its weight is penalised. Each vector has ``factors`` numbers.
     """
 
     max_examples: int = 30_000
     max_terms: int = 4096
     common_terms: int = 64
     factors: int = 8
-    steps: int = 600
+    steps: int = 400
     rate: float = 0.1
-    penalty: float = 1.0
+    weight_penalty: float = 0.5
+    common_term_penalty: float = 2.0
+    vector_penalty: float = 16.0
     seed: int = 0
 
     def fit(self, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -132,12 +136,18 @@ class ToxicityTrainer:
         sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(self.max_examples)
         terms = F.array_distinct(batches.text_function(docs.sparkSession, hashed_terms, "array<long>"))
         labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-        return materialize(labelled.select(F.xxhash64("text").alias("order"), "label", terms.alias("terms")))
+        order, row = F.xxhash64("text", "label").alias("order"), F.monotonically_increasing_id().alias("row")
+        hashed = materialize(labelled.select(order, row, "label", terms.alias("terms")))
+        # Near copies mostly share their smallest hashes. Counted singly, all their words would look significant.
+        alike = hashed.groupBy("label", F.xxhash64(F.slice(F.sort_array("terms"), 1, _SKETCH_TERMS)))
+        first = alike.agg(F.min_by("row", "order").alias("row"), F.min("order").alias("order")).orderBy("order")
+        return hashed.join(F.broadcast(materialize(first.limit(self.max_examples).select("row"))), "row", "left_semi")
 
     def _select_terms(self, examples: DataFrame, count: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
         occurrences = examples.select("label", F.explode("terms").alias("term"))
         counts = occurrences.groupBy("term").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
-        evidence = _g_statistic(F.col("toxic"), F.col("texts"), toxic, count)
+        leans_toxic = F.col("toxic") * count > F.col("texts") * toxic
+        evidence = F.when(leans_toxic, _g_statistic(F.col("toxic"), F.col("texts"), toxic, count)).otherwise(0.0)
         tested = materialize(counts.where(F.col("texts") > 1).select("term", "texts", evidence.alias("evidence")))
         telling = tested.where(F.col("evidence") >= _SIGNIFICANT).orderBy(F.desc("evidence"), "term")
         common = tested.orderBy(F.desc("texts"), "term")
@@ -150,8 +160,7 @@ class ToxicityTrainer:
             bags = Bags.of(hashed, vocabulary)
             return batches.as_lists(bags.terms.astype(np.int32), bags.sizes)
 
-        narrow = materialize(examples.withColumn("terms", known_terms("terms")))
-        table = narrow.orderBy("order", "label").limit(self.max_examples).toArrow()
+        table = examples.select("order", "label", known_terms("terms").alias("terms")).toArrow().sort_by("order")
         terms = table["terms"].combine_chunks()
         bags = Bags(terms.flatten().to_numpy().astype(np.int64), terms.value_lengths().to_numpy())
         return bags, table["label"].to_numpy()
@@ -159,15 +168,16 @@ class ToxicityTrainer:
     def _train(
         self, parameters: Parameters, bags: Bags, labels: np.ndarray, evidence: np.ndarray, random: np.random.Generator
     ) -> None:
-        doubt = self.penalty * (2 * _SIGNIFICANT / np.maximum(evidence, _SIGNIFICANT)) ** 2 / len(labels)
+        shrinkage = self.weight_penalty * (_SIGNIFICANT / np.maximum(evidence, _SIGNIFICANT)) ** 2 / len(labels)
+        sparsity = self.common_term_penalty * (evidence < _SIGNIFICANT) / len(labels)
 
         def gradients() -> Parameters:
             rows = random.choice(len(labels), min(_BATCH_ROWS, len(labels)), replace=False)
-            found = loss_gradients(parameters, bags.take(rows), labels[rows])
+            found, weights = loss_gradients(parameters, bags.take(rows), labels[rows]), parameters["weights"]
             return {
                 "bias": found["bias"],
-                "weights": found["weights"] + 0.5 * doubt * np.sign(parameters["weights"]),
-                "vectors": found["vectors"] + (doubt[:, None] + 4 / len(labels)) * parameters["vectors"],
+                "weights": found["weights"] + shrinkage * weights + sparsity * np.sign(weights),
+                "vectors": found["vectors"] + self.vector_penalty / len(labels) * parameters["vectors"],
             }
 
         descend(parameters, gradients, self.steps, self.rate)

@@ -44,7 +44,7 @@ ODD_TEXTS = [
     " a b c a b c a b\n\n x \n x \nx\r\n x <|endoftext|> it's, don't.  \n\n",
     "same " * 300,
     "x" * 20_000,
-    prose(-1, 30_000),
+    prose(9001, 30_000),
 ]
 
 
@@ -55,8 +55,8 @@ def document(doc_id, text, lang="aa", source="web"):
 def odd_documents():
     """Every odd text, then copies, a repeated row, and rows with nulls in the other columns."""
     rows = [document(-number, text) for number, text in enumerate(ODD_TEXTS, 1)]
-    repeated = document(2**62, prose(-2))
-    return [*rows, repeated, repeated, document(None, prose(-3)), document(-50, prose(-2), None, None)]
+    repeated = document(2**62, prose(9002))
+    return [*rows, repeated, repeated, document(None, prose(9003)), document(-50, prose(9002), None, None)]
 
 
 def documents_of(spark, rows):

@@ -60,7 +60,7 @@ def test_held_out_labels_change_no_score(spark, odd_rows, tmp_path_factory, job,
 
 def test_only_clear_labels_are_used(spark, odd_dir):
     labels = dict(binary_labels(read_corpus(spark, odd_dir, "labels"), "quality").collect())
-    assert labels == {-2: 0, **{n: int(n % 5 > 0) for n in range(60)}}
+    assert labels == {-2: 0, 99: 1, **{n: int(n % 5 > 0) for n in range(60)}}
 
 
 def test_base_scores_come_from_exact_counts_of_the_training_rows(by_id, odd_rows):

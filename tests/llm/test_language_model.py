@@ -30,7 +30,7 @@ def scores_of(spark, model, texts, **options):
 
 
 def test_context_makes_unseen_text_likelier_and_broken_text_less_likely(spark, model):
-    scores = scores_of(spark, model, [phrases(-1), phrases(-1, shift=1)])
+    scores = scores_of(spark, model, [phrases(9001), phrases(9001, shift=1)])
     fitting, broken = scores.score
     assert broken < fitting - 60 and scores.base_score[0] < fitting - 80
     # No model can beat the entropy of the source: four kinds and forty middles in each of sixty phrases.
@@ -39,7 +39,7 @@ def test_context_makes_unseen_text_likelier_and_broken_text_less_likely(spark, m
 
 @pytest.mark.parametrize("common_tokens", [0, 5])
 def test_counts_are_the_same_whether_broadcast_or_joined(spark, model, common_tokens):
-    texts = [None, "OPEN1 unseen mid3 mid3", phrases(-2), "unseen"]
+    texts = [None, "OPEN1 unseen mid3 mid3", phrases(9002), "unseen"]
     scores = scores_of(spark, model, texts, common_tokens=common_tokens)
     np.testing.assert_allclose(scores[["n_tokens", "n_known", "base_score"]], brute_force.unigram_scores(TRAINING, texts))
 
