@@ -26,7 +26,7 @@ def keep_classified_as_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def keep_passing_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a base rule, as null and empty texts do, or a calibrated cutoff."""
-    measured = materialize(with_measures(spread(docs.select(DOCUMENT_COLUMNS))))
+    measured = materialize(with_measures(docs.select(DOCUMENT_COLUMNS)))
     return jobs.judged_by_rules(measured, sf_dir).where("kept").select(DOCUMENT_COLUMNS)
 
 

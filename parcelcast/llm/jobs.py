@@ -53,7 +53,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and judge it by rules that are calibrated per language on the quality labels."""
-    measured = materialize(with_measures(_documents(spark, data_dir)).select("doc_id", "lang", *MEASURES))
+    measured = materialize(with_measures(read_corpus(spark, data_dir, "documents")).select("doc_id", "lang", *MEASURES))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged_by_rules(measured, data_dir).select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
