@@ -2,7 +2,8 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -11,22 +12,33 @@ from pyspark.sql import functions as F
 
 from parcelcast.functions.outcomes import likelier_class
 from parcelcast.functions.vectors import as_vector
-from parcelcast.models.blocks import Blocks
-from parcelcast.operators.fits import FIT, with_fit
+from parcelcast.models.blocks import Blocks, RowBlock, SharedBlock
+from parcelcast.operators.fits import FIT_MASK, MAX_FITS, copy_per_fit, fits_in, with_fit_mask
+from parcelcast.operators.moments import Moments, column_moments
+from parcelcast.operators.scaling import Standardizer
 from parcelcast.schema import FEATURES
 
+# Stands in for the count of a label that a fit lacks, to keep its log odds finite.
+_ALMOST_NO_ROWS = 1e-9
+
 
 class TrainingSet:
     """Rows with ``id``, finite ``features`` and a ``label`` of 0 or 1, for one fit or for several.
 
-    Learners that are given the same set share its cache. Use it in a ``with`` block to free the cache.
+    A row names its ``fit`` or has a ``fit_mask``, and is cached once however many fits use it. With a
+    ``scaler``, each fit sees its own z-scores. Learners that are given the same set share its cache. Use it
+    in a ``with`` block to free the cache.
     """
 
-    def __init__(self, rows: DataFrame, fits: int = 1, features: Sequence[str] = FEATURES) -> None:
-        self.rows = with_fit(rows).select(FIT, "id", *features, "label")
-        self.fits, self.features = fits, tuple(features)
+    def __init__(
+        self, rows: DataFrame, fits: int = 1, features: Sequence[str] = FEATURES, scaler: Standardizer | None = None
+    ) -> None:
+        if not 1 <= fits <= MAX_FITS:
+            raise ValueError(f"a training set serves from 1 to {MAX_FITS} fits")
+        self.shared_rows = with_fit_mask(rows).select(FIT_MASK, "id", *features, "label")
+        self.fits, self.features, self.scaler = fits, tuple(features), scaler
         self._lock = threading.RLock()
-        self._label_counts: np.ndarray | None = None
+        self._tallies: list[tuple[int, int, int]] | None = None
         self._blocks: Blocks | None = None
 
     def __enter__(self) -> Self:
@@ -39,32 +51,60 @@ class TrainingSet:
     @property
     def spark(self) -> SparkSession:
         """The session that the rows belong to."""
-        return self.rows.sparkSession
+        return self.shared_rows.sparkSession
+
+    @property
+    def rows(self) -> DataFrame:
+        """Each ``fit``'s own copy of its rows, for the learners that cannot share them."""
+        copies = copy_per_fit(self.shared_rows, self.fits)
+        return self.scaler.transform(copies) if self.scaler else copies
+
+    def standardized(self) -> "TrainingSet":
+        """The same set, seen through a ``scaler`` that each fit learns from its own rows."""
+        rows = self.rows if self.scaler else self.shared_rows
+        return TrainingSet(rows, self.fits, self.features, Standardizer.fit(rows, self.features, self.fits))
+
+    def scaled(self, fit: int, values: np.ndarray) -> np.ndarray:
+        """Stored feature values as a fit sees them."""
+        return self.scaler.z_scores(fit, values) if self.scaler else values
 
     def label_counts(self) -> np.ndarray:
-        """Rows per fit and label. Raises ``ValueError`` unless every fit has both labels."""
-        with self._lock:
-            if self._label_counts is None:
-                counts = np.zeros((self.fits, 2), np.int64)
-                for fit, label, count in self.rows.groupBy(FIT, "label").count().collect():
-                    counts[fit, label] = count
-                require_both_labels(counts)
-                self._label_counts = counts
-            return self._label_counts
+        """Rows per fit and label."""
+        counts = np.zeros((self.fits, 2), np.int64)
+        for mask, label, count in self._tally():
+            counts[fits_in(mask), label] += count
+        return counts
+
+    def label_moments(self) -> Moments:
+        """The moments by fit, label and feature."""
+        counts, means, variances = column_moments(self.shared_rows, self.features, self.fits, label=2)
+        if self.scaler:
+            variances = variances * self.scaler.factors[:, None] ** 2
+        return Moments(counts, np.array([self.scaled(*of_fit) for of_fit in enumerate(means)]), variances)
 
     def prior_log_odds(self) -> np.ndarray:
         """The log odds of label 1 in each fit."""
-        delayed, on_time = self.label_counts().T
+        delayed, on_time = np.maximum(self.label_counts(), _ALMOST_NO_ROWS).T
         return np.log(on_time / delayed)
 
-    def blocks(self) -> Blocks:
-        """The rows as cached NumPy blocks."""
+    def shared_blocks(self) -> Blocks:
+        """The one cached copy of the rows, as unscaled :class:`SharedBlock` values."""
         with self._lock:
             if self._blocks is None:
-                vectors = self.rows.select(FIT, "id", as_vector(self.features).alias("vector"), "label")
-                self._blocks = Blocks.pack(vectors, int(self.label_counts().sum()), self.fits)
+                vectors = self.shared_rows.select(FIT_MASK, "id", as_vector(self.features).alias("vector"), "label")
+                self._blocks = Blocks.pack(vectors, sum(count for *_, count in self._tally()))
             return self._blocks
 
+    def blocks(self) -> Blocks:
+        """Each fit's rows as :class:`RowBlock` values, which every pass derives from the shared cache."""
+        return self.shared_blocks().viewed(partial(_blocks_by_fit, self.scaler))
+
+    def _tally(self) -> list[tuple[int, int, int]]:
+        with self._lock:
+            if self._tallies is None:
+                self._tallies = self.shared_rows.groupBy(FIT_MASK, "label").count().collect()
+            return self._tallies
+
 
 class Model(ABC):
     """A fitted classifier, with parameters for each fit of its training set."""
@@ -101,3 +141,10 @@ def with_prediction(rows: DataFrame, keep: Sequence[str], probability: Column) -
     """The ``keep`` columns with the ``probability`` of label 1 and the likelier class as ``prediction``."""
     scored = rows.select(*keep, probability.alias("probability"))
     return scored.withColumn("prediction", likelier_class(F.col("probability")))
+
+
+def _blocks_by_fit(scaler: Standardizer | None, block: SharedBlock) -> Iterator[RowBlock]:
+    for fit in block.fits():
+        rows = block.rows_of(fit)
+        features = block.features.take(rows, axis=0)
+        yield RowBlock(fit, block.keys[rows], scaler.z_scores(fit, features) if scaler else features, block.labels[rows])

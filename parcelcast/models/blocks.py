@@ -1,14 +1,14 @@
 """Training rows cached on the executors as NumPy blocks, for learners that pass over them many times.
 
-This is the library's one use of RDDs. Boosting makes hundreds of passes that differ only in their
+This is the library's one use of RDDs. Boosting makes thousands of passes that differ only in their
 parameters, and planning each as a query would take longer than running it. Cached blocks keep their lineage
 back to a reliable checkpoint, so those of a lost executor are simply computed again.
 """
 
 import gc
 import pickle
-from collections.abc import Callable, Hashable, Iterable, Iterator
-from functools import cache, partial, reduce
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from functools import cache, partial
 from math import ceil
 from typing import Any, NamedTuple
 
@@ -19,20 +19,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.functions.vectors import to_matrix
-from parcelcast.operators.fits import FIT
+from parcelcast.operators.fits import FIT_MASK, fits_in
 from parcelcast.runtime import shared_folder, ship_library
 
 BLOCK_ROWS = 2**14
-MIN_TASK_ROWS = 4_000
+MIN_TASK_ROWS = 14_000
 MAX_TASK_ROWS = 500_000
 
 _MERGE_FAN_IN = 32
 
-Sums = Iterable[tuple[Hashable, np.ndarray]]
+Sums = Iterable[tuple[Hashable, Any]]
+Merge = Callable[[Any, Any], Any]
+View = Callable[[Any], Iterable[Any]]
+
+
+class SharedBlock(NamedTuple):
+    """Some rows and the fits that use each. ``keys`` are hashes of their ids, the source of all random draws."""
+
+    fit_masks: np.ndarray
+    keys: np.ndarray
+    features: np.ndarray
+    labels: np.ndarray
+
+    def fits(self) -> list[int]:
+        """The fits that use any of the rows."""
+        return fits_in(int(np.bitwise_or.reduce(self.fit_masks)))
+
+    def rows_of(self, fit: int) -> np.ndarray:
+        """The places of the rows that a fit uses."""
+        return np.flatnonzero(self.fit_masks & np.uint64(1 << fit))
 
 
 class RowBlock(NamedTuple):
-    """Some rows of one fit. ``keys`` are hashes of their ids, from which all random draws are derived."""
+    """The rows of a :class:`SharedBlock` that one fit uses, as that fit sees them."""
 
     fit: int
     keys: np.ndarray
@@ -40,53 +59,96 @@ class RowBlock(NamedTuple):
     labels: np.ndarray
 
 
+def narrowed(integers: np.ndarray) -> np.ndarray:
+    """The same integers in the smallest type that holds them, to save network traffic."""
+    largest = max(int(integers.max(initial=0)), -int(integers.min(initial=0)))
+    return integers.astype(np.min_scalar_type(-largest - 1), copy=False)
+
+
+def add_arrays(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The sum of two arrays, where integers may have been :func:`narrowed`."""
+    return first + second if first.dtype.kind == "f" else np.add(first, second, dtype=np.int64)
+
+
+class HeldBlocks(NamedTuple):
+    """The blocks of one task, with the passes of :class:`Blocks`."""
+
+    blocks: Iterable[Any]
+
+    def map(self, convert: Callable[[Any], Any], checkpoint: bool = False) -> "HeldBlocks":
+        """Converted blocks. A task is rerun as a whole, so there is no lineage for ``checkpoint`` to cut."""
+        return HeldBlocks([convert(block) for block in self.blocks])
+
+    def total(self, summarise: Callable[[Any], Sums], merge: Merge = add_arrays) -> dict[Hashable, Any]:
+        """Merge, by key, what ``summarise`` makes of each block."""
+        _exempt_modules_from_collection()
+        return _merged((dict(summarise(block)) for block in self.blocks), merge)
+
+    def release(self) -> None:
+        """Nothing is cached outside the task."""
+
+
 class Blocks:
-    """A cached, distributed collection of blocks. Each partition is one list of them, sorted by fit."""
+    """A cached, distributed collection of blocks. Each partition is one list of them."""
 
-    def __init__(self, rdd: RDD) -> None:
-        self._rdd = rdd.persist(StorageLevel.MEMORY_AND_DISK)
+    def __init__(self, cached: RDD, view: View = lambda block: [block]) -> None:
+        self._rdd, self._view = cached, view
 
     @classmethod
-    def pack(cls, rows: DataFrame, row_count: int, fits: int) -> "Blocks":
-        """Turn rows with ``fit``, ``id``, ``vector`` and ``label`` into :class:`RowBlock` values.
-
-        The fits are laid end to end and cut into equal tasks. Work is then even, and a task reports sums
-        for only one or two fits.
-        """
+    def pack(cls, rows: DataFrame, row_count: int) -> "Blocks":
+        """Deal rows with ``fit_mask``, ``id``, ``vector`` and ``label`` evenly into :class:`SharedBlock` values."""
         spark = rows.sparkSession
         shared_folder(spark)
         ship_library(spark)
         cores = spark.sparkContext.defaultParallelism
-        tasks = max(1, ceil(row_count / MAX_TASK_ROWS), min(cores, ceil(row_count / MIN_TASK_ROWS)))
-        place_in_fit = F.pmod(F.hash("id"), F.lit(2**30)) / 2**30
-        spread = rows.repartitionById(tasks, F.floor((F.col(FIT) + place_in_fit) * tasks / fits).cast("int"))
+        tasks = max(1, ceil(row_count / MAX_TASK_ROWS), min(cores, row_count // MIN_TASK_ROWS))
+        spread = rows.repartitionById(tasks, F.pmod(F.hash("id"), F.lit(tasks)))
         packed = spread.withColumn("key", F.xxhash64("id")).mapInArrow(_pack_batches, "block binary").rdd
-        blocks = cls(packed.mapPartitions(lambda task_rows: [[pickle.loads(row.block) for row in task_rows]]))
+        blocks = cls(_cached(packed.mapPartitions(lambda held: [[pickle.loads(row.block) for row in held]])))
         # Fill the cache now, or learners that start together would each pack the rows for themselves.
         blocks._rdd.count()
         return blocks
 
+    def viewed(self, view: View) -> "Blocks":
+        """The same cache, where a pass sees what ``view`` makes of each block. That is never stored."""
+        return Blocks(self._rdd, view)
+
     def map(self, convert: Callable[[Any], Any], checkpoint: bool = False) -> "Blocks":
         """Converted blocks, cached by their first pass; ``checkpoint`` also stores them and cuts lineage."""
-        converted = Blocks(self._rdd.map(lambda held: [convert(block) for block in held]))
+        converted = _cached(self._held().map(lambda held: held.map(convert).blocks))
         if checkpoint:
-            converted._rdd.checkpoint()
-        return converted
+            converted.checkpoint()
+        return Blocks(converted)
 
-    def total(self, summarise: Callable[[Any], Sums]) -> dict[Hashable, np.ndarray]:
-        """Add up, by key, the small arrays that ``summarise`` makes of each block."""
+    def total(self, summarise: Callable[[Any], Sums], merge: Merge = add_arrays) -> dict[Hashable, Any]:
+        """Merge, by key, the small summaries that ``summarise`` makes of each block."""
+        by_task = self._held().map(lambda held: held.total(summarise, merge))
         if self._rdd.getNumPartitions() <= _MERGE_FAN_IN:
-            return reduce(_merge, self._rdd.map(partial(_task_total, summarise)).collect())
-        return self._add_up(lambda held: _task_total(summarise, held).items()).collectAsMap()
+            return _merged(by_task.collect(), merge)
+        return _merge_in_stages(by_task.flatMap(dict.items), merge).collectAsMap()
 
     def conclude(
-        self, summarise: Callable[[list[Any]], Sums], decide: Callable[[Hashable, np.ndarray], Any]
+        self, summarise: Callable[[list[Any]], Sums], merge: Merge, decide: Callable[[Hashable, Any], Any]
     ) -> dict[Hashable, Any]:
-        """Shuffle and add the large arrays that ``summarise`` makes of each partition, by key.
+        """Shuffle and merge the large summaries that ``summarise`` makes of each partition, by key.
 
-        ``decide`` runs on each total where it was added up, and only its results are collected.
+        ``decide`` runs on each total where it was merged, and only its results are collected.
         """
-        return self._add_up(summarise).map(lambda entry: (entry[0], decide(*entry))).collectAsMap()
+        totals = _merge_in_stages(self._held().flatMap(lambda held: summarise(list(held.blocks))), merge)
+        return totals.map(lambda entry: (entry[0], decide(*entry))).collectAsMap()
+
+    def solve(
+        self, solver: Callable[["Blocks | HeldBlocks", Sequence[Hashable]], dict], problems: Sequence[Hashable]
+    ) -> dict[Hashable, Any]:
+        """Let ``solver`` pass over the blocks as often as it needs, and return its answer to each problem.
+
+        Each pass is a Spark job that all problems share. Rows so few that they form a single partition leave
+        nothing to merge between tasks; there, each problem gets a task that makes the same passes by itself.
+        """
+        if self._rdd.getNumPartitions() > 1:
+            return solver(self, problems)
+        tasks = [self._held().map(partial(_solve_in_task, solver, problem)) for problem in problems]
+        return dict(self._rdd.context.union(tasks).collect())
 
     def share(self, parameters: Any) -> Broadcast:
         """Send model parameters to each executor once."""
@@ -96,44 +158,43 @@ class Blocks:
         """Free the cache."""
         self._rdd.unpersist()
 
-    def _add_up(self, summarise: Callable[[list[Any]], Sums]) -> RDD:
-        """Each key's total, added in stages so that no task gets more than ``_MERGE_FAN_IN`` arrays of a key."""
+    def _held(self) -> RDD:
+        view = self._view
+        return self._rdd.map(lambda stored: HeldBlocks(seen for block in stored for seen in view(block)))
 
-        def from_source(source: int, partition: Iterable[list[Any]]) -> Iterator[tuple[tuple, np.ndarray]]:
-            return (((key, source), sums) for held in partition for key, sums in summarise(held))
 
-        def to_next_stage(entry: tuple[tuple, np.ndarray]) -> tuple[tuple, np.ndarray]:
-            (key, source), sums = entry
-            return (key, source // fan_in), sums
+def _cached(rdd: RDD) -> RDD:
+    return rdd.persist(StorageLevel.MEMORY_AND_DISK)
 
-        staged, fan_in = self._rdd.mapPartitionsWithIndex(from_source), _MERGE_FAN_IN
-        sources, cores = self._rdd.getNumPartitions(), self._rdd.context.defaultParallelism
-        while True:
-            sources = ceil(sources / fan_in)
-            staged = staged.map(to_next_stage).reduceByKey(_add, max(cores, sources))
-            if sources == 1:
-                return staged.map(lambda entry: (entry[0][0], entry[1]))
 
+def _solve_in_task(solver: Callable, problem: Hashable, held: HeldBlocks) -> tuple[Hashable, Any]:
+    return problem, solver(HeldBlocks(list(held.blocks)), [problem])[problem]
 
-def narrowed(integers: np.ndarray) -> np.ndarray:
-    """The same integers in the smallest type that holds them, to save network traffic."""
-    largest = max(int(integers.max(initial=0)), -int(integers.min(initial=0)))
-    return integers.astype(np.min_scalar_type(-largest - 1), copy=False)
 
+def _merged(parts: Iterable[dict[Hashable, Any]], merge: Merge) -> dict[Hashable, Any]:
+    totals = {}
+    for part in parts:
+        totals |= {key: merge(totals[key], summary) if key in totals else summary for key, summary in part.items()}
+    return totals
 
-def _add(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    if first.dtype.kind == "f":
-        return first + second
-    return narrowed(np.add(first, second, dtype=np.int64))
 
+def _merge_in_stages(summaries: RDD, merge: Merge) -> RDD:
+    """Each key's total, such that no task gets more than ``_MERGE_FAN_IN`` summaries of a key."""
 
-def _merge(sums: dict[Hashable, np.ndarray], more: dict[Hashable, np.ndarray]) -> dict[Hashable, np.ndarray]:
-    return sums | {key: _add(sums[key], values) if key in sums else values for key, values in more.items()}
+    def with_source(source: int, entries: Sums) -> Sums:
+        return (((key, source), summary) for key, summary in entries)
 
+    def to_next_stage(entry: tuple[tuple, Any]) -> tuple[tuple, Any]:
+        (key, source), summary = entry
+        return (key, source // fan_in), summary
 
-def _task_total(summarise: Callable[[Any], Sums], held: list[Any]) -> dict[Hashable, np.ndarray]:
-    _exempt_modules_from_collection()
-    return reduce(_merge, (dict(summarise(block)) for block in held), {})
+    staged, fan_in = summaries.mapPartitionsWithIndex(with_source), _MERGE_FAN_IN
+    sources, cores = summaries.getNumPartitions(), summaries.context.defaultParallelism
+    while True:
+        sources = ceil(sources / fan_in)
+        staged = staged.map(to_next_stage).reduceByKey(merge, max(cores, sources))
+        if sources <= 1:
+            return staged.map(lambda entry: (entry[0][0], entry[1]))
 
 
 @cache
@@ -145,10 +206,10 @@ def _exempt_modules_from_collection() -> None:
 def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not (held := list(batches)):
         return
-    task_rows = pa.Table.from_batches(held).sort_by([(FIT, "ascending"), ("id", "ascending")])
-    fits, starts, sizes = np.unique(task_rows[FIT].to_numpy(), return_index=True, return_counts=True)
-    for fit, start, size in zip(fits.tolist(), starts, sizes, strict=True):
-        for offset in range(0, size, BLOCK_ROWS):
-            rows = task_rows.slice(start + offset, min(BLOCK_ROWS, size - offset))
-            keys, labels = rows["key"].to_numpy().view(np.uint64), rows["label"].to_numpy().astype(np.int8)
-            yield pa.record_batch({"block": [pickle.dumps(RowBlock(fit, keys, to_matrix(rows["vector"]), labels))]})
+    task_rows = pa.Table.from_batches(held).sort_by([("id", "ascending"), (FIT_MASK, "ascending")])
+    for start in range(0, len(task_rows), BLOCK_ROWS):
+        rows = task_rows.slice(start, BLOCK_ROWS)
+        masks, keys = rows[FIT_MASK].to_numpy(), rows["key"].to_numpy().view(np.uint64)
+        labels = rows["label"].to_numpy().astype(np.int8)
+        block = SharedBlock(masks.astype(np.min_scalar_type(masks.max())), keys, to_matrix(rows["vector"]), labels)
+        yield pa.record_batch({"block": [pickle.dumps(block)]})

@@ -2,8 +2,8 @@
 
 The exact machine compares all pairs of rows. Here the decision function is confined to the kernels of a few
 hundred landmark rows (the Nyström method; Williams and Seeger, 2001), and all rows then fit it as a linear
-problem. The corner of the hinge loss is rounded over a band that narrows in stages, which lets Newton's
-method solve it (Chapelle, 2007).
+problem. The corner of the hinge loss is rounded over a band, which lets Newton's method solve it
+(Chapelle, 2007). The band narrows until the duality gap shows that the true hinge objective has settled.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from parcelcast.functions.numbers import sigmoid
 from parcelcast.functions.vectors import as_vector
-from parcelcast.models.base import Learner, Model, TrainingSet
+from parcelcast.models.base import Learner, Model, TrainingSet, require_both_labels
 from parcelcast.models.blocks import RowBlock
 from parcelcast.models.linear import loss_sums, penalised, unpack_sums
 from parcelcast.operators.calibration import fit_sigmoids
@@ -26,8 +26,10 @@ from parcelcast.operators.newton import Objective, Points, minimise
 from parcelcast.schema import SEED
 from parcelcast.sources.fitted import storable
 
-# The half-width of the rounded corner in each stage, and how closely that stage is solved.
-_STAGES = ((2.0, 1e-2), (0.7, 1e-2), (0.25, 1e-3), (0.1, 3e-4))
+# The half-width of the rounded corner in each stage. The last bounds the gap even if all rows lie within it.
+_BANDS = tuple(2 / 3**stage for stage in range(9))
+_BANDS_FROM_NEARBY = _BANDS[3:]
+_SETTLED_GAP = 2e-4
 _ROWS_AT_ONCE = 1024
 _SPARE_LOTS = 8
 _SMALLEST_EIGENVALUE = 1e-6
@@ -99,13 +101,14 @@ class KernelSvm(Learner):
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> KernelModel:
+        require_both_labels(training.label_counts())
         problem = _KernelProblem(self, training)
-        solved = problem.solve(problem.flat_starts(), _STAGES)
+        solved = problem.solve(problem.flat_starts(), _BANDS)
         if not self.calibration_folds:
             return problem.model(solved)
         folds = range(self.calibration_folds)
         nearby = {machine._replace(left_out=fold): point for machine, point in solved.items() for fold in folds}
-        fold_machines = problem.model(problem.solve(nearby, _STAGES[-1:]))
+        fold_machines = problem.model(problem.solve(nearby, _BANDS_FROM_NEARBY))
         return replace(problem.model(solved), lines=self._calibration_lines(training, fold_machines))
 
     def _calibration_lines(self, training: TrainingSet, fold_machines: KernelModel) -> np.ndarray:
@@ -137,9 +140,17 @@ class _KernelProblem:
     def flat_starts(self) -> Points:
         return {_Machine(fit): np.zeros(basis.shape[1]) for fit, basis in enumerate(self._bases)}
 
-    def solve(self, points: Points, stages: Iterable[tuple[float, float]]) -> Points:
-        for band, tolerance in stages:
-            points = minimise(partial(self._evaluate, band), points, tolerance)
+    def solve(self, starts: Points, bands: Iterable[float]) -> Points:
+        points, unsettled, latest = dict(starts), list(starts), {}
+
+        def evaluate(band: float, trials: Points) -> dict[_Machine, Objective]:
+            latest.update(found := self._evaluate(band, trials))
+            return found
+
+        for band in bands:
+            tolerance = min(max(0.02 * band**2, _SETTLED_GAP / 20), 0.01)
+            points |= minimise(partial(evaluate, band), {machine: points[machine] for machine in unsettled}, tolerance)
+            unsettled = [each for each in unsettled if tolerance + _rounding_gap(latest[each], band) > _SETTLED_GAP]
         return points
 
     def model(self, points: Points) -> KernelModel:
@@ -174,6 +185,14 @@ class _KernelProblem:
         return objectives
 
 
+def _rounding_gap(objective: Objective, band: float) -> float:
+    """At most how far the rounded problem's optimum is from that of the true hinge, as a share of the objective.
+
+    Each row within the band adds at most ``c * band / 8``, and ``c / (2 * band)`` to the intercept's curvature.
+    """
+    return objective.hessian[-1, -1] * band**2 / 4 / objective.value
+
+
 def _gammas(training: TrainingSet) -> np.ndarray:
     def moments(block: RowBlock) -> Iterator[tuple[int, np.ndarray]]:
         yield block.fit, np.array([block.features.size, block.features.sum(), (block.features**2).sum()])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.functions.numbers import sigmoid
-from parcelcast.models.base import Learner, Model, TrainingSet, with_prediction
+from parcelcast.models.base import Learner, Model, TrainingSet, require_both_labels, with_prediction
 from parcelcast.models.blocks import Blocks, RowBlock
 from parcelcast.operators.fits import with_parameters
 from parcelcast.operators.newton import Objective, Points, minimise
@@ -110,6 +110,7 @@ def _fit_linear(training: TrainingSet, loss: Loss, c: float, intercept_too: bool
         losses = _total_loss(training.blocks(), loss, trials)
         return {fit: penalised(losses[fit], weights, c, intercept_too) for fit, weights in trials.items()}
 
+    require_both_labels(training.label_counts())
     best = minimise(evaluate, {fit: np.zeros(len(training.features) + 1) for fit in range(training.fits)})
     objectives = [objective.value for objective in evaluate(best).values()]
     return LinearModel(training.features, np.array(list(best.values())), np.array(objectives))

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelcast.functions.numbers import sigmoid
 from parcelcast.models.base import Learner, Model, TrainingSet, require_both_labels, with_prediction
-from parcelcast.operators.fits import FIT, with_parameters
-from parcelcast.operators.moments import column_moments
+from parcelcast.operators.fits import with_parameters
 from parcelcast.sources.fitted import storable
 
 
@@ -54,7 +53,7 @@ class GaussianNaiveBayes(Learner):
     smoothing: float = 1e-9
 
     def fit(self, training: TrainingSet) -> NaiveBayesModel:
-        cells, means, variances = column_moments(training.rows, training.features, {FIT: training.fits, "label": 2})
+        cells, means, variances = training.label_moments()
         counts = cells[..., 0]
         priors = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
         overall_means = np.einsum("fl,flx->fx", priors, means)

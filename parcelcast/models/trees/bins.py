@@ -1,20 +1,26 @@
-"""Reducing each feature to at most 255 ordered bins, so that a node's rows sum up to a small histogram."""
+"""Reducing each feature to at most 255 ordered bins, so that a node's rows sum up to a small histogram.
 
-from collections.abc import Iterator
-from functools import cache, lru_cache
+Edges are real values of the training rows. They are found without a sort or a sample: each pass counts all
+rows in some ranges of values, and the next one subdivides the ranges that are still too coarse.
+"""
+
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from functools import lru_cache, partial
 from typing import NamedTuple, Self
 
 import numpy as np
+from pyspark import Broadcast
 
 from parcelcast.models.base import TrainingSet
-from parcelcast.models.blocks import RowBlock
+from parcelcast.models.blocks import SharedBlock
 
 MAX_BINS = 255
-ENSEMBLE_BINS = 32
 
-# Candidate edges are the numbers with this many significant bits, between 2**-_OCTAVES and 2**_OCTAVES.
-_EDGE_BITS = 10
-_OCTAVES = 64
+_RANGES_PER_PASS = 2048
+_RANGES_PER_BIN = 4
+
+FitFeature = tuple[int, int]
 
 
 class BinnedBlock(NamedTuple):
@@ -25,41 +31,68 @@ class BinnedBlock(NamedTuple):
     bins: np.ndarray
     labels: np.ndarray
 
-    @classmethod
-    def of(cls, edges: np.ndarray, block: RowBlock) -> Self:
-        """Replace a block's values by their bin numbers."""
-        return cls(block.fit, block.keys, to_bins(edges[block.fit], block.features), block.labels)
-
-    def draws(self, seed: int, tree_no: int) -> np.ndarray:
-        """A random 16-bit number per row, which depends only on the row's id, the seed and the tree."""
-        return (self.keys * _odd_multiplier(seed, tree_no) >> 48).view(np.int64)
-
 
-def learn_edges(training: TrainingSet, max_bins: int) -> np.ndarray:
-    """Per fit, feature and bin number up to ``MAX_BINS``: the lowest value of the bin; infinite if unused.
+@dataclass(frozen=True)
+class Binning:
+    """``edges`` holds, per fit, feature and bin number, the lowest value of the bin; infinite if it is unused.
 
-    Bins hold similar numbers of rows, and a feature with few values gets a bin for each. All rows are
-    counted on a fixed grid, so the edges do not depend on how the rows are partitioned.
+    Every fit has edges of its own. So that a row is cached only once, it keeps its rank among the ``borders``,
+    which are the edges of all fits together, and ``bin_of_rank`` turns that into any fit's bin.
     """
-    if not 2 <= max_bins <= MAX_BINS:
-        raise ValueError(f"max_bins must lie from 2 to {MAX_BINS}")
-    chosen = training.blocks().conclude(_count_on_grid, lambda _, counts: _choose_edges(counts, max_bins))
-    edges = np.full((training.fits, len(training.features), MAX_BINS + 1), np.inf)
-    edges[..., 0] = -np.inf
-    for (fit, feature), inner in chosen.items():
-        edges[fit, feature, 1 : len(inner) + 1] = inner
-    return edges
-
 
-def bin_counts(edges: np.ndarray) -> np.ndarray:
-    """Per feature, the most bins that any fit uses."""
-    return (edges < np.inf).sum(axis=2).max(axis=0)
+    edges: np.ndarray
+    borders: list[np.ndarray]
+    bin_of_rank: list[np.ndarray]
 
-
-def to_bins(edges_of_fit: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The bin numbers of a feature matrix, feature by feature."""
-    columns = zip(edges_of_fit, rows.T, strict=True)
-    return np.array([np.searchsorted(lows, values, "right") - 1 for lows, values in columns], np.uint8)
+    @classmethod
+    def learn(cls, training: TrainingSet, max_bins: int) -> Self:
+        """Bins of similar numbers of rows. A feature with at most ``max_bins`` values gets a bin for each."""
+        if not 2 <= max_bins <= MAX_BINS:
+            raise ValueError(f"max_bins must lie from 2 to {MAX_BINS}")
+        edges = np.full((training.fits, len(training.features), MAX_BINS + 1), np.inf)
+        edges[..., 0] = -np.inf
+        for (fit, feature), ranges in _fine_ranges(training, max_bins).items():
+            inner = _first_values_of_bins(ranges, max_bins)[1:]
+            edges[fit, feature, 1 : len(inner) + 1] = inner
+        by_feature = edges.swapaxes(0, 1)
+        borders = [np.unique(lows[lows < np.inf]) for lows in by_feature]
+        pairs = zip(by_feature, borders, strict=True)
+        return cls(edges, borders, [to_bins(lows, np.tile(ranked, (len(lows), 1)).T) for lows, ranked in pairs])
+
+    def bin_counts(self) -> np.ndarray:
+        """The number of bins by fit and feature."""
+        return (self.edges < np.inf).sum(axis=2)
+
+    def model_edges(self, training: TrainingSet) -> np.ndarray:
+        """The edges in the units that the model is given. Scaling keeps the order of values, and so the bins."""
+        finite = np.isfinite(self.edges)
+        scaled = [training.scaled(fit, lows.T).T for fit, lows in enumerate(np.where(finite, self.edges, 0))]
+        return np.where(finite, scaled, self.edges)
+
+    def ranked(self, block: SharedBlock) -> SharedBlock:
+        """The block with ranks, stored feature by feature, in place of its values."""
+        dtype = np.uint8 if len(self.edges) == 1 else np.uint16
+        return block._replace(features=to_bins(self.borders, block.features, dtype))
+
+    def of_fit(self, ranked: SharedBlock, fit: int) -> BinnedBlock:
+        """One fit's rows of a ranked block."""
+        if len(self.edges) == 1:
+            return BinnedBlock(fit, ranked.keys, ranked.features, ranked.labels)
+        rows = ranked.rows_of(fit)
+        pairs = zip(self.bin_of_rank, ranked.features.take(rows, axis=1), strict=True)
+        bins = np.array([table[fit].take(ranks) for table, ranks in pairs])
+        return BinnedBlock(fit, ranked.keys[rows], bins, ranked.labels[rows])
+
+
+def to_bins(edges: np.ndarray | list[np.ndarray], rows: np.ndarray, dtype: type = np.uint8) -> np.ndarray:
+    """The bin numbers of a feature matrix, feature by feature, given each feature's edges."""
+    columns = zip(edges, rows.T, strict=True)
+    return np.array([np.searchsorted(lows, values, "right") - 1 for lows, values in columns], dtype)
+
+
+def row_draws(keys: np.ndarray, seed: int, tree_no: int) -> np.ndarray:
+    """A random 16-bit number per row, which depends only on the row's id, the seed and the tree."""
+    return (keys * _odd_multiplier(seed, tree_no) >> 48).view(np.int64)
 
 
 @lru_cache(maxsize=1024)
@@ -67,27 +100,60 @@ def _odd_multiplier(seed: int, tree_no: int) -> np.uint64:
     return np.random.SeedSequence([seed, tree_no]).generate_state(1, np.uint64)[0] | 1
 
 
-@cache
-def _grid() -> np.ndarray:
-    steps = 2 ** (_EDGE_BITS - 1)
-    positive = np.outer(2.0 ** np.arange(-_OCTAVES, _OCTAVES), 1 + np.arange(steps) / steps).ravel()
-    return np.concatenate([[-np.inf], -positive[::-1], [0.0], positive])
-
-
-def _count_on_grid(blocks: list[RowBlock]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
-    grid = _grid()
-    for block in blocks:
-        for feature, column in enumerate(block.features.T):
-            values, counts = np.unique(column, return_counts=True)
-            on_grid = np.zeros(len(grid), np.int32)
-            np.add.at(on_grid, np.searchsorted(grid, values, "right") - 1, counts.astype(np.int32))
-            yield (block.fit, feature), on_grid
-
-
-def _choose_edges(counts: np.ndarray, max_bins: int) -> np.ndarray:
-    occupied = np.flatnonzero(counts)
-    if len(occupied) > max_bins:
-        rows_below = np.cumsum(counts[occupied], dtype=np.int64) - counts[occupied]
-        quantile = rows_below * max_bins // counts.sum(dtype=np.int64)
-        occupied = occupied[np.flatnonzero(np.diff(quantile, prepend=-1))]
-    return _grid()[occupied[1:]]
+class _Ranges(NamedTuple):
+    """Consecutive ranges of values: how many rows lie in each, and their lowest and highest value."""
+
+    counts: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    def merge(self, other: "_Ranges") -> "_Ranges":
+        lows, highs = np.minimum(self.lows, other.lows), np.maximum(self.highs, other.highs)
+        return _Ranges(self.counts + other.counts, lows, highs)
+
+    def finer_starts(self, max_bins: int) -> np.ndarray | None:
+        """Where the next pass's ranges start, or ``None`` if each holds one value or a small part of a bin."""
+        too_many = 0 if len(self.counts) <= max_bins else _rows_per_bin(self.counts, max_bins) / _RANGES_PER_BIN
+        coarse = (self.lows < self.highs) & (self.counts > too_many)
+        if not coarse.any():
+            return None
+        # Even steps on an arcsinh scale suit values of any magnitude, and even plain steps those close together.
+        lows, highs, steps = self.lows[coarse], self.highs[coarse], max(_RANGES_PER_PASS // coarse.sum() // 2, 4)
+        wide = np.sinh(np.linspace(np.arcsinh(lows), np.arcsinh(highs), steps)).clip(lows, highs)
+        return np.union1d(self.lows, [wide, np.linspace(lows, highs, steps)])
+
+
+def _fine_ranges(training: TrainingSet, max_bins: int) -> dict[FitFeature, _Ranges]:
+    blocks, found = training.shared_blocks(), {}
+    starts = dict.fromkeys(np.ndindex(training.fits, len(training.features)), np.array([-np.inf]))
+    while starts:
+        counted = blocks.total(partial(_count_in_ranges, blocks.share(starts)), _Ranges.merge)
+        found |= {key: _Ranges(*(part[ranges.counts > 0] for part in ranges)) for key, ranges in counted.items()}
+        starts = {key: finer for key in counted if (finer := found[key].finer_starts(max_bins)) is not None}
+    return found
+
+
+def _count_in_ranges(shared: Broadcast, block: SharedBlock) -> Iterator[tuple[FitFeature, _Ranges]]:
+    starts: Mapping[FitFeature, np.ndarray] = shared.value
+    for fit in block.fits():
+        for feature, column in enumerate(block.features[block.rows_of(fit)].T):
+            if (fit, feature) in starts:
+                values = np.sort(column)
+                first = np.searchsorted(values, starts[fit, feature])
+                counts = np.diff(first, append=len(values))
+                lows = np.where(counts > 0, values.take(first, mode="clip"), np.inf)
+                yield (fit, feature), _Ranges(counts, lows, np.where(counts > 0, values[first + counts - 1], -np.inf))
+
+
+def _rows_per_bin(counts: np.ndarray, max_bins: int) -> float:
+    """The size of a bin once the ranges that overfill one have each been given their own."""
+    largest = np.sort(counts)[::-1][:max_bins]
+    return ((counts.sum() - largest.cumsum() + largest) / (max_bins - np.arange(max_bins))).min()
+
+
+def _first_values_of_bins(ranges: _Ranges, max_bins: int) -> np.ndarray:
+    if len(ranges.counts) <= max_bins:
+        return ranges.lows
+    shares = np.minimum(ranges.counts / _rows_per_bin(ranges.counts, max_bins), 1)
+    bin_no = np.minimum(np.floor(shares.cumsum() - shares + 1e-9), max_bins - 1)
+    return ranges.lows[np.diff(bin_no, prepend=-1) > 0]

@@ -4,226 +4,94 @@ Depthwise trees split every node of a level (Chen and Guestrin, 2016). Leafwise
 leaves on the best splits first (Ke et al., 2017). Symmetric trees use one split for a whole level
 (Prokhorenkova et al., 2018). Spark ML's booster offers neither the last two nor leaf penalties.
 
-Each level of a tree needs one pass over all rows, which would make 3,500 Spark jobs of 500 trees of depth 6
-and their leaves. Trees therefore overlap like work on an assembly line: each pass starts one tree, deepens
-those under way and finishes one. A tree's leaf values always come from the gradients after all earlier
-trees. Only its splits are chosen on gradients that lack the last few. The passes are also shared by all fits
-and by all settings that are trained together.
+A tree starts when the one before it is finished, and takes one pass over all rows per level. The passes are
+shared by all fits and by all settings that are trained together.
 """
 
-import heapq
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Literal
 
 import numpy as np
 from pyspark import Broadcast
 
 from parcelcast.models.base import Learner, TrainingSet
-from parcelcast.models.blocks import Blocks, RowBlock
-from parcelcast.models.trees.bins import ENSEMBLE_BINS, BinnedBlock, bin_counts, learn_edges
-from parcelcast.models.trees.bundles import Bundles
-from parcelcast.models.trees.ensemble import NO_SPLIT, TreeEnsemble, Trees
-from parcelcast.models.trees.gradients import (
-    LEAF_UNITS,
-    SPLIT_UNITS,
-    Agenda,
-    AnswerKey,
-    Question,
-    ScoredBlock,
-    answer_questions,
-    catch_up,
-)
-from parcelcast.schema import SEED
+from parcelcast.models.blocks import Blocks, HeldBlocks
+from parcelcast.models.trees.bins import Binning
+from parcelcast.models.trees.ensemble import TreeEnsemble, Trees
+from parcelcast.models.trees.gradients import Member, add_trees, answer_questions, start_block
+from parcelcast.models.trees.growth import BoostingSettings, GrowingTree
 from parcelcast.sources.fitted import storable
 
-_PASSES_PER_CACHE = 12
-_CACHES_PER_CHECKPOINT = 8
-_LEAST_GAIN = 1e-6
+_ROUNDS_PER_CHECKPOINT = 10
+
+FinishedTree = tuple[Trees, np.ndarray]
 
 
 @storable
 @dataclass(frozen=True)
-class Boosting(Learner):
-    """Settings of a boosted ensemble.
-
-    ``l2`` and ``l1`` penalise leaf values. Each tree sees a random ``row_share`` of the rows and
-    ``feature_share`` of the features. A leaf needs ``min_leaf_rows`` and a summed curvature of
-    ``min_leaf_weight``, except in symmetric trees. ``max_leaves`` bounds leafwise trees. Without ``overlap``,
-    a tree starts only when the one before it is finished.
-    """
-
-    growth: Literal["depthwise", "leafwise", "symmetric"]
-    trees: int
-    max_depth: int
-    l2: float
-    l1: float = 0.0
-    learning_rate: float = 0.05
-    row_share: float = 1.0
-    feature_share: float = 1.0
-    min_leaf_rows: int = 0
-    min_leaf_weight: float = 1.0
-    max_leaves: int = 31
-    overlap: bool = True
-    seed: int = SEED
-
-    def __post_init__(self) -> None:
-        if self.growth not in ("depthwise", "leafwise", "symmetric"):
-            raise ValueError(f"unknown growth {self.growth!r}")
+class Boosting(BoostingSettings, Learner):
+    """A boosted ensemble with the given :class:`BoostingSettings`."""
 
     def fit(self, training: TrainingSet) -> TreeEnsemble:
         return boost_together([self], training)[0]
 
 
 def boost_together(all_settings: Sequence[Boosting], training: TrainingSet) -> list[TreeEnsemble]:
-    """One ensemble for each of the settings, in no more passes than the slowest needs alone."""
-    if not all_settings:
-        return []
-    edges, log_odds = learn_edges(training, ENSEMBLE_BINS), training.prior_log_odds()
-    bundles = Bundles.of(bin_counts(edges))
-    boosters = [_Booster(settings, bundles, training.fits) for settings in all_settings]
-
-    def start(block: RowBlock) -> ScoredBlock:
-        rows, prior = BinnedBlock.of(edges, block), np.full(len(block.labels), log_odds[block.fit])
-        return ScoredBlock(rows, bundles.encode(rows.bins), [prior] * len(all_settings))
-
-    _run_passes(training.blocks().map(start), bundles, boosters)
-    return [TreeEnsemble(training.features, edges, each.trees, each.feature_gains(), log_odds) for each in boosters]
-
-
-def _run_passes(blocks: Blocks, bundles: Bundles, boosters: Sequence["_Booster"]) -> None:
-    """Pass over the blocks until all boosters are done, caching the rows' log odds anew every few passes."""
-    caches, passes = [blocks], 0
+    """One ensemble for each of the settings. Those with the same ``max_bins`` share their passes."""
+    ensembles, log_odds = {}, training.prior_log_odds()
+    if all_settings and not training.label_counts().any():
+        raise ValueError("boosting needs training rows")
+    for max_bins in {settings.max_bins for settings in all_settings}:
+        binning, blocks = Binning.learn(training, max_bins), training.shared_blocks()
+        numbers = [number for number, settings in enumerate(all_settings) if settings.max_bins == max_bins]
+        members = [Member(fit, number) for number in numbers for fit in range(training.fits)]
+        grown = blocks.solve(partial(_boost, all_settings, blocks.share(binning), log_odds), members)
+        for number in numbers:
+            trees, gains = _assemble([grown[fit, number] for fit in range(training.fits)], len(training.features))
+            ensembles[number] = TreeEnsemble(training.features, binning.model_edges(training), trees, gains, log_odds)
+    return [ensembles[number] for number in range(len(all_settings))]
+
+
+def _boost(
+    all_settings: Sequence[Boosting],
+    binning: Broadcast,
+    prior_log_odds: np.ndarray,
+    blocks: Blocks | HeldBlocks,
+    members: Sequence[Member],
+) -> dict[Member, list[FinishedTree]]:
+    """Grow one tree per member and round, caching the rows' log odds anew after each round."""
+    bin_counts, finished = binning.value.bin_counts(), {member: [] for member in members}
+    settings = {member: all_settings[member.settings_no] for member in members}
+    caches = [blocks.map(partial(start_block, binning, {member: prior_log_odds[member.fit] for member in members}))]
     try:
-        while any(booster.questions for booster in boosters):
-            answers = caches[-1].total(partial(answer_questions, bundles, [each.agenda() for each in boosters]))
-            for booster_no, booster in enumerate(boosters):
-                booster.learn(answers, booster_no)
-            passes += 1
+        for tree_no in range(max(each.trees for each in settings.values())):
+            due = (member for member in members if tree_no < settings[member].trees)
+            growing = {member: GrowingTree(settings[member], bin_counts[member.fit], tree_no) for member in due}
+            _grow(caches[-1], binning, growing)
+            for member, grown in growing.items():
+                finished[member].append((grown.tree, grown.gains))
             # A new cache is filled from the old one during its first pass, so only now can the old one go.
             if len(caches) > 1:
                 caches.pop(0).release()
-            if passes % _PASSES_PER_CACHE == 0:
-                cut_lineage = passes % (_PASSES_PER_CACHE * _CACHES_PER_CHECKPOINT) == 0
-                agendas = blocks.share([each.agenda() for each in boosters])
-                caches.append(caches[-1].map(partial(_with_shared_trees, agendas), cut_lineage))
-                for booster in boosters:
-                    booster.mark_cached()
+            advance = partial(add_trees, binning, {member: grown.tree for member, grown in growing.items()})
+            caches.append(caches[-1].map(advance, checkpoint=(tree_no + 1) % _ROUNDS_PER_CHECKPOINT == 0))
     finally:
         for cache in caches:
             cache.release()
+    return finished
+
+
+def _grow(blocks: Blocks | HeldBlocks, binning: Broadcast, growing: Mapping[Member, GrowingTree]) -> None:
+    while questions := {member: tree.question for member, tree in growing.items() if tree.question}:
+        answers = blocks.total(partial(answer_questions, binning, questions))
+        for member in questions:
+            growing[member].learn(answers[member])
 
 
-def _with_shared_trees(agendas: Broadcast, block: ScoredBlock) -> ScoredBlock:
-    # Broadcast trees stay out of the lineage, which every later task would otherwise carry.
-    return catch_up(agendas.value, block)
-
-
-class _Booster:
-    """The trees of all fits under one of the settings, and the decisions that grow them."""
-
-    def __init__(self, settings: Boosting, bundles: Bundles, fits: int) -> None:
-        self.trees = Trees.unsplit(fits, settings.trees, settings.max_depth)
-        self.questions: list[Question] = []
-        self._settings, self._bundles = settings, bundles
-        self._gains = np.zeros_like(self.trees.leaves)
-        self._cached = self._finished = 0
-        self._start_tree_if_due()
-
-    def agenda(self) -> Agenda:
-        return Agenda(
-            trees=self.trees.between(self._cached, self._finished + len(self.questions)),
-            first_tree_no=self._cached,
-            finished=self._finished - self._cached,
-            questions=self.questions,
-            row_share=self._settings.row_share,
-            count_rows=self._settings.min_leaf_rows > 0,
-            seed=self._settings.seed,
-        )
-
-    def learn(self, answers: Mapping[AnswerKey, np.ndarray], booster_no: int) -> None:
-        """Deepen the growing trees, give the oldest its leaves if it is due, and start the next."""
-        asked, self.questions = self.questions, []
-        for question in asked:
-            by_fit = [answers[booster_no, fit, question.tree_no] for fit in range(len(self._gains))]
-            if question.depth < self._settings.max_depth:
-                self._split_level(question, np.concatenate(by_fit, axis=1))
-                self.questions.append(question._replace(depth=question.depth + 1))
-            else:
-                gradient, curvature = np.stack(by_fit, axis=1) / LEAF_UNITS
-                step = self._after_l1(gradient) / self._with_l2(curvature)
-                self.trees.leaves[:, question.tree_no] = -self._settings.learning_rate * step
-                self._finished += 1
-        self._start_tree_if_due()
-
-    def mark_cached(self) -> None:
-        self._cached = self._finished
-
-    def feature_gains(self) -> np.ndarray:
-        by_fit = zip(self.trees.tested, self._gains, strict=True)
-        features = len(self._bundles.bin_counts)
-        return np.array([np.bincount(tested.ravel(), gains.ravel(), features) for tested, gains in by_fit])
-
-    def _start_tree_if_due(self) -> None:
-        settings, tree_no = self._settings, self._finished + len(self.questions)
-        if tree_no < settings.trees and (settings.overlap or not self.questions):
-            shuffled = np.random.default_rng([settings.seed, tree_no]).permutation(len(self._bundles.bin_counts))
-            features = shuffled[: max(1, round(settings.feature_share * len(shuffled)))]
-            self.questions.append(Question(tree_no, 0, self._bundles.candidates(features)))
-
-    def _split_level(self, question: Question, sums_below: np.ndarray) -> None:
-        """Give each open node of a tree its best split, then undo the splits that the tree does not keep."""
-        tree_no, depth, candidates = question
-        fits, positions = np.nonzero(self.trees.open_nodes(tree_no, depth))
-        options = self._split_gains(sums_below, fits)
-        best, nodes = options.argmax(axis=1), (fits, tree_no, 2**depth + positions)
-        self.trees.tested[nodes] = self._bundles.tested[candidates][best]
-        self.trees.cuts[nodes] = self._bundles.cuts[candidates][best]
-        self._gains[nodes] = options.max(axis=1)
-
-        gains = self._gains[:, tree_no]
-        kept = gains > _LEAST_GAIN
-        if self._settings.growth == "leafwise":
-            for fit in np.flatnonzero(kept.sum(axis=1) >= self._settings.max_leaves):
-                kept[fit] = _best_first(gains[fit].tolist(), self._settings.max_leaves - 1)
-        self.trees.cuts[:, tree_no][~kept], gains[~kept] = NO_SPLIT, 0.0
-
-    def _split_gains(self, sums_below: np.ndarray, fits: np.ndarray) -> np.ndarray:
-        """The gain by open node and candidate. In a symmetric tree, all nodes of a fit get their mean."""
-        settings, below = self._settings, sums_below / SPLIT_UNITS
-        whole = below[..., -1:]
-        above = whole - below
-        gains = self._merit(below) + self._merit(above) - self._merit(whole)
-        if settings.growth == "symmetric":
-            for fit in np.unique(fits):
-                gains[fits == fit] = gains[fits == fit].mean(axis=0)
-            return gains
-        allowed = np.minimum(below[1], above[1]) >= settings.min_leaf_weight
-        if settings.min_leaf_rows:
-            allowed &= np.minimum(below[2], above[2]) >= settings.min_leaf_rows / SPLIT_UNITS
-        return gains * allowed
-
-    def _merit(self, sums: np.ndarray) -> np.ndarray:
-        return self._after_l1(sums[0]) ** 2 / self._with_l2(sums[1])
-
-    def _after_l1(self, gradient: np.ndarray) -> np.ndarray:
-        l1 = self._settings.l1
-        return gradient - gradient.clip(-l1, l1) if l1 else gradient
-
-    def _with_l2(self, curvature: np.ndarray) -> np.ndarray:
-        return curvature + max(self._settings.l2, 1 / SPLIT_UNITS)
-
-
-def _best_first(gains: list[float], splits: int) -> np.ndarray:
-    """Which of more than ``splits`` splitting nodes stay if the leaf with the largest gain always goes next.
-
-    Deeper levels can only displace nodes from this choice, so a node that is passed over never returns.
-    """
-    chosen, leaves = np.zeros(len(gains), bool), [(-gains[1], 1)]
-    for _ in range(splits):
-        _, node = heapq.heappop(leaves)
-        chosen[node] = True
-        for child in range(2 * node, min(2 * node + 2, len(gains))):
-            heapq.heappush(leaves, (-gains[child], child))
-    return chosen
+def _assemble(by_fit: Sequence[Sequence[FinishedTree]], features: int) -> tuple[Trees, np.ndarray]:
+    """The trees of all fits in one set of arrays, and each fit's total gain per feature."""
+    trees = Trees.joined([[tree for tree, _ in finished] for finished in by_fit])
+    gains = (np.concatenate([gains for _, gains in finished]) for finished in by_fit)
+    pairs = zip(trees.tested, gains, strict=True)
+    return trees, np.array([np.bincount(tested.ravel(), gained, features) for tested, gained in pairs])

@@ -6,7 +6,7 @@ does not split has a cut that no bin reaches, so every row ends at depth ``d``.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import Self
 
 import numpy as np
@@ -40,6 +40,12 @@ class Trees:
         shape = (fits, trees, 2**depth)
         return cls(np.zeros(shape, np.int16), np.full(shape, NO_SPLIT, np.uint8), np.zeros(shape))
 
+    @classmethod
+    def joined(cls, by_fit: Sequence[Sequence["Trees"]]) -> Self:
+        """Put together single trees, which are listed by fit."""
+        parts = ([[getattr(tree, part.name)[0, 0] for tree in trees] for trees in by_fit] for part in fields(cls))
+        return cls(*map(np.array, parts))
+
     @property
     def count(self) -> int:
         """The number of trees per fit."""
@@ -50,20 +56,10 @@ class Trees:
         """The number of levels that can hold splits."""
         return self.cuts.shape[2].bit_length() - 1
 
-    def between(self, first: int, stop: int) -> "Trees":
-        """A copy of some consecutive trees of every fit."""
-        return Trees(*(part[:, first:stop].copy() for part in (self.tested, self.cuts, self.leaves)))
-
     def splits_above(self, depth: int) -> "Trees":
         """Only the splits of the top levels, which is all that it takes to send rows to ``depth``."""
         return Trees(self.tested[..., : 2**depth], self.cuts[..., : 2**depth], self.leaves[..., :0])
 
-    def open_nodes(self, tree: int, depth: int) -> np.ndarray:
-        """By fit and position at ``depth``: whether a split above has made that node."""
-        if depth == 0:
-            return np.ones((len(self.cuts), 1), bool)
-        return (self.cuts[:, tree, 2 ** (depth - 1) : 2**depth] != NO_SPLIT).repeat(2, axis=1)
-
     def positions(self, fit: int, tree: int, bins: np.ndarray, depth: int) -> np.ndarray:
         """Each row's position, from 0, among a tree's nodes at ``depth``."""
         tested, cuts, top = self.tested[fit, tree], self.cuts[fit, tree], min(depth, _LEVELS_TESTED_AT_ONCE)

@@ -1,16 +1,15 @@
 """Gini classification trees, singly and as a random forest.
 
 All trees of all fits grow together, one level per pass. Tasks count labels per node, feature and bin. The
-counts are shuffled by tree, and the task that receives a tree's counts picks its splits, so only the splits
-are collected. Ten folds of a 200-tree forest of depth 10 thus take ten passes, over a cache that the other
-learners share. Spark ML's trees would prepare and pass over the rows anew for every fold, and they have no
-setting for the rows that a node needs to split.
+occupied cells are shuffled by tree, and the task that receives a tree's counts picks its splits, so only the
+splits are collected. Ten folds of a 200-tree forest of depth 10 thus take ten passes over one copy of the
+rows. Spark ML's trees would prepare and pass over the rows anew for every fold, and they have no setting for
+the rows that a node needs to split.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import groupby
 from math import exp, factorial, sqrt
 from typing import NamedTuple
 
@@ -18,13 +17,17 @@ import numpy as np
 from pyspark import Broadcast
 
 from parcelcast.models.base import Learner, TrainingSet
-from parcelcast.models.blocks import narrowed
-from parcelcast.models.trees.bins import ENSEMBLE_BINS, MAX_BINS, BinnedBlock, learn_edges
+from parcelcast.models.blocks import BLOCK_ROWS, SharedBlock, narrowed
+from parcelcast.models.trees.bins import MAX_BINS, BinnedBlock, Binning, row_draws
 from parcelcast.models.trees.ensemble import TreeEnsemble, Trees, gather, pick_bins
 from parcelcast.schema import SEED
 from parcelcast.sources.fitted import storable
 
 _LEAST_GAIN = 1e-9
+_MOST_DRAWS = 12
+
+# A block's three counts fit side by side in a double's 53 bits, so that one weighted count yields them all.
+_ROW_BITS, _WEIGHT_BITS = BLOCK_ROWS.bit_length(), (BLOCK_ROWS * _MOST_DRAWS).bit_length()
 
 TreeKey = tuple[int, int]
 
@@ -35,7 +38,8 @@ class RandomForest(Learner):
     """The mean of ``trees`` trees, whose leaves give the share of label 1 among their rows.
 
     A ``randomised`` tree grows on a bootstrap sample, drawn as a Poisson weight per row, and each of its
-    nodes tries about the square root of the number of features.
+    nodes tries about the square root of the number of features. Impurity and shares use the weights, but the
+    two minimums count distinct rows. Rows of a single label give trees that are only roots.
     """
 
     trees: int
@@ -43,21 +47,22 @@ class RandomForest(Learner):
     min_split_rows: int
     min_leaf_rows: int
     randomised: bool = True
-    max_bins: int = ENSEMBLE_BINS
+    max_bins: int = MAX_BINS
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> TreeEnsemble:
-        edges = learn_edges(training, self.max_bins)
-        blocks = training.blocks().map(partial(BinnedBlock.of, edges))
-        growth = _Growth(self, training.label_counts(), len(training.features))
+        binning, stored = Binning.learn(training, self.max_bins), training.shared_blocks()
+        shared_binning, growth = stored.share(binning), _Growth(self, training.label_counts(), binning.bin_counts())
+        blocks = stored.map(lambda block: shared_binning.value.ranked(block))
         try:
             while (level := growth.next_level()) is not None:
                 shared = blocks.share(level)
-                growth.apply(level, blocks.conclude(partial(_count_labels, shared), partial(_best_splits, shared)))
+                count = partial(_count_labels, shared_binning, shared)
+                growth.apply(level, blocks.conclude(count, _Histogram.sum, partial(_best_splits, shared)))
                 shared.unpersist()
         finally:
             blocks.release()
-        return TreeEnsemble(training.features, edges, growth.trees, growth.gains)
+        return TreeEnsemble(training.features, binning.model_edges(training), growth.trees, growth.gains)
 
 
 @storable
@@ -79,46 +84,64 @@ class _Level(NamedTuple):
     """What tasks need to know for one pass: the trees so far, and each tree's open positions at ``depth``."""
 
     settings: RandomForest
-    features: int
+    bin_counts: np.ndarray
     depth: int
     trees: Trees
     open_nodes: dict[TreeKey, np.ndarray]
 
-    def candidates(self, tree: TreeKey) -> np.ndarray:
-        """The features that each open node of a tree tries."""
-        nodes = len(self.open_nodes[tree])
-        if not self.settings.randomised:
-            return np.tile(np.arange(self.features), (nodes, 1))
-        lots = np.random.default_rng([self.settings.seed, tree[1], self.depth]).random((nodes, self.features))
-        return lots.argsort(axis=1)[:, : round(sqrt(self.features))]
+    def candidates(self, tree: TreeKey) -> tuple[np.ndarray, np.ndarray]:
+        """By open node of a tree and try: the feature tried, and the histogram cell of its first bin."""
+        nodes, bin_counts = len(self.open_nodes[tree]), self.bin_counts[tree[0]]
+        if self.settings.randomised:
+            lots = np.random.default_rng([self.settings.seed, tree[1], self.depth]).random((nodes, len(bin_counts)))
+            features = lots.argsort(axis=1)[:, : round(sqrt(len(bin_counts)))]
+        else:
+            features = np.tile(np.arange(len(bin_counts)), (nodes, 1))
+        sizes = bin_counts[features]
+        return features, sizes.cumsum().reshape(sizes.shape) - sizes
+
+
+class _Histogram(NamedTuple):
+    """The occupied ``cells`` in order. ``counts`` gives their distinct rows, their weight and that of label 1."""
+
+    cells: np.ndarray
+    counts: np.ndarray
+
+    @staticmethod
+    def sum(*parts: "_Histogram") -> "_Histogram":
+        if len(parts) == 1:
+            return parts[0]
+        cells, counts = (np.concatenate(arrays, axis=-1) for arrays in zip(*parts, strict=True))
+        totals = [np.bincount(cells, part) for part in counts]
+        occupied = np.flatnonzero(totals[0] > 0)
+        return _Histogram(narrowed(occupied), narrowed(np.array([total[occupied] for total in totals], np.int64)))
 
 
 class _Splits(NamedTuple):
-    """The nodes of one tree and level that split, with the rows and label-1 rows of their two children."""
+    """The nodes of one tree and level that split. ``counts`` are as in a histogram, by node and child."""
 
     positions: np.ndarray
     tested: np.ndarray
     cuts: np.ndarray
     gains: np.ndarray
-    rows: np.ndarray
-    ones: np.ndarray
+    counts: np.ndarray
 
 
 class _Growth:
     """The trees of all fits while they grow."""
 
-    def __init__(self, settings: RandomForest, label_counts: np.ndarray, features: int) -> None:
+    def __init__(self, settings: RandomForest, label_counts: np.ndarray, bin_counts: np.ndarray) -> None:
         self.trees = Trees.unsplit(len(label_counts), settings.trees, settings.max_depth)
-        self.trees.leaves[:] = (label_counts[:, 1] / label_counts.sum(axis=1))[:, None, None]
-        self.gains = np.zeros((len(label_counts), features))
-        self._settings, self._depth = settings, 0
-        self._open = {tree: np.zeros(1, int) for tree in np.ndindex(len(label_counts), settings.trees)}
+        self.trees.leaves[:] = (label_counts[:, 1] / np.maximum(label_counts.sum(axis=1), 1))[:, None, None]
+        self.gains = np.zeros(bin_counts.shape)
+        self._settings, self._bin_counts, self._depth = settings, bin_counts, 0
+        mixed = np.flatnonzero(label_counts.all(axis=1)).tolist()
+        self._open = {(fit, number): np.zeros(1, int) for fit in mixed for number in range(settings.trees)}
 
     def next_level(self) -> _Level | None:
         if self._depth == self._settings.max_depth or not self._open:
             return None
-        so_far = self.trees.splits_above(self._depth)
-        return _Level(self._settings, self.gains.shape[1], self._depth, so_far, self._open)
+        return _Level(self._settings, self._bin_counts, self._depth, self.trees.splits_above(self._depth), self._open)
 
     def apply(self, level: _Level, chosen: dict[TreeKey, _Splits]) -> None:
         enough_rows = max(self._settings.min_split_rows, 2 * self._settings.min_leaf_rows)
@@ -127,72 +150,84 @@ class _Growth:
             nodes, leaves = (fit, number, 2**level.depth + splits.positions), self.trees.leaves[fit, number]
             self.trees.tested[nodes], self.trees.cuts[nodes] = splits.tested, splits.cuts
             np.add.at(self.gains[fit], splits.tested, splits.gains)
-            children = 2 * splits.positions[:, None] + [0, 1]
+            children, (rows, weight, ones) = 2 * splits.positions[:, None] + [0, 1], splits.counts
             # A child passes its share on to all positions beneath it, until a deeper split refines it.
-            leaves.reshape(2**self._depth, -1)[children] = (splits.ones / splits.rows)[..., None]
-            divisible = (splits.rows >= enough_rows) & (splits.ones > 0) & (splits.ones < splits.rows)
+            leaves.reshape(2**self._depth, -1)[children] = (ones / weight)[..., None]
+            divisible = (rows >= enough_rows) & (ones > 0) & (ones < weight)
             if divisible.any():
                 self._open[fit, number] = children[divisible]
 
 
+def bootstrap_weights(keys: np.ndarray, seed: int, tree_no: int) -> np.ndarray:
+    """How often a tree's bootstrap sample holds each of the rows with these keys."""
+    return gather(_poisson_quantiles(), row_draws(keys, seed, tree_no))
+
+
 @cache
-def _poisson_weights() -> np.ndarray:
-    """How often a bootstrap sample holds a row, for each 16-bit draw."""
-    cumulative = np.cumsum([exp(-1) / factorial(times) for times in range(12)])
+def _poisson_quantiles() -> np.ndarray:
+    cumulative = np.cumsum([exp(-1) / factorial(times) for times in range(_MOST_DRAWS)])
     return np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
 
-def _count_labels(shared: Broadcast, blocks: list[BinnedBlock]) -> Iterator[tuple[TreeKey, np.ndarray]]:
+def _count_labels(binning: Broadcast, shared: Broadcast, held: list[SharedBlock]) -> Iterator[tuple[TreeKey, _Histogram]]:
     level = shared.value
-    for fit, of_fit in groupby(blocks, lambda block: block.fit):
-        held = list(of_fit)
+    for fit in sorted({fit for block in held for fit in block.fits()}):
+        blocks = [binning.value.of_fit(block, fit) for block in held]
         for tree in (tree for tree in level.open_nodes if tree[0] == fit):
             candidates = level.candidates(tree)
-            yield tree, narrowed(sum(_label_histogram(level, tree, candidates, block) for block in held))
+            histogram = _Histogram.sum(*(_label_histogram(level, tree, *candidates, block) for block in blocks))
+            if len(histogram.cells):
+                yield tree, histogram
 
 
-def _label_histogram(level: _Level, tree: TreeKey, candidates: np.ndarray, block: BinnedBlock) -> np.ndarray:
-    """A block's rows by candidate, open node, label and bin."""
-    (nodes, tries), settings = candidates.shape, level.settings
+def _label_histogram(
+    level: _Level, tree: TreeKey, features: np.ndarray, first_cells: np.ndarray, block: BinnedBlock
+) -> _Histogram:
     slots = np.full(2**level.depth, -1)
-    slots[level.open_nodes[tree]] = np.arange(nodes)
+    slots[level.open_nodes[tree]] = np.arange(len(features))
     slots = gather(slots, level.trees.positions(*tree, block.bins, level.depth))
     weights = np.ones(len(slots))
-    if settings.randomised:
-        weights = gather(_poisson_weights(), block.draws(settings.seed, tree[1]))
+    if level.settings.randomised:
+        weights = bootstrap_weights(block.keys, level.settings.seed, tree[1])
     rows = np.flatnonzero((slots >= 0) & (weights > 0))
-    slots, weights = gather(slots, rows), gather(weights, rows).astype(float)
+    slots, labels = gather(slots, rows), gather(block.labels, rows)
 
-    first_cells = (2 * slots + gather(block.labels, rows)) * settings.max_bins
-    counts = np.empty((tries, nodes * 2 * settings.max_bins))
-    for place, features in enumerate(candidates.T):
-        cells = first_cells + pick_bins(block.bins, gather(features, slots), rows)
-        counts[place] = np.bincount(cells, weights, counts.shape[1])
-    return counts.reshape(tries, nodes, 2, settings.max_bins)
+    amounts = 1 + gather(weights, rows) * (1 + labels * 2.0**_WEIGHT_BITS) * 2**_ROW_BITS
+    cells = first_cells.take(slots, axis=0) + pick_bins(block.bins, features.take(slots, axis=0), rows[:, None])
+    sums = np.bincount(cells.ravel(), amounts.repeat(features.shape[1]))
+    occupied = np.flatnonzero(sums > 0)
+    packed = sums[occupied].astype(np.int64)
+    both = packed >> _ROW_BITS
+    counts = np.array([packed & (2**_ROW_BITS - 1), both & (2**_WEIGHT_BITS - 1), both >> _WEIGHT_BITS])
+    return _Histogram(narrowed(occupied), narrowed(counts))
 
 
-def _best_splits(shared: Broadcast, tree: TreeKey, counts: np.ndarray) -> _Splits:
+def _best_splits(shared: Broadcast, tree: TreeKey, histogram: _Histogram) -> _Splits:
     level = shared.value
-    _, nodes, _, bins = counts.shape
-    # From here on, a matrix has a column per node and a row per way to split: after each bin of each candidate.
-    zeros_below, ones_below = counts.transpose(2, 0, 3, 1).astype(float, "C").cumsum(axis=2).reshape(2, -1, nodes)
-    rows_below = zeros_below + ones_below
-    rows, ones = rows_below[-1], ones_below[-1]
-    rows_above = rows - rows_below
-
-    # The fall in row-weighted Gini impurity follows from how many more label-1 rows lie below than is their share.
-    surplus = ones_below - rows_below * (ones / np.maximum(rows, 1))
-    gains = 2 * rows * surplus**2 / np.maximum(rows_below * rows_above, 1)
-    gains *= np.minimum(rows_below, rows_above) >= level.settings.min_leaf_rows
-
-    splitting = np.flatnonzero((gains.max(axis=0) > _LEAST_GAIN) & (rows >= level.settings.min_split_rows))
-    best = (gains.argmax(axis=0)[splitting], splitting)
-    candidate, last_bin_below = np.divmod(best[0], bins)
+    features, first_cells = level.candidates(tree)
+    # From here on, an array has an entry per way to split: after each occupied bin of each node's each try.
+    attempt = np.searchsorted(first_cells.ravel(), histogram.cells, "right") - 1
+    starts = np.flatnonzero(np.diff(attempt, prepend=-1))
+    sizes, running = np.diff(starts, append=len(attempt)), histogram.counts.cumsum(axis=1, dtype=float)
+    below = running - (running[:, starts] - histogram.counts[:, starts]).repeat(sizes, axis=1)
+    above = running[:, starts + sizes - 1].repeat(sizes, axis=1) - running
+    rows, weight, ones = below + above
+
+    # The fall in weighted Gini impurity follows from how much more of label 1 lies below than is its share.
+    surplus = below[2] - below[1] * (ones / weight)
+    gains = 2 * weight * surplus**2 / np.maximum(below[1] * above[1], 1)
+    gains *= np.minimum(below[0], above[0]) >= max(level.settings.min_leaf_rows, 1)
+    gains *= rows >= level.settings.min_split_rows
+
+    node, highest = attempt // features.shape[1], np.full(len(features), _LEAST_GAIN)
+    np.maximum.at(highest, node, gains)
+    best = np.flatnonzero(gains == highest[node])
+    best = best[np.diff(node[best], prepend=-1) > 0]
+    halfway = (histogram.cells[best].astype(int) + histogram.cells[best + 1] + 1) // 2
     return _Splits(
-        positions=level.open_nodes[tree][splitting],
-        tested=level.candidates(tree)[splitting, candidate],
-        cuts=last_bin_below + 1,
+        positions=level.open_nodes[tree][node[best]],
+        tested=features.ravel()[attempt[best]],
+        cuts=halfway - first_cells.ravel()[attempt[best]],
         gains=gains[best],
-        rows=np.column_stack([rows_below[best], rows_above[best]]),
-        ones=np.column_stack([ones_below[best], ones[splitting] - ones_below[best]]),
+        counts=np.stack([below[:, best], above[:, best]], axis=2),
     )

@@ -4,117 +4,100 @@ Derivatives are rounded to whole units before they are summed. Integer sums are
 model is the same however the rows are partitioned and whichever tasks are retried.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import Broadcast
 
-from parcelcast.models.blocks import BLOCK_ROWS, narrowed
-from parcelcast.models.trees.bins import BinnedBlock
-from parcelcast.models.trees.bundles import Bundles
+from parcelcast.models.blocks import BLOCK_ROWS, SharedBlock, narrowed
+from parcelcast.models.trees.bins import BinnedBlock, row_draws
 from parcelcast.models.trees.ensemble import Trees, gather
 
-# Units per 1.0: coarse ones for choosing splits, and fine ones for leaf values.
-SPLIT_UNITS = 2**12
-LEAF_UNITS = 2**22
+UNITS = 2**22
 
-# A row's curvature is at most 1/4, so a block's coarse sum fits in these bits. Its gradient sum fits in the rest
-# of a double's 53, and one weighted count yields both.
-_CURVATURE_BITS = (BLOCK_ROWS * SPLIT_UNITS // 4).bit_length()
+# A block's row count fits in these bits, and its curvature sum in the rest of a double's 53.
+_COUNT_BITS = BLOCK_ROWS.bit_length()
 
 
-class ScoredBlock(NamedTuple):
-    """Binned ``rows`` with their bundle ``codes`` and their cached log odds under each booster."""
-
-    rows: BinnedBlock
-    codes: np.ndarray
-    log_odds: list[np.ndarray]
+class Member(NamedTuple):
+    """One of the ensembles that are trained together: that of one fit under one of the settings."""
 
+    fit: int
+    settings_no: int
 
-class Question(NamedTuple):
-    """What a tree that has grown to ``depth`` needs from a pass.
 
-    That is, for each open node, the sums below each of the ``candidates`` among the bundles' splits. At full
-    depth it is the sums in the leaves.
-    """
+class ScoredBlock(NamedTuple):
+    """Ranked ``rows``, and the log odds that each member's finished trees give the rows of its fit."""
 
-    tree_no: int
-    depth: int
-    candidates: np.ndarray
+    rows: SharedBlock
+    log_odds: dict[Member, np.ndarray]
 
 
-class Agenda(NamedTuple):
-    """One booster's part of a pass.
+class Question(NamedTuple):
+    """What a ``tree`` that has grown to ``depth`` needs: histograms of the nodes at the ``wanted`` positions.
 
-    ``trees`` starts with tree ``first_tree_no``. Its first ``finished`` trees are still missing from the
-    cached log odds, and the rest ask the ``questions``.
+    A histogram holds the bins of the tree's ``features`` one after another, each starting at its offset.
     """
 
-    trees: Trees
-    first_tree_no: int
-    finished: int
-    questions: list[Question]
+    tree: Trees
+    depth: int
+    wanted: np.ndarray
+    features: np.ndarray
+    offsets: np.ndarray
     row_share: float
-    count_rows: bool
     seed: int
+    tree_no: int
 
-    def locate(self, question: Question, rows: BinnedBlock) -> tuple[np.ndarray, np.ndarray | bool]:
-        """The rows' positions in the asking tree, and which of the rows that tree uses."""
-        positions = self.trees.positions(rows.fit, question.tree_no - self.first_tree_no, rows.bins, question.depth)
-        return positions, self.row_share == 1 or rows.draws(self.seed, question.tree_no) < int(self.row_share * 2**16)
-
-
-class AnswerKey(NamedTuple):
-    """Whose question some sums answer."""
 
-    booster_no: int
-    fit: int
-    tree_no: int
+def start_block(binning: Broadcast, priors: Mapping[Member, float], block: SharedBlock) -> ScoredBlock:
+    """Bin a block and give its rows the prior log odds."""
+    log_odds = {member: np.full(len(block.rows_of(member.fit)), prior) for member, prior in priors.items()}
+    return ScoredBlock(binning.value.ranked(block), log_odds)
 
 
-def catch_up(agendas: Sequence[Agenda], block: ScoredBlock) -> ScoredBlock:
-    """Add the finished trees to a block's log odds."""
-    current = [
-        agenda.trees.add_leaves(block.rows.fit, block.rows.bins, log_odds, agenda.finished)
-        for agenda, log_odds in zip(agendas, block.log_odds, strict=True)
-    ]
-    return block._replace(log_odds=current)
+def add_trees(binning: Broadcast, finished: Mapping[Member, Trees], block: ScoredBlock) -> ScoredBlock:
+    """Add each member's newest tree to a block's log odds. Members without one are done, and are dropped."""
+    members = _rows_of_members(binning, finished, block)
+    log_odds = {member: finished[member].add_leaves(0, rows.bins, block.log_odds[member], 1) for member, rows in members}
+    return ScoredBlock(block.rows, log_odds)
 
 
 def answer_questions(
-    bundles: Bundles, agendas: Sequence[Agenda], block: ScoredBlock
-) -> Iterator[tuple[AnswerKey, np.ndarray]]:
-    """A block's share of the answer to each question."""
-    rows = block.rows
-    for booster_no, (agenda, log_odds) in enumerate(zip(agendas, catch_up(agendas, block).log_odds, strict=True)):
-        chance = 0.5 + 0.5 * np.tanh(log_odds / 2)
-        derivatives = np.array([chance - rows.labels, chance * (1 - chance)])
-        gradient, curvature = np.rint(derivatives * SPLIT_UNITS)
-        packed = gradient * 2**_CURVATURE_BITS + curvature
-        for question in agenda.questions:
-            if question.depth == agenda.trees.depth:
-                sums = _leaf_sums(agenda, question, rows, derivatives)
-            else:
-                sums = _split_sums(agenda, question, block, bundles, packed)
-            yield AnswerKey(booster_no, rows.fit, question.tree_no), narrowed(np.array(sums))
-
-
-def _leaf_sums(agenda: Agenda, question: Question, rows: BinnedBlock, derivatives: np.ndarray) -> list[np.ndarray]:
-    """Gradient and curvature by leaf."""
-    leaves, used = agenda.locate(question, rows)
-    return [np.bincount(leaves, np.rint(part * LEAF_UNITS) * used, 2**question.depth) for part in derivatives]
-
-
-def _split_sums(
-    agenda: Agenda, question: Question, block: ScoredBlock, bundles: Bundles, packed: np.ndarray
-) -> list[np.ndarray]:
-    """Gradient, curvature and perhaps row count, by open node and candidate."""
-    positions, used = agenda.locate(question, block.rows)
-    is_open = agenda.trees.open_nodes(question.tree_no - agenda.first_tree_no, question.depth)[block.rows.fit]
-    numbered_from_one = is_open * is_open.cumsum()
-    nodes = gather(numbered_from_one, positions) * used
-    sums_below = partial(bundles.sums_below, block.codes, nodes, is_open.sum(), question.candidates)
-    both = sums_below(packed)
-    sums = [both >> _CURVATURE_BITS, both & (2**_CURVATURE_BITS - 1)]
-    return [*sums, sums_below(None)] if agenda.count_rows else sums
+    binning: Broadcast, questions: Mapping[Member, Question], block: ScoredBlock
+) -> Iterator[tuple[Member, np.ndarray]]:
+    """A block's gradient, curvature and row count for each question, by wanted node and histogram cell."""
+    for member, rows in _rows_of_members(binning, questions, block):
+        yield member, _histograms(questions[member], rows, block.log_odds[member])
+
+
+def _rows_of_members(
+    binning: Broadcast, members: Iterable[Member], block: ScoredBlock
+) -> Iterator[tuple[Member, BinnedBlock]]:
+    for fit, of_fit in groupby(sorted(members), lambda member: member.fit):
+        rows = binning.value.of_fit(block.rows, fit)
+        yield from ((member, rows) for member in of_fit)
+
+
+def _histograms(question: Question, block: BinnedBlock, log_odds: np.ndarray) -> np.ndarray:
+    nodes, cells = len(question.wanted), question.offsets[-1]
+    first_cells = np.full(2**question.depth, -1)
+    first_cells[question.wanted] = np.arange(nodes) * cells
+    first_cells = gather(first_cells, question.tree.positions(0, 0, block.bins, question.depth))
+    used = first_cells >= 0
+    if question.row_share < 1:
+        used &= row_draws(block.keys, question.seed, question.tree_no) < int(question.row_share * 2**16)
+    rows = np.flatnonzero(used)
+
+    # As parts of one complex number, all three sums need only one scattered addition per row and feature.
+    chance = 0.5 + 0.5 * np.tanh(gather(log_odds, rows) / 2)
+    amounts = np.empty(len(rows), complex)
+    amounts.real = np.rint((chance - gather(block.labels, rows)) * UNITS)
+    amounts.imag = np.rint(chance * (1 - chance) * UNITS) * 2**_COUNT_BITS + 1
+    sums, first_cells = np.zeros(nodes * cells, complex), gather(first_cells, rows)
+    for feature, offset in zip(question.features, question.offsets, strict=False):
+        np.add.at(sums[offset:], first_cells + gather(block.bins[feature], rows), amounts)
+    both = sums.imag.astype(np.int64)
+    parts = [sums.real.astype(np.int64), both >> _COUNT_BITS, both & (2**_COUNT_BITS - 1)]
+    return narrowed(np.array(parts)).reshape(3, nodes, cells)

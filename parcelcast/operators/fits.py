@@ -2,7 +2,8 @@
 
 Cross-validation fits every scaler and model once per fold. Instead of looping over folds, rows carry a
 ``fit`` number from 0: a training row names the fit that learns from it, a row to score names the fit that
-scores it, and fitted parameters hold one entry per fit.
+scores it, and fitted parameters hold one entry per fit. A training row that several fits share is not
+copied: it has a ``fit_mask`` instead, with a bit for each of them.
 """
 
 from collections.abc import Callable
@@ -17,6 +18,8 @@ from parcelcast.functions.vectors import to_matrix
 from parcelcast.runtime import ship_library, small_table
 
 FIT = "fit"
+FIT_MASK = "fit_mask"
+MAX_FITS = 63
 
 
 def with_fit(rows: DataFrame) -> DataFrame:
@@ -24,6 +27,31 @@ def with_fit(rows: DataFrame) -> DataFrame:
     return rows if FIT in rows.columns else rows.withColumn(FIT, F.lit(0))
 
 
+def with_fit_mask(rows: DataFrame) -> DataFrame:
+    """Give rows that have no mask that of their one fit."""
+    if FIT_MASK in rows.columns:
+        return rows
+    return with_fit(rows).withColumn(FIT_MASK, F.expr(f"shiftleft(1L, {FIT})")).drop(FIT)
+
+
+def leave_folds_out(folded: DataFrame, fits: int) -> DataFrame:
+    """Share each row among all fits but the one numbered like its ``fold``."""
+    return folded.withColumn(FIT_MASK, F.expr(f"(shiftleft(-1L, {fits}) | shiftleft(1L, fold)) ^ -1L"))
+
+
+def copy_per_fit(shared: DataFrame, fits: int) -> DataFrame:
+    """Turn each row with a mask into one row for each of its fits."""
+    if fits == 1:
+        return shared.withColumn(FIT, F.lit(0)).drop(FIT_MASK)
+    offered = shared.withColumn(FIT, F.explode(F.sequence(F.lit(0), F.lit(fits - 1))))
+    return offered.where(F.bit_get(FIT_MASK, FIT) == 1).drop(FIT_MASK)
+
+
+def fits_in(mask: int) -> list[int]:
+    """The fits whose bits are set."""
+    return [fit for fit in range(mask.bit_length()) if mask >> fit & 1]
+
+
 def with_parameters(rows: DataFrame, **matrices: np.ndarray) -> DataFrame:
     """Add the columns ``NAME_0``, ``NAME_1`` and so on from each matrix's row for the fit.
 

@@ -1,6 +1,6 @@
 """Counts, means and variances of many columns in one narrow aggregation."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -8,23 +8,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.functions.vectors import as_vector
+from parcelcast.operators.fits import FIT_MASK, fits_in, with_fit_mask
 
 
 class Moments(NamedTuple):
-    """Arrays with one axis per grouping column and a last axis for the measured columns; 0 without values."""
+    """Arrays by fit, then by each grouping column, then by measured column; 0 where there are no values."""
 
     counts: np.ndarray
     means: np.ndarray
     variances: np.ndarray
 
 
-def column_moments(rows: DataFrame, columns: Sequence[str], by: Mapping[str, int]) -> Moments:
-    """The moments of the non-null values. ``by`` gives the grouping columns, each numbered from 0, and sizes."""
-    # One aggregate per column would compile to a method too long for the JVM to optimise.
-    cells = rows.select(*by, F.posexplode(as_vector(columns)).alias("place", "value")).dropna(subset="value")
+def column_moments(rows: DataFrame, columns: Sequence[str], fits: int = 1, **by: int) -> Moments:
+    """The moments of the non-null values. ``by`` names grouping columns, each numbered from 0, and their sizes.
+
+    Rows that several fits share are summed once, and each fit then combines the parts that it uses.
+    """
+    cells = with_fit_mask(rows).select(FIT_MASK, *by, F.posexplode(as_vector(columns)).alias("place", "value"))
+    statistics = (measure("value") for measure in (F.count, F.avg, F.var_pop, F.min, F.max))
+    parts = cells.dropna(subset="value").groupBy(FIT_MASK, *by, "place").agg(*statistics)
+
+    counts, means, squares = np.zeros((3, fits, *by.values(), len(columns)))
+    lowest, highest = np.full(counts.shape, np.inf), np.full(counts.shape, -np.inf)
+    for mask, *group, count, mean, variance, low, high in sorted(parts.collect()):
+        at = (fits_in(mask), *group)
+        gap, share = mean - means[at], count / (counts[at] + count)
+        squares[at] += count * variance + counts[at] * share * gap**2
+        means[at] += share * gap
+        counts[at] += count
+        lowest[at], highest[at] = np.minimum(lowest[at], low), np.maximum(highest[at], high)
     # Merging partial moments can leave a constant column a variance of a few rounding errors.
-    variance = F.expr("if(min(value) < max(value), var_pop(value), 0)")
-    moments = np.zeros((*by.values(), len(columns), 3))
-    for row in cells.groupBy(*by, "place").agg(F.count("*"), F.avg("value"), variance).collect():
-        moments[row[:-3]] = row[-3:]
-    return Moments(*np.moveaxis(moments, -1, 0))
+    return Moments(counts, means, np.where(lowest < highest, squares / np.maximum(counts, 1), 0))

@@ -7,7 +7,7 @@ from typing import Self
 import numpy as np
 from pyspark.sql import DataFrame
 
-from parcelcast.operators.fits import FIT, with_fit, with_parameters
+from parcelcast.operators.fits import with_parameters
 from parcelcast.operators.moments import column_moments
 from parcelcast.sources.fitted import storable
 
@@ -24,13 +24,21 @@ class Standardizer:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], fits: int = 1) -> Self:
         """Learn from the non-null values of the ``columns``, separately for each fit."""
-        moments = column_moments(with_fit(rows), columns, {FIT: fits})
+        moments = column_moments(rows, columns, fits)
         return cls(tuple(columns), moments.means, np.sqrt(moments.variances))
 
+    @property
+    def factors(self) -> np.ndarray:
+        """What a centred value is multiplied by: 1 over the deviation, or 0 for a constant column."""
+        return np.divide(1, self.deviations, out=np.zeros_like(self.deviations), where=self.deviations > 0)
+
+    def z_scores(self, fit: int, values: np.ndarray) -> np.ndarray:
+        """:meth:`transform` for an array whose last axis runs over the columns."""
+        return (values - self.means[fit]) * self.factors[fit]
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace the columns by z-scores. Null stays null, and a column learnt as constant becomes 0."""
-        factors = np.divide(1, self.deviations, out=np.zeros_like(self.deviations), where=self.deviations > 0)
         scores = {name: f"(`{name}` - mean_{place}) * factor_{place}" for place, name in enumerate(self.columns)}
-        return with_parameters(rows, mean=self.means, factor=factors).selectExpr(
+        return with_parameters(rows, mean=self.means, factor=self.factors).selectExpr(
             *(f"{scores.get(name, f'`{name}`')} AS `{name}`" for name in rows.columns)
         )

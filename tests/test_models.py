@@ -141,7 +141,7 @@ def test_the_kernel_machine_comes_close_to_the_exact_optimum(spark):
     kernel = np.exp(-gamma * ((values[:, None] - values) ** 2).sum(axis=2))
     duals = exact_kernel_svm(kernel, signs, c)
     bound = signs @ duals - duals @ kernel @ duals / 2
-    assert bound <= reached <= 1.01 * bound
+    assert bound <= reached <= 1.001 * bound
 
 
 @pytest.mark.parametrize(
@@ -150,10 +150,17 @@ def test_the_kernel_machine_comes_close_to_the_exact_optimum(spark):
         classifiers.logistic_regression_fit,
         classifiers.naive_bayes_scores,
         classifiers.naive_bayes_cross_validation,
-        classifiers.decision_tree_scores,
+        classifiers.kernel_svm_scores,
     ],
 )
 def test_training_on_one_label_stops_with_an_error(spark, tmp_path, job):
     data_dir = add_rows(tmp_path, shipments=[shipment(id) for id in range(9)], scoring_requests=[request(1)])
     with pytest.raises(ValueError, match="both delayed and on-time"):
         job(spark, data_dir)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+@pytest.mark.parametrize("job", [classifiers.decision_tree_scores, classifiers.random_forest_scores])
+def test_trees_on_one_label_give_that_label(spark, tmp_path, job, label):
+    scored = job(spark, add_rows(tmp_path, shipments=[shipment(id, label, cost=100 + id) for id in range(9)]))
+    assert scored.select("probability", "prediction").collect() == [(label, label)] * 9

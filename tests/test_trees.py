@@ -4,26 +4,35 @@ from dataclasses import asdict, replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from parcelcast.models import blocks
+from parcelcast.models.base import TrainingSet
 from parcelcast.models.trees import boosting
-from parcelcast.models.trees.bins import to_bins
+from parcelcast.models.trees.bins import Binning, row_draws, to_bins
 from parcelcast.models.trees.boosting import Boosting
-from parcelcast.models.trees.forest import DecisionTree, RandomForest
-from tests.support import area_under_curve
+from parcelcast.models.trees.forest import DecisionTree, RandomForest, bootstrap_weights
 from tests.toy_data import FEATURES, fit_on, toy_rows
 
 ROWS = toy_rows(1500)
 VALUES, LABELS = ROWS[FEATURES].to_numpy(float), ROWS.label.to_numpy()
-EVERY_SPLIT = [column < value for column in VALUES.T for value in np.unique(column)[1:]]
 EVERYONE = np.ones(len(ROWS), bool)
+SMALL_LEARNERS = [
+    DecisionTree(max_depth=3, min_split_rows=10, min_leaf_rows=5),
+    RandomForest(trees=30, max_depth=3, min_split_rows=10, min_leaf_rows=5),
+    Boosting("depthwise", trees=10, max_depth=2, l2=1.0, min_leaf_weight=0.01),
+]
 
 
-def grow_best_first(merit, is_allowed, max_depth, max_leaves=np.inf):
+def splits_on(features):
+    return [column < value for column in VALUES.T[features] for value in np.unique(column)[1:]]
+
+
+def grow_best_first(splits, merit, is_allowed, max_depth, max_leaves=np.inf):
     """The leaves, as row masks, of the tree that always makes the split with the largest gain next."""
 
     def best_split(leaf, depth):
-        sides = [(leaf & below, leaf & ~below) for below in EVERY_SPLIT if depth < max_depth]
+        sides = [(leaf & below, leaf & ~below) for below in splits if depth < max_depth]
         options = [(merit(a) + merit(b) - merit(leaf), a, b) for a, b in sides if is_allowed(a, b)]
         return (*max(options, key=lambda option: option[0], default=(0, None, None)), leaf, depth)
 
@@ -34,17 +43,17 @@ def grow_best_first(merit, is_allowed, max_depth, max_leaves=np.inf):
     return [leaf for *_, leaf, _ in leaves]
 
 
-def grow_symmetric(merit, depth):
+def grow_symmetric(splits, merit, depth):
     leaves = [EVERYONE]
     for _ in range(depth):
-        options = ([side & leaf for leaf in leaves for side in (below, ~below)] for below in EVERY_SPLIT)
+        options = ([side & leaf for leaf in leaves for side in (below, ~below)] for below in splits)
         leaves = max(options, key=lambda option: sum(map(merit, option)))
     return leaves
 
 
-def textbook_step(settings, log_odds):
+def textbook_step(settings, log_odds, sampled, splits):
     chance = 1 / (1 + np.exp(-log_odds))
-    gradient, curvature = chance - LABELS, chance * (1 - chance)
+    gradient, curvature = (chance - LABELS) * sampled, chance * (1 - chance) * sampled
 
     def value(leaf):
         pull = gradient[leaf].sum()
@@ -54,16 +63,22 @@ def textbook_step(settings, log_odds):
         return value(leaf) ** 2 * (curvature[leaf].sum() + settings.l2)
 
     def is_allowed(*sides):
-        return all(s.sum() >= settings.min_leaf_rows and curvature[s].sum() >= settings.min_leaf_weight for s in sides)
+        rows, weight = (min(amount[side].sum() for side in sides) for amount in (sampled, curvature))
+        return rows >= settings.min_leaf_rows and weight >= settings.min_leaf_weight
 
     if settings.growth == "symmetric":
-        leaves = grow_symmetric(merit, settings.max_depth)
+        leaves = grow_symmetric(splits, merit, settings.max_depth)
     else:
         budget = settings.max_leaves if settings.growth == "leafwise" else np.inf
-        leaves = grow_best_first(merit, is_allowed, settings.max_depth, budget)
+        leaves = grow_best_first(splits, merit, is_allowed, settings.max_depth, budget)
     return log_odds + settings.learning_rate * sum(value(leaf) * leaf for leaf in leaves)
 
 
+@pytest.fixture(scope="module")
+def keys(spark):
+    return spark.range(len(ROWS)).select(F.xxhash64("id")).toArrow()[0].to_numpy().view(np.uint64)
+
+
 @pytest.fixture
 def many_tasks(monkeypatch):
     monkeypatch.setattr(blocks, "MIN_TASK_ROWS", 100)
@@ -71,6 +86,7 @@ def many_tasks(monkeypatch):
 
 def test_the_decision_tree_is_the_greedy_gini_tree(spark, many_tasks):
     leaves = grow_best_first(
+        splits_on(slice(None)),
         merit=lambda leaf: -2 * leaf.sum() * LABELS[leaf].var(),
         is_allowed=lambda a, b: min(a.sum(), b.sum()) >= 25 and a.sum() + b.sum() >= 120,
         max_depth=7,
@@ -82,35 +98,61 @@ def test_the_decision_tree_is_the_greedy_gini_tree(spark, many_tasks):
 @pytest.mark.parametrize(
     "settings",
     [
-        Boosting("depthwise", trees=3, max_depth=3, l2=0.5, min_leaf_weight=8),
-        Boosting("leafwise", trees=3, max_depth=5, l2=2, l1=0.5, max_leaves=7, min_leaf_rows=60),
-        Boosting("symmetric", trees=3, max_depth=3, l2=5),
+        Boosting("depthwise", trees=7, max_depth=3, l2=0.5, min_leaf_weight=8),
+        Boosting("leafwise", trees=7, max_depth=5, l2=2, l1=0.5, max_leaves=7, min_leaf_rows=60),
+        Boosting("symmetric", trees=7, max_depth=3, l2=5),
     ],
     ids=lambda settings: settings.growth,
 )
-def test_boosting_without_overlap_is_the_textbook_algorithm(spark, many_tasks, settings):
-    settings = replace(settings, learning_rate=0.5, overlap=False)
+@pytest.mark.parametrize("share", [1.0, 0.8])
+def test_boosting_is_the_textbook_algorithm(spark, keys, many_tasks, settings, share):
+    settings = replace(settings, learning_rate=0.5, row_share=share, feature_share=share)
     log_odds = np.full(len(ROWS), np.log(LABELS.mean() / (1 - LABELS.mean())))
-    for _ in range(settings.trees):
-        log_odds = textbook_step(settings, log_odds)
+    for tree_no in range(settings.trees):
+        sampled = row_draws(keys, settings.seed, tree_no) < int(share * 2**16)
+        features = settings.features_of_tree(tree_no, len(FEATURES))
+        assert sampled.mean() == pytest.approx(share, abs=0.04) and len(features) == share * len(FEATURES)
+        log_odds = textbook_step(settings, log_odds, sampled, splits_on(features))
     np.testing.assert_allclose(fit_on(spark, settings, ROWS).totals(0, VALUES), log_odds, atol=1e-5)
 
 
-def test_overlapping_trees_get_leaf_values_from_up_to_date_gradients(spark):
-    model = fit_on(spark, Boosting("depthwise", trees=20, max_depth=3, l2=1.0), ROWS)
-    log_odds, bins = np.full(len(ROWS), model.prior_log_odds[0]), to_bins(model.edges[0], VALUES)
-    for tree, values in enumerate(model.trees.leaves[0]):
-        leaves, chance = model.trees.positions(0, tree, bins, 3), 1 / (1 + np.exp(-log_odds))
-        newton_step = np.bincount(leaves, LABELS - chance, 8) / (np.bincount(leaves, chance * (1 - chance), 8) + 1)
-        np.testing.assert_allclose(values, 0.05 * newton_step, atol=1e-6)
-        log_odds += values[leaves]
-
-
-def test_overlap_costs_no_held_out_accuracy(spark):
-    settings, unseen = Boosting("depthwise", trees=60, max_depth=3, l2=1.0, row_share=0.8), toy_rows(20_000, seed=1)
-    models = (fit_on(spark, replace(settings, overlap=overlap), ROWS) for overlap in (True, False))
-    overlapped, sequential = (area_under_curve(unseen.label, m.totals(0, unseen[FEATURES].to_numpy())) for m in models)
-    assert overlapped == pytest.approx(sequential, abs=0.003)
+def test_every_leaf_of_the_forest_holds_enough_distinct_rows_of_its_sample(spark, keys, many_tasks):
+    settings = RandomForest(trees=20, max_depth=10, min_split_rows=10, min_leaf_rows=5)
+    model = fit_on(spark, settings, ROWS)
+    bins, smallest = to_bins(model.edges[0], VALUES), []
+    for tree_no, shares in enumerate(model.trees.leaves[0]):
+        leaf = model.trees.positions(0, tree_no, bins, settings.max_depth)
+        weights, reached = bootstrap_weights(keys, settings.seed, tree_no), np.unique(leaf)
+        rows, weight, ones = (np.bincount(leaf, each)[reached] for each in (weights > 0, weights, weights * LABELS))
+        smallest.append(rows.min())
+        assert len(reached) == 1 or np.allclose(shares[reached], ones / weight)
+    assert min(smallest) == settings.min_leaf_rows
+
+
+def test_bins_follow_the_real_values_and_use_their_whole_budget(spark, many_tasks):
+    size, lots = 5100, np.random.default_rng(2)
+    columns = {
+        "x": 10**9 + np.arange(size) % 255,
+        "y": np.where(np.arange(size) % 3, lots.normal(size=size), 0.25),
+        "noise": np.where(np.arange(size) % 50, 1 + 1e-12 * lots.permutation(size), 1e300),
+        "large": lots.permutation(size),
+    }
+    rows = toy_rows(size).assign(**columns)
+    with TrainingSet(spark.createDataFrame(rows), features=FEATURES) as training:
+        binning = Binning.learn(training, 255)
+    assert binning.bin_counts().tolist() == [[255, 255, 255, 255, 1]]
+    assert all(set(edges[np.isfinite(edges)]) <= set(rows[name]) for name, edges in zip(FEATURES, binning.edges[0]))
+    sizes = [np.sort(np.bincount(bins)) for bins in to_bins(binning.edges[0], rows[FEATURES].to_numpy())]
+    assert set(sizes[0]) == {20} and all(each[-2] <= 25 for each in sizes[:4])
+
+
+@pytest.mark.parametrize("learner", SMALL_LEARNERS, ids=["tree", "forest", "boosting"])
+@pytest.mark.parametrize("values", [[5001, 5002], range(100)], ids=["adjacent values", "a tail of 1%"])
+def test_a_rule_on_the_highest_value_is_learnt(spark, learner, values):
+    x = np.resize(values, 2000)
+    rows = toy_rows(2000).assign(x=x, y=0, noise=0, large=0, label=(x == x.max()).astype(np.int32))
+    totals = fit_on(spark, learner, rows).totals(0, rows[FEATURES].to_numpy(float))
+    assert totals[x == x.max()].min() > totals[x < x.max()].max()
 
 
 @pytest.mark.parametrize(
@@ -129,12 +171,11 @@ def test_partitioning_and_lost_caches_do_not_change_the_model(spark, monkeypatch
     monkeypatch.setattr(blocks.Blocks, "__init__", lambda self, rdd: cache(self, rdd) or self.release())
     monkeypatch.setattr(blocks, "MAX_TASK_ROWS", 200)
     monkeypatch.setattr(blocks, "_MERGE_FAN_IN", 3)
-    monkeypatch.setattr(boosting, "_PASSES_PER_CACHE", 3)
-    monkeypatch.setattr(boosting, "_CACHES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 3)
     recomputed = fit_on(spark, learner, ROWS[::-1])
     np.testing.assert_equal(asdict(recomputed), asdict(undisturbed))
 
 
-def test_training_frees_its_caches(spark):
+def test_training_frees_its_caches(spark, many_tasks):
     fit_on(spark, Boosting("symmetric", trees=10, max_depth=2, l2=1.0), ROWS)
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
