@@ -2,11 +2,11 @@
 
 1. Of points with equal vectors only the ``k`` smallest ids can ever be returned, so the rest are set aside.
 2. A k-d tree cuts space into cells of similar size. A sample places the cuts; it cannot change the result.
-3. Every query searches the cell that it falls in, which bounds the distance to its k-th neighbour.
-4. A query whose bound reaches into other cells visits those too, and its finds are merged.
+3. Crowded cells are cut again into shards, on the executors.
+4. Every query searches the shard that it falls in, which bounds the distance to its k-th neighbour.
+5. A query whose bound reaches into other shards visits those too, and its finds are merged.
 
-No task gets more than a bounded number of rows: a crowded cell's points are dealt into shards, and its
-queries into batches.
+No task gets more than a bounded number of rows: the queries of a busy shard are dealt into batches.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,21 +16,23 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from parcelcast.functions.vectors import to_matrix
 from parcelcast.operators.fits import FIT, with_computed, with_fit
+from parcelcast.operators.lookup import lookup
 from parcelcast.operators.neighbours.local_search import FOUND_SCHEMA, cells_in_reach, search_shard
+from parcelcast.operators.neighbours.shards import CELL, Shards
 from parcelcast.operators.neighbours.space_tree import SpaceTree
-from parcelcast.runtime import materialize, small_table
+from parcelcast.runtime import materialize
 
 TASK_ROWS = 200_000
 MAX_CELLS = 2**14
 
-_CELL = [FIT, "cell"]
+_SHARD = [*CELL, "shard"]
 _FOUND = ("nearness", "neighbour_ids", "distances", "labels")
 _MIN_TASK_ROWS = 2_000
 _MAX_TASKS = 100_000
@@ -81,64 +83,64 @@ class _CellIndex:
 
     def __init__(self, points: DataFrame, k: int, stretch: float, task_rows: int) -> None:
         self._spark, self._k, self._stretch, self._task_rows = points.sparkSession, k, stretch, task_rows
-        points = materialize(_without_surplus_copies(points, k))
+        self._per_cell = max(_SAMPLE_PER_CELL, 2 * k)
         trees = self._cut_into_cells(points)
-        self._points = materialize(_with_cell(points, trees))
+        located = materialize(_with_cell(_without_surplus_copies(points, k), trees))
 
         axes = range(max((tree.low.shape[1] for tree in trees.values()), default=1))
         corners = (F.expr(f"array({', '.join(f'{end}(vector[{axis}])' for axis in axes)})") for end in ("min", "max"))
         self._sizes, boxes = {}, {fit: {} for fit in trees}
-        for fit, cell, size, *box in self._points.groupBy(*_CELL).agg(F.count("*"), *corners).collect():
+        for fit, cell, size, *box in located.groupBy(*CELL).agg(F.count("*"), *corners).collect():
             self._sizes[fit, cell], boxes[fit][cell] = size, box
         self._trees = self._spark.sparkContext.broadcast({fit: trees[fit].around(boxes[fit]) for fit in trees})
+        self._shards = Shards(located, self._sizes, k, task_rows, self._per_cell)
+        self._points = self._shards.with_own_shard(located, "id")
 
     def search_home_cells(self, queries: DataFrame) -> DataFrame:
-        """Search one shard of each query's own cell, and list the ``further_cells`` that it has to visit."""
-        visits = materialize(_with_cell(queries.select(FIT, "query", "vector"), self._trees.value))
-        k, stretch, trees = self._k, self._stretch, self._trees
+        """Search each query's own shard, and list the ``further_cells`` that it has to visit."""
+        located = materialize(_with_cell(queries.select(FIT, "query", "vector"), self._trees.value))
+        visits, k, stretch, trees = self._shards.with_own_shard(located, "query"), self._k, self._stretch, self._trees
 
         def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-            fit, cell, shards = (asked[name][0].as_py() for name in (*_CELL, "shards"))
+            fit, cell, shard = (asked[name][0].as_py() for name in _SHARD)
             vectors = to_matrix(asked["vector"])
             found, reach = search_shard(vectors, np.full(len(vectors), np.inf), held, k, stretch)
-            further = cells_in_reach(trees.value[fit], vectors, reach, stretch, cell if shards == 1 else None)
-            result = {name: asked[name] for name in (FIT, "query", "cell", "vector")} | found
+            further = cells_in_reach(trees.value[fit], vectors, reach, stretch, cell if shard == 0 else None)
+            result = {name: asked[name] for name in (FIT, "query", "cell", "shard", "vector")} | found
             # Most queries are settled now, and need not carry what only a further search and merge would read.
             is_unsettled = pc.greater(further.value_lengths(), 0)
             result |= {name: pc.if_else(is_unsettled, result[name], None) for name in ("vector", "nearness")}
             return pa.table({**result, "reach": reach, "further_cells": further})
 
-        added = f"cell int, vector array<double>, {FOUND_SCHEMA}, reach double, further_cells array<int>"
+        added = f"cell int, shard int, vector array<double>, {FOUND_SCHEMA}, reach double, further_cells array<int>"
         schema = StructType([visits.schema[FIT], visits.schema["query"], *StructType.fromDDL(added)])
-        return self._meet(visits, F.array(_home_shard()), search, schema)
+        return self._meet(visits, search, schema)
 
     def search_further_cells(self, at_home: DataFrame) -> DataFrame:
         """Search each shard of those cells that a query has not seen, for points within its reach."""
-        cell = F.explode("further_cells").alias("cell")
-        visits = at_home.select(FIT, "query", "vector", "reach", F.col("cell").alias("home"), cell)
+        home = F.struct("cell", "shard")
+        cells = at_home.select(FIT, "query", "vector", "reach", home.alias("home"), F.explode("further_cells").alias("to"))
+        shards = self._shards.with_shards_in_reach(cells.withColumnRenamed("to", "cell"), "query", self._stretch)
+        visits = shards.where(F.col("home") != home).drop("home")
         k, stretch = self._k, self._stretch
 
         def search(asked: pa.Table, held: pa.Table) -> pa.Table:
             found, _ = search_shard(to_matrix(asked["vector"]), asked["reach"].to_numpy(), held, k, stretch)
             return pa.table({"query": asked["query"], **found})
 
-        seen = F.when(F.col("cell") == F.col("home"), _home_shard()).otherwise(-1)
         schema = StructType([visits.schema["query"], *StructType.fromDDL(FOUND_SCHEMA)])
-        return self._meet(visits, F.array_remove(_all_of("shards"), seen), search, schema)
+        return self._meet(visits, search, schema)
 
-    def _meet(self, visits: DataFrame, shards: Column, search: _Search, schema: StructType) -> DataFrame:
-        """Bring each visit together with the points of some ``shards`` of its cell, and ``search`` there."""
-        one_per_cell, tasks = self._plan_tasks(visits)
-        asked = visits.join(one_per_cell, _CELL).withColumn("shard", F.explode(shards))
-        asked = asked.withColumn("batch", _deal("batches", "query"))
-        held = self._points.join(one_per_cell, _CELL).withColumn("shard", _deal("shards", "id"))
-        held = held.withColumn("batch", F.explode(_all_of("batches")))
+    def _meet(self, visits: DataFrame, search: _Search, schema: StructType) -> DataFrame:
+        """Bring each visit together with the points of its shard, and ``search`` there."""
+        one_per_shard, tasks = self._plan_tasks(visits)
+        asked = lookup(visits, one_per_shard, _SHARD).withColumn("batch", F.expr("pmod(xxhash64(query), batches)"))
+        held = lookup(self._points, one_per_shard, _SHARD).withColumn("batch", F.expr("explode(sequence(0, batches - 1))"))
 
         def by_task(side: DataFrame) -> GroupedData:
             # Renaming gives each side columns of its own, even where both derive from the same rows.
-            numbered = side.toDF(*side.columns).withColumn("task", F.expr("first_task + shard * batches + batch"))
-            lean = numbered.drop("first_task", "shard", "batches", "batch")
-            return lean.repartitionById(min(max(tasks, 1), _MAX_TASKS), "task").groupBy("task")
+            lean = side.toDF(*side.columns).drop("batches")
+            return lean.repartition(min(2 * tasks + 1, _MAX_TASKS), *_SHARD, "batch").groupBy(*_SHARD, "batch")
 
         nothing = to_arrow_schema(schema).empty_table()
         return by_task(asked).cogroup(by_task(held)).applyInArrow(
@@ -146,16 +148,12 @@ class _CellIndex:
         )
 
     def _plan_tasks(self, visits: DataFrame) -> tuple[DataFrame, int]:
-        """Give each visited cell one task per shard of its points and batch of its visits."""
-        demand = visits.groupBy(*_CELL).count().collect()
-        batch_rows = self._rows_per_task(sum(visitors for *_, visitors in demand))
-        plan, tasks = [], 0
-        for fit, cell, visitors in demand:
-            shards, batches = ceil(self._sizes[fit, cell] / self._task_rows), ceil(visitors / (2 * batch_rows))
-            plan.append((fit, cell, shards, batches, tasks))
-            tasks += shards * batches
-        schema = f"{FIT} int, cell int, shards int, batches int, first_task int"
-        return F.broadcast(small_table(self._spark, plan, schema)), tasks
+        """The number of ``batches`` of each visited shard, and about how many there are in all."""
+        demand = materialize(visits.groupBy(*_SHARD).count())
+        shards, visitors = demand.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+        batch_rows = 2 * self._rows_per_task(visitors)
+        batches = F.ceil(F.col("count") / batch_rows).alias("batches")
+        return demand.select(*_SHARD, batches), max(shards, ceil(visitors / batch_rows))
 
     def _rows_per_task(self, rows: int) -> float:
         """A share that keeps all cores busy, and that may double without passing the bound of a task."""
@@ -166,14 +164,13 @@ class _CellIndex:
         """One tree per fit, from a sample whose size depends only on the bounded number of cells."""
         fits = points.groupBy(FIT).agg(F.count("*"), F.first("vector")).collect()
         total = sum(size for _, size, _ in fits)
-        per_cell = max(_SAMPLE_PER_CELL, 2 * self._k)
-        share = min(1.0, per_cell / max(self._rows_per_task(total), total / MAX_CELLS))
+        share = min(1.0, self._per_cell / max(self._rows_per_task(total), total / MAX_CELLS))
         sample = points.select(FIT, "vector").sample(share, seed=0).toArrow()
         trees = {}
         for fit, _, any_vector in fits:
             vectors = sample["vector"].filter(sample[FIT].to_numpy() == fit)
             drawn = to_matrix(vectors) if len(vectors) else np.array([any_vector])
-            trees[fit] = SpaceTree.grow(drawn, leaf_size=per_cell * 3 // 2, least=self._k)
+            trees[fit] = SpaceTree.grow(drawn, leaf_size=self._per_cell * 3 // 2, least=self._k)
         return trees
 
 
@@ -193,15 +190,3 @@ def _with_cell(rows: DataFrame, trees: dict[int, SpaceTree]) -> DataFrame:
 
 def _cell_of(trees: dict[int, SpaceTree], fit: int, vectors: np.ndarray) -> np.ndarray:
     return trees[fit].leaf_of(vectors)
-
-
-def _home_shard() -> Column:
-    return _deal("shards", "query")
-
-
-def _deal(hands: str, key: str) -> Column:
-    return F.expr(f"int(pmod(xxhash64('{hands}', {key}), {hands}))")
-
-
-def _all_of(count: str) -> Column:
-    return F.expr(f"sequence(0, {count} - 1)")

@@ -52,6 +52,14 @@ class SpaceTree:
             high[node] = np.maximum(high[cut.below], high[cut.above])
         return replace(self, low=low, high=high)
 
+    def filling_space(self) -> Self:
+        """The same cuts, with boxes that reach as far as the cuts allow, and so hold for any further points."""
+        low, high = np.full_like(self.low, -np.inf), np.full_like(self.high, np.inf)
+        for node, cut in sorted(self.cuts.items()):
+            low[[cut.below, cut.above]], high[[cut.below, cut.above]] = low[node], high[node]
+            high[cut.below, cut.axis] = low[cut.above, cut.axis] = cut.at
+        return replace(self, low=low, high=high)
+
     def members(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf that some of ``points`` fall in, with the positions of those points."""
         pending = [(0, np.arange(len(points)))]

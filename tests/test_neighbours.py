@@ -61,6 +61,20 @@ def test_each_fit_is_searched_exactly_across_cells_and_batches(spark, monkeypatc
     assert [row.labels for row in found] == (expected % 2).tolist()
 
 
+def test_visits_per_query_do_not_grow_with_the_points_of_a_crowded_cell(spark, monkeypatch):
+    visits, meet = [], join._CellIndex._meet
+    monkeypatch.setattr(join, "MAX_CELLS", 1)
+    monkeypatch.setattr(join._CellIndex, "_meet", lambda *given: visits.append(given[1].count()) or meet(*given))
+    lots = np.random.default_rng(6)
+    asked = lots.random((300, 2))
+    for size in (1000, 10_000):
+        held, ids = lots.random((size, 2)), np.arange(size)
+        queries, points = table_of(spark, asked, range(300)), table_of(spark, held, ids)
+        found = nearest_neighbours(queries, points, 3, ["id"], task_rows=500).orderBy("id").collect()
+        assert [row.neighbour_ids for row in found] == by_brute_force(asked, held, ids, 3)[0].tolist()
+        assert sum(visits[-2:]) < 1.5 * len(asked)
+
+
 def test_a_stretched_search_stays_within_its_factor(spark):
     lots = np.random.default_rng(5)
     asked, held, ids = lots.normal(size=(400, 8)), lots.normal(size=(4000, 8)), np.arange(4000)
