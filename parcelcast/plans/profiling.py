@@ -98,7 +98,7 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count shipments by label on a 30 by 30 grid for each pair of five measures, in place of a scatter plot."""
-    labelled = labelled_shipments(spark, data_dir, *PAIRED_MEASURES)
+    labelled = materialize(labelled_shipments(spark, data_dir, *PAIRED_MEASURES).drop("id"))
     return distributions.pair_grid_counts(labelled, PAIRED_MEASURES)
 
 

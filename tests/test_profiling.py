@@ -5,10 +5,10 @@ import pandas as pd
 import pytest
 
 from parcelcast.operators import distributions
-from parcelcast.operators.correlation import correlation_matrix
+from parcelcast.operators.correlation import correlation_matrix, pair_moments
 from parcelcast.plans import profiling
 from parcelcast.runtime import small_table
-from tests.support import add_rows, request, shipment, stored_rows
+from tests.support import add_rows, physical_plan, request, shipment, stored_rows
 
 
 def test_distinct_estimates_are_within_five_percent(spark, medium_dir):
@@ -80,6 +80,17 @@ def test_bins_of_huge_integers_are_exact(spark):
     assert sorted(row.bin_x for row in distributions.pair_grid_counts(rows, ["x", "y"]).collect()) == [0, 15, 16, 29]
 
 
+def test_correlations_shuffle_moments_and_never_multiply_rows(spark):
+    rows = spark.range(0, 3000, 1, 3).selectExpr("id + 1e9 AS a", "if(id % 7 = 0, NULL, -id) AS b", "sin(id) AS c")
+    assert "Generate" not in physical_plan(pair_moments(rows, rows.columns))
+    found = correlation_matrix(rows, rows.columns).toPandas().correlation
+    np.testing.assert_allclose(found, rows.toPandas().corr().to_numpy().ravel(), atol=1e-9)
+
+
+def test_pair_density_drops_repeats_only_once(spark, small_dir):
+    assert physical_plan(profiling.pair_density(spark, small_dir)).count("Exchange") == 1
+
+
 def test_a_column_that_is_constant_where_its_partner_has_values_has_no_correlation(spark):
     rows = spark.range(0, 700, 1, 7).selectExpr("if(id < 650, 0.1D, id) AS a", "if(id < 650, id, NULL) AS b")
     found = {(a, b): rest for a, b, *rest in correlation_matrix(rows, ["a", "b"]).collect()}
