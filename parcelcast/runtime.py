@@ -1,6 +1,7 @@
 """What the library needs from a Spark application: a session, a shared folder and its code on executors."""
 
 import io
+import logging
 import tempfile
 import threading
 import uuid
@@ -21,6 +22,8 @@ from parcelcast.sources import files
 _setup_lock = threading.RLock()
 _shipped_to: set[str] = set()
 
+logger = logging.getLogger(__name__)
+
 
 def session_builder(app_name: str = "parcelcast") -> SparkSession.Builder:
     """A builder with settings that suit the library. Jobs also run in any other session."""
@@ -50,9 +53,18 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder on shared storage."""
+    return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
-    """The folder that the caller chose, or else a new scratch folder on shared storage."""
-    return chosen or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    """The folder that the caller chose, or else a scratch folder, whose path is logged."""
+    if chosen:
+        return chosen
+    folder = scratch_folder(spark)
+    logger.warning("no output folder was given, so this run's outputs go to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach. Nothing here deletes."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,18 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def replace_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Like :func:`write_bytes`, but by way of a draft beside the file, so that a stop never leaves it cut off."""
+    folder, _, name = path.rpartition("/")
+    draft, hadoop = f"{folder}/_{name}.{uuid.uuid4().hex[:8]}", spark._jvm.org.apache.hadoop.fs
+    write_bytes(spark, draft, content)
+    system, location = _locate(spark, path)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(system.makeQualified(hadoop.Path(draft)), system.makeQualified(location), options)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The whole content of a small file."""
     system, location = _locate(spark, path)

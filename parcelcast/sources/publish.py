@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from parcelcast.runtime import output_folder, side_by_side
+from parcelcast.runtime import scratch_folder, side_by_side
 from parcelcast.sources import files
 
 MARKER = "_PUBLISHED"
@@ -90,9 +90,9 @@ def write_leaderboard_csv(leaderboard: DataFrame, path: str) -> None:
         for field in leaderboard.schema
         if isinstance(field.dataType, DoubleType)
     }
-    draft = output_folder(spark)
+    draft = scratch_folder(spark)
     leaderboard.withColumns(rounded).repartition(1).sortWithinPartitions("place").write.csv(
         draft, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     (part,) = (name for name in files.list_names(spark, draft) if name.endswith(".csv"))
-    files.write_bytes(spark, path, files.read_bytes(spark, f"{draft}/{part}"))
+    files.replace_bytes(spark, path, files.read_bytes(spark, f"{draft}/{part}"))
