@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.types import StructType
 
 from parcelcast.schema import TABLES
 from parcelcast.sources.tables import table_path
@@ -29,11 +30,11 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The rows of a table, with its declared schema, as its files arrive."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """The rows of a table, with its declared schema or the given one, as its files arrive."""
     # A file stream refuses the plain path of a single file, but takes a pattern that matches only that path.
     literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", data_dir)
-    return file_stream(spark).schema(TABLES[name]).parquet(table_path(literal, f"{{{name}}}"))
+    return file_stream(spark).schema(schema or TABLES[name]).parquet(table_path(literal, f"{{{name}}}"))
 
 
 def run_streams(spark: SparkSession, folder: str, every: str | None, **writers: DataStreamWriter) -> None:
