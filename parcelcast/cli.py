@@ -8,9 +8,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from parcelcast.plans import (
+    best_model,
     classifiers,
     comparison,
     evaluation,
+    exploration,
     features,
     ingestion,
     profiling,
@@ -25,6 +27,7 @@ from parcelcast.streaming import jobs as streaming
 _JOB_MODULES = (
     ingestion,
     profiling,
+    exploration,
     features,
     sampling,
     classifiers,
@@ -32,6 +35,7 @@ _JOB_MODULES = (
     study,
     evaluation,
     scoring,
+    best_model,
     streaming,
 )
 
@@ -54,6 +58,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = jobs[chosen.job]
     signature = inspect.signature(job)
     stores_by_itself = "output_dir" in signature.parameters
+    if stores_by_itself and not chosen.output_dir:
+        parser.error(f"{chosen.job} stores its outputs, so it needs --output-dir")
     options = {"output_dir": chosen.output_dir if stores_by_itself else None, "every": chosen.every}
     options = {name: value for name, value in options.items() if value is not None}
     try:

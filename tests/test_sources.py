@@ -1,5 +1,6 @@
 """Reading export files, and outputs that appear all at once."""
 
+import gzip
 from itertools import groupby
 from pathlib import Path
 
@@ -7,9 +8,12 @@ import pytest
 
 from parcelcast.operators.records import with_record_numbers
 from parcelcast.plans import ingestion
+from parcelcast.runtime import output_folder
+from parcelcast.sources import files
 from parcelcast.sources.export_files import read_export_lines
 from parcelcast.sources.progress import Progress
 from parcelcast.sources.publish import is_published, new_version, publish_table, read_published
+from parcelcast.streaming.jobs import stream_ingest_shipments
 from tests.support import HEADER, assert_same_rows, stored_rows
 
 
@@ -39,6 +43,43 @@ def test_ingest_stores_records_quarantine_and_report_and_can_be_rerun(spark, tmp
     assert sorted(numbered.collect()) == [(0, 1, 282), (1, 1, 283)]
 
 
+@pytest.mark.parametrize("streamed", [False, True], ids=["batch", "stream"])
+def test_no_export_is_lost_to_its_name_or_its_header(spark, tmp_path, streamed):
+    inbox, out, record = tmp_path / "in", f"{tmp_path}/out", '{},A,"Ship, slow",4,3,{},3,low,M,10,{},1'.format
+    swapped = HEADER.split(",")
+    swapped[5], swapped[10] = swapped[10], f'"{swapped[5]}"'
+    inbox.mkdir()
+    (inbox / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{record(1, 200, 3000)}".encode()))
+    (inbox / "UPPER.CSV").write_text(f"{HEADER.upper()}\n{record(2, 200, 3000)}")
+    (inbox / "swapped.csv").write_text(f"{','.join(swapped)}\n{record(3, 3000, 200)}\n3,A")
+    (inbox / "headless.csv").write_text(f"{record(4, 200, 3000)}\n{record(5, 200, 3000)}")
+
+    loaded = (stream_ingest_shipments if streamed else ingestion.ingest_shipment_files)(spark, str(inbox), out)
+    found = loaded.select("id", "shipment_mode", "cost", "weight_g").collect()
+    assert sorted(found) == [(id, "Ship, slow", 200, 3000) for id in (1, 2, 3)]
+    stored = spark.read.parquet(f"{out}/ingested") if streamed else read_published(spark, f"{out}/quarantined_lines")
+    refused = sorted(row[:3] for row in stored.where("reason IS NOT NULL").collect())
+    assert refused == [("headless.csv", 1, "header"), ("headless.csv", 2, "header"), ("swapped.csv", 3, "shape")]
+
+
+def test_a_stop_while_replacing_a_file_leaves_the_old_one_whole(spark, tmp_path, monkeypatch):
+    def write_half(session, path, content, write=files.write_bytes):
+        write(session, path, content[:2])
+        raise InterruptedError
+
+    path = f"{tmp_path}/board.csv"
+    for content in (b"first", b"second"):
+        files.replace_bytes(spark, path, content)
+    monkeypatch.setattr(files, "write_bytes", write_half)
+    with pytest.raises(InterruptedError):
+        files.replace_bytes(spark, path, b"third")
+    assert files.read_bytes(spark, path) == b"second"
+
+
+def test_a_scratch_output_folder_is_logged(spark, caplog):
+    assert output_folder(spark) in caplog.text
+
+
 def test_a_stop_midway_leaves_the_old_output_and_deletes_nothing(spark, tmp_path):
     folder = str(tmp_path)
     (tmp_path / "keep.txt").write_text("someone else's file")

@@ -65,7 +65,7 @@ def test_the_study_resumes_after_a_failure_and_delivers_everything(spark, small_
     assert bundle.model.features == FEATURES
     labelled = run_sql(sql_definition("ingest_shipment_files"), small_dir).to_pandas().label.count()
     assert set(comparison.train_rows + comparison.validation_rows) == {labelled * 4 // 5}
-    for output in ("export", "quarantined_lines", "profile/columns", "reports/roc_curve", "reports/consensus_features"):
+    for output in ("export", "quarantined_lines", "profile/pair_density", "reports/roc_curve", "reports/consensus_features"):
         assert is_published(spark, f"{tmp_path}/{output}")
     assert read_published(spark, f"{tmp_path}/reports/classification_report").count() == 45
 
@@ -79,7 +79,10 @@ def test_the_command_line_runs_a_job_and_stores_its_result(spark, small_dir, tmp
     assert read_published(spark, f"{tmp_path}/duplicate_row_count").count() == 1
 
 
-@pytest.mark.parametrize("arguments", [["roc_auc", "in", "--every", "1 minute"], ["score_with_trained_model", "in"]])
+@pytest.mark.parametrize(
+    "arguments",
+    [["roc_auc", "in", "--every", "1 minute"], ["score_with_trained_model", "in"], ["score_requests_stream", "in"]],
+)
 def test_the_command_line_refuses_options_that_do_not_suit_the_job(arguments):
     with pytest.raises(SystemExit):
         cli.main(arguments)
