@@ -12,13 +12,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(sample_data):
+    return os.path.join(sample_data, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(sample_data):
+    return os.path.join(sample_data, "sf0.01")
 
 
 @pytest.fixture(scope="session")
