@@ -112,7 +112,8 @@ class Mixer:
             raise ValueError(f"there are {count} sources; group them into at most {MAX_SOURCES}")
         words, weight, cap = self.share * (total or 0), F.col("weight"), self.max_repeats * F.col("source_size")
         everything = Window.partitionBy(F.lit(0))
-        numbered = sizes.withColumn("source_no", F.row_number().over(everything.orderBy(F.asc_nulls_last("source"))) - 1)
+        by_name = everything.orderBy(F.asc_nulls_last("source"))
+        numbered = sizes.withColumn("source_no", F.row_number().over(by_name) - 1)
         # Sources reach their caps in this order. Each row gives the words per unit of weight if just those
         # before it are capped; any wrong guess gives too few, so the highest is the true level.
         by_headroom = everything.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source_no")

@@ -59,7 +59,8 @@ class NearDuplicates:
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest non-null id of its group."""
-        return self._with_leaders(docs).select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+        component_id = F.col("leader.doc_id").alias("component_id")
+        return self._with_leaders(docs).select("key.doc_id", "fingerprint", component_id)
 
     def deduplicated(self, docs: DataFrame) -> DataFrame:
         """One unchanged row of each group: that with the smallest id, and only one if it is repeated."""
@@ -68,11 +69,12 @@ class NearDuplicates:
         return docs.withColumn(key, document_key()).join(leaders, key, "left_semi").dropDuplicates([key]).drop(key)
 
     def _with_leaders(self, docs: DataFrame) -> DataFrame:
+        """Each row's ``key`` and ``fingerprint``, and the key of its group's first row as ``leader``."""
         compute = partial(shingle_fingerprints, shingle_words=self.shingle_words)
         fingerprint = batches.text_function(docs.sparkSession, compute, "long")
         rows = materialize(docs.select(document_key().alias("key"), fingerprint.alias("fingerprint")))
-        precedence = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")
-        classes = materialize(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first"), F.count("*").alias("rows")))
+        first = F.min(F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")).alias("first")
+        classes = materialize(rows.groupBy("fingerprint").agg(first, F.count("*").alias("rows")))
 
         links = PigeonholeIndex.fit(classes, self.max_distance).neighbours(classes)
         parents = connected_components(links.withColumnRenamed("fingerprint", "node"))

@@ -6,7 +6,7 @@ near-equal sequences by multiway differencing.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.llm import text_batches as batches
-from parcelcast.llm.differencing import fitting_windows
+from parcelcast.llm.differencing import Window, fitting_windows
 from parcelcast.llm.tokenizing import TextEncoder
 from parcelcast.runtime import ship_library
 
+# A document's number in its pool, the start within that document, and the length.
+type Piece = Sequence[int]
+
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 _ID_TYPE = np.dtype("<u4")
@@ -72,13 +75,19 @@ class Packer:
         full = np.column_stack([owner, starts, np.full_like(owner, self.capacity), np.arange(len(owner))])
         remainders = np.column_stack([np.arange(len(rest)), doc_tokens - rest, rest])[rest > 0].tolist()
         affordable = math.floor(-(-doc_tokens.sum() // self.capacity) * (1 + self.max_padding)) - len(full)
+        pieces, windows = self._fit(remainders, affordable)
+        numbered = enumerate(windows, len(full))
+        shared = [(*pieces[item], sequence) for sequence, (_, items) in numbered for item in sorted(items)]
+        return np.vstack([full, np.array(shared, np.int64).reshape(-1, 4)])
+
+    def _fit(self, remainders: list[Piece], affordable: int) -> tuple[list[Piece], list[Window]]:
+        """The least cut pieces that fit into ``affordable`` windows, or else the most cut ones in more windows."""
         for stride in _FILLER_STRIDES:
             pieces = list(_with_fillers(remainders, stride))
             limit = math.inf if stride == _FILLER_STRIDES[-1] else affordable
             if (windows := fitting_windows([length for *_, length in pieces], self.capacity, limit)) is not None:
                 break
-        shared = [(*pieces[item], number) for number, (_, items) in enumerate(windows, len(full)) for item in sorted(items)]
-        return np.vstack([full, np.array(shared, np.int64).reshape(-1, 4)])
+        return pieces, windows
 
     def _pack_partition(self, record_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
@@ -107,7 +116,7 @@ class Packer:
         )
 
 
-def _with_fillers(remainders: list[list[int]], stride: int) -> Iterator[tuple[int, int, int]]:
+def _with_fillers(remainders: list[Piece], stride: int) -> Iterator[Piece]:
     """The remainders, with one in ``stride`` halved again and again, which gives a piece for any size of gap."""
     for number, (document, start, length) in enumerate(remainders):
         while stride and number % stride == 0 and length >= 2 * _SMALLEST_FILLER:

@@ -110,7 +110,8 @@ class QualityTrainer:
         parameters = self._initial_parameters(random)
         if not labels:
             return QualityModel(parameters)
-        parts = [(part.features.astype(np.float16), part.counts) for part in map(encode_passages, batches.slices(texts))]
+        encoded = map(encode_passages, batches.slices(texts))
+        parts = [(features.astype(np.float16), counts) for features, counts in encoded]
         passages, targets = Passages(*map(np.concatenate, zip(*parts, strict=True))), np.array(labels)
 
         def gradients() -> Parameters:

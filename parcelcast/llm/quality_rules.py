@@ -41,7 +41,7 @@ def fails_base_rules() -> Column:
 
 
 def allowed_rejections(trials: Column, risk: float, level: float) -> Column:
-    """The largest k with P(Binomial(trials, risk) <= k) <= level, or -1 if even none would prove nothing."""
+    """The largest k with P(Binomial(trials, risk) <= k) <= level, or -1 if there is none."""
 
     def add_outcome(so_far: Column, k: Column) -> Column:
         tail = so_far["tail"] + F.exp(so_far["log_mass"])
@@ -76,11 +76,10 @@ class Cutoffs:
         per_rule = F.struct(*(F.max(F.when(F.col("rule") == name, F.col("cutoff"))).alias(name) for name in self.rules))
         by_stratum = self.table.groupBy(F.col("stratum").alias(key)).agg(per_rule.alias(own))
         pooled = self.table.where(F.col("stratum").isNull()).agg(per_rule).first()[0]
-        broken = (
-            F.when(share > F.coalesce(F.col(own)[name], F.lit(pooled[name])), name) for name, share in self.rules.items()
-        )
+        cutoffs = {name: F.coalesce(F.col(own)[name], F.lit(pooled[name])) for name in self.rules}
+        broken = F.array_compact(F.array(*(F.when(share > cutoffs[name], name) for name, share in self.rules.items())))
         joined = lookup(measured.withColumn(key, F.col(self.stratum).cast("string")), by_stratum, [key], "left")
-        judged = joined.withColumns({"base_failed": fails_base_rules(), "failed_rules": F.array_compact(F.array(*broken))})
+        judged = joined.withColumns({"base_failed": fails_base_rules(), "failed_rules": broken})
         return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)).drop(key, own)
 
 

@@ -26,8 +26,8 @@ def with_measures(docs: DataFrame) -> DataFrame:
     counts the lines that have a word, and ``n_dup_lines`` those of them that equal an earlier line.
     ``n_repeat_words`` counts the words in any three-word window that occurs more than once in the text.
     """
-    text, working = whole_text(), [spare_name(docs, name) for name in ("words", "lines", "windows", "measures")]
-    word_list, lines, windows, measures = map(F.col, working)
+    working = {name: spare_name(docs, name) for name in ("words", "lines", "windows", "measures")}
+    text, (word_list, lines, windows, measures) = whole_text(), map(F.col, working.values())
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     counts = (
         F.size(word_list),
@@ -40,10 +40,14 @@ def with_measures(docs: DataFrame) -> DataFrame:
         _words_in_repeats(windows),
     )
     together = F.struct(*(count.cast("long").alias(name) for name, count in zip(MEASURES, counts, strict=True)))
-    split = docs.withColumns({working[0]: words(text), working[1]: worded_lines})
-    # Behind a generator, the counts are computed once; Spark would otherwise copy them into later filters.
-    counted = split.withColumn(working[2], _sorted_windows(word_list)).withColumn(working[3], F.explode(F.array(together)))
-    return counted.withColumns({name: measures[name] for name in MEASURES}).drop(*working)
+    return (
+        docs.withColumns({working["words"]: words(text), working["lines"]: worded_lines})
+        .withColumn(working["windows"], _sorted_windows(word_list))
+        # Behind a generator, the counts are computed once; Spark would otherwise copy them into later filters.
+        .withColumn(working["measures"], F.explode(F.array(together)))
+        .withColumns({name: measures[name] for name in MEASURES})
+        .drop(*working.values())
+    )
 
 
 def _length_without(text: Column, pattern: str) -> Column:

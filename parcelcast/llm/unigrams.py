@@ -1,7 +1,7 @@
 """Exact token counts of a corpus, and the add-one unigram probability of texts.
 
 Tokens are the words of a text with A-Z lower-cased, and one end token. The vocabulary can be of any size:
-only its commonest tokens are broadcast, and the rest, among which none is frequent, meet their counts in a join.
+only its commonest tokens are broadcast, which takes the hot keys out of the join that finds the other counts.
 """
 
 from collections.abc import Callable, Iterator
@@ -90,8 +90,8 @@ class Unigrams:
             return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
         fields = "struct<n_tokens long, n_known long, log_counts double, rare string, gain double>"
-        tallied = docs.select("doc_id", batches.text_function(docs.sparkSession, tally, fields, _LOOKUP_BYTES).alias("t"))
-        rows = materialize(tallied.select("doc_id", "t.*", F.monotonically_increasing_id().alias("row")))
+        tallied = docs.withColumn("tally", batches.text_function(docs.sparkSession, tally, fields, _LOOKUP_BYTES))
+        rows = materialize(tallied.select("doc_id", "tally.*", F.monotonically_increasing_id().alias("row")))
 
         rare = rows.select("row", F.explode(F.split("rare", " ")).alias("token"))
         known = rare.join(self.counts, "token").groupBy("row")

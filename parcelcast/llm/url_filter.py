@@ -80,8 +80,8 @@ class UrlFilter:
             return pa.array(outcomes, pa.struct({"rule": pa.string(), "verdict": pa.string()})).take(winners.indices)
 
         url, decision = F.col("url"), decide(_address())
-        verdict = F.coalesce(decision["verdict"], F.lit(default))
-        return pages.withColumns({"host": host_of(url), "path": path_of(url), "rule": decision["rule"], "verdict": verdict})
+        outcome = {"rule": decision["rule"], "verdict": F.coalesce(decision["verdict"], F.lit(default))}
+        return pages.withColumns({"host": host_of(url), "path": path_of(url), **outcome})
 
     def winners(self, addresses: pa.Array) -> pa.Array:
         """The number of the highest rule that matches each address, or null."""

@@ -60,9 +60,8 @@ def pattern_rule(verdict: Verdict, pattern: str) -> UrlRule:
     ``*`` stands for any text, and ``^`` for an end of the address or a character that is no letter or digit.
     A leading ``||`` anchors the rule at the start of the host or a subdomain, and a trailing ``|`` at the end.
     """
-    body = pattern.removeprefix("||").removesuffix("|")
-    parts = [_WILDCARDS.get(c) or (f"[{c}{c.swapcase()}]" if c.isascii() and c.isalpha() else re.escape(c)) for c in body]
-    regex = _START_OF_HOST_OR_SUBDOMAIN * pattern.startswith("||") + "".join(parts) + "$" * pattern.endswith("|")
+    body = "".join(map(_as_regex, pattern.removeprefix("||").removesuffix("|")))
+    regex = _START_OF_HOST_OR_SUBDOMAIN * pattern.startswith("||") + body + "$" * pattern.endswith("|")
     return UrlRule(pattern, verdict, regex, frozenset().union(*map(_whole_tokens, pattern.split("*"))), 0)
 
 
@@ -72,6 +71,12 @@ def standard_patterns() -> list[UrlRule]:
     return blocking + [pattern_rule("allow", pattern) for pattern in _EXCEPTIONS]
 
 
+def _as_regex(character: str) -> str:
+    if character.isascii() and character.isalpha():
+        return f"[{character}{character.swapcase()}]"
+    return _WILDCARDS.get(character) or re.escape(character)
+
+
 def _whole_tokens(literal: str) -> frozenset[str]:
     """The tokens with a boundary on both sides. One at either end may be only part of a token of the address."""
     return frozenset(token.lower() for token in re.split(f"[^A-Z{TOKEN_CHARACTERS}]", literal)[1:-1] if token)

@@ -45,12 +45,13 @@ def measures(text):
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(found[start : start + 3]) for start in range(len(found) - 2)]
     counts = Counter(windows)
+    repeated = [start for start, window in enumerate(windows) if counts[window] > 1]
     return {
         "n_words": len(found),
         "word_chars": sum(map(len, found)),
         "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({i + skip for i, window in enumerate(windows) if counts[window] > 1 for skip in range(3)}),
+        "n_repeat_words": len({start + skip for start in repeated for skip in range(3)}),
     }
 
 

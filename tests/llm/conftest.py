@@ -13,9 +13,9 @@ def odd_rows():
 @pytest.fixture(scope="session")
 def odd_dir(spark, odd_rows, tmp_path_factory):
     labels = [(n, int(n % 5 > 0), int(n % 7 == 0)) for n in range(60)]
-    odd_labels = [labels[1], (None, 1, 1), (-1, None, None), (-2, 0, 0), (-4, 0, 0), (-4, 1, 1), (-5, 7, -1), (99, 1, 1)]
+    labels += [labels[1], (None, 1, 1), (-1, None, None), (-2, 0, 0), (-4, 0, 0), (-4, 1, 1), (-5, 7, -1), (99, 1, 1)]
     pages = [(1, None, None), (None, "http://a.org/", ""), (2, "", None), *[(3, "https://example.org/es/1", "")] * 2]
-    return write_corpus(tmp_path_factory.mktemp("odd"), documents=odd_rows, labels=labels + odd_labels, pages=pages)
+    return write_corpus(tmp_path_factory.mktemp("odd"), documents=odd_rows, labels=labels, pages=pages)
 
 
 @pytest.fixture(scope="session")

@@ -83,7 +83,8 @@ def test_too_few_labels_leave_only_the_base_rules(by_id, odd_rows):
 def test_copies_and_wordless_texts_form_groups(by_id, odd_rows):
     rows = by_id(jobs.near_duplicate_groups)
     assert all(rows[n]["fingerprint"] == f"{brute_force.shingle_fingerprint(text):016x}" for n, text, *_ in odd_rows)
-    assert {n: row["component_id"] for n, row in rows.items() if row["component_id"] != n} == {-1: -3, -2: -3, 2**62: -50}
+    followers = {n: row["component_id"] for n, row in rows.items() if row["component_id"] != n}
+    assert followers == {-1: -3, -2: -3, 2**62: -50}
 
 
 def test_texts_without_a_letter_have_no_language(by_id):

@@ -41,7 +41,8 @@ def test_context_makes_unseen_text_likelier_and_broken_text_less_likely(spark, m
 def test_counts_are_the_same_whether_broadcast_or_joined(spark, model, common_tokens):
     texts = [None, "OPEN1 unseen mid3 mid3", phrases(9002), "unseen"]
     scores = scores_of(spark, model, texts, common_tokens=common_tokens)
-    np.testing.assert_allclose(scores[["n_tokens", "n_known", "base_score"]], brute_force.unigram_scores(TRAINING, texts))
+    expected = brute_force.unigram_scores(TRAINING, texts)
+    np.testing.assert_allclose(scores[["n_tokens", "n_known", "base_score"]], expected)
 
 
 def test_all_cells_after_a_context_add_up_to_one(model):

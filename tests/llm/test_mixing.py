@@ -1,6 +1,7 @@
 """Hypergeometric draws, the splitting tree and the mix that they give."""
 
 from collections import Counter
+from itertools import pairwise
 from math import comb
 
 import numpy as np
@@ -21,7 +22,8 @@ def draws_of(spark, count, *sizes):
 
 def test_draws_have_the_hypergeometric_distribution(spark):
     expected = [comb(12, k) * comb(8, 11 - k) / comb(20, 11) for k in range(12)]
-    np.testing.assert_allclose(np.bincount(draws_of(spark, 20_000, 20, 12, 11), minlength=12) / 20_000, expected, atol=0.01)
+    counts = np.bincount(draws_of(spark, 20_000, 20, 12, 11), minlength=12)
+    np.testing.assert_allclose(counts / 20_000, expected, atol=0.01)
     large = draws_of(spark, 300, 4_000_000, 1_000_000, 2_000_000)
     assert (large.mean(), large.std()) == pytest.approx((500_000, 433), abs=80)
 
@@ -29,7 +31,8 @@ def test_draws_have_the_hypergeometric_distribution(spark):
 def test_the_tree_deals_exact_quotas_into_even_and_random_shards(spark):
     quotas = {0: 9000, 1: 0, 2: 1, 3: 3000}
     dealt = deal_to_shards(small_table(spark, quotas.items(), "source_no int, quota long"), 300, seed=1).toPandas()
-    assert sorted(zip(dealt.source_no, dealt.draw)) == [(source, n) for source, quota in quotas.items() for n in range(quota)]
+    every_draw = [[source, draw] for source, quota in quotas.items() for draw in range(quota)]
+    assert sorted(dealt[["source_no", "draw"]].to_numpy().tolist()) == every_draw
     table = pd.crosstab(dealt.shard, dealt.source_no)
     assert list(table.index) == list(range(300)) and set(table.sum(axis=1)) == {40, 41}
     assert table[3].var() == pytest.approx(40 * 0.25 * 0.75, rel=0.25)
@@ -49,6 +52,7 @@ def test_the_written_mix_has_the_target_words_however_the_input_is_partitioned(s
         words[row.source] += len(row.text.split())
     assert words == {"small": 1500, "hot": 7929, "middle": 10_571}
     uses = Counter((row.source, row.doc_id) for row in mixed)
-    assert {(source, times) for (source, _), times in uses.items()} == {("small", 3), ("hot", 1), ("middle", 2), ("middle", 3)}
+    repeats = {(source, times) for (source, _), times in uses.items()}
+    assert repeats == {("small", 3), ("hot", 1), ("middle", 2), ("middle", 3)}
     first_shard = [row.source for row in mixed if row.shard == 0]
-    assert sum(a != b for a, b in zip(first_shard, first_shard[1:])) > len(first_shard) / 4
+    assert sum(a != b for a, b in pairwise(first_shard)) > len(first_shard) / 4

@@ -37,7 +37,8 @@ def test_document_labels_teach_attention_to_find_the_one_bad_passage(spark):
     docs = with_clashing_columns(texts_of(spark, texts))
     model = QualityTrainer().fit(docs, labels_of(spark, labels[:150]))
     accepted = model.accepted(docs)
-    assert accepted.columns == docs.columns and sorted(row.doc_id for row in accepted.collect()) == list(range(1, 200, 2))
+    assert accepted.columns == docs.columns
+    assert sorted(row.doc_id for row in accepted.collect()) == list(range(1, 200, 2))
 
     longer = forward(model.parameters, encode_passages(pa.array([spoilt(999, 20, 19)])))
     assert longer.probability[0] < 0.5 < longer.attention[19]

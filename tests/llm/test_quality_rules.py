@@ -50,12 +50,14 @@ def test_each_stratum_keeps_to_the_risk_although_stricter_cutoffs_would_catch_mo
     assert set(risks) == {"narrow", "wide"} and all(0.05 < risk <= 0.1 for risk in risks.values())
 
     rejected = cutoffs.judge(measured).where("NOT kept").groupBy("lang").count()
-    assert sorted(rejected.collect()) == sorted(cutoffs.table.selectExpr("stratum", "good_rejected + bad_rejected").collect())
+    announced = cutoffs.table.selectExpr("stratum", "good_rejected + bad_rejected")
+    assert sorted(rejected.collect()) == sorted(announced.collect())
 
 
 def test_small_strata_are_pooled_and_unseen_ones_use_the_pool(spark):
     labels = [int(number % 5 > 0) for number in range(600)]
     docs = texts_of(spark, [(prose if label else junk)(n) for n, label in enumerate(labels)])
     measured = with_measures(with_clashing_columns(docs.withColumn("lang", F.expr("string(doc_id div 50)"))))
-    judged = RiskControl().calibrate(measured, labels_of(spark, labels[:500])).judge(measured).orderBy("doc_id").collect()
+    cutoffs = RiskControl().calibrate(measured, labels_of(spark, labels[:500]))
+    judged = cutoffs.judge(measured).orderBy("doc_id").collect()
     assert [row.kept for row in judged] == labels and judged[5].failed_rules == ["symbols", "non_letters"]

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import pyarrow as pa
 
@@ -48,7 +49,8 @@ def test_the_index_misses_no_match_of_random_patterns(spark):
     bodies = ("".join(lots.choices([*parts, "*", "^", "^"], k=lots.randint(3, 6))) for _ in range(500))
     rules = [pattern_rule("block", lots.choice(["", "||"]) + body + lots.choice(["", "|"])) for body in bodies]
     index = UrlFilter.indexed_for(pages_of(spark, [f"http://{address}" for address in addresses]), rules)
-    matches = {(n, row) for n, rule in enumerate(index.rules) for row, a in enumerate(addresses) if re.search(rule.regex, a)}
+    every_pair = product(enumerate(index.rules), enumerate(addresses))
+    matches = {(number, row) for (number, rule), (row, address) in every_pair if re.search(rule.regex, address)}
     tried = {(number, row) for number, rows in index.candidates(pa.array(addresses)) for row in rows}
     assert any(number not in index.unfiled for number, _ in matches) and matches <= tried
     expected = [max((n for n, matched in matches if matched == row), default=None) for row in range(len(addresses))]
