@@ -50,9 +50,9 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show the start of its result."""
-    jobs = available_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable[..., DataFrame]] | None = None) -> None:
+    """Run one of the ``jobs``, by default the shipment jobs, and show the start of its result."""
+    jobs = jobs or available_jobs()
     parser = _parser(jobs)
     chosen = parser.parse_args(arguments)
     job = jobs[chosen.job]
@@ -79,7 +79,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="parcelcast",
-        description="Shipment analytics and on-time delivery prediction on Apache Spark.",
+        description="Run one job on Apache Spark.",
         epilog="\n".join(["jobs:", *summaries]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )

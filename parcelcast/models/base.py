@@ -146,5 +146,5 @@ def with_prediction(rows: DataFrame, keep: Sequence[str], probability: Column) -
 def _blocks_by_fit(scaler: Standardizer | None, block: SharedBlock) -> Iterator[RowBlock]:
     for fit in block.fits():
         rows = block.rows_of(fit)
-        features = block.features.take(rows, axis=0)
-        yield RowBlock(fit, block.keys[rows], scaler.z_scores(fit, features) if scaler else features, block.labels[rows])
+        values = block.features.take(rows, axis=0)
+        yield RowBlock(fit, block.keys[rows], scaler.z_scores(fit, values) if scaler else values, block.labels[rows])

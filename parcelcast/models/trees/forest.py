@@ -169,7 +169,9 @@ def _poisson_quantiles() -> np.ndarray:
     return np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
 
-def _count_labels(binning: Broadcast, shared: Broadcast, held: list[SharedBlock]) -> Iterator[tuple[TreeKey, _Histogram]]:
+def _count_labels(
+    binning: Broadcast, shared: Broadcast, held: list[SharedBlock]
+) -> Iterator[tuple[TreeKey, _Histogram]]:
     level = shared.value
     for fit in sorted({fit for block in held for fit in block.fits()}):
         blocks = [binning.value.of_fit(block, fit) for block in held]

@@ -59,8 +59,10 @@ def start_block(binning: Broadcast, priors: Mapping[Member, float], block: Share
 
 def add_trees(binning: Broadcast, finished: Mapping[Member, Trees], block: ScoredBlock) -> ScoredBlock:
     """Add each member's newest tree to a block's log odds. Members without one are done, and are dropped."""
-    members = _rows_of_members(binning, finished, block)
-    log_odds = {member: finished[member].add_leaves(0, rows.bins, block.log_odds[member], 1) for member, rows in members}
+    log_odds = {
+        member: finished[member].add_leaves(0, rows.bins, block.log_odds[member], 1)
+        for member, rows in _rows_of_members(binning, finished, block)
+    }
     return ScoredBlock(block.rows, log_odds)
 
 

@@ -118,10 +118,10 @@ class _CellIndex:
 
     def search_further_cells(self, at_home: DataFrame) -> DataFrame:
         """Search each shard of those cells that a query has not seen, for points within its reach."""
-        home = F.struct("cell", "shard")
-        cells = at_home.select(FIT, "query", "vector", "reach", home.alias("home"), F.explode("further_cells").alias("to"))
-        shards = self._shards.with_shards_in_reach(cells.withColumnRenamed("to", "cell"), "query", self._stretch)
-        visits = shards.where(F.col("home") != home).drop("home")
+        place, cell = F.struct("cell", "shard"), F.explode("further_cells").alias("cell")
+        cells = at_home.select(FIT, "query", "vector", "reach", place.alias("home"), cell)
+        shards = self._shards.with_shards_in_reach(cells, "query", self._stretch)
+        visits = shards.where(place != F.col("home")).drop("home")
         k, stretch = self._k, self._stretch
 
         def search(asked: pa.Table, held: pa.Table) -> pa.Table:
@@ -134,8 +134,9 @@ class _CellIndex:
     def _meet(self, visits: DataFrame, search: _Search, schema: StructType) -> DataFrame:
         """Bring each visit together with the points of its shard, and ``search`` there."""
         one_per_shard, tasks = self._plan_tasks(visits)
-        asked = lookup(visits, one_per_shard, _SHARD).withColumn("batch", F.expr("pmod(xxhash64(query), batches)"))
-        held = lookup(self._points, one_per_shard, _SHARD).withColumn("batch", F.expr("explode(sequence(0, batches - 1))"))
+        own_batch, every_batch = F.pmod(F.xxhash64("query"), "batches"), F.expr("explode(sequence(0, batches - 1))")
+        asked = lookup(visits, one_per_shard, _SHARD).withColumn("batch", own_batch)
+        held = lookup(self._points, one_per_shard, _SHARD).withColumn("batch", every_batch)
 
         def by_task(side: DataFrame) -> GroupedData:
             # Renaming gives each side columns of its own, even where both derive from the same rows.

@@ -10,6 +10,7 @@ from parcelcast.models.base import Learner
 from parcelcast.models.bundle import ModelBundle
 from parcelcast.operators.splitting import part_of, with_ordered_folds, with_train_test_split
 from parcelcast.plans import study
+from parcelcast.plans.exploration import SECTION_KEYS
 from parcelcast.plans.history import History
 from parcelcast.plans.scoring import score_with_trained_model
 from parcelcast.schema import FEATURES
@@ -65,7 +66,8 @@ def test_the_study_resumes_after_a_failure_and_delivers_everything(spark, small_
     assert bundle.model.features == FEATURES
     labelled = run_sql(sql_definition("ingest_shipment_files"), small_dir).to_pandas().label.count()
     assert set(comparison.train_rows + comparison.validation_rows) == {labelled * 4 // 5}
-    for output in ("export", "quarantined_lines", "profile/pair_density", "reports/roc_curve", "reports/consensus_features"):
+    sections = (f"profile/{name}" for name in SECTION_KEYS)
+    for output in ("export", "quarantined_lines", *sections, "reports/roc_curve", "reports/consensus_features"):
         assert is_published(spark, f"{tmp_path}/{output}")
     assert read_published(spark, f"{tmp_path}/reports/classification_report").count() == 45
 

@@ -25,8 +25,8 @@ def score(label, probability, shipment_id=0, fold=0, model="m"):
     return {"shipment_id": shipment_id, "model": model, "fold": fold, "label": label, "probability": probability}
 
 
-def node(number, feature="leaf", split_at=0.0, children=(-1, -1), value=0.0, gain=0.0):
-    place = {"node_key": f"0-{number}", "tree_no": 0, "node_no": number, "yes_node": children[0], "no_node": children[1]}
+def node(number, feature="leaf", split_at=0.0, yes=-1, no=-1, value=0.0, gain=0.0):
+    place = {"node_key": f"0-{number}", "tree_no": 0, "node_no": number, "yes_node": yes, "no_node": no}
     return {**place, "feature": feature, "split_at": split_at, "leaf_value": value, "gain": gain}
 
 
@@ -42,7 +42,8 @@ def assert_rows(rows, expected):
 def data_dir(tmp_path_factory):
     record = "{},A,Flight,4,3,{},3,low,M,10,3000,{}".format
     # The model gives log odds of -1 below a discount of 20, and from there 0 below 4,000 grams and 2 otherwise.
-    tree = [node(0, "discount", 20, (1, 2), gain=6), node(1, value=-1), node(2, "weight_g", 4000, (3, 4), gain=2)]
+    tree = [node(0, "discount", 20, 1, 2, gain=6), node(1, value=-1), node(2, "weight_g", 4000, 3, 4, gain=2)]
+    inputs = ["discount", "weight_g", "cost"]
     return add_rows(
         tmp_path_factory.mktemp("by_hand"),
         shipments=[
@@ -68,7 +69,7 @@ def data_dir(tmp_path_factory):
         ],
         saved_encoders=saved_artifacts()["saved_encoders"],
         saved_scaler=[{"column_name": name, "center": 0.0, "spread": 1.0} for name in MEASURES],
-        saved_model_inputs=[{"feature": name, "input_no": no} for no, name in enumerate(["discount", "weight_g", "cost"])],
+        saved_model_inputs=[{"feature": name, "input_no": no} for no, name in enumerate(inputs)],
         saved_model_nodes=[*tree, node(3, value=0), node(4, value=2)],
     )
 
@@ -79,7 +80,8 @@ def test_binary_metrics_give_the_known_figures(spark, tmp_path):
         cells = {(1, 0.9): tp, (0, 0.9): fp, (1, 0.5): 1050 - tp, (0, 0.1): 710 - fp}
         scores += [score(*cell, model=model) for cell, count in cells.items() for _ in range(count)]
     found = evaluation.binary_metrics(spark, add_rows(tmp_path, model_scores=scores)).drop("fn", "tn").collect()
-    assert {row[0]: row[1:] for row in found} == {n: pytest.approx(each, abs=5.1e-5) for n, each in KNOWN_METRICS.items()}
+    expected = {model: pytest.approx(figures, abs=5.1e-5) for model, figures in KNOWN_METRICS.items()}
+    assert {row[0]: row[1:] for row in found} == expected
 
 
 def test_classification_report(spark, data_dir):
