@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast.llm.corpus import binary_labels, in_fold, read_corpus, spread
+from parcelcast.llm.fingerprints import neighbours_within, weighted_simhash
 from parcelcast.llm.hamming import as_hex
 from parcelcast.llm.language_id import LanguageTrainer
 from parcelcast.llm.language_model import LanguageModelTrainer
@@ -19,10 +20,12 @@ from parcelcast.llm.tokenizing import TextEncoder
 from parcelcast.llm.toxicity import ToxicityTrainer
 from parcelcast.llm.url_filter import UrlFilter
 from parcelcast.llm.url_rules import site_rule, standard_patterns
+from parcelcast.operators.lookup import lookup
 from parcelcast.runtime import materialize
 
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.5
+HAMMING_RADIUS = 3
 SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY_FILE = "byte_bpe_50k.json"
 SITE_VERDICTS = {
@@ -51,6 +54,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every distinct document its fingerprint, and count the other fingerprints within a few bits of it."""
+    fingerprints = with_near_counts(materialize(weighted_simhash(read_corpus(spark, data_dir, "documents"), "doc_id")))
+    return fingerprints.select("doc_id", as_hex(F.col("fingerprint")).alias("fingerprint"), "n_near_fingerprints")
+
+
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and judge it by rules that are calibrated per language on the quality labels."""
     measured = materialize(with_measures(read_corpus(spark, data_dir, "documents")).select("doc_id", "lang", *MEASURES))
@@ -95,6 +104,13 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packed_with_checksums(read_corpus(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
+def with_near_counts(fingerprinted: DataFrame) -> DataFrame:
+    """Add ``n_near_fingerprints``: how many other distinct fingerprints lie within ``HAMMING_RADIUS`` bits."""
+    found = neighbours_within(fingerprinted, HAMMING_RADIUS).groupBy("fingerprint")
+    counts = found.agg(F.sum(F.size("neighbours")).alias("n_near_fingerprints"))
+    return lookup(fingerprinted, counts, ["fingerprint"], "left").fillna(0, "n_near_fingerprints")
+
+
 def fit_quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     """Fit the quality classifier on those of ``docs`` that the data folder labels, but for a held-out third."""
     labels = read_corpus(docs.sparkSession, data_dir, "labels").where(~_held_out_of_quality())

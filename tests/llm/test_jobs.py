@@ -72,6 +72,12 @@ def test_base_scores_come_from_exact_counts_of_the_training_rows(by_id, odd_rows
     assert all(-np.inf < row["score"] < 0 for row in rows.values())
 
 
+def test_every_distinct_document_gets_a_fingerprint(on_odd_rows, odd_rows):
+    rows = on_odd_rows(jobs.document_fingerprints)
+    found = {row["doc_id"]: row["fingerprint"] for row in rows}
+    assert len(rows) == len(set(odd_rows)) and found[-50] == found[2**62] != found[-1] == "0" * 16
+
+
 def test_too_few_labels_leave_only_the_base_rules(by_id, odd_rows):
     rows = by_id(jobs.quality_rule_verdicts)
     for doc_id, text, *_ in odd_rows:
