@@ -21,18 +21,23 @@ from parcelcast.sources import files
 MARKER = "_PUBLISHED"
 REPORT_DECIMALS = 4
 
-_VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
+# Later versions lie on shelves, which are subfolders of this many, so that a long stream's listings stay short.
+_SHELF_VERSIONS = 1000
+_ENTRY_NAME = re.compile(r"v(\d+)-[0-9a-f]+|from-(\d+)")
 
 
-def _attempts(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
-    matches = map(_VERSION_NAME.fullmatch, files.list_names(spark, folder))
-    return sorted((int(match[1]), f"{folder}/{match[0]}") for match in matches if match)
+def _attempts(spark: SparkSession, folder: str) -> Iterator[tuple[int, str]]:
+    """The number and path of each version, newest first. A shelf is listed only once the caller gets to it."""
+    matches = filter(None, map(_ENTRY_NAME.fullmatch, files.list_names(spark, folder)))
+    for number, name in sorted(((int(match[1] or match[2]), match[0]) for match in matches), reverse=True):
+        path = f"{folder}/{name}"
+        yield from _attempts(spark, path) if name.startswith("from-") else [(number, path)]
 
 
 def published_versions(spark: SparkSession, folder: str) -> Iterator[tuple[int, str]]:
     """The number and path of each complete version, newest first and one path per number."""
     last_number = None
-    for number, path in reversed(_attempts(spark, folder)):
+    for number, path in _attempts(spark, folder):
         if number != last_number and files.exists(spark, f"{path}/{MARKER}"):
             last_number = number
             yield number, path
@@ -54,8 +59,9 @@ def current_version(spark: SparkSession, folder: str) -> str:
 def new_version(spark: SparkSession, folder: str, number: int | None = None) -> Iterator[str]:
     """Give a path to write to, and publish it if the block ends without an error."""
     if number is None:
-        number = 1 + max((taken for taken, _ in _attempts(spark, folder)), default=0)
-    path = f"{folder}/v{number:06d}-{uuid.uuid4().hex[:8]}"
+        number = 1 + next((taken for taken, _ in _attempts(spark, folder)), 0)
+    shelf = f"/from-{number - number % _SHELF_VERSIONS:06d}" if number >= _SHELF_VERSIONS else ""
+    path = f"{folder}{shelf}/v{number:06d}-{uuid.uuid4().hex[:8]}"
     yield path
     files.write_bytes(spark, f"{path}/{MARKER}", b"")
 

@@ -9,7 +9,7 @@ import pytest
 from parcelcast.operators.records import with_record_numbers
 from parcelcast.plans import ingestion
 from parcelcast.runtime import output_folder
-from parcelcast.sources import files
+from parcelcast.sources import files, publish
 from parcelcast.sources.export_files import read_export_lines
 from parcelcast.sources.progress import Progress
 from parcelcast.sources.publish import is_published, new_version, publish_table, read_published
@@ -94,6 +94,17 @@ def test_a_stop_midway_leaves_the_old_output_and_deletes_nothing(spark, tmp_path
     assert (tmp_path / "keep.txt").exists() and Path(path).exists()
 
 
+def test_finding_the_newest_of_many_versions_lists_only_one_shelf(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(publish, "_SHELF_VERSIONS", 3)
+    for _ in range(10):
+        with new_version(spark, str(tmp_path)) as newest:
+            continue
+    assert [number for number, _ in publish.published_versions(spark, str(tmp_path))] == list(range(10, 0, -1))
+    listed, list_names = [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda *given: listed.append(given) or list_names(*given))
+    assert publish.current_version(spark, str(tmp_path)) == newest and len(listed) == 2
+
+
 def test_finished_stages_are_skipped_until_the_input_changes(spark, tmp_path):
     runs = []
 
