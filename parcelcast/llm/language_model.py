@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.llm import text_batches as batches
-from parcelcast.llm.training import sum_over_tasks, sum_rows
+from parcelcast.llm.training import add_rows, sum_over_tasks
 from parcelcast.llm.unigrams import COMMON_TOKENS, Tokens, Unigrams
 
 # How far back each feature looks: a bigram, a trigram and a bigram that skips one token.
@@ -80,16 +80,16 @@ class FactoredSoftmax:
 
     def step(self, weights: np.ndarray, squares: np.ndarray, events: np.ndarray, rate: float) -> None:
         """Take an AdaGrad step on the events' log-likelihood, in place. ``squares`` has one sum per weight row."""
+        whole_row = np.dtype((np.void, weights.strides[0]))
         for rows, outcome, odds, total in self._levels(weights, events):
             odds /= total[:, None]
             odds[np.arange(len(odds)), outcome] -= 1
             for row in rows:
-                encoded = pa.array(row).dictionary_encode()
-                touched = encoded.dictionary.to_numpy()
-                gradient = sum_rows(odds, encoded.indices.to_numpy(), len(touched))
+                touched, gradient = _sum_by_row(odds, row, len(weights))
                 squares[touched] += np.einsum("ij,ij->i", gradient, gradient)
-                gradient *= (rate / np.sqrt(squares[touched]))[:, None]
-                weights[touched] = weights.take(touched, axis=0) - gradient
+                gradient *= (-rate / np.sqrt(squares[touched]))[:, None]
+                gradient += weights.take(touched, axis=0)
+                weights.view(whole_row).put(touched, gradient.view(whole_row))
 
     def _levels(self, weights: np.ndarray, events: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """For the class and then the cell: the weight rows used, the true outcome, all odds and their sum."""
@@ -195,3 +195,14 @@ class _TrainingState:
             return self
         weights, squares = np.split(sums[:-1] / sums[-1], [self.weights.size])
         return _TrainingState(weights.reshape(self.weights.shape), squares)
+
+
+def _sum_by_row(errors: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct weight rows and their summed errors. Most occur once, and only the repeats need adding."""
+    place, events = np.empty(rows, np.int32), np.arange(len(row), dtype=np.int32)
+    place[row] = events
+    is_repeat = place[row] != events
+    once, again = np.flatnonzero(~is_repeat), np.flatnonzero(is_repeat)
+    touched = row[once]
+    place[touched] = events[: len(touched)]
+    return touched, add_rows(errors.take(once, axis=0), errors.take(again, axis=0), place[row[again]])

@@ -79,12 +79,16 @@ def descend(parameters: Parameters, gradients: Callable[[], Parameters], steps:
 
 def sum_rows(values: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
     """Add up the rows of a matrix by their ``group`` number."""
-    totals = np.zeros((groups, values.shape[1]), values.dtype)
+    return add_rows(np.zeros((groups, values.shape[1]), values.dtype), values, group)
+
+
+def add_rows(totals: np.ndarray, values: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Add each row of ``values`` to the row of ``totals`` that ``group`` names, in place."""
     # Scattered additions cost the same for any element size, so two columns travel as one complex number.
     element = np.result_type(values.dtype, np.complex64) if values.shape[1] % 2 == 0 else values.dtype
     target, source = totals.view(element), np.ascontiguousarray(values).view(element)
-    width = source.shape[1]
-    np.add.at(target.ravel(), ((group * width)[:, None] + np.arange(width)).ravel(), source.ravel())
+    cells = np.arange(target.size).reshape(target.shape).take(group, axis=0)
+    np.add.at(target.ravel(), cells.ravel(), source.ravel())
     return totals
 
 
