@@ -43,7 +43,7 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """The sum of what ``compute`` makes of each partition: an array of the shape and type of ``zero``.
 
-    The arrays are added in a tree, so that neither a task nor the application receives more than a few.
+    The arrays are added in a tree, so that no task receives more than a few and the application only one.
     """
     ship_library(rows.sparkSession)
     size, dtype = zero.size, zero.dtype
@@ -59,7 +59,7 @@ def sum_over_tasks(
         yield as_batch(sum(parts, np.zeros(size, dtype)))
 
     partial, tasks = rows.mapInArrow(first_level, "values binary"), rows.rdd.getNumPartitions()
-    while tasks > _FAN_IN:
+    while tasks > 1:
         tasks = -(-tasks // _FAN_IN)
         partial = partial.repartition(tasks).mapInArrow(next_level, "values binary")
     return sum((np.frombuffer(part, dtype).reshape(zero.shape) for (part,) in partial.collect()), zero)
