@@ -67,6 +67,8 @@ def _describe(value: Any, name: str, path: str, arrays: dict[str, np.ndarray]) -
     if isinstance(value, DataFrame):
         value.write.parquet(f"{path}/{name}")
         return {"table": name}
+    if isinstance(value, dict) and any(isinstance(item, np.ndarray) for item in value.values()):
+        return {"items": {key: _describe(item, f"{name}.{key}", path, arrays) for key, item in value.items()}}
     if type(value) in _storable.values():
         fields = {
             field.name: _describe(getattr(value, field.name), f"{name}.{field.name}", path, arrays)
@@ -81,6 +83,8 @@ def _restore(spark: SparkSession, entry: dict[str, Any], path: str, arrays: dict
         return arrays[entry["array"]]
     if "table" in entry:
         return spark.read.parquet(f"{path}/{entry['table']}")
+    if "items" in entry:
+        return {key: _restore(spark, item, path, arrays) for key, item in entry["items"].items()}
     if "class" in entry:
         fields = {name: _restore(spark, field, path, arrays) for name, field in entry["fields"].items()}
         return _storable[entry["class"]](**fields)
