@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from parcelcast.llm import recurrent
 from parcelcast.llm import text_batches as batches
 from parcelcast.llm.training import Parameters, descend, fetch_sample, sum_rows, text_digests
+from parcelcast.sources.fitted import storable
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -34,6 +35,7 @@ def byte_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return windows, owner
 
 
+@storable
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """A fitted network and the languages that it tells apart, in sorted order."""

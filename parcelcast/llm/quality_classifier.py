@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from parcelcast.llm import text_batches as batches
 from parcelcast.llm.passages import FEATURES, Passages, encode_passages
 from parcelcast.llm.training import Parameters, descend, fetch_sample, sigmoid, text_digests
+from parcelcast.sources.fitted import storable
 
 _BATCH_DOCUMENTS = 64
 
@@ -66,6 +67,7 @@ def loss_gradients(parameters: Parameters, passages: Passages, labels: np.ndarra
     }
 
 
+@storable
 @dataclass(frozen=True)
 class QualityModel:
     """A fitted attention network."""

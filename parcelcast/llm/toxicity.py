@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from parcelcast.llm import text_batches as batches
 from parcelcast.llm.training import Parameters, descend, sigmoid, sum_rows
 from parcelcast.runtime import materialize
+from parcelcast.sources.fitted import storable
 
 _STEM_BYTES = 6
 _PUNCTUATION_TO_SPACE = np.array([b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)], np.uint8)
@@ -78,6 +79,7 @@ def loss_gradients(parameters: Parameters, bags: Bags, labels: np.ndarray) -> Pa
     return {"bias": errors.sum(), "weights": by_term, "vectors": with_partners - by_term[:, None] * vectors}
 
 
+@storable
 @dataclass(frozen=True)
 class ToxicityModel:
     """A fitted machine and the hashes of the terms that it knows."""
