@@ -145,7 +145,7 @@ class Blocks:
         Each pass is a Spark job that all problems share. Rows so few that they form a single partition leave
         nothing to merge between tasks; there, each problem gets a task that makes the same passes by itself.
         """
-        if self._rdd.getNumPartitions() > 1:
+        if self._rdd.getNumPartitions() != 1:
             return solver(self, problems)
         tasks = [self._held().map(partial(_solve_in_task, solver, problem)) for problem in problems]
         return dict(self._rdd.context.union(tasks).collect())

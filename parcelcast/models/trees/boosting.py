@@ -40,8 +40,6 @@ class Boosting(BoostingSettings, Learner):
 def boost_together(all_settings: Sequence[Boosting], training: TrainingSet) -> list[TreeEnsemble]:
     """One ensemble for each of the settings. Those with the same ``max_bins`` share their passes."""
     ensembles, log_odds = {}, training.prior_log_odds()
-    if all_settings and not training.label_counts().any():
-        raise ValueError("boosting needs training rows")
     for max_bins in {settings.max_bins for settings in all_settings}:
         binning, blocks = Binning.learn(training, max_bins), training.shared_blocks()
         numbers = [number for number, settings in enumerate(all_settings) if settings.max_bins == max_bins]
@@ -85,8 +83,8 @@ def _boost(
 def _grow(blocks: Blocks | HeldBlocks, binning: Broadcast, growing: Mapping[Member, GrowingTree]) -> None:
     while questions := {member: tree.question for member, tree in growing.items() if tree.question}:
         answers = blocks.total(partial(answer_questions, binning, questions))
-        for member in questions:
-            growing[member].learn(answers[member])
+        for member, question in questions.items():
+            growing[member].learn(answers[member] if answers else np.zeros((3, 1, question.offsets[-1]), int))
 
 
 def _assemble(by_fit: Sequence[Sequence[FinishedTree]], features: int) -> tuple[Trees, np.ndarray]:

@@ -176,6 +176,12 @@ def test_partitioning_and_lost_caches_do_not_change_the_model(spark, monkeypatch
     np.testing.assert_equal(asdict(recomputed), asdict(undisturbed))
 
 
+@pytest.mark.parametrize("learner", SMALL_LEARNERS, ids=["tree", "forest", "boosting"])
+def test_no_rows_give_trees_without_splits(spark, learner):
+    with TrainingSet(spark.createDataFrame(ROWS).where("id < 0"), features=FEATURES) as training:
+        assert not learner.fit(training).totals(0, VALUES).any()
+
+
 def test_training_frees_its_caches(spark, many_tasks):
     fit_on(spark, Boosting("symmetric", trees=10, max_depth=2, l2=1.0), ROWS)
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
