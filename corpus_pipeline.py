@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Every stage takes a session, the documents that its predecessor kept and the data folder, which holds the
-labels. All but the last return the columns of ``documents``; other columns are dropped. No documents give
-no rows in any stage.
+labels. All but the last return the columns of ``documents``; other columns are dropped, whatever their
+names. A null text counts as empty, and other nulls are carried along. Texts of any length are read whole.
+Repeated rows pass the two filters together and are then deduplicated. No documents give no rows in any stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession

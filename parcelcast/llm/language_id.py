@@ -47,6 +47,7 @@ class LanguageIdentifier:
         """Add ``lang_pred``, the likeliest language or the first of tied ones, and its probability as ``score``.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was learnt.
+        All rows stay, repeated ones too, and so do all columns but the two that are replaced.
         """
         found = batches.text_function(docs.sparkSession, self.predictions, "struct<lang_pred string, score double>")
         return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})

@@ -126,7 +126,8 @@ class LanguageModel:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities of the whole text.
 
         ``score`` is this model's and ``base_score`` that of add-one unigrams. An empty or null text is just
-        the end token. ``common_tokens`` bounds the counts that are broadcast, and changes no result.
+        the end token. Repeated rows and null ids each get their row, and other columns are ignored.
+        ``common_tokens`` bounds the counts that are broadcast, and changes no result.
         """
         softmax, weights = self.softmax, docs.sparkSession.sparkContext.broadcast(self.weights)
         scored = self.unigrams.score(

@@ -90,7 +90,7 @@ class Mixer:
         """Plan the mix of rows with ``doc_id``, ``text`` and ``source``.
 
         Null is a source like any other. Null and wordless texts have size 0 and are never taken. Repeated
-        rows all count, and are taken or left together.
+        rows all count, and are taken or left together. Other columns play no part, and no rows give an empty mix.
         """
         sized = docs.select(document_key("source").alias("key"), "source", word_count(whole_text()).alias("size"))
         documents = materialize(sized.groupBy("key", "source", "size").agg(F.count("*").alias("copies")))

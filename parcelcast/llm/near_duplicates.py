@@ -51,7 +51,8 @@ def shingle_fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
 class NearDuplicates:
     """Links texts whose fingerprints over ``shingle_words`` words differ in at most ``max_distance`` bits.
 
-    Null, empty and wordless texts share the fingerprint 0, and so form a group.
+    Null, empty and wordless texts share the fingerprint 0, and so form a group. A tied bit is 0, and a long
+    text is hashed to its end. Columns other than ``doc_id`` and ``text`` play no part. No rows give no rows.
     """
 
     shingle_words: int = 3
@@ -63,7 +64,7 @@ class NearDuplicates:
         return self._with_leaders(docs).select("key.doc_id", "fingerprint", component_id)
 
     def deduplicated(self, docs: DataFrame) -> DataFrame:
-        """One unchanged row of each group: that with the smallest id, and only one if it is repeated."""
+        """One unchanged row of each group: that with the smallest id, null last, and only one if it is repeated."""
         key = spare_name(docs, "key")
         leaders = self._with_leaders(docs).where(F.col("key") == F.col("leader")).select(F.col("key").alias(key))
         return docs.withColumn(key, document_key()).join(leaders, key, "left_semi").dropDuplicates([key]).drop(key)

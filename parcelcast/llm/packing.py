@@ -51,7 +51,8 @@ class Packer:
 
         ``start`` counts the document's ids before the piece, and ``offset`` those of the sequence. Every row
         is packed, repeated ones too; a null or empty text is just the separator. Sequence ids are unique but
-        not consecutive. A task sorts its rows first, so that a retry packs them in the same way.
+        not consecutive. A task sorts its rows first, so that a retry packs them in the same way; among pieces
+        of equal length, that order decides. Other columns are ignored, and no rows give no pieces.
         """
         ship_library(docs.sparkSession)
         rows = docs.select(F.col("doc_id").cast("long"), "text")

@@ -75,11 +75,15 @@ class QualityModel:
     parameters: Parameters
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of good quality. An empty or null text scores as one blank passage."""
+        """Add or replace ``score``, the probability of good quality. All rows and other columns stay.
+
+        An empty or null text is one blank passage, and a long one has as many as it needs. Repeated rows score
+        alike. No rows give no rows.
+        """
         return docs.withColumn("score", batches.text_function(docs.sparkSession, self.probabilities, "double"))
 
     def accepted(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows that score at least ``threshold``, unchanged."""
+        """The rows that score at least ``threshold``, so also those that tie with it, unchanged."""
         return docs.where(batches.text_function(docs.sparkSession, self.probabilities, "double") >= threshold)
 
     def probabilities(self, texts: pa.Array) -> pa.Array:

@@ -70,7 +70,8 @@ class Cutoffs:
     def judge(self, measured: DataFrame) -> DataFrame:
         """Add ``base_failed``, the names of the ``failed_rules``, and ``kept``, which needs both to be clear.
 
-        A null or empty text fails the base rules. A share equal to its cutoff passes.
+        A null or empty text fails the base rules. A share equal to its cutoff passes. All rows stay, repeated
+        ones too, and so do all columns but the three that are replaced.
         """
         key, own = spare_name(measured, "stratum"), spare_name(measured, "cutoffs")
         per_rule = F.struct(*(F.max(F.when(F.col("rule") == name, F.col("cutoff"))).alias(name) for name in self.rules))

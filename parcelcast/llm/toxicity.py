@@ -88,7 +88,11 @@ class ToxicityModel:
     parameters: Parameters
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the probability that the text is toxic. An empty or null text scores the bias alone."""
+        """Add or replace ``score``, the probability that the text is toxic. All rows and other columns stay.
+
+        An empty or null text scores the bias alone. A term counts once, however long the text, and repeated
+        rows score alike. No rows give no rows.
+        """
         return docs.withColumn("score", batches.text_function(docs.sparkSession, self.probabilities, "double"))
 
     def probabilities(self, texts: pa.Array) -> pa.Array:

@@ -69,7 +69,8 @@ class UrlFilter:
         """Add ``host``, ``path``, the name of the winning ``rule`` and its ``verdict``.
 
         Where no rule matches, ``rule`` is null and the verdict is ``default``. A URL that is null or has no
-        ``://`` has an empty host and path.
+        ``://`` has an empty host and path. Matching takes linear time on a URL of any length. All rows stay,
+        repeated ones too, and so do all columns but the four that are replaced.
         """
         ship_library(pages.sparkSession)
 
