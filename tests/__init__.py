@@ -1,3 +1,7 @@
+import os
+
 import pytest
 
+# Spark's tasks already fill all cores, and NumPy's own threads would only wait for one another.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
 pytest.register_assert_rewrite("tests.support")

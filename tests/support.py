@@ -30,8 +30,11 @@ FORM_DEFAULTS = {
 }
 
 
-def local_session(partitions: int = 4) -> SparkSession:
-    """A small session that keeps shuffled rows apart, so that even tiny inputs span several partitions."""
+def local_session(partitions: int = 4, compiled: bool = False) -> SparkSession:
+    """A small session that keeps shuffled rows apart, so that even tiny inputs span several partitions.
+
+    Unless ``compiled``, Spark interprets its plans, which on so few rows is quicker than generating code.
+    """
     spark = (
         session_builder("parcelcast tests")
         .master("local[*]")
@@ -40,6 +43,8 @@ def local_session(partitions: int = 4) -> SparkSession:
         .config("spark.default.parallelism", partitions)
         .config("spark.sql.shuffle.partitions", partitions)
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        .config("spark.sql.codegen.wholeStage", compiled)
+        .config("spark.sql.codegen.factoryMode", "FALLBACK" if compiled else "NO_CODEGEN")
         .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
