@@ -3,14 +3,13 @@
 Everything here runs as built-in Spark expressions.
 """
 
-import math
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.llm.corpus import whole_text, words
-from parcelcast.llm.hamming import BITS, PAGE_ENTRIES, bit_mask, distance, probe
+from parcelcast.llm.hamming import BITS, PAGE_ENTRIES, PagedIndex, bit_mask, distance
 from parcelcast.runtime import materialize
 
 MAX_TERM_WEIGHT = 24
@@ -63,15 +62,14 @@ def neighbours_within(
 ) -> DataFrame:
     """Each distinct ``fingerprint`` with all others within ``radius`` bits, in one or more arrays ``neighbours``.
 
-    Every neighbour appears once. Copies are merged first and null fingerprints are ignored. By default there
-    are just enough ``blocks`` for the leading bits to tell this many fingerprints apart; any number is exact.
+    Every neighbour appears once. Copies are merged first and null fingerprints are ignored. Any number of
+    ``blocks`` is exact. By default each table leads with half the bits, which suits billions of fingerprints.
     """
-    if not 0 <= radius < (blocks or BITS):
+    blocks = blocks or max(2 * radius, 1)
+    if not 0 <= radius < blocks <= BITS:
         raise ValueError("the radius must be at least 0 and less than the number of blocks")
     distinct = materialize(fingerprints.select("fingerprint").dropna().distinct())
-    spare_bits = BITS - math.log2(distinct.count() + 1)
-    masks = table_masks(radius, blocks or max(radius + 1, math.ceil(radius * BITS / spare_bits)))
-    all_masks, own = F.lit(masks).cast("array<long>"), F.col("fingerprint")
+    all_masks, own = F.lit(table_masks(radius, blocks)).cast("array<long>"), F.col("fingerprint")
     tables = distinct.select(own, F.posexplode(all_masks).alias("table", "mask"))
     index = tables.select("table", own.bitwiseAND(F.col("mask")).alias("key"), own)
 
@@ -79,5 +77,5 @@ def neighbours_within(
         earlier = F.slice(all_masks, 1, F.col("table"))
         return F.forall(earlier, lambda mask: other.bitwiseXOR(own).bitwiseAND(mask) != 0)
 
-    found = probe(index, index, radius, page_entries)
+    found = PagedIndex.of(index, page_entries).probe_with_own_entries(radius)
     return found.select(own, F.filter("neighbours", first_met_here).alias("neighbours")).where(F.size("neighbours") > 0)

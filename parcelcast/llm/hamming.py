@@ -1,6 +1,8 @@
 """Checking the Hamming distance between 64-bit fingerprints that meet in a bucket of an index."""
 
 from collections.abc import Iterable
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ BITS = 64
 PAGE_ENTRIES = 512
 
 _BUCKET = ("table", "key")
+_ONLY_PAGE = 0
 
 
 def distance(first: Column, second: Column) -> Column:
@@ -30,18 +33,36 @@ def bit_mask(bits: Iterable[int]) -> int:
     return unsigned - 2**BITS if unsigned >> (BITS - 1) else unsigned
 
 
-def probe(index: DataFrame, probes: DataFrame, radius: int, page_entries: int = PAGE_ENTRIES) -> DataFrame:
-    """For each probe, the other fingerprints of its bucket that lie within ``radius``, as arrays ``neighbours``.
+@dataclass(frozen=True)
+class PagedIndex:
+    """The ``entries`` of each bucket, in ``pages`` of bounded size.
 
-    Both inputs have ``table``, ``key`` and ``fingerprint``. A crowded bucket is split by hash into pages of
-    about ``page_entries``, which go to different tasks; a probe gets one row per page on which it finds any.
+    A bucket is a ``table`` and a ``key``. The ``crowded`` ones are split by hash into several pages, which go to
+    different tasks.
     """
-    page_count = F.ceil(F.count("*") / page_entries).alias("pages")
-    crowded = materialize(index.groupBy(*_BUCKET).agg(page_count).where(F.col("pages") > 1))
-    own, pages = F.col("fingerprint"), F.coalesce("pages", F.lit(1))
-    filed = lookup(index, crowded, _BUCKET, "left").withColumn("page", F.pmod(F.xxhash64(own), pages))
-    paged = filed.groupBy(*_BUCKET, "page").agg(F.collect_list(own).alias("entries"))
-    visits = lookup(probes, crowded, _BUCKET, "left").withColumn("page", F.explode(F.sequence(F.lit(0), pages - 1)))
-    near = F.filter("entries", lambda entry: (distance(entry, own) <= radius) & (entry != own))
-    found = visits.join(paged, [*_BUCKET, "page"]).select("table", "fingerprint", near.alias("neighbours"))
-    return found.where(F.size("neighbours") > 0)
+
+    crowded: DataFrame
+    pages: DataFrame
+
+    @classmethod
+    def of(cls, filed: DataFrame, page_entries: int = PAGE_ENTRIES) -> Self:
+        """Index rows of ``table``, ``key`` and ``fingerprint``."""
+        page_count = F.ceil(F.count("*") / page_entries).alias("pages")
+        crowded = materialize(filed.groupBy(*_BUCKET).agg(page_count).where(F.col("pages") > 1))
+        page = F.coalesce(F.pmod(F.xxhash64("fingerprint"), "pages") + 1, F.lit(_ONLY_PAGE))
+        numbered = lookup(filed, crowded, _BUCKET, "left").withColumn("page", page)
+        return cls(crowded, numbered.groupBy(*_BUCKET, "page").agg(F.collect_list("fingerprint").alias("entries")))
+
+    def probe(self, probes: DataFrame, radius: int) -> DataFrame:
+        """For each probe, the other fingerprints of its bucket within ``radius``, as ``neighbours`` per page."""
+        own, pages = F.col("fingerprint"), F.coalesce(F.sequence(F.lit(1), "pages"), F.lit([_ONLY_PAGE]))
+        visits = lookup(probes, self.crowded, _BUCKET, "left").withColumn("page", F.explode(pages))
+        near = F.filter("entries", lambda entry: (distance(entry, own) <= radius) & (entry != own))
+        found = visits.join(self.pages, [*_BUCKET, "page"]).select("table", own, near.alias("neighbours"))
+        return found.where(F.size("neighbours") > 0)
+
+    def probe_with_own_entries(self, radius: int) -> DataFrame:
+        """:meth:`probe` for every entry. Those that are alone in their bucket can find nothing, and stay put."""
+        shared = materialize(self.pages.where((F.size("entries") > 1) | (F.col("page") != _ONLY_PAGE)))
+        probes = shared.select(*_BUCKET, F.explode("entries").alias("fingerprint"))
+        return replace(self, pages=shared).probe(probes, radius)

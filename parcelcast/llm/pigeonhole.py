@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelcast.llm.hamming import BITS, PAGE_ENTRIES, bit_mask, probe
+from parcelcast.llm.hamming import BITS, PAGE_ENTRIES, PagedIndex, bit_mask
 from parcelcast.llm.training import sum_over_tasks
 
 # A probe is a shuffled row, which costs about as much as verifying this many candidates.
@@ -129,7 +129,7 @@ class PigeonholeIndex:
         keys = F.array(*(F.col("fingerprint").bitwiseAND(bit_mask(part.bits)) for part in self.partitions))
         index = fingerprints.select(F.posexplode(keys).alias("table", "key"), "fingerprint")
         probes = fingerprints.select("fingerprint").mapInArrow(self._probes, "table int, key long, fingerprint long")
-        return probe(index, probes, self.radius, page_entries).drop("table")
+        return PagedIndex.of(index, page_entries).probe(probes, self.radius).drop("table")
 
     def _probes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for queries in _fingerprint_arrays(batches):
