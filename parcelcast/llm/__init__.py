@@ -4,7 +4,7 @@ Operators take a DataFrame with ``doc_id`` and ``text``. They share these rules:
 
 - A null text counts as an empty one, and every text is processed whole.
 - A null ``doc_id`` is carried like any other, and matches no label.
-- Repeated rows stay repeated, unless removing them is the operator's purpose.
+- Repeated rows stay repeated, unless the operator says that it merges them.
 - A result column replaces an input column of the same name. No other input column changes a result.
 - An empty table gives an empty result with the usual columns.
 """
