@@ -9,12 +9,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.llm import recurrent
 from parcelcast.llm import text_batches as batches
 from parcelcast.llm.training import Parameters, descend, fetch_sample, sum_rows, text_digests
+from parcelcast.operators.lookup import lookup
+from parcelcast.runtime import materialize
 from parcelcast.sources.fitted import storable
 
 UNDETERMINED = "und"
@@ -77,8 +79,8 @@ class LanguageIdentifier:
 class LanguageTrainer:
     """Fits on a hash sample of at most ``max_examples`` distinct labelled texts of ``max_bytes`` in all.
 
-    The languages take turns in filling the sample, up to ``per_language`` texts each, and are then trained
-    on equally often, so that a rare language is learnt as well as a common one.
+    The languages take turns in filling the sample, with about ``per_language`` texts each, and are then
+    trained on equally often, so that a rare language is learnt as well as a common one.
     """
 
     per_language: int = 1000
@@ -92,11 +94,11 @@ class LanguageTrainer:
     def fit(self, docs: DataFrame) -> LanguageIdentifier:
         """Learn from the rows that have a ``lang`` and a letter in their text."""
         usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        digests = text_digests(usable, "lang").withColumnRenamed("lang", "label").distinct()
-        # Spark applies the limit per language before the shuffle, so a common language makes no large task.
-        turn = F.row_number().over(Window.partitionBy("label").orderBy("text_hash"))
-        leading = digests.withColumn("turn", turn).where(F.col("turn") <= self.per_language)
-        shortlist = leading.orderBy("turn", "label").limit(self.max_examples)
+        digests = materialize(text_digests(usable, "lang").withColumnRenamed("lang", "label").distinct())
+        # A text's hash tells about where it ranks within its language, so no language has to be sorted.
+        turn = F.shiftrightunsigned("text_hash", 11) / 2**53 * F.col("count")
+        leading = lookup(digests, digests.groupBy("label").count(), ["label"]).where(turn < self.per_language)
+        shortlist = leading.orderBy(turn, "label").limit(self.max_examples)
         return self.fit_texts(*fetch_sample(usable, shortlist, self.max_bytes))
 
     def fit_texts(self, texts: pa.Array, labels: list[str]) -> LanguageIdentifier:
