@@ -39,11 +39,10 @@ def encode_passages(texts: pa.Array) -> Passages:
     data, offsets = batches.utf8(words.values)
     lengths, hashes = np.diff(offsets), batches.hash_texts(words.values)
     previous, second_previous = (np.where(position >= back, np.roll(hashes, back), 0) for back in (1, 2))
-    repeats = (
-        hashes == previous,
-        _seen_before(hashes + batches.scramble(passage)),
-        _seen_before(hashes + 3 * previous + 9 * second_previous + batches.scramble(words.owner)),
-    )
+    word_in_passage = batches.appearance_codes(hashes + batches.scramble(passage))
+    phrase = hashes + 3 * previous + 9 * second_previous
+    phrase_in_text = batches.appearance_codes(phrase + batches.scramble(words.owner))
+    repeats = hashes == previous, batches.seen_before(word_in_passage), batches.seen_before(phrase_in_text)
     shares = [
         _shares(np.repeat(passage, lengths), data, total, _BYTE_VALUES),
         _shares(passage, np.minimum(lengths, _LENGTH_BINS) - 1, total, _LENGTH_BINS),
@@ -56,9 +55,3 @@ def encode_passages(texts: pa.Array) -> Passages:
 def _shares(passage: np.ndarray, value: np.ndarray, passages: int, values: int) -> np.ndarray:
     counts = np.bincount(passage * values + value, minlength=passages * values).reshape(passages, values)
     return counts.astype(np.float32) / np.maximum(counts.sum(axis=1, keepdims=True), 1).astype(np.float32)
-
-
-def _seen_before(keys: np.ndarray) -> np.ndarray:
-    # Dictionary codes are handed out in order of first appearance, so only a new key raises their maximum.
-    codes = pa.array(keys).dictionary_encode().indices.to_numpy()
-    return np.diff(np.maximum.accumulate(codes), prepend=-1) == 0

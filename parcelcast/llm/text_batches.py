@@ -85,6 +85,16 @@ def positions_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(starts_of(lengths), lengths)
 
 
+def appearance_codes(keys: np.ndarray) -> np.ndarray:
+    """0, 1, 2, ... for the distinct keys, in the order in which they first appear."""
+    return pa.array(keys).dictionary_encode().indices.to_numpy()
+
+
+def seen_before(codes: np.ndarray) -> np.ndarray:
+    """Which of the ``appearance_codes`` repeat an earlier one. Only a new code raises their running maximum."""
+    return np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
+
+
 def leading_bytes(texts: pa.Array, count: int = 8) -> np.ndarray:
     """Up to eight first bytes of each text as a number that sorts as the texts do."""
     data, offsets = utf8(texts)

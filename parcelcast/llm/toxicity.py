@@ -20,6 +20,7 @@ from parcelcast.runtime import materialize
 from parcelcast.sources.fitted import storable
 
 _STEM_BYTES = 6
+_RECURRENCE_WORDS = 200
 _PUNCTUATION_TO_SPACE = np.array([b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)], np.uint8)
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN\pS]"
 # The chi-squared value with one degree of freedom that chance exceeds once in a thousand times.
@@ -53,12 +54,19 @@ class Bags(NamedTuple):
 
 
 def hashed_terms(texts: pa.Array) -> pa.ListArray:
-    """Two hashes for each lower-cased word: of the word, and of its stem, which inflected forms share."""
+    """Two hashes for each lower-cased word: of the word, and of its stem, which inflected forms share.
+
+    If a text uses either at least once per ``_RECURRENCE_WORDS`` words, its repeats count as a further term.
+    That tells a text that dwells on a word from one that mentions it in passing.
+    """
     data, offsets = batches.utf8(pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_PUNCTUATION, " ")))
     words = batches.split_words(batches.from_utf8(_PUNCTUATION_TO_SPACE.take(data), offsets))
     stems = batches.scramble(batches.leading_bytes(words.values, _STEM_BYTES))
-    hashes = np.column_stack([batches.hash_texts(words.values), stems]).ravel().view(np.int64)
-    return batches.as_lists(hashes, 2 * words.counts)
+    hashes, owner = np.column_stack([batches.hash_texts(words.values), stems]).ravel(), words.owner.repeat(2)
+    codes = batches.appearance_codes(hashes + batches.scramble(owner))
+    recurs = batches.seen_before(codes) & (np.bincount(codes)[codes] * _RECURRENCE_WORDS >= words.counts[owner])
+    hashes[recurs] = batches.scramble(hashes[recurs])
+    return batches.as_lists(hashes.view(np.int64), 2 * words.counts)
 
 
 def log_odds(parameters: Parameters, bags: Bags) -> tuple[np.ndarray, np.ndarray]:

@@ -3,9 +3,10 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from parcelcast.llm.toxicity import Bags, ToxicityTrainer, log_odds, loss_gradients
+from parcelcast.llm.toxicity import Bags, ToxicityTrainer, hashed_terms, log_odds, loss_gradients
 from tests.llm.brute_force import assert_gradients_match
 from tests.llm.corpora import labels_of, prose, texts_of, with_clashing_columns
 
@@ -49,6 +50,19 @@ def test_an_unseen_inflection_at_the_end_of_a_long_text_is_caught(spark):
     assert clean.score < 0.3 < toxic.score
 
 
+def test_a_repeat_is_a_further_term_only_where_it_is_frequent_within_its_own_text():
+    texts = ["blorf", "", "blorf", "Blorf, blorf!", "blorf blorf" + " x" * 398, "blorf blorf" + " x" * 399]
+    once, nothing, again, twice, frequent, diluted = (set(t[:4]) for t in hashed_terms(pa.array(texts)).to_pylist())
+    assert nothing == set() and once == again == diluted < twice == frequent
+
+
+def test_dwelling_on_a_word_is_told_from_mentioning_it(spark):
+    labels = [int(n % 4 == 0) for n in range(400)]
+    docs = texts_of(spark, [prose(n, 40) + " blorf" * (3 if toxic else 1) for n, toxic in enumerate(labels)])
+    scored = ToxicityTrainer().fit(docs, labels_of(spark, labels[:300])).score(docs).orderBy("doc_id").collect()
+    assert [int(row.score >= 0.3) for row in scored[300:]] == labels[300:]
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([0, 0, 0], 0.125), ([1, 1, 1], 0.875)])
 def test_without_both_labels_every_text_scores_the_smoothed_share(spark, labels, score):
     docs = texts_of(spark, ["a b", "a b c", None])
