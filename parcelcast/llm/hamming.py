@@ -1,7 +1,9 @@
 """Checking the Hamming distance between 64-bit fingerprints that meet in a bucket of an index."""
 
-from collections.abc import Iterable
+import math
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
+from itertools import combinations
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +35,16 @@ def bit_mask(bits: Iterable[int]) -> int:
     return unsigned - 2**BITS if unsigned >> (BITS - 1) else unsigned
 
 
+def flip_masks(bits: Collection[int], most: int) -> list[int]:
+    """Every mask of at most ``most`` of these bits."""
+    return [bit_mask(chosen) for count in range(most + 1) for chosen in combinations(bits, count)]
+
+
+def flip_count(bits: int, most: int) -> int:
+    """The number of ``flip_masks`` of that many bits."""
+    return sum(math.comb(bits, count) for count in range(most + 1))
+
+
 @dataclass(frozen=True)
 class PagedIndex:
     """The ``entries`` of each bucket, in ``pages`` of bounded size.
@@ -46,7 +58,7 @@ class PagedIndex:
 
     @classmethod
     def of(cls, filed: DataFrame, page_entries: int = PAGE_ENTRIES) -> Self:
-        """Index rows of ``table``, ``key`` and ``fingerprint``."""
+        """Index distinct rows of ``table``, ``key`` and ``fingerprint``."""
         page_count = F.ceil(F.count("*") / page_entries).alias("pages")
         crowded = materialize(filed.groupBy(*_BUCKET).agg(page_count).where(F.col("pages") > 1))
         page = F.coalesce(F.pmod(F.xxhash64("fingerprint"), "pages") + 1, F.lit(_ONLY_PAGE))
@@ -54,15 +66,48 @@ class PagedIndex:
         return cls(crowded, numbered.groupBy(*_BUCKET, "page").agg(F.collect_list("fingerprint").alias("entries")))
 
     def probe(self, probes: DataFrame, radius: int) -> DataFrame:
-        """For each probe, the other fingerprints of its bucket within ``radius``, as ``neighbours`` per page."""
+        """For each probe, the other fingerprints of its bucket within ``radius``, in disjoint arrays ``neighbours``.
+
+        A probe visits the pages of its bucket or the points within half the radius, whichever are fewer. Both
+        ways are exact, and the second bounds a probe's work however many near copies share its bucket.
+        """
+        sized = lookup(probes, self.crowded, _BUCKET, "left")
+        is_dense = F.coalesce("pages", F.lit(1)) > float(flip_count(BITS, radius - radius // 2))
+        if self.crowded.where(is_dense).count() == 0:
+            return self._visit_pages(sized, radius)
+        sized, dense_pages = materialize(sized), lookup(self.pages, self.crowded.where(is_dense), _BUCKET)
+        met = _meet_halfway(sized.where(is_dense), _entries_of(dense_pages), radius)
+        return self._visit_pages(sized.where(~is_dense), radius).unionByName(met)
+
+    def probe_with_own_entries(self, radius: int) -> DataFrame:
+        """:meth:`probe` for every entry. Those that are alone in their bucket can find nothing, and stay put."""
+        shared = materialize(self.pages.where((F.size("entries") > 1) | (F.col("page") != _ONLY_PAGE)))
+        return replace(self, pages=shared).probe(_entries_of(shared), radius)
+
+    def _visit_pages(self, sized_probes: DataFrame, radius: int) -> DataFrame:
         own, pages = F.col("fingerprint"), F.coalesce(F.sequence(F.lit(1), "pages"), F.lit([_ONLY_PAGE]))
-        visits = lookup(probes, self.crowded, _BUCKET, "left").withColumn("page", F.explode(pages))
+        visits = sized_probes.withColumn("page", F.explode(pages))
         near = F.filter("entries", lambda entry: (distance(entry, own) <= radius) & (entry != own))
         found = visits.join(self.pages, [*_BUCKET, "page"]).select("table", own, near.alias("neighbours"))
         return found.where(F.size("neighbours") > 0)
 
-    def probe_with_own_entries(self, radius: int) -> DataFrame:
-        """:meth:`probe` for every entry. Those that are alone in their bucket can find nothing, and stay put."""
-        shared = materialize(self.pages.where((F.size("entries") > 1) | (F.col("page") != _ONLY_PAGE)))
-        probes = shared.select(*_BUCKET, F.explode("entries").alias("fingerprint"))
-        return replace(self, pages=shared).probe(probes, radius)
+
+def _entries_of(pages: DataFrame) -> DataFrame:
+    return pages.select(*_BUCKET, F.explode("entries").alias("fingerprint"))
+
+
+def _meet_halfway(probes: DataFrame, entries: DataFrame, radius: int) -> DataFrame:
+    """Two fingerprints are within the radius just if flipping up to half as many bits of each can make them equal.
+
+    The radius alone limits how many fingerprints reach one midpoint, so no group here grows with the data.
+    """
+    own = F.col("fingerprint")
+
+    def at_midpoints(rows: DataFrame, flips: int) -> DataFrame:
+        masks = F.lit(flip_masks(range(BITS), flips)).cast("array<long>")
+        return rows.select(*_BUCKET, own, F.explode(F.transform(masks, lambda mask: own.bitwiseXOR(mask))).alias("at"))
+
+    waiting = at_midpoints(entries, radius // 2).groupBy(*_BUCKET, "at").agg(F.collect_list(own).alias("entries"))
+    met = at_midpoints(probes, radius - radius // 2).join(waiting, [*_BUCKET, "at"])
+    links = met.select("table", own, F.explode("entries").alias("entry")).where(F.col("entry") != own)
+    return links.groupBy("table", own).agg(F.collect_set("entry").alias("neighbours"))

@@ -9,7 +9,6 @@ its value is common. The estimates affect only the work, never the result.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import combinations
 from typing import Self
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelcast.llm.hamming import BITS, PAGE_ENTRIES, PagedIndex, bit_mask
+from parcelcast.llm.hamming import BITS, PAGE_ENTRIES, PagedIndex, bit_mask, flip_count, flip_masks
 from parcelcast.llm.training import sum_over_tasks
 
 # A probe is a shuffled row, which costs about as much as verifying this many candidates.
@@ -76,12 +75,11 @@ class Partition:
 
     def flips(self, threshold: int) -> np.ndarray:
         """Every mask of at most ``threshold`` of the bits."""
-        chosen = (bits for count in range(threshold + 1) for bits in combinations(self.bits, count))
-        return np.fromiter(map(bit_mask, chosen), np.int64)
+        return np.array(flip_masks(self.bits, threshold), np.int64)
 
     def shares_within(self, bits: np.ndarray) -> np.ndarray:
         """By threshold from 0 and by query, the share of fingerprints in reach if segments were independent."""
-        first, *others = (ring[:, _value(bits, segment)] for ring, segment in zip(self.rings, self.segments, strict=True))
+        first, *others = (ring[:, _value(bits, part)] for ring, part in zip(self.rings, self.segments, strict=True))
         for other in others:
             first = np.array([(first[: d + 1] * other[d::-1]).sum(axis=0) for d in range(len(first))])
         return first.cumsum(axis=0)
@@ -120,7 +118,7 @@ class PigeonholeIndex:
         """Each partition's threshold for each query."""
         bits, costs = _bits(queries), np.zeros((len(self.partitions), self.radius + 2, len(queries)))
         for cost, partition in zip(costs, self.partitions, strict=True):
-            probes = np.cumsum([math.comb(len(partition.bits), flipped) for flipped in range(self.radius + 1)])
+            probes = np.array([flip_count(len(partition.bits), threshold) for threshold in range(self.radius + 1)])
             cost[1:] = PROBE_COST * probes[:, None] + self.count * partition.shares_within(bits)
         return cheapest_thresholds(costs)
 
