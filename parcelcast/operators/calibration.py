@@ -1,4 +1,4 @@
-"""Sigmoid calibration: turning a classifier's margins into probabilities (Platt, 1999)."""
+"""Calibration: holding probabilities to outcomes, and turning margins into probabilities (Platt, 1999)."""
 
 from itertools import batched
 from math import log
@@ -15,6 +15,21 @@ from parcelcast.runtime import materialize, small_table
 GROUPS_PER_PASS = 10_000
 
 
+def reliability_bins(scores: DataFrame, by: str, bins: int) -> DataFrame:
+    """Per group and occupied bin of ``probability``: its mean, the share of ``label`` 1 and the Brier score.
+
+    The bins are equally wide. Each includes its lower end, and the last one also includes 1.
+    """
+    probability = F.col("probability")
+    bin_no = F.least(F.floor(probability * bins), F.lit(bins - 1)).cast("int")
+    return scores.groupBy(by, bin_no.alias("bin_no")).agg(
+        F.count("*").alias("row_count"),
+        F.avg(probability).alias("mean_probability"),
+        F.avg("label").alias("on_time_share"),
+        F.avg((probability - F.col("label")) ** 2).alias("brier_score"),
+    )
+
+
 def fit_sigmoids(scores: DataFrame, by: str) -> DataFrame:
     """Per group, the ``slope`` and ``intercept`` that best map ``margin`` to the log odds of ``label`` 1.
 

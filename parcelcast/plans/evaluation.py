@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelcast.functions.outcomes import FORM_RULE, has_probability
 from parcelcast.operators import metrics, roc
-from parcelcast.operators.calibration import fit_sigmoids
+from parcelcast.operators.calibration import fit_sigmoids, reliability_bins
 from parcelcast.operators.columns import stack
 from parcelcast.operators.lookup import lookup
 from parcelcast.runtime import materialize, output_folder
@@ -18,6 +18,8 @@ from parcelcast.sources.tables import distinct_shipments, read_table
 
 AUC_TOLERANCE = 0.002
 THRESHOLD_PERCENTAGES = (50, 60, 70, 80)
+KEPT_PROMISE_PERCENTAGES = (80, 90, 95, 99)
+RELIABILITY_BINS = 10
 
 _MODEL = ["model"]
 
@@ -43,6 +45,11 @@ def threshold_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.with_metrics(counts)
 
 
+def promise_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each model's lowest cut-offs at which 80, 90, 95 and 99% of its on-time promises would have been kept."""
+    return roc.lowest_cutoffs(_predictions(spark, data_dir), _MODEL, KEPT_PROMISE_PERCENTAGES)
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every model's ROC curve without its redundant points."""
     return roc.roc_points(_predictions(spark, data_dir), _MODEL)
@@ -83,6 +90,11 @@ def best_logged_model(spark: SparkSession, data_dir: str, output_dir: str | None
     return comparison
 
 
+def reliability_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold each tenth of a model's probability range to the outcomes, to show whether its bands can be trusted."""
+    return reliability_bins(_predictions(spark, data_dir), "model", RELIABILITY_BINS)
+
+
 def platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, for each model that logs margins, the sigmoid that turns them into probabilities."""
     return fit_sigmoids(read_table(spark, data_dir, "model_scores"), "model")

@@ -7,6 +7,7 @@ from parcelcast.functions.features import measure_ratios
 from parcelcast.operators import distributions, profile
 from parcelcast.operators.columns import columns_containing, columns_of_type
 from parcelcast.operators.correlation import correlation_matrix
+from parcelcast.operators.drift import compare_distributions
 from parcelcast.operators.quantiles import estimated_quartiles
 from parcelcast.operators.scaling import Standardizer
 from parcelcast.plans.history import History
@@ -67,6 +68,12 @@ def request_mix_versus_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.compare_category_mix(history, distinct_requests(spark, data_dir, *CATEGORIES), CATEGORIES)
 
 
+def measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each measure's distribution in requests with the labelled history's, to show when to retrain."""
+    history = labelled_shipments(spark, data_dir, *MEASURES)
+    return compare_distributions(history, distinct_requests(spark, data_dir, *MEASURES), MEASURES)
+
+
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the measures and the label, each pair over the shipments that have both values."""
     columns = [*MEASURES, "label"]
