@@ -24,7 +24,8 @@ def weighted_simhash(docs: DataFrame, *keys: str) -> DataFrame:
     A term is a lower-cased word with its successor. Each occurrence votes for the set bits of its hash and
     against the others. Its weight is its length, up to ``MAX_TERM_WEIGHT``, because the terms that unrelated
     texts share are short; no corpus statistics enter, so fingerprints stay comparable between runs.
-    A tied bit is 0, which makes a null or wordless text all zeros.
+    A tied bit is 0, which makes a null or wordless text all zeros. Rows with equal keys and text share one
+    tally, which holds the votes of about a gigabyte of text; copies under different keys have no such bound.
     """
     identity = F.struct(F.struct(*keys).alias("keys"), F.xxhash64(whole_text()).alias("content"))
     split = docs.select(identity.alias("identity"), words(F.lower(whole_text())).alias("word"))
