@@ -60,7 +60,7 @@ class Cutoffs:
     """Calibrated rules. ``table`` has one row per ``stratum`` and ``rule`` for which a cutoff could be proven.
 
     It gives the ``cutoff``, the ``good`` documents tested, and how many good and bad ones the cutoff rejects.
-    The null stratum is the pool, which also serves rows whose stratum is null or has no cutoffs of its own.
+    The null stratum stands for all texts, and serves rows whose stratum is null or has no cutoffs of its own.
     """
 
     table: DataFrame
@@ -89,8 +89,9 @@ class RiskControl:
     """With probability ``confidence``, the rules reject at most ``max_false_rejection`` of any stratum's good texts.
 
     That covers the good texts that pass the base rules, if the labelled ones are a random sample of them.
-    Strata with too few labels to prove anything are pooled and get the guarantee together; if the pool is
-    also too small, only the base rules apply to it. Of the safe cutoffs, the one with the least cost on the
+    A null stratum, and any with too few labels to prove anything, gets cutoffs calibrated on all labelled texts.
+    Their guarantee holds for the corpus as a whole, not for each stratum that uses them. Only if all labels
+    together are too few do the base rules apply alone. Of the safe cutoffs, the one with the least cost on the
     labels is used, where losing a good text costs as much as keeping ``rejection_cost`` bad ones.
     """
 
@@ -102,7 +103,7 @@ class RiskControl:
 
     def calibrate(self, measured: DataFrame, labels: DataFrame) -> Cutoffs:
         """Choose cutoffs from all rows of ``with_measures`` that have a ``label``: 1 for good, 0 for bad."""
-        histogram, strata = self._pool_small_strata(self._histogram(measured, labels))
+        histogram, strata = self._tested_strata(self._histogram(measured, labels))
         by_rule = Window.partitionBy("stratum", "rule")
         higher = by_rule.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
         # A row stands for all cutoffs from its step up to the next occupied one, which reject the same texts.
@@ -131,11 +132,14 @@ class RiskControl:
         good, bad = F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("bad")
         return materialize(labelled.groupBy("stratum", "rule", "step").agg(good, bad))
 
-    def _pool_small_strata(self, histogram: DataFrame) -> tuple[DataFrame, int]:
-        sized = histogram.join(self._allowances(histogram, _count_strata(histogram)).drop("good"), "stratum")
-        regrouped = sized.groupBy(_stratum(F.when(F.col("allowed") >= 0, F.col("stratum.name"))), "rule", "step")
-        pooled = materialize(regrouped.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")))
-        return pooled, _count_strata(pooled)
+    def _tested_strata(self, histogram: DataFrame) -> tuple[DataFrame, int]:
+        """The histograms of the strata that are large enough to pass a test and of all texts, and their number."""
+        named = histogram.where(F.col("stratum.name").isNotNull())
+        large = self._allowances(named, _count_strata(named) + 1).where("allowed >= 0")
+        together = histogram.groupBy(_stratum(F.lit(None)), "rule", "step")
+        overall = together.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+        tested = materialize(named.join(large, "stratum", "left_semi").unionByName(overall))
+        return tested, _count_strata(tested)
 
     def _allowances(self, histogram: DataFrame, strata: int) -> DataFrame:
         """Each stratum's ``good`` texts, and how many of them one rule may reject and still pass its test."""
@@ -147,7 +151,7 @@ class RiskControl:
 
 
 def _stratum(name: Column) -> Column:
-    # Inside a struct, the pool's null name is equal to itself in joins.
+    # Inside a struct, a null name is equal to itself in joins.
     return F.struct(name.cast("string").alias("name")).alias("stratum")
 
 

@@ -12,7 +12,7 @@ from parcelcast.llm.quality_rules import RiskControl, allowed_rejections
 from parcelcast.llm.text_measures import with_measures
 from parcelcast.runtime import small_table
 from tests.llm import brute_force
-from tests.llm.corpora import junk, labels_of, prose, texts_of, with_clashing_columns
+from tests.llm.corpora import document, documents_of, junk, labels_of, prose, texts_of, with_clashing_columns
 from tests.support import physical_plan
 
 
@@ -46,11 +46,13 @@ def test_each_stratum_keeps_to_the_risk_although_stricter_cutoffs_would_catch_mo
     measured = small_table(spark, rows, "doc_id long, lang string, n_words long, n_repeat_words long, share double")
     control = RiskControl(max_false_rejection=0.1, confidence=0.99, rejection_cost=0, rules={"share": F.col("share")})
     cutoffs = control.calibrate(measured, labels_of(spark, labels))
-    risks = {row.stratum: 1 - row.cutoff / tops[row.stratum] for row in cutoffs.table.collect()}
-    assert set(risks) == {"narrow", "wide"} and all(0.05 < risk <= 0.1 for risk in risks.values())
+    served = {"narrow": [0.5], "wide": [1.0], None: [tops[lang] for _, lang, *_ in rows]}
+    chosen = cutoffs.table.collect()
+    risks = {row.stratum: np.maximum(1 - row.cutoff / np.array(served[row.stratum]), 0).mean() for row in chosen}
+    assert set(risks) == {"narrow", "wide", None} and all(0.05 < risk <= 0.1 for risk in risks.values())
 
     rejected = cutoffs.judge(measured).where("NOT kept").groupBy("lang").count()
-    announced = cutoffs.table.selectExpr("stratum", "good_rejected + bad_rejected")
+    announced = cutoffs.table.dropna(subset="stratum").selectExpr("stratum", "good_rejected + bad_rejected")
     assert sorted(rejected.collect()) == sorted(announced.collect())
 
 
@@ -61,3 +63,13 @@ def test_small_strata_are_pooled_and_unseen_ones_use_the_pool(spark):
     cutoffs = RiskControl().calibrate(measured, labels_of(spark, labels[:500]))
     judged = cutoffs.judge(measured).orderBy("doc_id").collect()
     assert [row.kept for row in judged] == labels and judged[5].failed_rules == ["symbols", "non_letters"]
+
+
+def test_rare_null_and_unlabelled_languages_are_judged_beside_large_ones(spark):
+    langs = ["large"] * 600 + ["larger"] * 700 + ["rare"] * 20 + [None] * 20 + ["unlabelled"] * 20
+    labels = [int(number % 5 > 0) for number in range(len(langs))]
+    rows = [document(n, (prose if labels[n] else junk)(n), lang) for n, lang in enumerate(langs)]
+    measured = with_measures(documents_of(spark, rows))
+    cutoffs = RiskControl().calibrate(measured, labels_of(spark, labels[:-20]))
+    assert [row.kept for row in cutoffs.judge(measured).orderBy("doc_id").collect()] == labels
+    assert dict(cutoffs.table.select("stratum", "good").collect()) == {"large": 480, "larger": 560, None: 1072}
