@@ -1,9 +1,9 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001; Mikolov et al., 2011).
 
-The model predicts a token's class, then its cell within the class. Each of the commonest tokens has a cell
-of its own. All others share the cells in the alphabetical gaps between those, and divide a cell's probability
-by their add-one counts, so that every word of the corpus has its own probability. Both softmaxes add up rows
-of one weight table, chosen by hashing n-gram and skip features of the preceding cells.
+The model predicts a token's path down a :class:`WordTree`, with one softmax at each node, so every word of the
+corpus is an outcome of its own. All softmaxes add up rows of one weight table, chosen by hashing the node with
+n-gram and skip features of the preceding tokens. A feature of a single token is also taken of its cell, which
+serves contexts that are too rare to have been learnt.
 
 Training is iterative parameter mixing (McDonald, Hall and Mann, 2010): in each phase every task takes
 gradient steps on its share of the texts, and the results are averaged. Each training token is used once.
@@ -11,17 +11,18 @@ gradient steps on its share of the texts, and the results are averaged. Each tra
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.llm import text_batches as batches
 from parcelcast.llm.training import add_rows, sum_over_tasks
 from parcelcast.llm.unigrams import COMMON_TOKENS, Tokens, Unigrams
+from parcelcast.llm.word_tree import WordTree
 
 # How far back each feature looks: a bigram, a trigram and a bigram that skips one token.
 FEATURES = ((1,), (1, 2), (2,))
@@ -30,58 +31,54 @@ _STEP_TOKENS = 4096
 _LOWEST_SCORE, _HIGHEST_SCORE = np.float32(-40), np.float32(40)
 
 
-@dataclass(frozen=True)
-class Cells:
-    """The outcomes of the softmaxes. The i-th of the sorted ``own`` tokens has cell 2i + 1; even cells are gaps."""
-
-    own: pa.Array
-
-    def of(self, tokens: pa.Array) -> np.ndarray:
-        """The cell of each token."""
-        place = pc.index_in(tokens, self.own).fill_null(-1).to_numpy()
-        gap = np.searchsorted(batches.leading_bytes(self.own), batches.leading_bytes(tokens), side="right")
-        return np.where(place >= 0, 2 * place + 1, 2 * gap).astype(np.int32)
+class Events(NamedTuple):
+    """The leaf of each token, and for each feature a row with the hash of each token's context."""
 
-    def masses(self, unigrams: Unigrams, count: int) -> np.ndarray:
-        """The add-one counts in each cell. Any cell that no token owns has one more, for unseen words."""
+    leaves: np.ndarray
+    contexts: np.ndarray
 
-        def add_up(record_batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            parts = (np.bincount(self.of(b["token"]), b["count"].to_numpy() + 1, count) for b in record_batches)
-            return sum(parts, np.zeros(count))
-
-        unseen = np.ones(count)
-        unseen[1 : 2 * len(self.own) : 2] = 0
-        return sum_over_tasks(unigrams.counts, add_up, unseen)
+    def take(self, part: slice) -> "Events":
+        """Some of the events."""
+        return Events(self.leaves[part], np.ascontiguousarray(self.contexts[:, part]))
 
 
 @dataclass(frozen=True)
 class FactoredSoftmax:
-    """Everything about a model but its weights. ``masses`` is indexed by class and by cell within the class."""
+    """Everything about a model but its weights."""
 
-    cells: Cells
-    masses: np.ndarray
+    tree: WordTree
     features: tuple[tuple[int, ...], ...]
-    hash_bits: int
-
-    def events(self, tokens: Tokens) -> np.ndarray:
-        """One row per token: its cell, then those of the tokens before it, or a start mark where there are none."""
-        cell, position = self.cells.of(tokens.distinct)[tokens.codes], batches.positions_within(tokens.counts)
-        reach = range(max(map(max, self.features)) + 1)
-        return np.column_stack([np.where(position >= back, np.roll(cell, back), self.masses.size) for back in reach])
-
-    def gains(self, weights: np.ndarray, events: np.ndarray) -> np.ndarray:
-        """log10 of each event's cell probability over the cell's share of all counts."""
-        logs = -np.log10(self.masses.ravel() / self.masses.sum())[events[:, 0]]
-        for first in range(0, len(events), _STEP_TOKENS):
-            part = slice(first, first + _STEP_TOKENS)
-            for _, outcome, odds, total in self._levels(weights, events[part]):
-                logs[part] += np.log10(odds[np.arange(len(odds)), outcome] / total)
-        return logs
-
-    def step(self, weights: np.ndarray, squares: np.ndarray, events: np.ndarray, rate: float) -> None:
+
+    def events(self, tokens: Tokens) -> Events:
+        """One event per token. A start mark stands for whatever lies before the beginning of its text."""
+        keys, cells, leaves = (values[tokens.codes] for values in self.tree.locate(tokens.distinct))
+        position = batches.positions_within(tokens.counts)
+        sources = [(keys, feature) for feature in self.features]
+        sources += [(batches.scramble(cells), feature) for feature in self.features if len(feature) == 1]
+        contexts = np.empty((len(sources), len(keys)), np.uint64)
+        for number, (values, feature) in enumerate(sources):
+            context = np.uint64(number)
+            for back in feature:
+                context = batches.scramble(context + np.where(position >= back, np.roll(values, back), 0))
+            contexts[number] = context
+        return Events(leaves, contexts)
+
+    def gains(self, weights: np.ndarray, events: Events) -> np.ndarray:
+        """log10 of each token's probability over its share of all add-one counts."""
+        logs = np.zeros(len(events.leaves))
+        for first in range(0, len(logs), _STEP_TOKENS):
+            leaves, contexts = events.take(slice(first, first + _STEP_TOKENS))
+            for climbing, nodes, outcome in self.tree.paths(leaves):
+                _, odds, total = self._odds(weights, contexts.take(climbing, axis=1), nodes)
+                chance = odds[np.arange(len(odds)), outcome] / total
+                logs[first + climbing] += np.log(chance) - self.tree.priors[nodes, outcome]
+        return logs / np.log(10)
+
+    def step(self, weights: np.ndarray, squares: np.ndarray, events: Events, rate: float) -> None:
         """Take an AdaGrad step on the events' log-likelihood, in place. ``squares`` has one sum per weight row."""
         whole_row = np.dtype((np.void, weights.strides[0]))
-        for rows, outcome, odds, total in self._levels(weights, events):
+        for climbing, nodes, outcome in self.tree.paths(events.leaves):
+            rows, odds, total = self._odds(weights, events.contexts.take(climbing, axis=1), nodes)
             odds /= total[:, None]
             odds[np.arange(len(odds)), outcome] -= 1
             for row in rows:
@@ -91,27 +88,15 @@ class FactoredSoftmax:
                 gradient += weights.take(touched, axis=0)
                 weights.view(whole_row).put(touched, gradient.view(whole_row))
 
-    def _levels(self, weights: np.ndarray, events: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For the class and then the cell: the weight rows used, the true outcome, all odds and their sum."""
-        width = len(self.masses)
-        word_class, member = np.divmod(events[:, 0], width)
-        contexts = np.stack([self._context(events, number) for number in range(len(self.features))])
-        class_masses = self.masses.sum(axis=1)
-        shares = np.vstack([self.masses / class_masses[:, None], class_masses / class_masses.sum()])
-        priors = np.log(shares).astype(np.float32)
-        for given, outcome in ((np.full_like(word_class, width), word_class), (word_class, member)):
-            rows = (batches.scramble(contexts * (width + 1) + given) >> (64 - self.hash_bits)).view(np.int64)
-            scores = priors.take(given, axis=0)
-            for row in rows:
-                scores += weights.take(row, axis=0)
-            odds = np.exp(scores.clip(_LOWEST_SCORE, _HIGHEST_SCORE, out=scores), out=scores)
-            yield rows, outcome, odds, odds @ np.ones(width, np.float32)
-
-    def _context(self, events: np.ndarray, number: int) -> np.ndarray:
-        key = np.zeros(len(events), np.int64)
-        for back in self.features[number]:
-            key = key * (self.masses.size + 1) + events[:, back]
-        return key * len(self.features) + number
+    def _odds(self, weights: np.ndarray, contexts: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """At one node for each context: the weight rows used, the odds of all children and their sum."""
+        hashes = (contexts * (batches.scramble(nodes) | 1)) >> 32
+        rows = ((hashes * len(weights)) >> 32).view(np.int64)
+        scores = self.tree.priors.take(nodes, axis=0)
+        for row in rows:
+            scores += weights.take(row, axis=0)
+        odds = np.exp(scores.clip(_LOWEST_SCORE, _HIGHEST_SCORE, out=scores), out=scores)
+        return rows, odds, odds @ np.ones(odds.shape[1], np.float32)
 
 
 @dataclass(frozen=True)
@@ -129,20 +114,24 @@ class LanguageModel:
         the end token. Repeated rows and null ids each get their row, and other columns are ignored.
         ``common_tokens`` bounds the counts that are broadcast, and changes no result.
         """
-        softmax, weights = self.softmax, docs.sparkSession.sparkContext.broadcast(self.weights)
-        scored = self.unigrams.score(
-            docs, lambda tokens: softmax.gains(weights.value, softmax.events(tokens)), common_tokens
-        )
+        shared = docs.sparkSession.sparkContext.broadcast((self.softmax, self.weights))
+
+        def gains(tokens: Tokens) -> np.ndarray:
+            softmax, weights = shared.value
+            return softmax.gains(weights, softmax.events(tokens))
+
+        scored = self.unigrams.score(docs, gains, common_tokens)
         # Unigrams set one count aside for unseen words, and this model one in every shared cell.
-        set_aside = np.log10(softmax.masses.sum() / (self.unigrams.total + self.unigrams.distinct + 1))
+        set_aside = np.log10(self.softmax.tree.mass / (self.unigrams.total + self.unigrams.distinct + 1))
         score = F.col("base_score") + F.col("gain") - F.col("n_tokens") * float(set_aside)
         return scored.withColumn("score", score).drop("gain")
 
 
 @dataclass(frozen=True)
 class LanguageModelTrainer:
-    """Fits ``classes`` classes of as many cells each, with ``2**hash_bits`` weight rows, on all given rows.
+    """Fits a tree with ``classes`` children to a node on all given rows.
 
+    The weight table has ``2**hash_bits`` rows and one more per node, so it grows by a weight per distinct token.
     The weights are averaged ``phases`` times. ``damping`` is the squared gradient that every row starts with,
     which keeps rare contexts close to the unigram shares.
     """
@@ -156,14 +145,17 @@ class LanguageModelTrainer:
 
     def fit(self, docs: DataFrame) -> LanguageModel:
         """Count all tokens, then train on all of them. Without rows, all cells are equally likely."""
-        unigrams, count = Unigrams.of(docs), self.classes**2
-        cells = Cells(unigrams.commonest((count - 1) // 2)["token"].combine_chunks().sort())
-        masses = cells.masses(unigrams, count).reshape(self.classes, self.classes)
-        softmax = FactoredSoftmax(cells, masses, self.features, self.hash_bits)
-        state = _TrainingState.initial(2**self.hash_bits, self.classes, self.damping)
+        unigrams = Unigrams.of(docs)
+        softmax = FactoredSoftmax(WordTree.of(unigrams, self.classes), self.features)
+        state = _TrainingState.initial(2**self.hash_bits + len(softmax.tree.priors), self.classes, self.damping)
+        shared = docs.sparkSession.sparkContext.broadcast(softmax)
+        # Every task sends a whole weight table, so each gets about one partition's worth of its phase's texts.
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        tasks = cores * max(1, -(-docs.rdd.getNumPartitions() // (self.phases * cores)))
         for phase in range(self.phases):
             share = docs.where(F.pmod(F.xxhash64("text"), F.lit(self.phases)) == phase)
-            state = state.after_phase(share.select("text"), softmax, self.rate)
+            state = state.after_phase(share.select("text").coalesce(tasks), shared, self.rate)
+        shared.destroy()
         return LanguageModel(unigrams, softmax, state.weights)
 
 
@@ -176,26 +168,28 @@ class _TrainingState:
     def initial(cls, rows: int, width: int, damping: float) -> Self:
         return cls(np.zeros((rows, width), np.float32), np.full(rows, damping, np.float32))
 
-    def after_phase(self, texts: DataFrame, softmax: FactoredSoftmax, rate: float) -> "_TrainingState":
+    def after_phase(self, texts: DataFrame, softmax: Broadcast, rate: float) -> "_TrainingState":
         """The mean of the states that the tasks reach from this one, weighted by their tokens."""
         start = texts.sparkSession.sparkContext.broadcast(self)
+        size, shape = self.weights.size, self.weights.shape
 
         def train(record_batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            weights, squares, seen = start.value.weights.copy(), start.value.squares.copy(), 0
+            state = np.concatenate([start.value.weights.ravel(), start.value.squares, np.ones(1, np.float32)])
+            weights, squares, seen = state[:size].reshape(shape), state[size:-1], 0
             for part in (part for batch in record_batches for part in batches.slices(batch["text"])):
-                events = softmax.events(Tokens.of(part))
-                steps = -(-len(events) // _STEP_TOKENS)
+                events = softmax.value.events(Tokens.of(part))
+                steps = -(-len(events.leaves) // _STEP_TOKENS)
                 for step in range(steps):
-                    softmax.step(weights, squares, events[step::steps], rate)
-                seen += len(events)
-            return seen * np.concatenate([weights.ravel(), squares, np.ones(1, np.float32)])
+                    softmax.value.step(weights, squares, events.take(slice(step, None, steps)), rate)
+                seen += len(events.leaves)
+            return np.multiply(state, seen, out=state)
 
         sums = sum_over_tasks(texts, train, np.zeros(self.weights.size + self.squares.size + 1, np.float32))
-        start.unpersist()
+        start.destroy()
         if sums[-1] == 0:
             return self
-        weights, squares = np.split(sums[:-1] / sums[-1], [self.weights.size])
-        return _TrainingState(weights.reshape(self.weights.shape), squares)
+        weights, squares = np.split(sums[:-1] / sums[-1], [size])
+        return _TrainingState(weights.reshape(shape), squares)
 
 
 def _sum_by_row(errors: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from parcelcast.runtime import ship_library, small_table
 type Parameters = dict[str, np.ndarray]
 
 _FAN_IN = 8
+_PIECE_VALUES = 2**15
 
 
 def text_digests(docs: DataFrame, *columns: str) -> DataFrame:
@@ -43,26 +45,35 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """The sum of what ``compute`` makes of each partition: an array of the shape and type of ``zero``.
 
-    The arrays are added in a tree, so that no task receives more than a few and the application only one.
+    The arrays are cut into pieces and added in a tree, so that each task receives about as much as one array
+    holds, and so does the application.
     """
     ship_library(rows.sparkSession)
-    size, dtype = zero.size, zero.dtype
+    dtype, schema = zero.dtype, "source long, start long, values binary"
 
-    def as_batch(values: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"values": pa.array([values.astype(dtype).tobytes()])})
+    def as_batch(source: int, start: int, values: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"source": [source // _FAN_IN], "start": [start], "values": [values.tobytes()]})
 
     def first_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield as_batch(compute(batches))
+        values = compute(batches).ravel()
+        for start in range(0, len(values), _PIECE_VALUES):
+            yield as_batch(TaskContext.get().partitionId(), start, values[start : start + _PIECE_VALUES].astype(dtype))
 
     def next_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (np.frombuffer(part.as_buffer(), dtype) for batch in batches for part in batch["values"])
-        yield as_batch(sum(parts, np.zeros(size, dtype)))
+        sums = {}
+        for source, start, values in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+            key = source.as_py(), start.as_py()
+            sums[key] = sums.get(key, 0) + np.frombuffer(values.as_buffer(), dtype)
+        return (as_batch(*key, values) for key, values in sums.items())
 
-    partial, tasks = rows.mapInArrow(first_level, "values binary"), rows.rdd.getNumPartitions()
+    partial, tasks = rows.mapInArrow(first_level, schema), rows.rdd.getNumPartitions()
     while tasks > 1:
+        partial = partial.repartition(tasks, "source", "start").mapInArrow(next_level, schema)
         tasks = -(-tasks // _FAN_IN)
-        partial = partial.repartition(tasks).mapInArrow(next_level, "values binary")
-    return sum((np.frombuffer(part, dtype).reshape(zero.shape) for (part,) in partial.collect()), zero)
+    total = zero.flatten()
+    for _, start, values in partial.collect():
+        total[start : start + _PIECE_VALUES] += np.frombuffer(values, dtype)
+    return total.reshape(zero.shape)
 
 
 def descend(parameters: Parameters, gradients: Callable[[], Parameters], steps: int, rate: float) -> None:

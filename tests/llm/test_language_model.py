@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from parcelcast.llm.language_model import LanguageModelTrainer
+from parcelcast.llm.language_model import Events, LanguageModelTrainer
+from parcelcast.llm.unigrams import Tokens
 from tests.llm import brute_force
 from tests.llm.corpora import texts_of, with_clashing_columns
 
@@ -45,12 +47,34 @@ def test_counts_are_the_same_whether_broadcast_or_joined(spark, model, common_to
     np.testing.assert_allclose(scores[["n_tokens", "n_known", "base_score"]], expected)
 
 
-def test_all_cells_after_a_context_add_up_to_one(model):
-    masses = model.softmax.masses.ravel()
-    events = np.column_stack([np.arange(64), np.full(64, 21), np.full(64, 49)])
+def assert_all_words_add_up_to_one(model, context):
+    tree, counts = model.softmax.tree, model.unigrams.counts.toArrow()
+    unseen = [slot for cell, slot in enumerate(tree.unseen) if tree.cells.is_shared(cell)]
+    leaves = np.append(tree.locate(counts["token"].combine_chunks())[2], unseen)
+    masses = np.append(counts["count"].to_numpy() + 1, np.ones(len(unseen)))
+    contexts = model.softmax.events(Tokens.of(pa.array([context]))).contexts[:, -1:]
+    events = Events(leaves, contexts.repeat(len(leaves), axis=1))
     assert 10 ** model.softmax.gains(model.weights, events) @ masses / masses.sum() == pytest.approx(1, abs=1e-5)
-    shared_cells = 64 - len(model.softmax.cells.own)
-    assert masses.sum() == model.unigrams.total + model.unigrams.distinct + shared_cells
+    shared_cells = len(tree.unseen) - len(tree.cells.own)
+    assert tree.mass == masses.sum() == model.unigrams.total + model.unigrams.distinct + shared_cells
+    assert len(set(leaves)) == len(leaves)
+
+
+def test_all_words_after_a_context_add_up_to_one(model):
+    assert_all_words_add_up_to_one(model, "open1 mid3")
+
+
+def test_word_order_is_learnt_in_a_minority_script_without_any_common_word(spark):
+    # Both languages are made up. Each of the majority's 600 words is commoner than any of the minority's 200.
+    lots, rare = random.Random(0), [f"жу{number}" for number in range(200)]
+    majority = [" ".join(f"w{number}" for number in lots.sample(range(600), 600)) for _ in range(300)]
+    minority = [" ".join(rare[first:] + rare[:first]) for first in range(1, 200)]
+    fitted = LanguageModelTrainer().fit(texts_of(spark, majority + minority))
+    swapped = [*rare[:50], rare[51], rare[50], *rare[52:]]
+    fluent, one_swap, shuffled = scores_of(spark, fitted, map(" ".join, [rare, swapped, lots.sample(rare, 200)])).score
+    assert shuffled + 200 < one_swap < fluent - 3
+    assert fitted.weights.size >= 2**15 * 32 + fitted.unigrams.distinct
+    assert_all_words_add_up_to_one(fitted, "жу7 жу8")
 
 
 def test_a_model_of_no_rows_knows_no_token(spark):
