@@ -5,6 +5,7 @@ products of all pairs of their vectors, so two terms that are harmless apart, su
 of a group, can be toxic together.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -52,6 +53,22 @@ class Bags(NamedTuple):
         sizes, starts = self.sizes[rows], batches.starts_of(self.sizes)[rows]
         return Bags(self.terms[np.repeat(starts, sizes) + batches.positions_within(sizes)], sizes)
 
+    def parts(self) -> Iterator[tuple[np.ndarray, "Bags"]]:
+        """A few sets at a time with their numbers, which bounds working memory."""
+        for rows in np.array_split(np.arange(len(self.sizes)), len(self.sizes) // _BATCH_ROWS + 1):
+            yield rows, self.take(rows)
+
+    def among(self, terms: np.ndarray, count: int) -> "Bags":
+        """The same sets as places in ``terms``, which are some of all ``count`` term numbers."""
+        places = np.full(count, -1, np.int32)
+        places[terms] = np.arange(len(terms))
+        kept, sizes = [], []
+        for rows, part in self.parts():
+            found = places[part.terms]
+            kept.append(found[found >= 0])
+            sizes.append(np.bincount(part.owner()[found >= 0], minlength=len(rows)))
+        return Bags(np.concatenate(kept), np.concatenate(sizes))
+
 
 def hashed_terms(texts: pa.Array) -> pa.ListArray:
     """Two hashes for each lower-cased word: of the word, and of its stem, which inflected forms share.
@@ -90,7 +107,7 @@ def loss_gradients(parameters: Parameters, bags: Bags, labels: np.ndarray) -> Pa
 @storable
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted machine and the hashes of the terms that it knows."""
+    """A fitted machine and the hashes of its terms. All other terms have a weight and a vector of zero."""
 
     vocabulary: np.ndarray
     parameters: Parameters
@@ -109,18 +126,26 @@ class ToxicityModel:
         return pa.array(sigmoid(margins))
 
 
+class _Penalties(NamedTuple):
+    """One value per term, on the square (ridge) or the length (lasso) of its weight or vector."""
+
+    weight_ridge: np.ndarray
+    weight_lasso: np.ndarray
+    vector_ridge: np.ndarray
+    vector_lasso: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityTrainer:
     """Fits on a hash sample of at most ``max_examples`` labelled rows, in which near copies count once.
 
-    Spark tests whether each term of the sample is commoner in toxic texts. The model gets at most ``max_terms``
-    terms that pass, and the ``common_terms`` commonest ones, which may matter only in pairs. Other terms that
-    lean towards clean texts are left out, or pasting in some harmless boilerplate would hide an insult. The
-    weaker a term's evidence, the more its weight is penalised. Each vector has ``factors`` numbers.
+    Every term of the sample can get a weight and a vector of ``factors`` numbers. G-tests only set penalties:
+    the weaker the evidence that a term is toxic alone, the more its weight is penalised, and likewise its vector
+    by the evidence of its best pair. Terms with neither, but for the ``common_terms`` commonest, get a lasso
+    penalty above the pull of chance, so that the machine cannot learn texts by heart from their rare words.
     """
 
     max_examples: int = 30_000
-    max_terms: int = 4096
     common_terms: int = 64
     factors: int = 8
     steps: int = 400
@@ -134,16 +159,12 @@ class ToxicityTrainer:
         """Learn from ``labels``, which has one ``label`` per ``doc_id``. Without any, every text scores 0."""
         examples = self._examples(docs, labels)
         count, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        vocabulary, evidence = self._select_terms(examples, count, toxic)
-        random = np.random.default_rng(self.seed)
-        parameters = {
-            "bias": np.array([np.log((toxic + 0.5) / (count - toxic + 0.5)) if count else -np.inf]),
-            "weights": np.zeros(len(vocabulary)),
-            "vectors": random.normal(0, 0.02, (len(vocabulary), self.factors)),
-        }
-        if 0 < toxic < count:
-            self._train(parameters, *self._collect_bags(examples, vocabulary), evidence, random)
-        return ToxicityModel(vocabulary, parameters)
+        bias = np.array([np.log((toxic + 0.5) / (count - toxic + 0.5)) if count else -np.inf])
+        if not 0 < toxic < count:
+            return ToxicityModel(np.empty(0, np.int64), self._initial(bias, 0))
+        vocabulary, texts, evidence = _test_terms(examples, count, toxic)
+        moved, parameters = self._solve(bias, *self._collect_bags(examples, vocabulary), texts, evidence)
+        return ToxicityModel(vocabulary[moved], parameters)
 
     def _examples(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         present = labels.select("doc_id", "label").join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -157,17 +178,6 @@ class ToxicityTrainer:
         first = alike.agg(F.min_by("row", "order").alias("row"), F.min("order").alias("order")).orderBy("order")
         return hashed.join(F.broadcast(materialize(first.limit(self.max_examples).select("row"))), "row", "left_semi")
 
-    def _select_terms(self, examples: DataFrame, count: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
-        occurrences = examples.select("label", F.explode("terms").alias("term"))
-        counts = occurrences.groupBy("term").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
-        leans_toxic = F.col("toxic") * count > F.col("texts") * toxic
-        evidence = F.when(leans_toxic, _g_statistic(F.col("toxic"), F.col("texts"), toxic, count)).otherwise(0.0)
-        tested = materialize(counts.where(F.col("texts") > 1).select("term", "texts", evidence.alias("evidence")))
-        telling = tested.where(F.col("evidence") >= _SIGNIFICANT).orderBy(F.desc("evidence"), "term")
-        common = tested.orderBy(F.desc("texts"), "term")
-        chosen = sorted({*telling.take(self.max_terms), *common.take(self.common_terms)})
-        return np.array([row.term for row in chosen], np.int64), np.array([row.evidence for row in chosen])
-
     def _collect_bags(self, examples: DataFrame, vocabulary: np.ndarray) -> tuple[Bags, np.ndarray]:
         @F.arrow_udf("array<int>")
         def known_terms(hashed: pa.Array) -> pa.Array:
@@ -176,25 +186,121 @@ class ToxicityTrainer:
 
         table = examples.select("order", "label", known_terms("terms").alias("terms")).toArrow().sort_by("order")
         terms = table["terms"].combine_chunks()
-        bags = Bags(terms.flatten().to_numpy().astype(np.int64), terms.value_lengths().to_numpy())
+        bags = Bags(terms.flatten().to_numpy(), terms.value_lengths().to_numpy())
         return bags, table["label"].to_numpy()
 
-    def _train(
-        self, parameters: Parameters, bags: Bags, labels: np.ndarray, evidence: np.ndarray, random: np.random.Generator
-    ) -> None:
-        shrinkage = self.weight_penalty * (_SIGNIFICANT / np.maximum(evidence, _SIGNIFICANT)) ** 2 / len(labels)
-        sparsity = self.common_term_penalty * (evidence < _SIGNIFICANT) / len(labels)
+    def _initial(self, bias: np.ndarray, terms: int) -> Parameters:
+        vectors = np.random.default_rng(self.seed).normal(0, 0.02, (terms, self.factors))
+        return {"bias": bias.copy(), "weights": np.zeros(terms), "vectors": vectors}
+
+    def _solve(
+        self, bias: np.ndarray, bags: Bags, labels: np.ndarray, texts: np.ndarray, evidence: np.ndarray
+    ) -> tuple[np.ndarray, Parameters]:
+        """Fit all terms by the active-set method: those that moved away from zero, and their parameters.
+
+        A lasso holds a term at zero until its gradient exceeds its penalty, so such terms need no steps. After
+        each fit the gradients of all terms are checked, and the fit goes on until no further term would move.
+        """
+        penalties = self._penalties(texts, evidence, _pair_evidence(bags, labels, texts), labels.var())
+        active = np.flatnonzero(penalties.vector_lasso == 0)
+        parameters, rate = self._initial(bias, len(active)), self.rate
+        while True:
+            held = bags.among(active, len(texts))
+            self._train(parameters, held, labels, _Penalties(*(each[active] / len(labels) for each in penalties)), rate)
+            on_weights, on_vectors = _pulls(parameters, held, bags, labels, len(texts))
+            moving = (on_weights > penalties.weight_lasso) | (on_vectors > penalties.vector_lasso)
+            if not len(added := np.setdiff1d(np.flatnonzero(moving), active)):
+                return active, parameters
+            # Going on at a lower rate keeps the noise of the steps from setting ever more terms in motion.
+            active, rate = np.append(active, added), rate / 2
+            parameters["weights"] = np.pad(parameters["weights"], (0, len(added)))
+            parameters["vectors"] = np.pad(parameters["vectors"], ((0, len(added)), (0, 0)))
+
+    def _penalties(self, texts: np.ndarray, alone: np.ndarray, in_pairs: np.ndarray, variance: float) -> _Penalties:
+        favoured = np.maximum(alone, in_pairs) >= _SIGNIFICANT
+        favoured[np.argsort(-texts, kind="stable")[: self.common_terms]] = True
+        chance = ~favoured * (self.common_term_penalty + np.sqrt(_SIGNIFICANT * variance * texts))
+        return _Penalties(
+            weight_ridge=self.weight_penalty * (_SIGNIFICANT / np.maximum(alone, _SIGNIFICANT)) ** 2,
+            weight_lasso=np.maximum(chance, self.common_term_penalty * (alone < _SIGNIFICANT)),
+            vector_ridge=self.vector_penalty * _SIGNIFICANT / np.maximum(in_pairs, _SIGNIFICANT),
+            vector_lasso=chance * np.sqrt(self.factors),
+        )
+
+    def _train(self, parameters: Parameters, bags: Bags, labels: np.ndarray, costs: _Penalties, rate: float) -> None:
+        random = np.random.default_rng(self.seed)
+        weight_ridge, weight_lasso, vector_ridge, vector_lasso = costs
 
         def gradients() -> Parameters:
             rows = random.choice(len(labels), min(_BATCH_ROWS, len(labels)), replace=False)
-            found, weights = loss_gradients(parameters, bags.take(rows), labels[rows]), parameters["weights"]
+            found = loss_gradients(parameters, bags.take(rows), labels[rows])
+            weights, vectors = parameters["weights"], parameters["vectors"]
+            shrinkage = vector_ridge + vector_lasso / np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)
             return {
                 "bias": found["bias"],
-                "weights": found["weights"] + shrinkage * weights + sparsity * np.sign(weights),
-                "vectors": found["vectors"] + self.vector_penalty / len(labels) * parameters["vectors"],
+                "weights": found["weights"] + weight_ridge * weights + weight_lasso * np.sign(weights),
+                "vectors": found["vectors"] + shrinkage[:, None] * vectors,
             }
 
-        descend(parameters, gradients, self.steps, self.rate)
+        descend(parameters, gradients, self.steps, rate)
+
+
+def _pulls(
+    parameters: Parameters, held: Bags, bags: Bags, labels: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """How steeply the summed loss falls along the weight and along the vector of each term that is at zero."""
+    totals = np.zeros((1 + parameters["vectors"].shape[1], count), np.float32)
+    for rows, part in bags.parts():
+        margins, sums = log_odds(parameters, held.take(rows))
+        errors = sigmoid(margins) - labels[rows]
+        for total, by_text in zip(totals, np.vstack([errors, errors * sums.T]).astype(np.float32), strict=True):
+            np.add.at(total, part.terms, by_text.repeat(part.sizes))
+    return np.abs(totals[0]), np.sqrt(np.einsum("ij,ij->j", totals[1:], totals[1:]))
+
+
+def _test_terms(examples: DataFrame, count: int, toxic: int) -> list[np.ndarray]:
+    """All terms in order, the number of texts that hold each, and the evidence that it is toxic by itself."""
+    occurrences = examples.select("label", F.explode("terms").alias("term"))
+    counts = occurrences.groupBy("term").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
+    leans_toxic = F.col("toxic") * count > F.col("texts") * toxic
+    evidence = F.when(leans_toxic, _g_statistic(F.col("toxic"), F.col("texts"), toxic, count)).otherwise(0.0)
+    tested = counts.select("term", "texts", evidence.alias("evidence")).toArrow().sort_by("term")
+    return [column.to_numpy() for column in tested.columns]
+
+
+def _pair_evidence(bags: Bags, labels: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """For each term, the best G statistic of a pair with it being more often toxic than either of its terms.
+
+    What the best of so many pairs reaches by chance is deducted. Pairs are counted in the toxic texts first; those
+    that could not be significant even if no clean text held them need no further count.
+    """
+    toxic_bags, evidence = bags.take(np.flatnonzero(labels)), np.zeros(len(texts))
+    toxic = np.bincount(toxic_bags.terms, minlength=len(texts))
+    rates = np.maximum(toxic / texts, labels.mean())
+    most = -2 * toxic * np.log(rates)
+    chance = 4 * np.log(max(np.count_nonzero(most >= _SIGNIFICANT), 1))
+    terms = np.flatnonzero(most >= chance + _SIGNIFICANT)
+    toxic_bags, rates = toxic_bags.among(terms, len(texts)), rates[terms]
+    entries = np.split(np.argsort(toxic_bags.terms), np.cumsum(toxic[terms]))
+    starts = batches.starts_of(toxic_bags.sizes)[toxic_bags.owner()]
+    bits = np.zeros((len(terms), len(labels) // 64 + 1), np.uint64)
+    for rows, part in bags.among(terms, len(texts)).parts():
+        word, bit = np.divmod(rows[part.owner()], 64)
+        np.bitwise_or.at(bits, (part.terms, word), 1 << bit.astype(np.uint64))
+    best = np.zeros(len(terms))
+    for place in range(len(terms)):
+        # Sets are sorted, so the entries before a term's own are its partners with lower numbers.
+        before = zip(starts[entries[place]].tolist(), entries[place].tolist(), strict=True)
+        together = np.bincount(np.concatenate([toxic_bags.terms[first:end] for first, end in before]), minlength=place)
+        expected = np.maximum(rates[:place], rates[place])
+        partners = np.flatnonzero(-2 * together * np.log(expected) >= chance + _SIGNIFICANT)
+        both = np.bitwise_count(bits[partners] & bits[place]).sum(axis=1)
+        rate, share = expected[partners], np.maximum(together[partners] / both, expected[partners])
+        divergence = share * np.log(share / rate) + (1 - share) * np.log(np.maximum(1 - share, 1e-12) / (1 - rate))
+        found = 2 * both * divergence - chance
+        best[partners], best[place] = np.maximum(best[partners], found), found.max(initial=0)
+    evidence[terms] = best
+    return evidence
 
 
 def _g_statistic(toxic_with: Column, all_with: Column, toxic: int, count: int) -> Column:

@@ -42,6 +42,26 @@ def test_pairs_are_learnt_that_no_additive_weights_could_express(spark):
     assert {row.label for row in scored} == {"untouched"}
 
 
+def test_pairs_of_infrequent_words_are_learnt_inside_texts_of_ordinary_length(spark):
+    """Each made-up word is in 6% of the texts, and a quarter of those are toxic, like a quarter of all others."""
+    pairs, crossed = ["blorf quorbs", "zibb vexels"], ["blorf vexels", "zibb quorbs"]
+    harmless = [*crossed, *["blorf", "zibb", "quorbs", "vexels"] * 2, *[""] * 38]
+    cases = [*((words, 1) for words in [*pairs, *["snarglo"] * 14]), *((words, 0) for words in harmless)] * 45
+    docs = texts_of(spark, [f"{prose(n, 100)} {words} {prose(n + 5000, 100)}" for n, (words, _) in enumerate(cases)])
+    labels = [label for _, label in cases]
+    scored = ToxicityTrainer().fit(docs, labels_of(spark, labels[:2560])).score(docs).orderBy("doc_id").collect()
+    assert [int(row.score >= 0.3) for row in scored[2560:]] == labels[2560:]
+
+
+def test_an_infrequent_word_that_makes_an_insult_harmless_is_learnt(spark):
+    # The words are made up. The second occurs in clean texts only, so no test for toxicity singles it out.
+    cases = [*[("blorf", 1)] * 3, ("blorf quoth", 0), *[("", 0)] * 16] * 100
+    docs = texts_of(spark, [f"{prose(n, 200)} {words}" for n, (words, _) in enumerate(cases)])
+    labels = [label for _, label in cases]
+    scored = ToxicityTrainer().fit(docs, labels_of(spark, labels[:1800])).score(docs).orderBy("doc_id").collect()
+    assert [int(row.score >= 0.3) for row in scored[1800:]] == labels[1800:]
+
+
 def test_an_unseen_inflection_at_the_end_of_a_long_text_is_caught(spark):
     texts = [f"{prose(n, 40)} {'snarglo' + 'aeiou'[n % 5] if n % 4 == 0 else ''}" for n in range(400)]
     docs = texts_of(spark, [*texts, prose(1, 30_000), prose(1, 30_000) + " “SNARGLOY”"])
