@@ -9,6 +9,7 @@ import gc
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from functools import cache, partial
+from itertools import chain
 from math import ceil
 from typing import Any, NamedTuple
 
@@ -89,7 +90,7 @@ class HeldBlocks(NamedTuple):
 
 
 class Blocks:
-    """A cached, distributed collection of blocks. Each partition is one list of them."""
+    """A cached, distributed collection of blocks. They are stored apart, so a pass holds only one at a time."""
 
     def __init__(self, cached: RDD, view: View = lambda block: [block]) -> None:
         self._rdd, self._view = cached, view
@@ -103,8 +104,9 @@ class Blocks:
         cores = spark.sparkContext.defaultParallelism
         tasks = max(1, ceil(row_count / MAX_TASK_ROWS), min(cores, row_count // MIN_TASK_ROWS))
         spread = rows.repartitionById(tasks, F.pmod(F.hash("id"), F.lit(tasks)))
-        packed = spread.withColumn("key", F.xxhash64("id")).mapInArrow(_pack_batches, "block binary").rdd
-        blocks = cls(_cached(packed.mapPartitions(lambda held: [[pickle.loads(row.block) for row in held]])))
+        ordered = spread.sortWithinPartitions(F.asc_nulls_last("id"), FIT_MASK)
+        packed = ordered.withColumn("key", F.xxhash64("id")).mapInArrow(_pack_batches, "block binary").rdd
+        blocks = cls(_cached(packed.map(lambda row: [pickle.loads(row.block)])))
         # Fill the cache now, or learners that start together would each pack the rows for themselves.
         blocks._rdd.count()
         return blocks
@@ -115,7 +117,7 @@ class Blocks:
 
     def map(self, convert: Callable[[Any], Any], checkpoint: bool = False) -> "Blocks":
         """Converted blocks, cached by their first pass; ``checkpoint`` also stores them and cuts lineage."""
-        converted = _cached(self._held().map(lambda held: held.map(convert).blocks))
+        converted = _cached(self._held().flatMap(lambda held: ([convert(block)] for block in held.blocks)))
         if checkpoint:
             converted.checkpoint()
         return Blocks(converted)
@@ -160,7 +162,9 @@ class Blocks:
 
     def _held(self) -> RDD:
         view = self._view
-        return self._rdd.map(lambda stored: HeldBlocks(seen for block in stored for seen in view(block)))
+        return self._rdd.mapPartitions(
+            lambda stored: [HeldBlocks(seen for block in chain.from_iterable(stored) for seen in view(block))]
+        )
 
 
 def _cached(rdd: RDD) -> RDD:
@@ -204,12 +208,20 @@ def _exempt_modules_from_collection() -> None:
 
 
 def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (held := list(batches)):
-        return
-    task_rows = pa.Table.from_batches(held).sort_by([("id", "ascending"), (FIT_MASK, "ascending")])
-    for start in range(0, len(task_rows), BLOCK_ROWS):
-        rows = task_rows.slice(start, BLOCK_ROWS)
+    for rows in _in_block_sizes(batches):
         masks, keys = rows[FIT_MASK].to_numpy(), rows["key"].to_numpy().view(np.uint64)
         labels = rows["label"].to_numpy().astype(np.int8)
         block = SharedBlock(masks.astype(np.min_scalar_type(masks.max())), keys, to_matrix(rows["vector"]), labels)
         yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+
+def _in_block_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting, room = [], BLOCK_ROWS
+    for batch in batches:
+        while len(batch) >= room:
+            yield pa.Table.from_batches([*waiting, batch[:room]])
+            batch, waiting, room = batch[room:], [], BLOCK_ROWS
+        waiting.append(batch)
+        room -= len(batch)
+    if room < BLOCK_ROWS:
+        yield pa.Table.from_batches(waiting)
