@@ -25,3 +25,13 @@ def test_the_blocks_of_a_task_are_stored_apart_and_in_id_order(spark, monkeypatc
         converted.release()
         assert training.shared_blocks()._rdd.map(len).collect() == list(map(len, stored)) == [1, 1, 1]
     assert np.hstack(stored).ravel().tolist() == rows.id.tolist()
+
+
+def test_a_pass_need_not_decompress_the_cache(spark):
+    with TrainingSet(spark.createDataFrame(toy_rows(50)), features=FEATURES) as training:
+        assert training.shared_blocks()._rdd.getStorageLevel().deserialized
+
+
+def test_large_sets_are_passed_over_in_few_and_full_waves():
+    sizes = [0, 30_000, 10**6, 12 * 10**6, 30 * 10**6]
+    assert [blocks._task_count(rows, cores=12) for rows in sizes] == [1, 2, 12, 12, 24]
