@@ -1,12 +1,13 @@
 """A task sums any number of blocks into one exact histogram per tree."""
 
+import pickle
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from parcelcast.models.blocks import BLOCK_ROWS, SharedBlock
-from parcelcast.models.trees import gradients
+from parcelcast.models.trees import boosting, gradients
 from parcelcast.models.trees.bins import Binning
 from parcelcast.models.trees.boosting import Boosting
 from parcelcast.models.trees.gradients import UNITS, Member, ScoredBlock, answer_questions
@@ -43,9 +44,27 @@ def test_derivatives_of_many_blocks_are_summed_exactly(count):
     bins, labels = np.hstack([block.features for block in held]), np.hstack([block.labels for block in held])
     amounts = (0.5 - labels) * UNITS, np.full(len(labels), UNITS / 4), np.ones(len(labels))
     expected = [np.hstack([np.bincount(column, amount) for column in bins]) for amount in amounts]
-    np.testing.assert_array_equal(root_answer(held)[:, 0], expected)
+    np.testing.assert_array_equal(gradients.in_full(root_answer(held))[:, 0], expected)
 
 
 def test_features_with_few_bins_share_their_additions():
     bundles = gradients._bundles((0, *BIN_COUNTS.cumsum().tolist()))
     assert [bundle.sizes for bundle in bundles] == [[1, 2, 2, 4, 7], [16], [30], [255]]
+
+
+def test_answers_carry_only_occupied_cells_and_add_up():
+    held = ranked_blocks(3, rows=5)
+    first, second, third = (root_answer([block]) for block in held)
+    assert len(pickle.dumps(first)) < 4 * BIN_COUNTS.sum()
+    total = gradients.add_answers(first, gradients.add_answers(second, third))
+    np.testing.assert_array_equal(total, gradients.in_full(root_answer(held)))
+
+
+def test_the_answers_of_one_pass_do_not_grow_with_the_ensembles():
+    root = GrowingTree(Boosting("symmetric", trees=1, max_depth=6, l2=1.0), np.full(19, 255), 0).question
+    deep = root._replace(depth=5, wanted=np.arange(16), row_counts=np.full(16, 10**6))
+    questions = {Member(fit, number): deep for fit in range(10) for number in range(3)}
+    passes = list(boosting._in_bounded_passes(questions, tasks=12))
+    assert [member for asked in passes for member in asked] == list(questions)
+    assert max(map(len, passes)) * 12 * 16 * 19 * 255 <= boosting._CELLS_PER_PASS
+    assert len(list(boosting._in_bounded_passes(dict.fromkeys(questions, root), tasks=12))) == 1
