@@ -60,13 +60,18 @@ class Trees:
         """Only the splits of the top levels, which is all that it takes to send rows to ``depth``."""
         return Trees(self.tested[..., : 2**depth], self.cuts[..., : 2**depth], self.leaves[..., :0])
 
-    def positions(self, fit: int, tree: int, bins: np.ndarray, depth: int) -> np.ndarray:
-        """Each row's position, from 0, among a tree's nodes at ``depth``."""
+    def positions(
+        self, fit: int, tree: int, bins: np.ndarray, depth: int, rows: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The position, from 0, among a tree's nodes at ``depth`` of each of the ``rows``, by default all."""
         tested, cuts, top = self.tested[fit, tree], self.cuts[fit, tree], min(depth, _LEVELS_TESTED_AT_ONCE)
-        positions = _descend_at_once(tested, cuts, bins, top).astype(np.intp)
+        positions = _descend_at_once(tested, cuts, bins, top)
+        positions = (positions if rows is None else gather(positions, rows)).astype(np.intp)
+        if rows is None and depth > top:
+            rows = np.arange(bins.shape[1])
         for level in range(top, depth):
             nodes = slice(2**level, 2 ** (level + 1))
-            second = pick_bins(bins, gather(tested[nodes], positions)) >= gather(cuts[nodes], positions)
+            second = pick_bins(bins, tested[nodes], positions, rows) >= gather(cuts[nodes], positions)
             positions += positions
             positions += second
         return positions
@@ -113,10 +118,10 @@ def gather(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
     return values.take(indices, mode="wrap")
 
 
-def pick_bins(bins: np.ndarray, features: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
-    """One bin for each of the ``rows``, by default all: that of the row's entry in ``features``."""
-    cells = np.multiply(features, bins.shape[1], dtype=np.intp)
-    cells += np.arange(bins.shape[1]) if rows is None else rows
+def pick_bins(bins: np.ndarray, features: np.ndarray, positions: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """One bin for each of the ``rows``: that of the entry in ``features`` at the row's position."""
+    cells = gather(np.multiply(features, bins.shape[1], dtype=np.intp), positions)
+    cells += rows
     return gather(bins.ravel(), cells)
 
 

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark import Broadcast
 
 from parcelcast.models.base import Learner, TrainingSet
-from parcelcast.models.blocks import BLOCK_ROWS, SharedBlock, narrowed
+from parcelcast.models.blocks import SharedBlock, narrowed
 from parcelcast.models.trees.bins import MAX_BINS, BinnedBlock, Binning, row_draws
 from parcelcast.models.trees.ensemble import TreeEnsemble, Trees, gather, pick_bins
 from parcelcast.schema import SEED
@@ -26,8 +26,8 @@ from parcelcast.sources.fitted import storable
 _LEAST_GAIN = 1e-9
 _MOST_DRAWS = 12
 
-# A block's three counts fit side by side in a double's 53 bits, so that one weighted count yields them all.
-_ROW_BITS, _WEIGHT_BITS = BLOCK_ROWS.bit_length(), (BLOCK_ROWS * _MOST_DRAWS).bit_length()
+# A task's row count and its weight fit side by side in 64 bits, so that one addition yields both.
+_ROW_BITS = 30
 
 TreeKey = tuple[int, int]
 
@@ -176,31 +176,38 @@ def _count_labels(
     for fit in sorted({fit for block in held for fit in block.fits()}):
         blocks = [binning.value.of_fit(block, fit) for block in held]
         for tree in (tree for tree in level.open_nodes if tree[0] == fit):
-            candidates = level.candidates(tree)
-            histogram = _Histogram.sum(*(_label_histogram(level, tree, *candidates, block) for block in blocks))
+            histogram = _label_histogram(level, tree, blocks)
             if len(histogram.cells):
                 yield tree, histogram
 
 
-def _label_histogram(
-    level: _Level, tree: TreeKey, features: np.ndarray, first_cells: np.ndarray, block: BinnedBlock
-) -> _Histogram:
-    slots = np.full(2**level.depth, -1)
-    slots[level.open_nodes[tree]] = np.arange(len(features))
-    slots = gather(slots, level.trees.positions(*tree, block.bins, level.depth))
-    weights = np.ones(len(slots))
-    if level.settings.randomised:
-        weights = bootstrap_weights(block.keys, level.settings.seed, tree[1])
-    rows = np.flatnonzero((slots >= 0) & (weights > 0))
-    slots, labels = gather(slots, rows), gather(block.labels, rows)
-
-    amounts = 1 + gather(weights, rows) * (1 + labels * 2.0**_WEIGHT_BITS) * 2**_ROW_BITS
-    cells = first_cells.take(slots, axis=0) + pick_bins(block.bins, features.take(slots, axis=0), rows[:, None])
-    sums = np.bincount(cells.ravel(), amounts.repeat(features.shape[1]))
-    occupied = np.flatnonzero(sums > 0)
-    packed = sums[occupied].astype(np.int64)
-    both = packed >> _ROW_BITS
-    counts = np.array([packed & (2**_ROW_BITS - 1), both & (2**_WEIGHT_BITS - 1), both >> _WEIGHT_BITS])
+def _label_histogram(level: _Level, tree: TreeKey, blocks: list[BinnedBlock]) -> _Histogram:
+    """One tree's counts over all blocks of a task. Rows of closed nodes go to spare cells after the last."""
+    features, first_cells = level.candidates(tree)
+    cells = first_cells[-1, -1] + level.bin_counts[tree[0], features[-1, -1]]
+    by_label = np.zeros((2, cells + MAX_BINS), np.int64)
+    # By try, position and label: the feature to read, and the place in ``by_label`` of its first bin.
+    tried, starts = (np.full((features.shape[1], 2**level.depth, 2), spare) for spare in (0, cells))
+    tried[:, level.open_nodes[tree]] = features.T[..., None]
+    starts[:, level.open_nodes[tree]] = first_cells.T[..., None]
+    starts[..., 1] += by_label.shape[1]
+
+    for block in blocks:
+        weights = np.ones(len(block.keys), np.uint8)
+        if level.settings.randomised:
+            weights = bootstrap_weights(block.keys, level.settings.seed, tree[1])
+        rows = np.flatnonzero(weights > 0)
+        slots = 2 * level.trees.positions(*tree, block.bins, level.depth, rows) + gather(block.labels, rows)
+        amounts = (gather(weights, rows).astype(np.int64) << _ROW_BITS) + 1
+        for feature, start in zip(tried, starts, strict=True):
+            places = gather(start.ravel(), slots)
+            places += pick_bins(block.bins, feature.ravel(), slots, rows)
+            np.add.at(by_label.ravel(), places, amounts)
+
+    both = by_label[0, :cells] + by_label[1, :cells]
+    occupied = np.flatnonzero(both > 0)
+    both, ones = gather(both, occupied), gather(by_label[1], occupied)
+    counts = np.array([both & (2**_ROW_BITS - 1), both >> _ROW_BITS, ones >> _ROW_BITS])
     return _Histogram(narrowed(occupied), narrowed(counts))
 
 

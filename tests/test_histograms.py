@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from parcelcast.models.blocks import BLOCK_ROWS, SharedBlock
-from parcelcast.models.trees import boosting, gradients
+from parcelcast.models.trees import boosting, forest, gradients
 from parcelcast.models.trees.bins import Binning
 from parcelcast.models.trees.boosting import Boosting
 from parcelcast.models.trees.gradients import UNITS, Member, ScoredBlock, answer_questions
@@ -68,3 +68,14 @@ def test_the_answers_of_one_pass_do_not_grow_with_the_ensembles():
     assert [member for asked in passes for member in asked] == list(questions)
     assert max(map(len, passes)) * 12 * 16 * 19 * 255 <= boosting._CELLS_PER_PASS
     assert len(list(boosting._in_bounded_passes(dict.fromkeys(questions, root), tasks=12))) == 1
+
+
+def test_labels_of_many_blocks_are_counted_in_one_histogram():
+    held = [BINNING.value.of_fit(block, 0) for block in ranked_blocks(5)]
+    keys, bins, labels = (np.hstack(parts) for parts in list(zip(*held))[1:])
+    settings = forest.RandomForest(trees=1, max_depth=3, min_split_rows=2, min_leaf_rows=1)
+    level = forest._Growth(settings, np.bincount(labels)[None], BIN_COUNTS[None]).next_level()
+    weights, tried = forest.bootstrap_weights(keys, settings.seed, 0), level.candidates((0, 0))[0][0]
+    amounts = weights > 0, weights, weights * labels
+    expected = [np.hstack([np.bincount(column, amount) for column in bins[tried]]) for amount in amounts]
+    np.testing.assert_array_equal(forest._label_histogram(level, (0, 0), held).counts, expected)
