@@ -12,6 +12,7 @@ TIE_DECIMALS = 6
 FOUND_SCHEMA = "nearness array<double>, neighbour_ids array<bigint>, distances array<double>, labels array<tinyint>"
 
 _LEAF_POINTS = 192
+_QUERIES_PER_SHORTLIST = 2**14
 _QUERIES_AT_ONCE = 512
 _PAIRS_AT_ONCE = 2048
 
@@ -20,27 +21,32 @@ def search_shard(
     queries: np.ndarray, reach: np.ndarray, shard: pa.Table, k: int, stretch: float
 ) -> tuple[dict[str, pa.ListArray], np.ndarray]:
     """Each query's ``k`` nearest points within its squared ``reach``, and the reach that they leave it."""
-    owners = found = np.empty(0, int)
-    squared = np.empty(0)
+    ids, narrowed = shard["id"].to_numpy(), reach.copy()
+    found, squared = np.full((len(queries), k), -1, np.int32), np.empty((len(queries), k))
     if shard.num_rows:
         points = to_matrix(shard["vector"])
-        owners, found, squared = _Shortlist(queries, points, reach, k, stretch).search()
-    nearness, ids = squared.round(TIE_DECIMALS), shard["id"].to_numpy()[found]
-    keys = pa.table({"owner": owners, "nearness": nearness, "id": ids})
-    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy()
-    owners = owners[order]
-    places = np.arange(len(order)) - np.searchsorted(owners, owners)
-
-    narrowed = reach.copy()
-    narrowed[owners[places == k - 1]] = nearness[order[places == k - 1]]
-    best = order[places < k]
+        tree = SpaceTree.grow(points, _LEAF_POINTS, k)
+        leaves, home = dict(tree.members(points)), tree.leaf_of(queries)
+        # Shortlists are several times as long as the result, so only some queries have theirs at a time.
+        # Queries that lie close together ask for the same leaves.
+        by_place = np.argsort(home, kind="stable")
+        for start in range(0, len(queries), _QUERIES_PER_SHORTLIST):
+            rows = by_place[start : start + _QUERIES_PER_SHORTLIST]
+            shortlist = _Shortlist(queries[rows], points, reach[rows], k, stretch)
+            owners, places, near, exact = _nearest(*shortlist.search(tree, leaves, home[rows]), ids, k)
+            found[rows[owners], places], squared[rows[owners], places] = near, exact
+
+    is_found = found >= 0
+    narrowed[is_found[:, -1]] = squared[is_found[:, -1], -1].round(TIE_DECIMALS)
+    found, squared = found[is_found], squared[is_found]
     columns = {
-        "nearness": nearness[best],
-        "neighbour_ids": ids[best],
-        "distances": np.sqrt(squared[best]),
-        "labels": shard["label"].to_numpy()[found[best]],
+        "nearness": squared.round(TIE_DECIMALS),
+        "neighbour_ids": ids[found],
+        "distances": np.sqrt(squared, out=squared),
+        "labels": shard["label"].to_numpy()[found],
     }
-    return {name: to_lists(values, owners[places < k], len(queries)) for name, values in columns.items()}, narrowed
+    offsets = np.append(0, is_found.sum(axis=1).cumsum()).astype(np.int32)
+    return {name: pa.ListArray.from_arrays(offsets, values) for name, values in columns.items()}, narrowed
 
 
 def cells_in_reach(
@@ -57,6 +63,18 @@ def cells_in_reach(
     return to_lists(visited[by_owner], owners[by_owner], len(queries))
 
 
+def _nearest(
+    owners: np.ndarray, found: np.ndarray, squared: np.ndarray, ids: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
+    """The ``k`` nearest pairs of each query: their query, place from 0, point and squared distance."""
+    keys = pa.table({"owner": owners, "nearness": squared.round(TIE_DECIMALS), "id": ids[found]})
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy()
+    owners = owners[order]
+    places = np.arange(len(order)) - np.searchsorted(owners, owners)
+    kept = places < k
+    return owners[kept], places[kept], found[order[kept]], squared[order[kept]]
+
+
 def _with_ties(squared_distances: np.ndarray) -> np.ndarray:
     """Widen squared distances so that they cover everything that ties with them after rounding."""
     return squared_distances * (1 + 1e-12) + 2 * 10.0**-TIE_DECIMALS
@@ -76,14 +94,14 @@ class _Shortlist:
         self._visit_limit = self._limit / stretch**2
         self._pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
 
-    def search(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query position, point position and exact squared distance of each shortlisted pair."""
-        tree = SpaceTree.grow(self._points, _LEAF_POINTS, self._k)
-        leaves, first_leaf = dict(tree.members(self._points)), np.full(len(self._queries), -1)
-        unbounded = np.flatnonzero(np.isinf(self._limit))
-        for leaf, members in tree.members(self._queries[unbounded]):
-            first_leaf[unbounded[members]] = leaf
-            self._compare(unbounded[members], leaves[leaf])
+    def search(self, tree: SpaceTree, leaves: dict[int, np.ndarray], home: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The query position, point position and exact squared distance of each shortlisted pair.
+
+        ``leaves`` has the positions of the points in each leaf of the ``tree``, and ``home`` each query's leaf.
+        """
+        first_leaf = np.where(np.isinf(self._limit), home, -1)
+        for leaf in np.unique(first_leaf[first_leaf >= 0]):
+            self._compare(np.flatnonzero(first_leaf == leaf), leaves[leaf])
         for leaf, asking in tree.in_reach(self._queries, self._visit_limit):
             self._compare(asking[first_leaf[asking] != leaf], leaves[leaf])
 

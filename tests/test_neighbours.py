@@ -1,5 +1,7 @@
 """The neighbour join finds what comparing all pairs finds."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -42,6 +44,18 @@ def test_one_shard(shape):
     assert found["distances"].to_pylist() == expected_distances.tolist()
 
 
+def test_a_search_needs_little_more_memory_than_its_result():
+    lots = np.random.default_rng(7)
+    queries, points, ids = lots.random((150_000, 3)), lots.random((4000, 3)), np.arange(4000)
+    shard = pa.table({"id": ids, "label": (ids % 2).astype(np.int8), "vector": points.tolist()})
+    tracemalloc.start()
+    found, _ = search_shard(queries, np.full(len(queries), np.inf), shard, k=15, stretch=1.0)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.5 * sum(column.nbytes for column in found.values())
+    assert found["neighbour_ids"][::500].to_pylist() == by_brute_force(queries[::500], points, ids, 15)[0].tolist()
+
+
 @pytest.mark.parametrize("max_cells", [100, 5], ids=["small cells", "crowded cells in shards"])
 def test_each_fit_is_searched_exactly_across_cells_and_batches(spark, monkeypatch, max_cells):
     monkeypatch.setattr(join, "MAX_CELLS", max_cells)
