@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from parcelcast.operators.neighbours import join, nearest_neighbours
+from parcelcast.operators.neighbours import join, local_search, nearest_neighbours
 from parcelcast.operators.neighbours.local_search import search_shard
 from parcelcast.plans.classifiers import approx_knn_scores
 from parcelcast.runtime import small_table
@@ -56,6 +56,17 @@ def test_a_search_needs_little_more_memory_than_its_result():
     assert found["neighbour_ids"][::500].to_pylist() == by_brute_force(queries[::500], points, ids, 15)[0].tolist()
 
 
+def test_after_its_first_leaf_a_query_ranks_only_points_within_its_limit(monkeypatch):
+    ranked, tighten = [], local_search._Shortlist._tighten
+    monkeypatch.setattr(local_search._Shortlist, "_tighten", lambda *given: ranked.append(given[2]) or tighten(*given))
+    lots = np.random.default_rng(8)
+    queries, points, ids = lots.normal(size=(500, 8)), lots.normal(size=(4000, 8)), np.arange(4000)
+    shard = pa.table({"id": ids, "label": ids % 2, "vector": points.tolist()})
+    found, _ = search_shard(queries, np.full(500, np.inf), shard, k=9, stretch=1.0)
+    assert found["neighbour_ids"].to_pylist() == by_brute_force(queries, points, ids, 9)[0].tolist()
+    assert sum(each.size for each in ranked) < 1.5 * len(queries) * local_search._LEAF_POINTS
+
+
 @pytest.mark.parametrize("max_cells", [100, 5], ids=["small cells", "crowded cells in shards"])
 def test_each_fit_is_searched_exactly_across_cells_and_batches(spark, monkeypatch, max_cells):
     monkeypatch.setattr(join, "MAX_CELLS", max_cells)
