@@ -54,10 +54,12 @@ def cells_in_reach(
 ) -> pa.ListArray:
     """For each query, the cells that may hold a point within its squared ``reach``."""
     owners, visited = [np.empty(0, int)], [np.empty(0, np.int32)]
-    for cell, rows in cells.in_reach(queries, _with_ties(reach) / stretch**2):
-        if cell != finished_cell:
-            owners.append(rows)
-            visited.append(np.full(len(rows), cell, np.int32))
+    for start in range(0, len(queries), _QUERIES_PER_SHORTLIST):
+        some = slice(start, start + _QUERIES_PER_SHORTLIST)
+        for cell, rows in cells.in_reach(queries[some], _with_ties(reach[some]) / stretch**2):
+            if cell != finished_cell:
+                owners.append(start + rows)
+                visited.append(np.full(len(rows), cell, np.int32))
     owners, visited = np.concatenate(owners), np.concatenate(visited)
     by_owner = np.argsort(owners)
     return to_lists(visited[by_owner], owners[by_owner], len(queries))

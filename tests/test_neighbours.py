@@ -8,6 +8,7 @@ import pytest
 
 from parcelcast.operators.neighbours import join, local_search, nearest_neighbours
 from parcelcast.operators.neighbours.local_search import search_shard
+from parcelcast.operators.neighbours.space_tree import SpaceTree
 from parcelcast.plans.classifiers import approx_knn_scores
 from parcelcast.runtime import small_table
 from parcelcast.schema import FEATURES
@@ -67,6 +68,17 @@ def test_after_its_first_leaf_a_query_ranks_only_points_within_its_limit(monkeyp
     assert sum(each.size for each in ranked) < 1.5 * len(queries) * local_search._LEAF_POINTS
 
 
+def test_finding_further_cells_does_not_copy_all_queries():
+    queries = np.random.default_rng(9).random((200_000, 19))
+    cells = SpaceTree.grow(queries[:1000], 100, 5).filling_space()
+    tracemalloc.start()
+    reached = local_search.cells_in_reach(cells, queries, np.zeros(len(queries)), 1.0, None)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < queries.nbytes
+    assert all(own in listed for own, listed in zip(cells.leaf_of(queries), reached.to_pylist(), strict=True))
+
+
 @pytest.mark.parametrize("max_cells", [100, 5], ids=["small cells", "crowded cells in shards"])
 def test_each_fit_is_searched_exactly_across_cells_and_batches(spark, monkeypatch, max_cells):
     monkeypatch.setattr(join, "MAX_CELLS", max_cells)
