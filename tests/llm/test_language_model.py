@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from parcelcast.llm.language_model import Events, LanguageModelTrainer
+from parcelcast.llm.language_model import Events, FactoredSoftmax, LanguageModelTrainer
 from parcelcast.llm.unigrams import Tokens
 from tests.llm import brute_force
 from tests.llm.corpora import texts_of, with_clashing_columns
@@ -47,6 +47,15 @@ def test_counts_are_the_same_whether_broadcast_or_joined(spark, model, common_to
     np.testing.assert_allclose(scores[["n_tokens", "n_known", "base_score"]], expected)
 
 
+def test_tokens_in_the_same_context_share_their_softmaxes(model, monkeypatch):
+    computed, odds = [], FactoredSoftmax._odds
+    monkeypatch.setattr(FactoredSoftmax, "_odds", lambda *given: computed.append(len(given[3])) or odds(*given))
+    once, often = (model.softmax.events(Tokens.of(pa.array([phrases(9003)] * times))) for times in (1, 10))
+    expected, needed = np.tile(model.softmax.gains(model.weights, once), 10), sum(computed)
+    np.testing.assert_array_equal(model.softmax.gains(model.weights, often), expected)
+    assert sum(computed) == 2 * needed
+
+
 def assert_all_words_add_up_to_one(model, context):
     tree, counts = model.softmax.tree, model.unigrams.counts.toArrow()
     unseen = [slot for cell, slot in enumerate(tree.unseen) if tree.cells.is_shared(cell)]
