@@ -79,3 +79,10 @@ def test_labels_of_many_blocks_are_counted_in_one_histogram():
     amounts = weights > 0, weights, weights * labels
     expected = [np.hstack([np.bincount(column, amount) for column in bins[tried]]) for amount in amounts]
     np.testing.assert_array_equal(forest._label_histogram(level, (0, 0), held).counts, expected)
+
+
+def test_a_tree_ends_unsplit_when_no_task_answers():
+    passes, tree = iter([{}]), GrowingTree(Boosting("depthwise", trees=1, max_depth=2, l2=1.0), BIN_COUNTS, 0)
+    no_partitions = SimpleNamespace(collected_summaries=0, total_of_tasks=lambda *_: next(passes))
+    boosting._grow(no_partitions, BINNING, {MEMBER: tree})
+    assert tree.question is None and not tree.tree.leaves.any()
