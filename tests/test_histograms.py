@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from parcelcast.models.blocks import BLOCK_ROWS, SharedBlock
+from parcelcast.models.blocks import BLOCK_ROWS, HeldBlocks, SharedBlock
 from parcelcast.models.trees import boosting, forest, gradients
 from parcelcast.models.trees.bins import Binning
 from parcelcast.models.trees.boosting import Boosting
@@ -86,3 +86,14 @@ def test_a_tree_ends_unsplit_when_no_task_answers():
     no_partitions = SimpleNamespace(collected_summaries=0, total_of_tasks=lambda *_: next(passes))
     boosting._grow(no_partitions, BINNING, {MEMBER: tree})
     assert tree.question is None and not tree.tree.leaves.any()
+
+
+@pytest.mark.parametrize(("row_share", "key_bytes"), [(1.0, 0), (0.8, 800)])
+def test_rows_carry_their_keys_only_to_be_sampled(monkeypatch, row_share, key_bytes):
+    carried, grow, (block,) = [], boosting._grow, ranked_blocks(1, rows=100)
+    monkeypatch.setattr(boosting, "_grow", lambda *given: carried.extend(given[0].blocks) or grow(*given))
+    edges = np.where(np.arange(256) < BIN_COUNTS[:, None], np.arange(256.0), np.inf)
+    binning = SimpleNamespace(value=Binning(edges[None], list(edges), []))
+    settings = Boosting("leafwise", trees=2, max_depth=2, l2=1.0, row_share=row_share)
+    boosting._boost([settings], binning, np.zeros(1), HeldBlocks([block._replace(features=block.features.T)]), [MEMBER])
+    assert [each.rows.keys.nbytes for each in carried] == [key_bytes] * 2
