@@ -97,3 +97,13 @@ def test_rows_carry_their_keys_only_to_be_sampled(monkeypatch, row_share, key_by
     settings = Boosting("leafwise", trees=2, max_depth=2, l2=1.0, row_share=row_share)
     boosting._boost([settings], binning, np.zeros(1), HeldBlocks([block._replace(features=block.features.T)]), [MEMBER])
     assert [each.rows.keys.nbytes for each in carried] == [key_bytes] * 2
+
+
+@pytest.mark.parametrize("dtype", [np.uint8, np.uint16])
+@pytest.mark.parametrize("rows", [0, BLOCK_ROWS])
+def test_cached_bins_take_only_the_bits_that_they_need(dtype, rows):
+    (block,) = ranked_blocks(1, rows)
+    block = block._replace(features=block.features.astype(dtype))
+    stored = pickle.dumps(ScoredBlock(block, {}))
+    np.testing.assert_array_equal(pickle.loads(stored).rows.features, block.features, strict=True)
+    assert len(stored) < len(pickle.dumps(block._replace(features=None))) + 4 * rows + 1000
