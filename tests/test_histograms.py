@@ -1,6 +1,7 @@
 """A task sums any number of blocks into one exact histogram per tree."""
 
 import pickle
+import threading
 from types import SimpleNamespace
 
 import numpy as np
@@ -107,3 +108,19 @@ def test_cached_bins_take_only_the_bits_that_they_need(dtype, rows):
     stored = pickle.dumps(ScoredBlock(block, {}))
     np.testing.assert_array_equal(pickle.loads(stored).rows.features, block.features, strict=True)
     assert len(stored) < len(pickle.dumps(block._replace(features=None))) + 4 * rows + 1000
+
+
+def test_the_passes_of_a_level_overlap(spark, monkeypatch):
+    members, both = [Member(0, number) for number in range(4)], threading.Barrier(2, timeout=20)
+    held = [ScoredBlock(block, dict.fromkeys(members, np.zeros(500))) for block in ranked_blocks(1, rows=500)]
+    alone, *trees = (GrowingTree(Boosting("symmetric", trees=1, max_depth=2, l2=1.0), BIN_COUNTS, 0) for _ in range(5))
+
+    def total_with_another(summarise, _):
+        both.wait()
+        return dict(summarise(held))
+
+    monkeypatch.setattr(boosting, "_CELLS_PER_PASS", 1)
+    boosting._grow(HeldBlocks(held), BINNING, {MEMBER: alone})
+    distributed = SimpleNamespace(collected_summaries=2, total_of_tasks=total_with_another)
+    boosting._grow(distributed, BINNING, dict(zip(members, trees, strict=True)))
+    assert all(np.array_equal(each.tree.leaves, alone.tree.leaves) for each in trees)
