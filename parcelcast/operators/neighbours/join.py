@@ -6,7 +6,8 @@
 4. Every query searches the shard that it falls in, which bounds the distance to its k-th neighbour.
 5. A query whose bound reaches into other shards visits those too, and its finds are merged.
 
-No task gets more than a bounded number of rows: the queries of a busy shard are dealt into batches.
+A search holds a bounded number of bytes, whatever ``k`` and the length of the vectors: the queries of a busy
+shard are dealt into batches, and a task makes its searches one after another.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +17,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,6 +31,7 @@ from parcelcast.operators.neighbours.space_tree import SpaceTree
 from parcelcast.runtime import materialize
 
 TASK_ROWS = 200_000
+SEARCH_BYTES = 16 * 2**20
 MAX_CELLS = 2**14
 
 _SHARD = [*CELL, "shard"]
@@ -37,6 +39,7 @@ _FOUND = ("nearness", "neighbour_ids", "distances", "labels")
 _MIN_TASK_ROWS = 2_000
 _MAX_TASKS = 100_000
 _SAMPLE_PER_CELL = 64
+_AXIS_BYTES, _NEIGHBOUR_BYTES = 8, 25
 
 _Search = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -84,16 +87,19 @@ class _CellIndex:
     def __init__(self, points: DataFrame, k: int, stretch: float, task_rows: int) -> None:
         self._spark, self._k, self._stretch, self._task_rows = points.sparkSession, k, stretch, task_rows
         self._per_cell = max(_SAMPLE_PER_CELL, 2 * k)
-        trees = self._cut_into_cells(points)
+        fits = points.groupBy(FIT).agg(F.count("*"), F.first("vector")).collect()
+        axes = range(max((len(any_vector) for *_, any_vector in fits), default=1))
+        row_bytes = len(axes) * _AXIS_BYTES + k * _NEIGHBOUR_BYTES
+        self._search_rows = min(task_rows, max(SEARCH_BYTES // row_bytes, 2 * _MIN_TASK_ROWS))
+        trees = self._cut_into_cells(points, fits)
         located = materialize(_with_cell(_without_surplus_copies(points, k), trees))
 
-        axes = range(max((tree.low.shape[1] for tree in trees.values()), default=1))
         corners = (F.expr(f"array({', '.join(f'{end}(vector[{axis}])' for axis in axes)})") for end in ("min", "max"))
         self._sizes, boxes = {}, {fit: {} for fit in trees}
         for fit, cell, size, *box in located.groupBy(*CELL).agg(F.count("*"), *corners).collect():
             self._sizes[fit, cell], boxes[fit][cell] = size, box
         self._trees = self._spark.sparkContext.broadcast({fit: trees[fit].around(boxes[fit]) for fit in trees})
-        self._shards = Shards(located, self._sizes, k, task_rows, self._per_cell)
+        self._shards = Shards(located, self._sizes, k, self._search_rows, self._per_cell)
         self._points = self._shards.with_own_shard(located, "id")
 
     def search_home_cells(self, queries: DataFrame) -> DataFrame:
@@ -149,23 +155,24 @@ class _CellIndex:
         )
 
     def _plan_tasks(self, visits: DataFrame) -> tuple[DataFrame, int]:
-        """The number of ``batches`` of each visited shard, and about how many there are in all."""
+        """The number of ``batches`` of each visited shard, and how many tasks they fill in all."""
         demand = materialize(visits.groupBy(*_SHARD).count())
         shards, visitors = demand.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-        batch_rows = 2 * self._rows_per_task(visitors)
+        batch_rows = 2 * self._rows_per_search(visitors)
         batches = F.ceil(F.col("count") / batch_rows).alias("batches")
-        return demand.select(*_SHARD, batches), max(shards, ceil(visitors / batch_rows))
+        searches, cores = max(shards, ceil(visitors / batch_rows)), self._spark.sparkContext.defaultParallelism
+        tasks = max(min(searches, 2 * cores), ceil(searches * self._search_rows / self._task_rows))
+        return demand.select(*_SHARD, batches), tasks
 
-    def _rows_per_task(self, rows: int) -> float:
-        """A share that keeps all cores busy, and that may double without passing the bound of a task."""
+    def _rows_per_search(self, rows: int) -> float:
+        """A share that keeps all cores busy, and that may double without passing the bound of a search."""
         two_tasks_per_core = rows / (2 * self._spark.sparkContext.defaultParallelism)
-        return min(max(two_tasks_per_core, _MIN_TASK_ROWS), self._task_rows / 2)
+        return min(max(two_tasks_per_core, _MIN_TASK_ROWS), self._search_rows / 2)
 
-    def _cut_into_cells(self, points: DataFrame) -> dict[int, SpaceTree]:
+    def _cut_into_cells(self, points: DataFrame, fits: Sequence[Row]) -> dict[int, SpaceTree]:
         """One tree per fit, from a sample whose size depends only on the bounded number of cells."""
-        fits = points.groupBy(FIT).agg(F.count("*"), F.first("vector")).collect()
         total = sum(size for _, size, _ in fits)
-        share = min(1.0, self._per_cell / max(self._rows_per_task(total), total / MAX_CELLS))
+        share = min(1.0, self._per_cell / max(self._rows_per_search(total), total / MAX_CELLS))
         sample = points.select(FIT, "vector").sample(share, seed=0).toArrow()
         trees = {}
         for fit, _, any_vector in fits:

@@ -112,6 +112,25 @@ def test_visits_per_query_do_not_grow_with_the_points_of_a_crowded_cell(spark, m
         assert sum(visits[-2:]) < 1.5 * len(asked)
 
 
+def test_a_search_holds_a_bounded_number_of_bytes(spark, monkeypatch):
+    meet, budget = join._CellIndex._meet, 2**18
+
+    def checked_meet(index, visits, search, schema):
+        def checked(asked, held):
+            assert max(asked["vector"].nbytes, held["vector"].nbytes) < budget
+            return search(asked, held)
+
+        return meet(index, visits, checked, schema)
+
+    monkeypatch.setattr(join, "SEARCH_BYTES", budget, raising=False)
+    monkeypatch.setattr(join, "_MIN_TASK_ROWS", 100)
+    monkeypatch.setattr(join._CellIndex, "_meet", checked_meet)
+    held, ids = np.random.default_rng(10).random((16_000, 30)) * 0.5 ** np.arange(30), np.arange(16_000)
+    points = table_of(spark, held, ids)
+    found = nearest_neighbours(points, points, 4, ["id"]).orderBy("id").toArrow()["neighbour_ids"].to_pylist()
+    assert len(found) == len(ids) and found[::100] == by_brute_force(held[::100], held, ids, 4)[0].tolist()
+
+
 def test_a_stretched_search_stays_within_its_factor(spark):
     lots = np.random.default_rng(5)
     asked, held, ids = lots.normal(size=(400, 8)), lots.normal(size=(4000, 8)), np.arange(4000)
