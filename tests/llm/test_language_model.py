@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from parcelcast.llm import unigrams
 from parcelcast.llm.language_model import Events, FactoredSoftmax, LanguageModelTrainer
 from parcelcast.llm.unigrams import Tokens
 from tests.llm import brute_force
@@ -56,6 +57,22 @@ def test_tokens_in_the_same_context_share_their_softmaxes(model, monkeypatch):
     assert sum(computed) == 2 * needed
 
 
+def test_scoring_reads_weight_rows_that_start_at_cache_lines(model, monkeypatch):
+    starts, odds = set(), FactoredSoftmax._odds
+    monkeypatch.setattr(FactoredSoftmax, "_odds", lambda *given: starts.add(given[1].ctypes.data % 64) or odds(*given))
+    events = model.softmax.events(Tokens.of(pa.array([phrases(9004), "unseen open1"])))
+    shifted = np.append(np.float32(0), model.weights)[1:].reshape(model.weights.shape)
+    np.testing.assert_array_equal(model.softmax.gains(shifted, events), model.softmax.gains(model.weights, events))
+    assert starts == {0}
+
+
+def test_common_tokens_are_found_exactly_even_if_their_hashes_clash():
+    common = unigrams._by_hash(pa.table({"token": ["a", "", "a long token"], "count": [7, 5, 3]}))
+    sought = pa.array(["a long token", "a\0", "b", "", "a"])
+    assert unigrams._common_counts(sought, common).tolist() == [3, 0, 0, 5, 7]
+    assert unigrams._common_counts(pa.array(["b"]), common).tolist() == [0]
+
+
 def assert_all_words_add_up_to_one(model, context):
     tree, counts = model.softmax.tree, model.unigrams.counts.toArrow()
     unseen = [slot for cell, slot in enumerate(tree.unseen) if tree.cells.is_shared(cell)]
