@@ -124,3 +124,12 @@ def test_the_passes_of_a_level_overlap(spark, monkeypatch):
     distributed = SimpleNamespace(collected_summaries=2, total_of_tasks=total_with_another)
     boosting._grow(distributed, BINNING, dict(zip(members, trees, strict=True)))
     assert all(np.array_equal(each.tree.leaves, alone.tree.leaves) for each in trees)
+
+
+@pytest.mark.filterwarnings("error")
+def test_derivatives_are_those_of_the_logistic_loss_at_any_log_odds():
+    log_odds = np.append(np.random.default_rng(0).normal(0, 4, 5000), [-1e4, -1e4, 1e4, 1e4, 0, 0])
+    labels, chance = np.resize(np.int8([0, 1]), len(log_odds)), 0.5 + 0.5 * np.tanh(log_odds / 2)
+    amounts = gradients._amounts(log_odds, labels)
+    np.testing.assert_array_equal(amounts.real, np.rint((chance - labels) * UNITS))
+    np.testing.assert_array_equal(amounts.imag, np.rint(chance * (1 - chance) * UNITS) * 2**16 + 1)
