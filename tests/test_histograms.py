@@ -133,3 +133,10 @@ def test_derivatives_are_those_of_the_logistic_loss_at_any_log_odds():
     amounts = gradients._amounts(log_odds, labels)
     np.testing.assert_array_equal(amounts.real, np.rint((chance - labels) * UNITS))
     np.testing.assert_array_equal(amounts.imag, np.rint(chance * (1 - chance) * UNITS) * 2**16 + 1)
+
+
+def test_blocks_are_tallied_several_at_a_time_but_never_all_at_once(monkeypatch):
+    sizes, add = [], gradients._Tally.add
+    monkeypatch.setattr(gradients._Tally, "add", lambda *given: sizes.append(len(given[2])) or add(*given))
+    root_answer(ranked_blocks(7))
+    assert sizes == [3 * BLOCK_ROWS, 3 * BLOCK_ROWS, BLOCK_ROWS]
