@@ -140,3 +140,19 @@ def test_blocks_are_tallied_several_at_a_time_but_never_all_at_once(monkeypatch)
     monkeypatch.setattr(gradients._Tally, "add", lambda *given: sizes.append(len(given[2])) or add(*given))
     root_answer(ranked_blocks(7))
     assert sizes == [3 * BLOCK_ROWS, 3 * BLOCK_ROWS, BLOCK_ROWS]
+
+
+def test_ranks_are_looked_up_only_where_they_differ_from_the_bins_of_a_fit():
+    looked_up = []
+
+    class Table(np.ndarray):
+        def take(self, *given, **options):
+            looked_up.append(self.tolist())
+            return np.asarray(self).take(*given, **options)
+
+    tables = [np.uint8(table).view(Table) for table in ([[0, 1, 2], [0, 1, 2]], [[0, 1, 2], [0, 0, 1]])]
+    binning, ranks = Binning(np.zeros((2, 0, 0)), [], tables), np.uint16([[2, 1, 0, 1], [1, 0, 2, 1]])
+    block = SharedBlock(np.uint8([3, 1, 3, 2]), np.arange(4, dtype=np.uint64), ranks, np.int8([0, 1, 1, 0]))
+    assert binning.of_fit(block, 0).bins.tolist() == [[2, 1, 0], [1, 0, 2]]
+    assert binning.of_fit(block, 1).bins.tolist() == [[2, 0, 1], [0, 1, 0]]
+    assert looked_up == [[0, 0, 1]]
