@@ -9,6 +9,7 @@ import pytest
 from parcelcast.llm import unigrams
 from parcelcast.llm.language_model import Events, FactoredSoftmax, LanguageModelTrainer
 from parcelcast.llm.unigrams import Tokens
+from parcelcast.llm.word_tree import KeyIndex
 from tests.llm import brute_force
 from tests.llm.corpora import texts_of, with_clashing_columns
 
@@ -106,3 +107,10 @@ def test_word_order_is_learnt_in_a_minority_script_without_any_common_word(spark
 def test_a_model_of_no_rows_knows_no_token(spark):
     scores = scores_of(spark, LanguageModelTrainer(classes=10).fit(texts_of(spark, [])), ["two words"])
     assert scores.iloc[0, 1:].tolist() == pytest.approx([3, 0, 0, -6])
+
+
+@pytest.mark.parametrize(("size", "highest"), [(1, 2**64), (5000, 2**64), (300, 100)], ids=["one", "even", "crowded"])
+def test_the_key_index_agrees_with_a_binary_search(size, highest):
+    keys = np.sort(np.random.default_rng(0).integers(0, highest, size, np.uint64))
+    sought = np.concatenate([keys, keys + 1, keys - 1, np.uint64([0, 2**64 - 1])])
+    np.testing.assert_array_equal(KeyIndex(keys).places(sought), np.searchsorted(keys, sought))
