@@ -156,3 +156,16 @@ def test_ranks_are_looked_up_only_where_they_differ_from_the_bins_of_a_fit():
     assert binning.of_fit(block, 0).bins.tolist() == [[2, 1, 0], [1, 0, 2]]
     assert binning.of_fit(block, 1).bins.tolist() == [[2, 0, 1], [0, 1, 0]]
     assert looked_up == [[0, 0, 1]]
+
+
+def test_the_rows_of_a_fold_are_copied_in_two_runs_at_most():
+    ids, edges = np.arange(1000), np.array([[[-np.inf, 300 + fit]] for fit in range(11)])
+    tables = np.array([np.arange(12) > fit for fit in range(11)], np.uint8)
+    binning = Binning(edges, [np.unique(edges)], [tables])
+    masks = (2**10 - 1 - 2 ** (ids % 10)).astype(np.uint16)
+    ranked = binning.ranked(SharedBlock(masks, ids.astype(np.uint64), ids[:, None] * 1.0, np.int8(ids % 3 == 0)))
+    for fit in range(11):
+        _, keys, bins, labels = binning.of_fit(ranked, fit)
+        assert len(ranked.runs_of(fit)) <= 2
+        assert sorted(keys) == ids[(ids % 10 != fit) & (fit < 10)].tolist()
+        np.testing.assert_array_equal([bins[0], labels], [keys >= 300 + fit, keys % 3 == 0])

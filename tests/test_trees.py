@@ -1,5 +1,6 @@
 """Distributed tree growth gives the trees that plain recursive growth on one machine gives."""
 
+import threading
 from dataclasses import asdict, replace
 
 import numpy as np
@@ -12,6 +13,7 @@ from parcelcast.models.trees import boosting
 from parcelcast.models.trees.bins import Binning, row_draws, to_bins
 from parcelcast.models.trees.boosting import Boosting
 from parcelcast.models.trees.forest import DecisionTree, RandomForest, bootstrap_weights
+from parcelcast.operators.fits import leave_folds_out
 from tests.toy_data import FEATURES, fit_on, toy_rows
 
 ROWS = toy_rows(1500)
@@ -185,3 +187,21 @@ def test_no_rows_give_trees_without_splits(spark, learner):
 def test_training_frees_its_caches(spark, many_tasks):
     fit_on(spark, Boosting("symmetric", trees=10, max_depth=2, l2=1.0), ROWS)
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_two_teams_of_folds_are_boosted_at_once(spark, monkeypatch):
+    def fit_folds():
+        folded = leave_folds_out(spark.createDataFrame(ROWS.assign(fold=ROWS.id % 4)), 4)
+        with TrainingSet(folded, 4, FEATURES) as training:
+            return asdict(Boosting("depthwise", trees=2, max_depth=2, l2=1.0, row_share=0.8).fit(training))
+
+    one_by_one, both, total = fit_folds(), threading.Barrier(2, timeout=60), blocks.Blocks.total_of_tasks
+
+    def total_with_another(self, summarise, merge):
+        if merge is boosting.add_answers:
+            both.wait()
+        return total(self, summarise, merge)
+
+    monkeypatch.setattr(blocks, "MIN_TASK_ROWS", 100)
+    monkeypatch.setattr(blocks.Blocks, "total_of_tasks", total_with_another)
+    np.testing.assert_equal(fit_folds(), one_by_one)
