@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from parcelcast.models import blocks
 from parcelcast.models.base import TrainingSet
+from parcelcast.models.selection import fit_catalogue
 from parcelcast.models.trees import boosting
-from parcelcast.models.trees.bins import Binning, row_draws, to_bins
+from parcelcast.models.trees.bins import Binning, _fine_ranges, row_draws, to_bins
 from parcelcast.models.trees.boosting import Boosting
 from parcelcast.models.trees.forest import DecisionTree, RandomForest, bootstrap_weights
 from parcelcast.operators.fits import leave_folds_out
@@ -205,3 +206,13 @@ def test_two_teams_of_folds_are_boosted_at_once(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MIN_TASK_ROWS", 100)
     monkeypatch.setattr(blocks.Blocks, "total_of_tasks", total_with_another)
     np.testing.assert_equal(fit_folds(), one_by_one)
+
+
+def test_learners_of_one_set_search_for_bin_edges_once(spark, monkeypatch):
+    searches, learners = [], dict(zip("abcd", [*SMALL_LEARNERS, replace(SMALL_LEARNERS[0], max_bins=4)], strict=True))
+    monkeypatch.setattr(
+        "parcelcast.models.trees.bins._fine_ranges", lambda *given: searches.append(given[1]) or _fine_ranges(*given)
+    )
+    models = fit_catalogue(learners, TrainingSet(spark.createDataFrame(ROWS), features=FEATURES))
+    assert sorted(searches) == [4, 255]
+    assert [np.isfinite(model.edges).sum(axis=2).max() > 3 for model in models.values()] == [True, True, True, False]
