@@ -9,7 +9,7 @@ import pytest
 
 from parcelcast.models.blocks import BLOCK_ROWS, HeldBlocks, SharedBlock
 from parcelcast.models.trees import boosting, forest, gradients
-from parcelcast.models.trees.bins import Binning
+from parcelcast.models.trees.bins import Binning, PackedBins
 from parcelcast.models.trees.boosting import Boosting
 from parcelcast.models.trees.gradients import UNITS, Member, ScoredBlock, answer_questions
 from parcelcast.models.trees.growth import GrowingTree
@@ -169,3 +169,19 @@ def test_the_rows_of_a_fold_are_copied_in_two_runs_at_most():
         assert len(ranked.runs_of(fit)) <= 2
         assert sorted(keys) == ids[(ids % 10 != fit) & (fit < 10)].tolist()
         np.testing.assert_array_equal([bins[0], labels], [keys >= 300 + fit, keys % 3 == 0])
+
+
+@pytest.mark.parametrize("growth", ["depthwise", "symmetric"])
+def test_cached_bins_are_tallied_as_they_are_packed(monkeypatch, growth):
+    first, *others = ranked_blocks(7)
+    narrower = first._replace(features=first.features // 4)
+    held = [ScoredBlock(each, {MEMBER: np.zeros(BLOCK_ROWS)}, BIN_COUNTS.tolist()) for each in (narrower, *others)]
+    settings = Boosting(growth, trees=1, max_depth=3, l2=1.0, row_share=0.8, feature_share=0.8)
+    plain, packed = (GrowingTree(settings, BIN_COUNTS, 0) for _ in range(2))
+    boosting._grow(HeldBlocks(held), BINNING, {MEMBER: plain})
+    monkeypatch.setattr(gradients._Bundle, "joint_bins", None)
+    cached = pickle.loads(pickle.dumps(held))
+    boosting._grow(HeldBlocks(cached), BINNING, {MEMBER: packed})
+    assert all(isinstance(block.rows.features, PackedBins) for block in cached)
+    np.testing.assert_equal(vars(packed.tree), vars(plain.tree))
+    np.testing.assert_array_equal(packed.gains, plain.gains)
