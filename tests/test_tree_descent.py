@@ -29,3 +29,21 @@ def test_rows_meet_only_the_tests_that_a_tree_makes(monkeypatch, splits):
     for depth in range(9):
         np.testing.assert_array_equal(tree.positions(0, 0, BINS, depth), walked(tree, depth))
         np.testing.assert_array_equal(tree.positions(0, 0, BINS, depth, some), walked(tree, depth)[some])
+
+
+def random_trees(count, depth):
+    lots, shape = np.random.default_rng(depth), (1, count, 2**depth)
+    cuts = np.where(lots.random(shape) < 0.1, ensemble.NO_SPLIT, lots.integers(1, 255, shape)).astype(np.uint8)
+    return Trees(lots.integers(0, len(BINS) - 1, shape, np.int16), cuts, lots.normal(size=shape))
+
+
+@pytest.mark.parametrize("depth", [0, 1, 6, 10])
+def test_a_large_ensemble_is_scored_without_a_descent_per_tree(monkeypatch, depth):
+    trees, start = random_trees(40, depth), np.full(BINS.shape[1], 0.25)
+    expected = start.copy()
+    for number, leaves in enumerate(trees.leaves[0]):
+        expected += leaves[walked(Trees(trees.tested[:, [number]], trees.cuts[:, [number]], leaves), depth)]
+    monkeypatch.setattr(Trees, "positions", None)
+    np.testing.assert_array_equal(trees.add_leaves(0, BINS, start, 40), expected)
+    np.testing.assert_array_equal(trees.add_leaves(0, np.tile(BINS, 50), np.tile(start, 50), 40), np.tile(expected, 50))
+    assert trees.add_leaves(0, BINS[:, :0], start[:0], 40).shape == (0,)
