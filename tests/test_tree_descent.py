@@ -47,3 +47,17 @@ def test_a_large_ensemble_is_scored_without_a_descent_per_tree(monkeypatch, dept
     np.testing.assert_array_equal(trees.add_leaves(0, BINS, start, 40), expected)
     np.testing.assert_array_equal(trees.add_leaves(0, np.tile(BINS, 50), np.tile(start, 50), 40), np.tile(expected, 50))
     assert trees.add_leaves(0, BINS[:, :0], start[:0], 40).shape == (0,)
+
+
+@pytest.mark.parametrize("depth", [1, 3, 6, 10])
+def test_rows_get_the_marks_of_their_positions(depth):
+    tree, marks = random_trees(1, depth), np.random.default_rng(2).integers(0, 2**depth, 2**depth)
+    marks = marks.astype(np.min_scalar_type(marks.max()))
+    np.testing.assert_array_equal(tree.marked(0, 0, BINS, marks), marks[walked(tree, depth)])
+
+
+def test_rows_are_tested_only_on_the_way_to_marked_nodes():
+    tree, marks = random_trees(1, 5), (np.arange(32) == 0).astype(np.uint8)
+    expected = marks[walked(tree, 5)]
+    tree.tested[0, 0, np.setdiff1d(np.arange(32), [1, 2, 4, 8, 16])] = len(BINS)
+    np.testing.assert_array_equal(tree.marked(0, 0, BINS, marks), expected)
